@@ -1,0 +1,108 @@
+"""Small file operations on whatever file system the Spark session can reach."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as a fully qualified path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(path)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and host that the session would assume for it."""
+    return _resolve(spark, location)[1].toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a single file."""
+    system, path = _resolve(spark, location)
+    return system.isFile(path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a pattern, sorted by name."""
+    system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name, which is removed when the application ends."""
+    system, path = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return path.toString()
+
+
+@contextmanager
+def staged(spark: SparkSession, location: str) -> Iterator[str]:
+    """Yield a hidden folder to write to, which becomes ``location`` if the block succeeds."""
+    system, target = _resolve(spark, location)
+    _, staging = _resolve(spark, f"{target.getParent().toString()}/_staging/{uuid4().hex}")
+    try:
+        yield staging.toString()
+        if system.exists(target) or not system.rename(staging, target):
+            raise OSError(f"Could not publish {location}; is another job writing there?")
+    except Exception:
+        system.delete(staging, True)
+        raise
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small text file, or None if there is no such file."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        return None
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file so that a reader sees either all the old text or all the new."""
+    system, target = _resolve(spark, location)
+    is_local = system.getUri().getScheme() == "file"
+    if is_local:
+        # A checksum file beside the data could not be swapped in the same step.
+        system = system.getRawFileSystem()
+    draft = target.suffix(f".{uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not is_local:
+        _rename_over(spark, system, draft, target)
+    elif not system.rename(draft, target):
+        raise OSError(f"Could not replace {location}")
+
+
+def _rename_over(
+    spark: SparkSession, system: JavaObject, source: JavaObject, target: JavaObject
+) -> None:
+    """Rename onto an existing file, which ``FileSystem.rename`` refuses to do on HDFS."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(source, target, options)

@@ -1,0 +1,48 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from isotherm.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = Path(tempfile.mkdtemp(prefix="isotherm-")).as_uri()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one that lasts as long as the application."""
+    return files.make_temporary_folder(spark, shared_folder(spark), "isotherm")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and cut its lineage with a reliable checkpoint."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
