@@ -24,16 +24,19 @@ def has_valid_key() -> Column:
 
 def keyed(stored: DataFrame) -> DataFrame:
     """The rows with a valid key, with station and year as numbers; statistics are still text."""
-    return stored.where(has_valid_key()).withColumns(
-        {"station_id": F.col("station_id").try_cast("bigint"), "year": F.col("year").try_cast("int")}
-    )
+    return stored.where(has_valid_key()).withColumns(_key_numbers())
 
 
 def typed(stored: DataFrame) -> DataFrame:
-    """The rows with a valid key, fully typed. ``bad_cells`` counts text that was no number."""
+    """The rows with a valid key, fully typed."""
+    return with_types(stored.where(has_valid_key()))
+
+
+def with_types(stored: DataFrame) -> DataFrame:
+    """Turn text into numbers. ``bad_cells`` counts the statistics whose text was no number."""
     numbers = {name: parse_number(F.col(name)) for name in STATISTICS}
     lost = ((F.col(name).isNotNull() & n.isNull()).cast("int") for name, n in numbers.items())
-    return keyed(stored).withColumn("bad_cells", sum(lost)).withColumns(numbers)
+    return stored.withColumn("bad_cells", sum(lost)).withColumns(_key_numbers() | numbers)
 
 
 def month_of_year() -> Column:
@@ -159,3 +162,8 @@ def flag_missing_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select(key.alias("known")).distinct()
     flagged = rows.join(known, key == F.col("known"), "left")
     return flagged.select(*rows.columns, F.col("known").isNull().alias("key_was_missing"))
+
+
+def _key_numbers() -> dict[str, Column]:
+    types = {"station_id": "bigint", "year": "int"}
+    return {name: F.col(name).try_cast(number_type) for name, number_type in types.items()}

@@ -44,7 +44,7 @@ def upsert_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = maintenance.replace_months(results, recomputed, set_aside)
     average, *observed = STATISTICS
     return (
-        store.typed(results.read())
+        store.with_types(results.read())
         .join(actions, list(store.MONTH_KEY), "left")
         .select(*STORE_KEY, average, *(F.col(name).cast("float") for name in observed), "action")
         .fillna("kept", ["action"])
