@@ -20,8 +20,6 @@ from isotherm.jobs.corrections import CorrectedStore
 from isotherm.jobs.end_to_end import ChartRun
 from isotherm.jobs.ingest import publish_deliveries, validate_deliveries
 from isotherm.jobs.processor import process_new_messages
-from isotherm.operators.messages import decode
-from isotherm.operators.statistics import monthly_statistics
 from isotherm.operators.store import compare_files
 from isotherm.plans.catalog import all_queries
 from isotherm.session import build_session
@@ -114,8 +112,8 @@ def compact(spark: SparkSession, store: str) -> None:
 
 def upsert(spark: SparkSession, topic: str, store: str, set_aside: str) -> None:
     """Recompute the months found on a topic, in place of their partial rows in a store."""
-    results = monthly_statistics(decode(open_topic(spark, topic).read()))
-    maintenance.replace_months(ResultStore(spark, store), results, ResultStore(spark, set_aside))
+    log = open_topic(spark, topic).read()
+    maintenance.recompute_months(ResultStore(spark, store), log, ResultStore(spark, set_aside))
 
 
 def superseded(spark: SparkSession, location: str) -> None:

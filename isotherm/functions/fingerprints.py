@@ -24,6 +24,12 @@ def multiset_fingerprint(*cells: str) -> Column:
     return F.struct(F.count("*"), *(F.sum(word.cast("decimal(28, 0)")) for word in words))
 
 
+def checksum(*cells: str) -> Column:
+    """Aggregate: a sum of 64-bit hashes, which is cheaper and enough to notice a damaged copy."""
+    nulls = (F.col(cell).isNull() for cell in cells)
+    return F.sum(F.xxhash64(*cells, *nulls).cast("decimal(20, 0)"))
+
+
 def set_fingerprint(*columns: str) -> Column:
     """Aggregate: 128 bits that identify a group of distinct rows without nulls."""
     return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)))

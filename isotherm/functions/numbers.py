@@ -20,6 +20,12 @@ def is_plausible(temperature: Column) -> Column:
     return temperature.between(LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE)
 
 
+def is_in_tenths(temperature: Column) -> Column:
+    """Whether a 32-bit float is one of the 20,001 numbers with one decimal from -1000 to 1000."""
+    nearest = F.rint(temperature.cast("double") * 10) / 10
+    return (nearest.cast("float") == temperature) & (F.abs(temperature) <= 1000)
+
+
 def unsigned_zero(value: Column) -> Column:
     """Turn -0.0 into 0.0 and leave every other value, and the type, as it is."""
     return F.when(value == 0, F.abs(value)).otherwise(value)

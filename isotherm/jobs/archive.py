@@ -17,6 +17,7 @@ def merge_into_archive(log: DataFrame, location: str, initial_readings: DataFram
     writes a new generation, so the earlier archive stays readable until it has succeeded.
     """
     archive = PartTable(log.sparkSession, location, _SCHEMA)
-    current = archive.read() if archive.live_parts() else latest_deliveries(usable(initial_readings))
+    is_first = not archive.live_parts()
+    current = latest_deliveries(usable(initial_readings)) if is_first else archive.read()
     archive.rewrite(merge_messages(current, usable_messages(log)))
     return archive.read()

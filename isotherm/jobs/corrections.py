@@ -1,10 +1,10 @@
-"""Monthly statistics that follow redelivered files, so that a correction replaces what it corrects."""
+"""Monthly statistics that follow redelivered files: a correction replaces what it corrects."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
 from isotherm.operators import deliveries
-from isotherm.operators.skew import join_in_chunks
+from isotherm.operators.skew import join_facts
 from isotherm.sources.parts import PartTable, UpsertTable
 from isotherm.sources.workspace import materialize
 
@@ -41,15 +41,14 @@ class CorrectedStore:
         if loads and not self._statistics.has_update(loads):
             self._recompute_months_of(loads)
         new_files = materialize(
-            lines.select("file_id").distinct().join(self._loaded.read(), "file_id", "left_anti")
+            deliveries.headers(lines).join(self._loaded.read(), "file_id", "left_anti")
         )
         if new_files.isEmpty():
             return
-        new_lines = join_in_chunks(lines, new_files, ["file_id"], deliveries.line_chunk())
-        delivered = deliveries.standing(deliveries.candidates(new_lines))
-        self._deliveries.append(delivered, f"load-{loads + 1}")
+        delivered = deliveries.candidates(deliveries.measurements(lines, new_files))
+        self._deliveries.append(deliveries.standing(delivered), f"load-{loads + 1}")
         self._recompute_months_of(loads + 1)
-        self._loaded.append(new_files)
+        self._loaded.append(new_files.select("file_id"))
 
     def measurements(self) -> DataFrame:
         """The standing measurement of every station and time, with the cell it came from."""
@@ -63,7 +62,7 @@ class CorrectedStore:
     def _recompute_months_of(self, load: int) -> None:
         affected = self._deliveries.read([self._deliveries.find_part(f"load-{load}")])
         if load > 1:
-            key = list(schemas.STATION_MONTH)
-            history = self._deliveries.read().join(affected.select(key).distinct(), key, "left_semi")
+            months = affected.select(*schemas.STATION_MONTH).distinct()
+            history = join_facts(self._deliveries.read(), months, months.columns, "left_semi")
             affected = deliveries.standing(history)
         self._statistics.upsert(deliveries.corrected_statistics(affected), load)

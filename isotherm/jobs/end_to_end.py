@@ -9,11 +9,8 @@ from isotherm.jobs.ingest import publish_deliveries
 from isotherm.jobs.maintenance import back_up
 from isotherm.jobs.processor import poll_once
 from isotherm.operators import deliveries, messages
-from isotherm.operators.histogram import count_values, merge_counts, summarize
-from isotherm.operators.readings import usable
-from isotherm.operators.skew import join_in_chunks
-from isotherm.operators.statistics import labelled
-from isotherm.operators.store import without_months
+from isotherm.operators.statistics import monthly_histogram, summarize_months
+from isotherm.sources.histograms import HistogramTable
 from isotherm.sources.parts import PartTable
 from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
@@ -32,14 +29,14 @@ class ChartRun:
         self.topic = FolderTopic(spark, f"{location}/topic")
         self.progress = ProgressFile(spark, f"{location}/progress.json")
         self.quarantine = PartTable(spark, f"{location}/quarantine", schemas.REJECTED_MESSAGES)
-        self.histograms = PartTable(spark, f"{location}/histograms", schemas.HISTOGRAM)
+        self.histograms = HistogramTable(spark, f"{location}/histograms")
         self.store = ResultStore(spark, f"{location}/store")
         self.backup = ResultStore(spark, f"{location}/backup")
         self.chart_folder = f"{location}/charts"
 
     def run(self, lines: DataFrame) -> DataFrame:
         """Take delivered files through all stages, and return the chart points written."""
-        publish_deliveries(self._unpublished(lines), self.topic)
+        publish_deliveries(lines, self.topic, file_headers=self._unpublished_headers(lines))
         while poll_once(self.topic, self.progress, self._process):
             pass
         points = export_series(self.store, self.chart_folder)
@@ -47,22 +44,21 @@ class ChartRun:
         back_up(self.store, self.backup, keep_lost_files=False)
         return points
 
-    def _unpublished(self, lines: DataFrame) -> DataFrame:
+    def statistics(self) -> DataFrame:
+        """The stored results, one row per station and month."""
+        return self.store.read_appended(f"{schemas.MONTHLY_RESULT}, readings bigint")
+
+    def _unpublished_headers(self, lines: DataFrame) -> DataFrame:
         """The topic itself is the record of what was published, so the two can't disagree."""
-        if not self.topic.log.live_parts():
-            return lines
         published = self.topic.read().select("origin").distinct()
         same_file = F.col("file_id").cast("string") == F.col("origin")
-        new_files = lines.select("file_id").distinct().join(published, same_file, "left_anti")
-        return join_in_chunks(lines, new_files, ["file_id"], deliveries.line_chunk())
+        return deliveries.headers(lines).join(published, same_file, "left_anti")
 
     def _process(self, log: DataFrame, label: str) -> None:
         """Add a poll's counts to those of earlier polls, and store its months anew from all."""
-        key = list(schemas.STATION_MONTH)
         with cached(messages.screen(log.drop("origin"), clock_times_only=True)) as screened:
             self.quarantine.append(messages.rejected(screened), label)
-            self.histograms.append(count_values(usable(screened), key), label)
-        changed = self.histograms.read([self.histograms.find_part(label)]).select(key).distinct()
-        counts = merge_counts(self.histograms.read().join(changed, key, "left_semi"), key)
-        kept = without_months(self.store.read(), labelled(changed))
-        self.store.rewrite(kept, added=labelled(summarize(counts, key)))
+            self.histograms.add(monthly_histogram(screened), label)
+        changed = summarize_months(self.histograms.changed_by(label, schemas.STATION_MONTH))
+        unchanged = self.statistics().join(changed, list(schemas.STORE_KEY), "left_anti")
+        self.store.rewrite(added=changed.unionByName(unchanged))

@@ -19,12 +19,18 @@ class Screening(NamedTuple):
     counts: DataFrame
 
 
-def publish_deliveries(lines: DataFrame, topic: Topic, label: str | None = None) -> None:
+def publish_deliveries(
+    lines: DataFrame, topic: Topic, label: str | None = None, file_headers: DataFrame | None = None
+) -> None:
     """The producer: publish one message per measurement in wide CSV files.
 
     Each message's origin is its file. Times are sent as they were written; consumers judge them.
+    Pass ``file_headers`` to publish only the files that they belong to.
     """
-    topic.publish(messages.encode(deliveries.measurements(lines), "time_text", "file_id"), label)
+    if file_headers is None:
+        file_headers = deliveries.headers(lines)
+    measured = deliveries.measurements(lines, file_headers)
+    topic.publish(messages.encode(measured, "time_text", "file_id"), label)
 
 
 def publish_readings(readings: DataFrame, topic: Topic) -> None:

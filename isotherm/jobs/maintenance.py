@@ -7,10 +7,14 @@ interrupted, readers still see the earlier content and the job can simply be run
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm import schemas
 from isotherm.operators import store as store_rows
+from isotherm.operators.messages import decode
+from isotherm.operators.skew import join_facts
+from isotherm.operators.statistics import monthly_histogram, summarize_months
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import export_csv
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import cached, materialize
 
 
 class VerificationError(RuntimeError):
@@ -18,7 +22,7 @@ class VerificationError(RuntimeError):
 
 
 def back_up(store: ResultStore, backup: ResultStore, keep_lost_files: bool = True) -> None:
-    """Copy every file of the store over the backup, and check the copies row by row.
+    """Copy every file of the store over the backup, and check each copy's rows against it.
 
     Files that only the backup has stay in it, unless ``keep_lost_files`` is off.
     """
@@ -28,8 +32,7 @@ def back_up(store: ResultStore, backup: ResultStore, keep_lost_files: bool = Tru
         content = rows.unionByName(store_rows.files_missing_from(rows, backup.read()))
 
     def check(copy: DataFrame) -> None:
-        compared = store_rows.compare_files(rows, copy)
-        if bad := compared.where(~F.col("status").isin("same", "only_in_backup")).first():
+        if bad := store_rows.file_checksums(rows).subtract(store_rows.file_checksums(copy)).first():
             raise VerificationError(f"The copy of {bad.file_name} doesn't match the store")
 
     backup.rewrite(content, check=check)
@@ -48,7 +51,7 @@ def restore(store: ResultStore, backup: ResultStore) -> DataFrame:
 def compact(store: ResultStore) -> DataFrame:
     """Rewrite the store into few large files, keeping one of each set of identical files.
 
-    Returns the kept files with the number of ``copies`` that each stands for.
+    Returns the new content, with the number of ``copies`` that each row's file stands for.
     """
     rows = store.read()
     kept_files = materialize(store_rows.distinct_files(rows))
@@ -58,25 +61,33 @@ def compact(store: ResultStore) -> DataFrame:
         if (found := compacted.count()) != expected:
             raise VerificationError(f"The compacted store has {found} rows instead of {expected}")
 
-    store.rewrite(rows.join(kept_files, "file_name", "left_semi").hint("rebalance"), check=check)
-    return kept_files.select("file_name", "copies")
+    kept = join_facts(rows, kept_files.drop("file_rows"), ["file_name"], stored=True)
+    store.rewrite(kept.hint("rebalance"), check=check)
+    return store.read_kept(f"{schemas.STORED_ROWS}, copies bigint")
 
 
-def replace_months(store: ResultStore, results: DataFrame, set_aside: ResultStore) -> DataFrame:
-    """Store each of ``results`` in place of all rows of its station-month.
+def recompute_months(store: ResultStore, log: DataFrame, set_aside: ResultStore) -> DataFrame:
+    """Store each station-month found in a log, computed from it alone, in place of its old rows.
 
-    Rows without a valid key move to ``set_aside``. Returns the station-months, each with the
-    ``action`` taken: "replaced" or "inserted".
+    Rows without a valid key move to ``set_aside``. Returns the new content, typed, with the
+    ``action`` taken on each row: "replaced", "inserted" or "kept".
     """
-    results = materialize(results)
     before = store.read()
     invalid = before.where(~store_rows.has_valid_key())
-    set_aside.add_files(store_rows.files_missing_from(set_aside.read(), invalid))
-    store.rewrite(store_rows.without_months(before, results), added=results)
+    if set_aside.live_parts():
+        invalid = store_rows.files_missing_from(set_aside.read(), invalid)
+    set_aside.add_files(invalid)
 
-    key = list(store_rows.MONTH_KEY)
+    key = list(schemas.STORE_KEY)
     known = store_rows.keyed(before).select(*key, F.lit("replaced").alias("action")).distinct()
-    return results.select(key).join(known, key, "left").fillna("inserted", ["action"])
+    with cached(monthly_histogram(decode(log))) as histogram:
+        results = summarize_months(histogram).drop("readings").join(known, key, "left")
+        results = materialize(results.fillna("inserted", ["action"]))
+    store.rewrite(store_rows.without_months(before, results), added=results)
+
+    added = store.read_appended(f"{schemas.MONTHLY_RESULT}, action string")
+    kept = store_rows.with_types(store.read_kept()).withColumn("action", F.lit("kept"))
+    return added.unionByName(kept.to(added.schema))
 
 
 def export_typed(store: ResultStore, location: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from isotherm import schemas
 from isotherm.operators import offsets
 from isotherm.operators.messages import decode
-from isotherm.operators.statistics import unfiltered_monthly_statistics
+from isotherm.operators.skew import spread_if_narrow
+from isotherm.operators.statistics import summarize_unfiltered, unfiltered_histogram
 from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import empty_frame
 from isotherm.sources.topic import Topic
+from isotherm.sources.workspace import cached
 
 
 def poll_once(
@@ -27,7 +29,7 @@ def poll_once(
     poll = progress.claim(unread)
     if poll is None:
         return None
-    handle(poll.cut(unread), poll.label)
+    handle(poll.cut(spread_if_narrow(unread, "msg_offset")), poll.label)
     progress.advance(poll.end)
     return poll.label
 
@@ -36,7 +38,8 @@ def process_new_messages(topic: Topic, store: ResultStore, progress: ProgressFil
     """Append the monthly statistics of the unread messages to the store; return what was added."""
 
     def append(log: DataFrame, label: str) -> None:
-        store.append(unfiltered_monthly_statistics(decode(log)), label)
+        with cached(unfiltered_histogram(decode(log))) as histogram:
+            store.append(summarize_unfiltered(histogram), label)
 
     label = poll_once(topic, progress, append)
     if label is None:

@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame
 
 from isotherm.functions.times import month_label
 from isotherm.operators.climate import with_anomalies
+from isotherm.operators.grouped import apply_per_group
 from isotherm.operators.readings import monthly_summary
 from isotherm.operators.skew import spread
 
 # Cuts whose squared deviations differ by less are equally good, and the earliest is taken.
 TIE = 1e-9
 
-_SCHEMA = "station_id bigint, first_month string, last_month string, months int, mean_anomaly double"
+_SCHEMA = (
+    "station_id bigint, first_month string, last_month string, months int, mean_anomaly double"
+)
 
 
 def level_segments(readings: DataFrame, min_months: int = 12, min_shift: float = 1.0) -> DataFrame:
     """Each station's record, cut wherever two stretches differ by more than ``min_shift``."""
 
     def segment(station: pd.DataFrame) -> pd.DataFrame:
-        station = station.sort_values("year_month")
         labels, anomalies = station["year_month"].to_numpy(), station["anomaly"].to_numpy()
         borders = np.array([0, *find_cuts(anomalies, min_months, min_shift), len(anomalies)])
         return pd.DataFrame(
@@ -38,8 +40,7 @@ def level_segments(readings: DataFrame, min_months: int = 12, min_shift: float =
     return (
         with_anomalies(spread(monthly_summary(readings), "station_id"))
         .select("station_id", month_label(), "anomaly")
-        .groupBy("station_id")
-        .applyInPandas(segment, _SCHEMA)
+        .transform(apply_per_group, ["station_id"], "year_month", segment, _SCHEMA)
     )
 
 

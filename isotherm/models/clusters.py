@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import floor_div
+from isotherm.operators.ordered import Total, with_totals
 from isotherm.operators.readings import plausible
-from isotherm.operators.skew import with_running
+from isotherm.operators.skew import even_chunks
 from isotherm.sources.tables import small_frame
 from isotherm.sources.workspace import materialize
 
@@ -18,8 +19,6 @@ from isotherm.sources.workspace import materialize
 # twice as much nearer to another centre than to its own.
 SETTLED = 0.004
 
-_RANK_CHUNKS_PER_DEGREE = 100
-
 
 def station_profiles(readings: DataFrame) -> DataFrame:
     """The ``profile`` of twelve calendar-month means of each station that has them all."""
@@ -61,11 +60,9 @@ def climate_clusters(readings: DataFrame, clusters: int = 4) -> tuple[DataFrame,
 
 
 def _in_bands(profiles: DataFrame, count: int) -> DataFrame:
-    chunk = F.floor(F.col("profile_mean") * _RANK_CHUNKS_PER_DEGREE)
-    ranked = with_running(
-        profiles, [], ["profile_mean", "station_id"], chunk, {"rank": (F.sum, F.lit(1))}
-    )
-    stations = profiles.agg(F.count("*")).scalar()
+    order, stations = ["profile_mean", "station_id"], profiles.count()
+    chunks = even_chunks(profiles, order, F.lit(True), stations)
+    ranked = with_totals(profiles, [], order, chunks, {"rank": Total(F.sum, F.lit(1))})
     return ranked.withColumn("cluster", floor_div((F.col("rank") - 1) * count, stations))
 
 

@@ -64,7 +64,8 @@ def weather_patterns(wide: DataFrame, components: int = 3) -> DataFrame:
     counts = times.diagonal(axis1=1, axis2=2)
     normals = sums.diagonal(axis1=1, axis2=2) / counts.clip(1)
     mixed = np.einsum("mab,mb->ab", sums, normals)
-    scatter = products.sum(0) - mixed - mixed.T + np.einsum("mab,ma,mb->ab", times, normals, normals)
+    of_normals = np.einsum("mab,ma,mb->ab", times, normals, normals)
+    scatter = products.sum(0) - mixed - mixed.T + of_normals
     measured = counts.any(axis=0)
     variances, directions = np.linalg.eigh(scatter[np.ix_(measured, measured)])
     strongest = np.flatnonzero(variances > NOISE * products.sum(0).trace())[::-1][:components]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.times import month_label
 from isotherm.models.peers import best_peers
+from isotherm.operators.grouped import apply_per_group
 from isotherm.operators.readings import monthly_summary
-from isotherm.operators.skew import spread
 from isotherm.sources.workspace import materialize
 
 # A step needs this many months on either side, this many peers that can see it, this t statistic
@@ -24,54 +24,74 @@ MIN_WITNESSES = 2
 MIN_SIGNIFICANCE = 4.0
 MIN_STEP = 0.3
 
+# Comparing ends early once a pass changes no adjustment by more than this, in degrees.
+SETTLED = 0.05
 
-def homogenize(readings: DataFrame, max_passes: int = 10) -> DataFrame:
+_KEY = ["station_id", "month_number"]
+_PASS_SCHEMA = "station_id bigint, month_number int, mean double, adjustment double, change double"
+
+
+def homogenize(readings: DataFrame, max_passes: int = 4) -> DataFrame:
     """Every station's monthly means, with earlier stretches raised or lowered to the latest one.
 
-    A pass removes each station's clearest step, and the next compares the corrected series again,
-    until a pass finds nothing. A station without enough peers keeps an ``adjustment`` of 0.
+    Each pass judges every measured series anew against its peers as the pass before left them, so
+    a step that a peer's fault caused is taken back. Without enough peers the ``adjustment`` is 0.
     """
-    series = materialize(
-        monthly_summary(readings).select("station_id", "month", "mean", F.lit(0.0).alias("adjustment"))
-    )
-    peers = materialize(best_peers(series).select("station_id", "peer_id"))
+    month_number = (F.year("month") * 12 + F.month("month")).alias("month_number")
+    monthly = materialize(monthly_summary(readings).select("*", month_number).drop("low", "high"))
+    peers = materialize(best_peers(monthly).select("station_id", "peer_id"))
+    series = monthly.select(*_KEY, "mean", F.lit(0.0).alias("adjustment"))
     for _ in range(max_passes):
-        steps = materialize(_clearest_steps(series, peers))
-        if steps.isEmpty():
+        series = materialize(_compare_with_peers(series, peers))
+        if series.where(F.abs("change") > SETTLED).isEmpty():
             break
-        correction = F.when(F.col("month") < F.col("step_month"), F.col("step")).otherwise(0)
-        series = materialize(
-            series.join(steps, "station_id", "left")
-            .withColumn("adjustment", F.col("adjustment") + correction)
-            .select(series.columns)
-        )
     peer_counts = peers.groupBy("station_id").agg(F.count("*").cast("int").alias("peers"))
-    return series.join(peer_counts, "station_id", "left").select(
-        "station_id",
-        month_label(),
-        F.col("mean").alias("average_temperature"),
-        "adjustment",
-        (F.col("mean") + F.col("adjustment")).alias("homogenized_temperature"),
-        F.coalesce("peers", F.lit(0)).alias("peers"),
+    return (
+        monthly.join(series.select(*_KEY, "adjustment"), _KEY, "left")
+        .join(peer_counts, "station_id", "left")
+        .fillna(0, ["adjustment", "peers"])
+        .select(
+            "station_id",
+            month_label(),
+            F.col("mean").alias("average_temperature"),
+            "adjustment",
+            (F.col("mean") + F.col("adjustment")).alias("homogenized_temperature"),
+            "peers",
+        )
     )
 
 
-def find_step(differences: np.ndarray, calendar_months: np.ndarray) -> tuple[int, float] | None:
-    """The first column after the clearest step, and its size, in a matrix of peers by months.
+def find_adjustments(differences: np.ndarray, month_numbers: np.ndarray) -> np.ndarray:
+    """What to add to each month of a station, given a matrix of peers by months.
 
-    An entry is the station's mean minus a peer's, or NaN where either has none.
+    An entry is the station's mean minus a peer's, or NaN where the peer has none. Steps are found
+    one by one, and each time the sizes of all are fitted together.
     """
     present = ~np.isnan(differences)
-    values = np.nan_to_num(differences)
-    seasons = (calendar_months[:, None] == np.arange(1, 13)).astype(float)
-    usual = (values @ seasons) / (present @ seasons).clip(1)
-    values = (values - usual @ seasons.T) * present
+    seasons = (month_numbers[:, None] % 12 == np.arange(12)).astype(float)
 
+    def departures(values: np.ndarray) -> np.ndarray:
+        """Less each peer's mean for the calendar month; 0 where a peer is absent."""
+        values = np.where(present, values, 0)
+        usual = (values @ seasons) / (present @ seasons).clip(1)
+        return (values - usual @ seasons.T) * present
+
+    cuts, adjustments = [], np.zeros(len(month_numbers))
+    while (cut := _clearest_step(departures(differences + adjustments), present)) not in (0, *cuts):
+        cuts.append(cut)
+        is_before = np.arange(len(month_numbers)) < np.array(cuts)[:, None]
+        effects = np.stack([departures(step) for step in is_before], axis=2)
+        adjustments = _fit_sizes(effects, -departures(differences), present) @ is_before
+    return adjustments
+
+
+def _clearest_step(departures: np.ndarray, present: np.ndarray) -> int:
+    """The number of months before the step that the peers agree on most; 0 if there is none."""
     months = present.sum(axis=1, keepdims=True)
     before = present.cumsum(axis=1)
     weight = 1 / before.clip(1) + 1 / (months - before).clip(1)
-    steps = -values.cumsum(axis=1) * weight
-    unexplained = (values**2).sum(axis=1, keepdims=True) - steps**2 / weight
+    steps = -departures.cumsum(axis=1) * weight
+    unexplained = (departures**2).sum(axis=1, keepdims=True) - steps**2 / weight
     noise = (unexplained / (months - 13).clip(1)).clip(1e-6)
     can_see = np.minimum(before, months - before) >= MIN_SIDE_MONTHS
     scores = np.where(can_see, steps / np.sqrt(noise * weight), np.nan)
@@ -81,31 +101,39 @@ def find_step(differences: np.ndarray, calendar_months: np.ndarray) -> tuple[int
     rise = ascending[(witnesses - 1) // 2, columns]
     fall = -ascending[witnesses // 2, columns]
     agreed = np.where(witnesses >= MIN_WITNESSES, np.maximum(rise, fall), 0)
-    last_before = agreed.argmax()
+    last_before = int(agreed.argmax())
     if agreed[last_before] < MIN_SIGNIFICANCE:
-        return None
-    size = float(np.median(steps[can_see[:, last_before], last_before]))
-    return (int(last_before) + 1, size) if abs(size) >= MIN_STEP else None
+        return 0
+    size = np.median(steps[can_see[:, last_before], last_before])
+    return last_before + 1 if abs(size) >= MIN_STEP else 0
+
+
+def _fit_sizes(effects: np.ndarray, target: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Least squares, twice: a peer that fitted badly, as with steps of its own, counts less."""
+    trust = np.ones((len(target), 1))
+    for _ in range(2):
+        sizes = np.linalg.lstsq((effects * trust[..., None])[present], (target * trust)[present])[0]
+        misfit = ((effects @ sizes - target) ** 2).sum(axis=1) / present.sum(axis=1)
+        trust = 1 / np.sqrt(misfit.clip(1e-6))[:, None]
+    return sizes
 
 
-def _clearest_steps(series: DataFrame, peers: DataFrame) -> DataFrame:
-    """A task gets a station's months once per peer, a few thousand rows at most."""
-    own = series.select("station_id", "month", (F.col("mean") + F.col("adjustment")).alias("own"))
+def _compare_with_peers(series: DataFrame, peers: DataFrame) -> DataFrame:
+    """A group is a station's months once per peer, a few thousand rows at most."""
+    corrected = series.select(*_KEY, F.col("mean") + F.col("adjustment"))
+    of_peer = corrected.toDF("peer_id", "month_number", "peer_mean")
     return (
-        peers.join(own, "station_id")
-        .join(own.toDF("peer_id", "month", "other"), ["peer_id", "month"])
-        .select("station_id", "peer_id", "month", (F.col("own") - F.col("other")).alias("difference"))
-        .transform(spread, "station_id")
-        .groupBy("station_id")
-        .applyInPandas(_station_step, "station_id bigint, step_month date, step double")
+        series.join(peers, "station_id")
+        .join(of_peer, ["peer_id", "month_number"], "left")
+        .transform(apply_per_group, ["station_id"], "month_number", _adjust_station, _PASS_SCHEMA)
     )
 
 
-def _station_step(station: pd.DataFrame) -> pd.DataFrame:
-    peer_ids, rows = np.unique(station["peer_id"], return_inverse=True)
-    months, columns = np.unique(station["month"].to_numpy("datetime64[D]"), return_inverse=True)
-    differences = np.full((len(peer_ids), len(months)), np.nan)
-    differences[rows, columns] = station["difference"]
-    step = find_step(differences, pd.DatetimeIndex(months).month.to_numpy())
-    found = [(station["station_id"].iat[0], months[step[0]].item(), step[1])] if step else []
-    return pd.DataFrame(found, columns=["station_id", "step_month", "step"])
+def _adjust_station(pairs: pd.DataFrame) -> pd.DataFrame:
+    rows, peer_ids = pd.factorize(pairs["peer_id"], sort=True)
+    columns, month_numbers = pd.factorize(pairs["month_number"])
+    differences = np.full((len(peer_ids), len(month_numbers)), np.nan)
+    differences[rows, columns] = pairs["mean"] - pairs["peer_mean"]
+    adjustments = find_adjustments(differences, month_numbers.to_numpy())
+    own = pairs.drop_duplicates("month_number")[[*_KEY, "mean", "adjustment"]]
+    return own.assign(adjustment=adjustments, change=adjustments - own["adjustment"])

@@ -76,7 +76,8 @@ def _levels(station_months: DataFrame, totals: pa.Table, max_in_memory: int) ->
     )
     size = len(months)
     if size <= max_in_memory:
-        overlap = sum_over_blocks(station_months, partial(_overlap_matrix, months), (size, size)).dot
+        matrix = sum_over_blocks(station_months, partial(_overlap_matrix, months), (size, size))
+        overlap = matrix.dot
     else:
 
         def overlap(levels: np.ndarray) -> np.ndarray:

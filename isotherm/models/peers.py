@@ -73,8 +73,9 @@ def _candidates(changes: DataFrame, orderings: int) -> DataFrame:
     Stations with equal signatures are linked to the smallest of them, and only that one is put in
     order, so even a crowd of identical series makes no large window and no quadratic output.
     """
-    # Weather that the whole network shares would give every station the same signature.
-    network = changes.groupBy("month").agg(F.avg("change").alias("shared"))
+    # Weather that the whole network shares would give every station the same signature. It takes
+    # one row per month of the calendar.
+    network = F.broadcast(changes.groupBy("month").agg(F.avg("change").alias("shared")))
     local = F.round((F.col("change") - F.col("shared")) * 1000).cast("bigint")
     signs = F.xxhash64("ordering", "month")
     sides = (

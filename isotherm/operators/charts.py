@@ -1,7 +1,7 @@
 """The data behind the charts: one chart per station and year, with three monthly lines."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isotherm.functions.documents import evaluated_once
 from isotherm.functions.times import count_calendar_months
 from isotherm.operators import store
+from isotherm.operators.grouped import Routine, apply_per_group
 from isotherm.operators.skew import spread
 from isotherm.rendering.chart import draw_charts
-from isotherm.rendering.style import LINES
+from isotherm.rendering.style import LINES, Line
 
 CHART = ("station_id", "year")
 
@@ -24,7 +26,6 @@ IMAGE_FILE = "temperature_metrics.png"
 SERIES_FILE = "temperature_metrics.csv"
 
 _POINT = (*CHART, "year_month", "metric")
-_STYLE = ("label", "color", "linestyle")
 
 
 def chart_path(file_name: str) -> Column:
@@ -59,20 +60,25 @@ def chart_index(stored: DataFrame) -> DataFrame:
     )
 
 
+def changed_charts(messages: DataFrame) -> DataFrame:
+    """The charts that usable messages belong to: how much is new in each, and since when."""
+    return messages.groupBy("station_id", F.year("month").alias("year")).agg(
+        F.count("*").alias("new_readings"),
+        count_calendar_months(F.month("month")).alias("months"),
+        F.min("appended_at").alias("waiting_since"),
+    )
+
+
 def chart_series(results: DataFrame) -> DataFrame:
     """The points of all lines, from monthly results whose statistics are doubles.
 
     Numbers are rounded to one decimal, half to even. Where a month has several results, its point
     is the mean of their rounded numbers. The output is partitioned by chart.
     """
-    styles = [(line.metric, F.struct(*(_style(line, name) for name in _STYLE))) for line in LINES]
-    style = F.coalesce(*(F.when(F.col("metric") == metric, fields) for metric, fields in styles))
+    style = F.coalesce(*(F.when(F.col("metric") == line.metric, _style(line)) for line in LINES))
     along_line = Window.partitionBy(*CHART, "metric").orderBy("year_month")
     return (
-        _rounded_numbers(results)
-        .groupBy(*_POINT)
-        .agg(F.avg("number").alias("value"), F.count("*").alias("stored_rows"))
-        .transform(spread, *CHART)
+        _points(_rounded_numbers(results).where(F.col("number").isNotNull()))
         .withColumns({"style": style, "seq": F.row_number().over(along_line)})
         .select(*_POINT, "style.*", "seq", "value", "stored_rows")
     )
@@ -93,13 +99,11 @@ def series_files(series: DataFrame) -> DataFrame:
 def image_files(results: DataFrame) -> DataFrame:
     """Per chart: a ``path``, and as ``content`` a PNG. A chart without numbers has empty axes."""
     point = F.struct("metric", store.month_of_year().alias("month"), "value")
-    points = chart_series(results).groupBy(*CHART).agg(F.collect_list(point).alias("points"))
     draw = F.pandas_udf(draw_charts, "binary")
     return (
-        results.select(*CHART)
-        .distinct()
-        .join(points, list(CHART), "left")
-        .withColumn("points", F.coalesce("points", F.array()))
+        _points(_rounded_numbers(results))
+        .groupBy(*CHART)
+        .agg(F.collect_list(F.when(F.col("value").isNotNull(), point)).alias("points"))
         .select(*CHART, chart_title(), chart_path(IMAGE_FILE), "points")
         .withColumn("content", draw("title", "year", "points"))
         .withColumns({"points": F.array_size("points"), "image_bytes": F.octet_length("content")})
@@ -115,6 +119,7 @@ def confidence_bands(results: DataFrame, resamples: int = 1000, level: float = 0
     count = F.col("count")
     points = (
         _rounded_numbers(results)
+        .where(F.col("number").isNotNull())
         .groupBy(*_POINT, "number")
         .count()
         .transform(spread, *_POINT)
@@ -129,24 +134,19 @@ def confidence_bands(results: DataFrame, resamples: int = 1000, level: float = 0
     )
     bootstrap = partial(_bootstrap, resamples, [(1 - level) / 2, (1 + level) / 2])
     schema = points.drop("sample").schema.add("band_low", "double").add("band_high", "double")
-    return points.select("*", "sample.count", "sample.number").drop("sample").mapInPandas(
-        bootstrap, schema
-    )
+    samples = points.select("*", "sample.count", "sample.number").drop("sample")
+    return samples.mapInPandas(bootstrap, schema)
 
 
 def apply_per_station_year(
-    monthly: DataFrame, routine: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
+    monthly: DataFrame, routine: Routine, schema: StructType | str
 ) -> DataFrame:
     """Run a routine on each station-year of a table that has one row per station and month.
 
     The routine gets the year's at most twelve rows, sorted by ``year_month``, and returns any
     number of rows that fit ``schema``.
     """
-
-    def in_month_order(series: pd.DataFrame) -> pd.DataFrame:
-        return routine(series.sort_values("year_month", ignore_index=True))
-
-    return spread(monthly, *CHART).groupBy(*CHART).applyInPandas(in_month_order, schema)
+    return apply_per_group(monthly, CHART, "year_month", routine, schema)
 
 
 YEAR_SHAPE_SCHEMA = (
@@ -165,24 +165,30 @@ def year_shape(series: pd.DataFrame) -> pd.DataFrame:
         "warmest_month": labels[means.argmax()],
         "coldest_month": labels[means.argmin()],
         "amplitude": np.ptp(means),
-        "largest_step": np.abs(np.diff(means)).max() if len(means) > 1 else None,
+        "largest_step": np.abs(np.diff(means)).max() if len(means) > 1 else np.nan,
     }
     return pd.DataFrame([shape])
 
 
-def _style(line: tuple, name: str) -> Column:
-    return F.lit(getattr(line, name)).alias(name)
+def _style(line: Line) -> Column:
+    return F.struct(
+        F.lit(line.label).alias("label"),
+        F.lit(line.color).alias("color"),
+        F.lit(line.linestyle).alias("linestyle"),
+    )
 
 
 def _rounded_numbers(results: DataFrame) -> DataFrame:
-    numbers = F.array(
-        *(F.struct(F.lit(each.metric).alias("metric"), F.col(each.metric).alias("number")) for each in LINES)
-    )
-    return (
-        results.select(*CHART, "year_month", F.inline(numbers))
-        .where(F.col("number").isNotNull())
-        .withColumn("number", F.bround("number", 1))
-    )
+    """A row per result and ``metric`` that is drawn, with its ``number`` or null."""
+    metrics = [line.metric for line in LINES]
+    numbers = results.unpivot([*CHART, "year_month"], metrics, "metric", "number")
+    return numbers.withColumn("number", evaluated_once(F.bround("number", 1)))
+
+
+def _points(numbers: DataFrame) -> DataFrame:
+    """The ``value`` of each point, partitioned by chart."""
+    mean, count = F.avg("number").alias("value"), F.count("number").alias("stored_rows")
+    return spread(numbers.groupBy(*_POINT).agg(mean, count), *CHART)
 
 
 def _bootstrap(
@@ -196,8 +202,8 @@ def _bootstrap(
             by_pattern[tuple(counts.tolist())].append(row)
         bands = np.empty((len(points), 2))
         for counts, rows in by_pattern.items():
-            size = sum(counts)
-            draws = np.random.default_rng(counts).multinomial(size, np.divide(counts, size), resamples)
+            size, generator = sum(counts), np.random.default_rng(counts)
+            draws = generator.multinomial(size, np.divide(counts, size), resamples)
             # Not a BLAS product, whose last bits would depend on how many rows a batch has.
             means = np.einsum("pv,rv->pr", np.stack(numbers[rows]), draws / size)
             bands[rows] = np.quantile(means, quantiles, axis=1).T

@@ -6,11 +6,12 @@ The windows that follow are bounded by the calendar, however often a station rep
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import ceil_div, unsigned_zero
 from isotherm.functions.times import month_label
+from isotherm.operators.ordered import BEFORE, WHOLE
 from isotherm.operators.readings import daily_summary, monthly_summary, plausible
 from isotherm.schemas import STATION_MONTH
 
@@ -22,9 +23,7 @@ HOT_DAY = 30
 
 def with_anomalies(monthly: DataFrame) -> DataFrame:
     """Add to monthly means their calendar month's ``normal``, ``normal_years`` and ``anomaly``."""
-    all_years = _same_calendar_month().rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
+    all_years = _same_calendar_month().rowsBetween(*WHOLE)
     normals = {
         "normal": F.avg("mean").over(all_years),
         "normal_years": F.count("*").over(all_years).cast("int"),
@@ -74,7 +73,7 @@ def heat_spells(
 ) -> DataFrame:
     """Runs of consecutive days whose maxima are above that share of the station's daily maxima."""
     by_heat = Window.partitionBy("station_id").orderBy("high")
-    all_days = by_heat.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_days = by_heat.rowsBetween(*WHOLE)
     position = ceil_div(F.count("*").over(all_days) * share.numerator, share.denominator)
     # Within a run, the date and the number of warm days so far rise in step.
     run = F.unix_date("day") - F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
@@ -99,7 +98,7 @@ def heat_spells(
 
 def record_months(readings: DataFrame) -> DataFrame:
     """The months whose extreme went beyond all earlier years of that station and calendar month."""
-    earlier = _same_calendar_month().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _same_calendar_month().rowsBetween(*BEFORE)
 
     def challenge(kind: str, sign: int) -> Column:
         """The month's extreme and the standing record, which the earliest year holds on a tie."""
@@ -151,6 +150,7 @@ def extreme_stations(readings: DataFrame, places: int = 3) -> DataFrame:
 def rolling_statistics(readings: DataFrame, days: int = 30) -> DataFrame:
     """Mean and median of the daily means, and the range of readings, over a trailing period."""
     period = Window.partitionBy("station_id").orderBy("day_number").rangeBetween(1 - days, 0)
+    ascending = F.sort_array(F.collect_list("mean").over(period))
     middle = F.shiftright(F.count("*").over(period) - 1, 1).cast("int")
     return (
         daily_summary(readings)
@@ -161,7 +161,7 @@ def rolling_statistics(readings: DataFrame, days: int = 30) -> DataFrame:
             F.col("mean").alias("daily_mean"),
             F.count("*").over(period).cast("int").alias("days"),
             F.avg("mean").over(period).alias("rolling_mean"),
-            F.get(F.sort_array(F.collect_list("mean").over(period)), middle).alias("rolling_median"),
+            F.get(ascending, middle).alias("rolling_median"),
             (F.max("high").over(period) - F.min("low").over(period)).alias("rolling_range"),
         )
     )
@@ -179,5 +179,5 @@ def diurnal_cycle(readings: DataFrame) -> DataFrame:
     )
 
 
-def _same_calendar_month():
+def _same_calendar_month() -> WindowSpec:
     return Window.partitionBy("station_id", "month_of_year").orderBy("month")

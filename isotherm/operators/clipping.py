@@ -5,9 +5,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.histogram import crowded_groups
 from isotherm.operators.statistics import labelled, monthly_histogram
 from isotherm.schemas import STATION_MONTH
 from isotherm.sources.workspace import materialize
@@ -15,40 +16,33 @@ from isotherm.sources.workspace import materialize
 # Keeps rounding noise from removing values where the standard deviation is zero.
 SLACK = 1e-6
 
-MAX_VALUES_IN_TASK = 4096
-
 _SCHEMA = (
     "station_id bigint, month date, readings bigint, kept bigint, rounds int, "
     "clipped_mean double, clipped_range float"
 )
 
 
-def clipped_monthly_means(
-    readings: DataFrame, deviations: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
+def clipped_monthly_means(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per station-month, repeatedly drop all values further than ``deviations`` from the mean.
 
-    The work is done on value counts. A month with few different values, which is any month of a
-    real sensor, runs all its rounds inside one task. Others take one aggregation per round.
+    The work is done on value counts. A month runs all its rounds inside one task, unless it has too
+    many different values for that; then every round is an aggregation.
     """
     histogram = monthly_histogram(readings)
-    fits = F.count("*").over(Window.partitionBy(*STATION_MONTH)) <= max_values_in_task
-    entry = F.when(F.col("fits"), F.struct("temperature", "readings"))
-    clipped = materialize(
-        histogram.withColumn("fits", fits)
+    crowded = crowded_groups(histogram, STATION_MONTH)
+    clipped = (
+        histogram.where(~crowded.test)
         .groupBy(*STATION_MONTH)
-        .agg(F.sort_array(F.collect_list(entry)).alias("counts"))
+        .agg(F.sort_array(F.collect_list(F.struct("temperature", "readings"))).alias("counts"))
         .mapInArrow(partial(_clip_in_task, deviations), _SCHEMA)
     )
-    too_large = clipped.where(F.col("readings") == 0).select(*STATION_MONTH)
-    if not too_large.isEmpty():
-        rest = _clip_across_tasks(histogram.join(too_large, list(STATION_MONTH)), deviations)
-        clipped = clipped.where(F.col("readings") > 0).unionByName(rest)
+    if crowded:
+        clipped = clipped.unionByName(_clip_across_tasks(histogram.where(crowded.test), deviations))
     return labelled(clipped, with_year=False)
 
 
 def _clip_in_task(deviations: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Clip all months of a batch at once. A month that comes without counts gets 0 readings."""
+    """Clip all months of a batch at once."""
     for batch in batches:
         month = batch["counts"].value_parent_indices().to_numpy()
         values, counts = (field.to_numpy() for field in batch["counts"].flatten().flatten())
@@ -57,9 +51,9 @@ def _clip_in_task(deviations: float, batches: Iterator[pa.RecordBatch]) -> Itera
         rounds = np.zeros(len(batch), np.int32)
         while True:
             kept = total(month, counts)
-            mean = total(month, counts * values.astype(float)) / kept.clip(1)
+            mean = total(month, counts * values.astype(float)) / kept
             distance = np.abs(values - mean[month])
-            spread = np.sqrt(total(month, counts * distance**2) / kept.clip(1))
+            spread = np.sqrt(total(month, counts * distance**2) / kept)
             stays = distance <= deviations * spread[month] + SLACK
             if stays.all():
                 break
@@ -82,7 +76,10 @@ def _clip_in_task(deviations: float, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
-    """Clip by aggregating each month's moments and joining them back, until nothing shrinks."""
+    """Clip by aggregating each month's moments and joining them back, until nothing shrinks.
+
+    The months are hot keys, whose number is limited, so their moments can be broadcast.
+    """
     keys = list(STATION_MONTH)
     value, count = F.col("temperature").cast("double"), F.col("readings")
     distance = F.abs(value - F.col("clipped_mean"))
@@ -94,14 +91,13 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
         means = kept.groupBy(*keys).agg((F.sum(value * count) / F.sum(count)).alias("clipped_mean"))
         spread = F.sqrt(F.sum(distance * distance * count) / F.sum(count))
         limits = (
-            kept.join(means, keys)
+            kept.join(F.broadcast(means), keys)
             .groupBy(*keys, "clipped_mean")
             .agg((deviations * spread + SLACK).alias("limit"))
         )
         removed_in = F.coalesce("removed_in", F.when(distance > F.col("limit"), number))
-        values = materialize(
-            values.join(limits, keys).withColumn("removed_in", removed_in).select(values.columns)
-        )
+        judged = values.join(F.broadcast(limits), keys).withColumn("removed_in", removed_in)
+        values = materialize(judged.select(values.columns))
         if values.where(F.col("removed_in") == number).isEmpty():
             break
     stays = F.col("removed_in").isNull()

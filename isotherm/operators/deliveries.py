@@ -11,7 +11,7 @@ from isotherm.functions.text import PLAIN_DECIMAL, matches, parse_clock_time, pa
 from isotherm.functions.times import month_of
 from isotherm.operators.histogram import summarize
 from isotherm.operators.readings import STATION_TIME
-from isotherm.operators.skew import join_in_chunks
+from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import labelled
 from isotherm.schemas import STATION_MONTH, STATISTICS
 
@@ -19,14 +19,6 @@ from isotherm.schemas import STATION_MONTH, STATISTICS
 TIME_LABEL = "MESS_DATUM"
 EMPTY_CELLS = ("", "NA", "NaN")
 
-# A file's header is joined to its lines in chunks of 2**16 lines.
-_LINE_CHUNK_BITS = 16
-
-
-def line_chunk() -> Column:
-    """The piece of its file that a line belongs to."""
-    return F.shiftright("line_no", _LINE_CHUNK_BITS)
-
 
 def headers(lines: DataFrame) -> DataFrame:
     """Per file: the ``time_index`` (from 0, or null) and the ``station_ids`` of all columns."""
@@ -43,13 +35,14 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def measurements(lines: DataFrame) -> DataFrame:
+def measurements(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """One row per plain decimal under a station's label, with the line's unchecked ``time_text``.
 
-    Lines without a time, or with more cells than their header, are skipped. ``measured_at`` is the
-    time if it is a real one. ``line_no`` and ``column_no`` locate the cell in its file.
+    Only the files in ``file_headers`` are read. Lines without a time, or with more cells than their
+    header, are skipped. ``measured_at`` is the time if it is a real one. ``line_no`` and
+    ``column_no`` locate the cell in its file.
     """
-    readable = _split_lines(lines).where(
+    readable = _split_lines(lines, file_headers).where(
         (F.col("line_no") > 1) & (F.col("time_text") != "") & ~_is_overlong()
     )
     return (
@@ -82,9 +75,9 @@ def inspect(lines: DataFrame) -> DataFrame:
         .when(matches(cell, PLAIN_DECIMAL), "good_cell")
         .otherwise("bad_cell")
     )
-    judged = _split_lines(lines).withColumn("verdict", line_verdict)
-    columns = F.when(F.col("verdict").isNull(), F.col("station_ids"))
-    return _station_cells(judged, columns).withColumn("verdict", F.coalesce("verdict", cell_verdict))
+    judged = _split_lines(lines, headers(lines)).withColumn("verdict", line_verdict)
+    cells = _station_cells(judged, F.when(F.col("verdict").isNull(), F.col("station_ids")))
+    return cells.withColumn("verdict", F.coalesce("verdict", cell_verdict))
 
 
 def file_reports(inspected: DataFrame) -> DataFrame:
@@ -120,19 +113,15 @@ def faults(inspected: DataFrame) -> DataFrame:
     )
 
 
-def candidates(lines: DataFrame) -> DataFrame:
-    """The measurements with a real time, in the layout that :func:`standing` reduces."""
+def candidates(measured: DataFrame) -> DataFrame:
+    """The :func:`measurements` with a real time, in the layout that :func:`standing` reduces."""
     temperature = F.col("temperature").cast("float")
     delivery = F.struct("file_id", "line_no", "column_no", temperature.alias("temperature"))
-    return (
-        measurements(lines)
-        .where(F.col("measured_at").isNotNull())
-        .select(
-            *STATION_TIME,
-            delivery.alias("last"),
-            temperature.alias("lowest"),
-            temperature.alias("highest"),
-        )
+    return measured.where(F.col("measured_at").isNotNull()).select(
+        *STATION_TIME,
+        delivery.alias("last"),
+        temperature.alias("lowest"),
+        temperature.alias("highest"),
     )
 
 
@@ -163,10 +152,10 @@ def corrected_statistics(standing_rows: DataFrame) -> DataFrame:
     return labelled(summary.select(*STATION_MONTH, "readings", "corrected", *STATISTICS))
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
+def _split_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """Every line with its file's header, its ``cells`` and its time."""
     return (
-        join_in_chunks(lines, headers(lines), ["file_id"], line_chunk(), "left")
+        join_facts(lines, file_headers, ["file_id"], "left")
         .withColumn("cells", evaluated_once(F.split("line_text", ",")))
         .withColumn("time_text", F.trim(F.get("cells", "time_index")))
         .withColumn("measured_at", parse_clock_time(F.col("time_text")))

@@ -7,6 +7,7 @@ few passes even for long chains, and never holds more edges than it was given.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.skew import join_facts
 from isotherm.sources.workspace import materialize
 
 
@@ -36,9 +37,9 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to the smallest node of its neighbourhood."""
-    lowest = edges.groupBy(F.col("node").alias("via")).agg(F.min("smaller").alias("lowest"))
+    lowest = edges.groupBy("node").agg(F.min("smaller")).toDF("smaller", "lowest")
     return (
-        edges.join(lowest, F.col("smaller") == F.col("via"), "left")
+        join_facts(edges, lowest, ["smaller"], "left")
         .select("node", F.coalesce("lowest", "smaller").alias("smaller"))
         .distinct()
     )
@@ -49,7 +50,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("smaller").alias("lowest"))
     moved = F.when(F.col("smaller") == F.col("lowest"), F.col("node")).otherwise(F.col("smaller"))
     return (
-        edges.join(lowest, "node")
+        join_facts(edges, lowest, ["node"])
         .select(moved.alias("node"), F.col("lowest").alias("smaller"))
         .distinct()
     )

@@ -3,29 +3,40 @@
 Medians and modes of two batches can't be combined, but counts per temperature can: they add up.
 Counting first also tames a busy station. The count is combined before any shuffle, and a sensor
 reports a few hundred different values however often it is read, so that is all a group contains
-by the time it is sorted.
+by the time it is sorted. A group that has very many after all is cut into ranges of values.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import unsigned_zero
+from isotherm.functions.numbers import is_in_tenths, unsigned_zero
+from isotherm.operators.ordered import WHOLE, Total, with_totals
+from isotherm.operators.skew import HotKeys
 
 HALF = Fraction(1, 2)
 
 
 @dataclass(frozen=True)
 class Distribution:
-    """Aggregates over one count column of a histogram that has been :func:`ranked`.
+    """Aggregates over a histogram to which :meth:`ranks` were added in order of value.
 
-    A null temperature takes part in the mode, as the lowest value, and in nothing else.
+    A null value takes part in the mode, as the lowest one, and in nothing else.
     """
 
     count: str = "readings"
+    value: str = "temperature"
+
+    def ranks(self) -> dict[str, Total]:
+        """The totals that the aggregates rely on."""
+        return {
+            f"{self.count}_up_to": Total(F.sum, self._measured()),
+            f"{self.count}_total": Total(F.sum, self._measured(), WHOLE),
+            f"{self.count}_top": Total(F.max, F.col(self.count), WHOLE),
+        }
 
     def size(self) -> Column:
         """The number of values."""
@@ -33,14 +44,17 @@ class Distribution:
 
     def mean(self) -> Column:
         """The mean, in double precision."""
-        weighted = F.col("temperature").cast("double") * self._measured()
+        weighted = F.col(self.value).cast("double") * self._measured()
         return F.sum(weighted) / F.sum(self._measured())
 
+    def from_share(self, share: Fraction) -> Column:
+        """A row's value if at least that share of its group is no higher, otherwise null."""
+        up_to, total = F.col(f"{self.count}_up_to"), F.col(f"{self.count}_total")
+        return F.when(up_to * share.denominator >= total * share.numerator, F.col(self.value))
+
     def quantile(self, share: Fraction) -> Column:
         """The value at sorted position ceil(share * n); never interpolated."""
-        up_to, total = F.col(f"{self.count}_up_to"), F.col(f"{self.count}_total")
-        reached = up_to * share.denominator >= total * share.numerator
-        return F.min(F.when(reached, F.col("temperature")))
+        return F.min(self.from_share(share))
 
     def median(self) -> Column:
         """The lower middle value."""
@@ -50,21 +64,11 @@ class Distribution:
         """The most frequent value, the highest on ties."""
         count = F.col(self.count)
         is_top = (count > 0) & (count == F.col(f"{self.count}_top"))
-        return F.max(F.when(is_top, F.col("temperature")))
-
-    def ranks(self, ascending: WindowSpec) -> dict[str, Column]:
-        """The window columns that the aggregates above rely on."""
-        so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {
-            f"{self.count}_up_to": F.sum(self._measured()).over(so_far),
-            f"{self.count}_total": F.sum(self._measured()).over(whole),
-            f"{self.count}_top": F.max(self.count).over(whole),
-        }
+        return F.max(F.when(is_top, F.col(self.value)))
 
     def _measured(self) -> Column:
         count = F.col(self.count)
-        return F.when(F.col("temperature").isNotNull() & (count > 0), count)
+        return F.when(F.col(self.value).isNotNull() & (count > 0), count)
 
 
 ALL = Distribution()
@@ -80,16 +84,26 @@ def merge_counts(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     return histograms.groupBy(*keys, "temperature").agg(F.sum("readings").alias("readings"))
 
 
+def crowded_groups(histogram: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The groups with too many different temperatures for one task.
+
+    There are too few ordinary values to crowd a group, so only the others need counting.
+    """
+    return HotKeys(histogram.where(~is_in_tenths(F.col("temperature"))), keys)
+
+
 def ranked(histogram: DataFrame, keys: Sequence[str], *distributions: Distribution) -> DataFrame:
-    """Prepare a histogram for aggregating by the same keys, which needs no further shuffle."""
-    ascending = Window.partitionBy(*keys).orderBy("temperature")
-    return histogram.withColumns(
-        {name: rank for each in distributions for name, rank in each.ranks(ascending).items()}
-    )
+    """Prepare a histogram for the distributions' aggregates over the same keys."""
+    ranks = {name: rank for each in distributions for name, rank in each.ranks().items()}
+    chunks = crowded_groups(histogram, keys).chunks("temperature")
+    return with_totals(histogram, keys, ["temperature"], chunks, ranks)
 
 
 def summarize(histogram: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
-    """Per key: ``readings``, mean, range, median, mode, and any further aggregates."""
+    """Per key: ``readings``, mean, range, median, mode, and any further aggregates.
+
+    The histogram's source is first scanned for crowded groups, so cache one that is costly.
+    """
     return (
         ranked(histogram, keys, ALL)
         .groupBy(*keys)

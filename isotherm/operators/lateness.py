@@ -7,18 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.times import micros_between, month_of, slot_start
-from isotherm.operators.histogram import ALL, HALF, Distribution, ranked, summarize
-from isotherm.operators.readings import STATION_TIME, is_placed, series_chunk, usable
-from isotherm.operators.skew import exact_quantiles, with_running
+from isotherm.operators.histogram import ALL, HALF, Distribution, count_values, ranked, summarize
+from isotherm.operators.ordered import Total, with_totals
+from isotherm.operators.readings import STATION_TIME, is_placed, usable
+from isotherm.operators.skew import HotKeys
 from isotherm.operators.statistics import labelled
 from isotherm.schemas import STATION_MONTH
+from isotherm.sources.workspace import materialize
 
 # How often the processor looks for new messages.
 POLL_INTERVAL = timedelta(seconds=10)
 
-# Delays are ranked in chunks of 2**20 microseconds, about a second.
-_DELAY_CHUNK_BITS = 20
-
 
 def poll_start() -> Column:
     """Start of the polling interval in which a message was sent."""
@@ -27,21 +26,10 @@ def poll_start() -> Column:
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per station: typical and worst delay in seconds, and how many readings were overtaken."""
-    placed = readings.where(is_placed()).select(*STATION_TIME, "arrived_at")
-    shares = {"median_delay": HALF, "p99_delay": Fraction(99, 100), "max_delay": Fraction(1)}
-    delays = exact_quantiles(
-        placed.withColumn("delay", micros_between(F.col("measured_at"), F.col("arrived_at"))),
-        "station_id",
-        "delay",
-        F.shiftright("delay", _DELAY_CHUNK_BITS),
-        shares,
-    )
-    return delays.join(_overtaken(placed), "station_id", "left").select(
-        "station_id",
-        "readings",
-        *((F.col(name) / 1e6).alias(name) for name in shares),
-        F.coalesce("out_of_order", F.lit(0)).alias("out_of_order"),
-    )
+    delay = micros_between(F.col("measured_at"), F.col("arrived_at"))
+    placed = readings.where(is_placed()).withColumn("delay", delay)
+    hot = HotKeys(placed, ["station_id"])
+    return _delay_quantiles(placed, hot).join(_overtaken(placed, hot), "station_id")
 
 
 def late_revisions(readings: DataFrame) -> DataFrame:
@@ -74,13 +62,14 @@ def late_revisions(readings: DataFrame) -> DataFrame:
 def per_poll_error(messages: DataFrame) -> DataFrame:
     """For months spread over several polls: the true statistics and the mean of the polls' own.
 
-    One pass over the usable messages counts values both per poll and per month.
+    One pass over the usable messages counts values per poll; a month's counts are their sums.
     """
     month_value = [*STATION_MONTH, "temperature"]
+    per_poll = count_values(messages.withColumn("poll", poll_start()), [*STATION_MONTH, "poll"])
     histograms = (
-        messages.select(*month_value, poll_start().alias("poll"))
+        materialize(per_poll)
         .groupingSets([[*month_value, "poll"], month_value], *month_value, "poll")
-        .agg(F.count("*").alias("readings"))
+        .agg(F.sum("readings").alias("readings"))
     )
     is_poll = F.col("poll").isNotNull()
     charted = {name: F.col(f"{name}_temperature") for name in ("average", "median", "mode")}
@@ -97,26 +86,38 @@ def per_poll_error(messages: DataFrame) -> DataFrame:
     return labelled(compared, with_year=False)
 
 
-def _overtaken(readings: DataFrame) -> DataFrame:
+def _delay_quantiles(readings: DataFrame, hot: HotKeys) -> DataFrame:
+    delays = Distribution(count="count", value="delay")
+    shares = {"median_delay": HALF, "p99_delay": Fraction(99, 100), "max_delay": Fraction(1)}
+    return (
+        readings.groupBy("station_id", "delay")
+        .count()
+        .transform(with_totals, ["station_id"], ["delay"], hot.chunks("delay"), delays.ranks())
+        .groupBy("station_id")
+        .agg(
+            delays.size().alias("readings"),
+            *((delays.quantile(share) / 1e6).alias(name) for name, share in shares.items()),
+        )
+    )
+
+
+def _overtaken(readings: DataFrame, hot: HotKeys) -> DataFrame:
     """Per station, the readings that arrived after some reading of a later time.
 
-    The ordered work is done on one row per time. Only the few times at which anything was
-    overtaken are then compared with their individual deliveries.
+    Readings that arrived together are ordered by their time, so they can't overtake one another.
     """
-    times = readings.groupBy(*STATION_TIME).agg(
-        F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival")
-    )
-    deadlines = with_running(
-        times,
-        ["station_id"],
-        [F.desc("measured_at")],
-        -series_chunk(),
-        {"deadline": (F.min, F.col("first_arrival"))},
-        inclusive=False,
-    ).where(F.col("last_arrival") > F.col("deadline"))
+    order = ["arrived_at", "measured_at"]
+    time = F.col("measured_at")
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station_id", *order).agg(F.sum("copies").alias("copies"))
+
+    arrivals = readings.select(*STATION_TIME, "arrived_at", F.lit(1).cast("bigint").alias("copies"))
+    latest = {"latest": Total(F.max, time)}
+    overtaken = F.when(time < F.col("latest"), F.col("copies")).otherwise(0)
     return (
-        readings.join(deadlines, list(STATION_TIME))
-        .where(F.col("arrived_at") > F.col("deadline"))
+        hot.reduced(arrivals, merge_copies)
+        .transform(with_totals, ["station_id"], order, hot.chunks(*order), latest)
         .groupBy("station_id")
-        .agg(F.count("*").alias("out_of_order"))
+        .agg(F.sum(overtaken).alias("out_of_order"))
     )

@@ -1,6 +1,7 @@
 """Measurements as JSON messages: encoding, decoding, and finding out what else was sent."""
 
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 def field_census(log: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level key was sent with each JSON type."""
     fields = members(parse_document(utf8_text(F.col("payload"))))
-    expected_type = F.create_map(*(F.lit(text) for pair in EXPECTED_FIELDS.items() for text in pair))
+    expected_type = F.create_map(*map(F.lit, chain(*EXPECTED_FIELDS.items())))
     return (
         log.select("appended_at", F.explode(fields).alias("field", "value"))
         .withColumn("shape", evaluated_once(F.schema_of_variant("value")))

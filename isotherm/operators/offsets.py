@@ -8,22 +8,23 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.documents import evaluated_once, members, parse_document
 from isotherm.functions.text import matches
 from isotherm.functions.times import epoch_micros, micros
 from isotherm.operators.messages import payload_bytes
-from isotherm.operators.skew import join_in_chunks, totals_up_to, with_neighbours
+from isotherm.operators.ordered import Series, Total, totals_up_to
+from isotherm.operators.skew import join_facts
 from isotherm.schemas import TOPIC_NAME
+from isotherm.sources.workspace import materialize
 
 # Up to this many positions become part of the scan's filter; more are joined.
 MAX_INLINED_POSITIONS = 128
 
 PARTITION_KEY = r"0|[1-9][0-9]{0,8}"
 
-_CHUNK_BITS = 20
 _WORD_BITS = 6
 _WORD_SIZE = 1 << _WORD_BITS
 _OFFSETS_PER_CELL = 1024
@@ -72,28 +73,29 @@ def partition_status(
 
 def missing_ranges(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Offsets absent between two messages ("hole") or gone before they were read ("expired")."""
-    runs = with_neighbours(
-        _offset_runs(log), ["partition_id"], "first", F.shiftright("first", _CHUNK_BITS), ["last"]
-    )
-    previous_last = F.col("previous_last")
-    # Only a partition's first run needs the saved position. The other runs get a key that matches
-    # nothing and is spread over all tasks.
-    gaps = runs.where(previous_last.isNull() | (previous_last + 1 < F.col("first"))).withColumn(
-        "slot", F.coalesce(previous_last, F.lit(-1))
-    )
-    saved = positions.withColumn("slot", F.lit(-1).cast("bigint"))
-    first_missing = F.coalesce(previous_last + 1, "next_offset", F.lit(0))
-    return (
-        gaps.join(saved, ["partition_id", "slot"], "left")
-        .select(
-            "partition_id",
+    runs = materialize(_offset_runs(log))
+
+    def up_to_run(first_missing: Column, kind: str) -> list[Column]:
+        return [
+            F.col("partition_id"),
             first_missing.alias("first_missing"),
             (F.col("first") - 1).alias("last_missing"),
             (F.col("first") - first_missing).alias("missing"),
-            F.when(previous_last.isNull(), "expired").otherwise("hole").alias("kind"),
-        )
-        .where(F.col("missing") > 0)
+            F.lit(kind).alias("kind"),
+        ]
+
+    holes = (
+        Series(runs, ["partition_id"], "first")
+        .with_neighbours("last")
+        .select(up_to_run(F.col("previous_last") + 1, "hole"))
+    )
+    expired = (
+        runs.groupBy("partition_id")
+        .agg(F.min("first").alias("first"))
+        .join(positions, "partition_id", "left")
+        .select(up_to_run(F.coalesce("next_offset", F.lit(0)), "expired"))
     )
+    return holes.unionByName(expired).where(F.col("missing") > 0)
 
 
 def lag_history(log: DataFrame, saves: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def lag_history(log: DataFrame, saves: DataFrame) -> DataFrame:
         log.withColumn("position", epoch_micros(F.col("appended_at"))),
         moments.withColumn("position", epoch_micros(F.col("saved_at"))),
         "partition_id",
-        {"end_offset": (F.max, F.col("msg_offset") + 1)},
+        {"end_offset": Total(F.max, F.col("msg_offset") + 1)},
         micros(_TIME_PER_CELL),
     )
     behind = F.col("end_offset") - F.col("next_offset")
@@ -115,9 +117,9 @@ def lag_history(log: DataFrame, saves: DataFrame) -> DataFrame:
 def backlog(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Add to any number of positions the count, size and age of the messages still to read."""
     totals = {
-        "unread": (F.sum, F.lit(1)),
-        "unread_bytes": (F.sum, payload_bytes()),
-        "oldest_unread_at": (F.min, F.col("appended_at")),
+        "unread": Total(F.sum, F.lit(1)),
+        "unread_bytes": Total(F.sum, payload_bytes()),
+        "oldest_unread_at": Total(F.min, F.col("appended_at")),
     }
     answered = totals_up_to(
         log.withColumn("position", -F.col("msg_offset")),
@@ -171,9 +173,10 @@ def last_positions(entries: DataFrame) -> DataFrame:
 def recovered_progress(entries: DataFrame) -> DataFrame:
     """Per consumer and partition: where to resume, and whether it was rewound or forgotten."""
     keys = ["consumer_id", "partition_id"]
-    chunk = F.shiftright("save_id", _CHUNK_BITS)
-    history = (
-        with_neighbours(entries, keys, "save_id", chunk, ["next_offset"])
+    newest_save = F.max("last_save").over(Window.partitionBy("consumer_id"))
+    return (
+        Series(materialize(entries), keys, "save_id")
+        .with_neighbours("next_offset")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("saves"),
@@ -182,12 +185,8 @@ def recovered_progress(entries: DataFrame) -> DataFrame:
             F.count_if(F.col("next_offset") < F.col("previous_next_offset")).alias("rewinds"),
             F.max("save_id").alias("last_save"),
         )
-    )
-    newest = entries.groupBy("consumer_id").agg(F.max("save_id").alias("newest_save"))
-    return (
-        history.join(newest, "consumer_id")
-        .withColumn("forgotten", F.col("last_save") < F.col("newest_save"))
-        .drop("last_save", "newest_save")
+        .withColumn("forgotten", F.col("last_save") < newest_save)
+        .drop("last_save")
     )
 
 
@@ -206,8 +205,7 @@ def _with_start_offsets(
     known = dict(positions.select("partition_id", "next_offset").take(max_inlined + 1))
     if len(known) > max_inlined:
         starts = positions.select(partition, F.col("next_offset").alias("start_offset"))
-        chunk = F.shiftright(offset, _CHUNK_BITS)
-        started = join_in_chunks(log, starts, ["partition_id"], chunk, "left")
+        started = join_facts(log, starts, ["partition_id"], "left")
         return started.fillna(0, ["start_offset"]), offset >= F.col("start_offset")
     start = F.coalesce(*(F.when(partition == key, value) for key, value in known.items()), F.lit(0))
     tests = ((partition == key) & (offset >= value) for key, value in known.items())

@@ -17,17 +17,20 @@ from isotherm.functions.times import (
     month_of,
 )
 from isotherm.operators.graph import connected_components
+from isotherm.operators.ordered import SO_FAR, Series, Total, with_totals
 from isotherm.operators.readings import (
     STATION_TIME,
     clean_series,
+    latest_deliveries,
     plausible,
-    series_chunk,
     usable,
-    with_series_neighbours,
 )
+from isotherm.operators.skew import even_chunks, join_facts
 from isotherm.schemas import MEASUREMENT, STATION_MONTH
 from isotherm.sources.workspace import materialize
 
+_PAUSES_PER_ROW = 4096
+
 
 def monthly_coverage(readings: DataFrame) -> DataFrame:
     """How many times and days have data, for every month from a station's first to its last."""
@@ -60,25 +63,34 @@ def monthly_coverage(readings: DataFrame) -> DataFrame:
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
-    """Pauses of at least two steps, a station's step being its most frequent pause."""
-    times = usable(readings).select(*STATION_TIME).distinct()
-    pauses = (
-        with_series_neighbours(times)
+    """Pauses of at least two steps, a station's step being its most frequent pause.
+
+    The step is known only after all pauses were seen. So that nothing is sorted twice, the starts
+    of equally long pauses wait for it packed into arrays.
+    """
+    series = Series(usable(readings).select(*STATION_TIME), ["station_id"], "measured_at")
+    pauses = materialize(
+        series.with_neighbours()
         .withColumn("pause", micros_between(F.col("measured_at"), F.col("next_measured_at")))
         .where(F.col("next_measured_at").isNotNull())
+        .withColumn("pack", floor_div(F.monotonically_increasing_id(), _PAUSES_PER_ROW))
+        .groupBy("pack", "station_id", "chunk", "pause")
+        .agg(F.collect_list("measured_at").alias("starts"))
+    )
+    steps = (
+        pauses.groupBy("station_id", "pause")
+        .agg(F.sum(-F.array_size("starts")).alias("rarity"))
+        .groupBy("station_id")
+        .agg(F.min(F.struct("rarity", "pause"))["pause"].alias("step"))
     )
-    frequencies = pauses.groupBy("station_id", "pause").count()
-    commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "pause"))["pause"]
-    steps = frequencies.groupBy("station_id").agg(commonest.alias("step"))
-    # The pauses are already partitioned by station and chunk, and this join leaves them there.
-    chunks = times.select("station_id", series_chunk().alias("chunk")).distinct()
     return (
-        pauses.join(chunks.join(steps, "station_id"), ["station_id", "chunk"])
+        join_facts(pauses, steps, ["station_id"])
         .where(F.col("pause") >= 2 * F.col("step"))
+        .withColumn("gap_start", F.explode("starts"))
         .select(
             "station_id",
-            F.col("measured_at").alias("gap_start"),
-            F.col("next_measured_at").alias("gap_end"),
+            "gap_start",
+            from_epoch_micros(epoch_micros(F.col("gap_start")) + F.col("pause")).alias("gap_end"),
             (F.col("step") / 1e6).alias("step_seconds"),
             (floor_div(F.col("pause"), F.col("step")) - 1).alias("missed"),
         )
@@ -91,23 +103,24 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     Runs are found within chunks first. Only a chunk's first and last run can continue elsewhere,
     so only those meet their station's other chunks.
     """
-    single_readings = clean_series(readings).select(
-        "station_id",
-        series_chunk().alias("chunk"),
-        F.col("measured_at").alias("first_at"),
-        F.col("measured_at").alias("last_at"),
-        F.lit(1).alias("readings"),
-        unsigned_zero(F.col("temperature")).alias("temperature"),
-        F.lit(True).alias("open_start"),
+    series = clean_series(readings)
+    runs = _merge_equal_runs(
+        series.standing().select(
+            "station_id",
+            "chunk",
+            F.col("measured_at").alias("first_at"),
+            F.col("measured_at").alias("last_at"),
+            F.lit(1).alias("readings"),
+            unsigned_zero(F.col("temperature")).alias("temperature"),
+            F.lit(True).alias("open_start"),
+        )
     )
     is_long = F.col("readings") >= min_readings
-    is_open = F.col("open_start") | F.col("open_end")
-    pieces = (
-        _merge_equal_runs(single_readings)
-        .where(is_long | is_open)
-        .withColumn("chunk", F.when(~is_open, F.col("chunk")))
-    )
-    return _merge_equal_runs(pieces).where(is_long).drop("chunk", "open_start", "open_end")
+    if series.is_cut:
+        is_open = F.col("open_start") | F.col("open_end")
+        pieces = runs.where(is_long | is_open).withColumn("chunk", F.when(~is_open, F.col("chunk")))
+        runs = _merge_equal_runs(pieces)
+    return runs.where(is_long).drop("chunk", "open_start", "open_end")
 
 
 def spikes(
@@ -117,11 +130,12 @@ def spikes(
     sides = ("previous_temperature", "next_temperature")
     rises = [F.col("temperature").cast("double") - F.col(side).cast("double") for side in sides]
     time = F.col("measured_at")
-    longer_pause = F.greatest(time - F.col("previous_measured_at"), F.col("next_measured_at") - time)
+    pause = F.greatest(time - F.col("previous_measured_at"), F.col("next_measured_at") - time)
     stands_out = ((rises[0] > jump) & (rises[1] > jump)) | ((rises[0] < -jump) & (rises[1] < -jump))
     return (
-        with_series_neighbours(clean_series(readings), ["reading_id", "temperature"])
-        .where(stands_out & (longer_pause <= interval(reach)))
+        clean_series(readings)
+        .with_neighbours("temperature")
+        .where(stands_out & (pause <= interval(reach)))
         .select("reading_id", *MEASUREMENT, *sides)
     )
 
@@ -143,7 +157,8 @@ def resample(
     here, there = (F.col(name).cast("double") for name in ("temperature", "next_temperature"))
     on_line = here + (there - here) * F.try_divide(elapsed, end - start)
     return (
-        with_series_neighbours(clean_series(readings).drop("reading_id"), ["temperature"])
+        clean_series(readings)
+        .with_neighbours("temperature")
         .withColumn("start", epoch_micros(F.col("measured_at")))
         .withColumn("end", epoch_micros(F.col("next_measured_at")))
         .withColumn("point", F.explode(F.when(first <= last, F.sequence(first, last))))
@@ -159,42 +174,34 @@ def resample(
 def reference_bias(readings: DataFrame, max_age: timedelta = timedelta(hours=3)) -> DataFrame:
     """Each station's monthly mean difference from the station with the most readings.
 
-    A reading is paired with the reference station's latest one that is at most ``max_age`` older.
-    This as-of join is a window over short slots of time that hold all stations; a reference
-    reading is also copied into the next slot if it is still fresh when that begins.
+    A reading is paired with that station's latest one that is at most ``max_age`` older. This as-of
+    join is a running total along one timeline of all stations, cut into chunks of similar size.
     """
-    series = clean_series(readings).drop("reading_id")
+    series = latest_deliveries(plausible(readings)).select(*MEASUREMENT)
     sizes = series.groupBy("station_id").agg((-F.count("temperature")).alias("rank"))
     best_covered = sizes.agg(F.min(F.struct("rank", "station_id"))["station_id"]).scalar()
 
-    age, time, is_reference = micros(max_age), F.col("time"), F.col("is_reference")
-    width = 4 * age
-    valid_until = time + F.when(is_reference, age).otherwise(0)
-    so_far = Window.partitionBy("slot").orderBy(time, is_reference.desc())
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def of_reference(value: Column) -> Column:
-        return F.last(F.when(is_reference, value), ignorenulls=True).over(so_far)
-
+    time, is_other = F.col("measured_at"), F.col("is_other")
     temperature = F.col("temperature").cast("double")
-    difference = F.when(time - of_reference(time) <= age, temperature - of_reference(temperature))
+    latest = {
+        "paired_at": Total(F.max, F.when(~is_other, time)),
+        "paired": Total(lambda name: F.max_by(name, "paired_at"), F.when(~is_other, temperature)),
+    }
+    chunks = even_chunks(readings, ["measured_at"], F.lit(True), readings.count())
+    is_fresh = time - F.col("paired_at") <= interval(max_age)
     return (
-        series.withColumn("time", epoch_micros(F.col("measured_at")))
-        .withColumn("is_reference", F.col("station_id") == best_covered)
-        .withColumn(
-            "slot", F.explode(F.sequence(floor_div(time, width), floor_div(valid_until, width)))
-        )
-        .withColumn("difference", difference)
-        .where(~is_reference)
-        .groupBy("station_id", month_of(F.col("measured_at")).alias("month"))
+        series.withColumn("is_other", F.col("station_id") != best_covered)
+        .transform(with_totals, [], [time, is_other], chunks, latest)
+        .where(is_other)
+        .withColumn("difference", F.when(is_fresh, temperature - F.col("paired")))
+        .groupBy("station_id", month_of(time).alias("month"))
         .agg(
             F.count("*").alias("readings"),
             F.count("difference").alias("pairs"),
             F.avg("difference").alias("bias"),
         )
-        .select(
-            "station_id", month_label(), best_covered.alias("reference_id"), "readings", "pairs", "bias"
-        )
+        .withColumn("reference_id", best_covered)
+        .select("station_id", month_label(), "reference_id", "readings", "pairs", "bias")
     )
 
 
@@ -220,13 +227,13 @@ def copied_station_groups(readings: DataFrame, min_readings: int = 20) -> DataFr
         .agg(F.min("station_id").alias("smallest"), F.count("*").alias("stations"))
         .where(F.col("stations") > 1)
     )
-    links = telling.join(shared, same).select("station_id", "smallest")
+    links = join_facts(telling, shared, same).select("station_id", "smallest")
     members = connected_components(links).toDF("station_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
         months.select("station_id")
         .distinct()
-        .join(members.join(sizes, "group_id"), "station_id", "left")
+        .join(join_facts(members, sizes, ["group_id"]), "station_id", "left")
         .select(
             "station_id",
             F.coalesce("group_id", "station_id").alias("group_id"),
@@ -239,7 +246,6 @@ def _merge_equal_runs(runs: DataFrame) -> DataFrame:
     """Within each station and chunk, let a run with an open start continue an equal one."""
     in_order = Window.partitionBy("station_id", "chunk").orderBy("first_at")
     before, after = F.lag("temperature").over(in_order), F.lead("temperature").over(in_order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marks = {
         "changes": ~(F.col("open_start") & before.eqNullSafe(F.col("temperature"))),
         "is_first": before.isNull(),
@@ -247,7 +253,7 @@ def _merge_equal_runs(runs: DataFrame) -> DataFrame:
     }
     return (
         runs.withColumns(marks)
-        .withColumn("run", F.count_if("changes").over(so_far))
+        .withColumn("run", F.count_if("changes").over(in_order.rowsBetween(*SO_FAR)))
         .groupBy("station_id", "chunk", "run")
         .agg(
             F.min("first_at").alias("first_at"),

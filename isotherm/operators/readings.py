@@ -1,21 +1,15 @@
 """Selecting, keying and deduplicating measurements."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import floor_div, is_finite, is_plausible
+from isotherm.functions.numbers import is_finite, is_plausible
 from isotherm.functions.times import day_of, month_of, year_and_label
-from isotherm.operators.skew import with_neighbours
-from isotherm.schemas import STATION_MONTH
+from isotherm.operators.ordered import Series
+from isotherm.schemas import MEASUREMENT, STATION_MONTH
 
 STATION_TIME = ("station_id", "measured_at")
 
-# Ordered work handles a station's series in pieces of this many days. Even a reading every second
-# makes a piece of fewer than three million rows.
-CHUNK_DAYS = 32
-
 
 def is_placed() -> Column:
     """Whether a row says where and when it was measured."""
@@ -53,19 +47,10 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
     )
 
 
-def clean_series(readings: DataFrame) -> DataFrame:
+def clean_series(readings: DataFrame) -> Series:
     """Each station's series: the latest plausible reading of every time."""
-    return latest_deliveries(plausible(readings)).drop("deliveries", "conflicting")
-
-
-def series_chunk() -> Column:
-    """The piece of its station's series that a reading belongs to."""
-    return floor_div(F.unix_date(day_of(F.col("measured_at"))), CHUNK_DAYS)
-
-
-def with_series_neighbours(series: DataFrame, values: Sequence[str] = ()) -> DataFrame:
-    """Add the time and values of the same station's previous and next reading."""
-    return with_neighbours(series, ["station_id"], "measured_at", series_chunk(), values)
+    rows = plausible(readings).select("reading_id", *MEASUREMENT)
+    return Series(rows, ["station_id"], "measured_at", newest="reading_id")
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.times import day_of, interval, slot_number
-from isotherm.operators.skew import with_running
+from isotherm.operators.ordered import BEFORE, Total, with_totals
+from isotherm.operators.skew import Chunks
 
 TICK = timedelta(microseconds=1)
 
@@ -36,13 +37,13 @@ def with_session(spans: DataFrame, keys: Sequence[str], max_pause: timedelta) ->
     any key the one timeline is still cut into days, to keep it out of a single task.
     """
     order = ["first_at", "last_at"]
-    chunk = None if keys else day_of(F.col("first_at"))
-    reach = {"reach": (F.max, F.col("last_at"))}
+    chunks = None if keys else Chunks.by(day_of(F.col("first_at")))
+    reach = {"reach": Total(F.max, F.col("last_at"), BEFORE)}
     continues = F.col("first_at") - F.col("reach") <= interval(max_pause)
-    session = {"session": (F.max, F.when(continues, None).otherwise(F.col("first_at")))}
+    session = {"session": Total(F.max, F.when(continues, None).otherwise(F.col("first_at")))}
     return (
-        spans.transform(with_running, keys, order, chunk, reach, inclusive=False)
-        .transform(with_running, keys, [*order, F.asc_nulls_first("reach")], chunk, session)
+        spans.transform(with_totals, keys, order, chunks, reach)
+        .transform(with_totals, keys, [*order, F.asc_nulls_first("reach")], chunks, session)
         .drop("reach")
     )
 

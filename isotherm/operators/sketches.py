@@ -31,10 +31,8 @@ def approximate_monthly_medians(readings: DataFrame, accuracy: int = 10_000) ->
 
 def monthly_quantile_sketches(readings: DataFrame, k: int = 1024) -> DataFrame:
     """One KLL sketch of all stations per ``month``: about 12 KB, with a rank error near 0.3%."""
-    sketch = F.kll_sketch_agg_float(unsigned_zero(F.col("temperature")), k)
-    return (
-        usable(readings).groupBy("month").agg(F.count("*").alias("readings"), sketch.alias("sketch"))
-    )
+    sketch = F.kll_sketch_agg_float(unsigned_zero(F.col("temperature")), k).alias("sketch")
+    return usable(readings).groupBy("month").agg(F.count("*").alias("readings"), sketch)
 
 
 def yearly_quantiles(sketches: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
@@ -45,9 +43,8 @@ def yearly_quantiles(sketches: DataFrame, percents: Sequence[int] = PERCENTS) ->
         sketches.groupBy(F.year("month").alias("year"))
         .agg(F.sum("readings").alias("readings"), F.kll_merge_agg_float("sketch").alias("sketch"))
         .select("year", "readings", F.posexplode(values).alias("index", "temperature"))
-        .select(
-            "year", F.lit(list(percents))[F.col("index")].alias("percent"), "readings", "temperature"
-        )
+        .withColumn("percent", F.lit(list(percents))[F.col("index")])
+        .select("year", "percent", "readings", "temperature")
     )
 
 

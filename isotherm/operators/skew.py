@@ -1,173 +1,131 @@
-"""Ordered work and joins on keys that may hold a large share of all rows.
+"""Finding the keys that hold a large share of all rows, and keeping them out of a single task."""
 
-A window over one station, or one log partition, sorts all of that key's rows in a single task.
-These operators cut each key into *chunks* along its order, work within chunks, and connect them
-through a summary of one row per chunk. Results are exact whatever the chunk size.
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-A ``chunk`` expression must never decrease as the order rises, and neither may be null.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from isotherm.functions.numbers import ceil_div, floor_div
+from isotherm.settings import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
+from isotherm.sources.workspace import materialize
 
-# An aggregate that can be applied to its own results (``F.sum``, ``F.min``, ``F.max``) and its input.
-Total = tuple[Callable[[Column | str], Column], Column]
+# A key that isn't among this many largest has too small a share of the rows to hold up a stage.
+MAX_HOT_KEYS = 4096
 
-_CELLS_PER_CHUNK = 4096
+MAX_CHUNKS = 16_384
+_CHUNKS_PER_LIMIT = 4
+_DRAWS_PER_CHUNK = 16
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, values: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``previous_<name>`` and ``next_<name>`` for the order column and each value column.
+class Chunks(NamedTuple):
+    """A way to cut keys along an order, by a number that never decreases as the order rises.
 
-    ``order`` must be unique within a key. Each chunk borrows the rows just before and just after
-    it, so one window per chunk sees every neighbour. The result keeps the ``chunk`` column, by
-    which (with the keys) it is partitioned.
+    ``is_cut`` tells the rows of the keys that are cut. Each of ``steps`` defines the column
+    ``chunk`` anew, and may build on the one before.
     """
-    columns = [order, *values]
-    own = rows.withColumns({"chunk": chunk, "borrowed": F.lit(False)})
-    across = Window.partitionBy(*keys).orderBy("chunk")
-    outside = F.array(F.lag("last").over(across), F.lead("first").over(across))
-    borrowed = (
-        own.groupBy(*keys, "chunk")
-        .agg(
-            F.struct(*(F.min_by(name, order).alias(name) for name in columns)).alias("first"),
-            F.struct(*(F.max_by(name, order).alias(name) for name in columns)).alias("last"),
-        )
-        .withColumn("outside", F.array_compact(outside))
-        .select(*keys, "chunk", F.inline("outside"), F.lit(True).alias("borrowed"))
-    )
-    inside = Window.partitionBy(*keys, "chunk").orderBy(order)
-    neighbours = {f"previous_{name}": F.lag(name).over(inside) for name in columns}
-    neighbours |= {f"next_{name}": F.lead(name).over(inside) for name in columns}
-    return (
-        own.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(neighbours)
-        .where(~F.col("borrowed"))
-        .drop("borrowed")
-    )
 
+    is_cut: Column
+    steps: Sequence[Column]
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    chunk: Column | None,
-    totals: Mapping[str, Total],
-    inclusive: bool = True,
-) -> DataFrame:
-    """Add running totals per key, over the rows before each row and, if inclusive, itself.
+    @classmethod
+    def by(cls, number: Column) -> "Chunks":
+        """Cut every key by an expression."""
+        return cls(F.lit(True), [number])
 
-    Each chunk starts with one extra row that carries the totals of all earlier chunks. Pass no
-    ``chunk`` only where the number of rows per key is known to be small.
-    """
-    frame = (Window.unboundedPreceding, 0 if inclusive else -1)
-    rows = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    combined = {name: combine(name) for name, (combine, _) in totals.items()}
-    if chunk is None:
-        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
-        return rows.withColumns({name: total.over(whole) for name, total in combined.items()})
-
-    own = rows.withColumns({"chunk": chunk, "own": F.lit(True)})
-    earlier = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        own.groupBy(*keys, "chunk")
-        .agg(*(total.alias(name) for name, total in combined.items()))
-        .withColumns({name: total.over(earlier) for name, total in combined.items()})
-        .withColumn("own", F.lit(False))
-    )
-    inside = Window.partitionBy(*keys, "chunk").orderBy("own", *order).rowsBetween(*frame)
-    return (
-        own.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: total.over(inside) for name, total in combined.items()})
-        .where("own")
-        .drop("chunk", "own")
-    )
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``chunk``."""
+        for step in self.steps:
+            rows = rows.withColumn("chunk", step)
+        return rows
 
 
-def totals_up_to(
-    events: DataFrame, probes: DataFrame, key: str, totals: Mapping[str, Total], cell_width: int
-) -> DataFrame:
-    """Add to each probe the totals of its key's events at or below its integer ``position``.
+class HotKeys:
+    """The keys of a frame that have too many rows for one task. Finding them takes one count.
 
-    This is a range join followed by an aggregate, without the join's product of rows. An event is
-    moved up to the next probe in its cell of positions, or to the cell's end, which changes no
-    answer and lets events collapse to a row per probe and cell before they are shuffled.
+    An instance is false if there are none. ``test`` tells whether a row has such a key, in this
+    frame or any other whose key columns have the same types.
     """
-    position = F.col("position")
-    cell = floor_div(position, cell_width).alias("cell")
-    asked = probes.select(key, "position").distinct()
-    marks = asked.groupBy(key, cell).agg(F.collect_list("position").alias("marks"))
-    next_mark = F.array_min(F.filter("marks", lambda mark: mark >= position))
-    cell_end = (F.col("cell") + 1) * cell_width - 1
-    steps = (
-        events.select(key, "position", cell, *(v.alias(name) for name, (_, v) in totals.items()))
-        .join(marks, [key, "cell"], "left")
-        .select(key, F.coalesce(next_mark, cell_end).alias("position"), *totals)
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(key, "position")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
-    )
-    running = with_running(
-        steps,
-        [key],
-        ["position"],
-        floor_div(position, cell_width * _CELLS_PER_CHUNK),
-        {name: (combine, F.col(name)) for name, (combine, _) in totals.items()},
-    )
-    return probes.join(running, [key, "position"])
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        key = F.xxhash64(*keys)
+        is_large = F.col("count") > MAX_ROWS_PER_KEY.of(rows.sparkSession)
+        large = rows.groupBy(key).count().where(is_large).orderBy(F.desc("count"))
+        sizes = dict(large.take(MAX_HOT_KEYS))
+        self.test = key.isin(list(sizes)) if sizes else F.lit(False)
+        self._rows = rows
+        self._row_count = sum(sizes.values())
 
-def exact_quantiles(
-    rows: DataFrame, key: str, value: str, chunk: Column, shares: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per key: ``readings``, its n rows, and for each share the value at position ceil(share * n).
+    def __bool__(self) -> bool:
+        return self._row_count > 0
+
+    def chunks(self, *order: str) -> Chunks | None:
+        """Cut the hot keys along an order, if there are any."""
+        return even_chunks(self._rows, order, self.test, self._row_count) if self else None
+
+    def reduced(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows after an aggregation has merged the hot keys' copies, which no cut can part."""
+        return rows.where(~self.test).unionByName(reduce(rows.where(self.test))) if self else rows
 
-    Counts per chunk of values show which chunks hold the wanted positions; only those are sorted.
+
+def even_chunks(rows: DataFrame, order: Sequence[str], is_cut: Column, row_count: int) -> Chunks:
+    """Cut the ``row_count`` rows that pass a test into chunks of similar size; others get null.
+
+    As in a range partitioning, a few drawn rows decide where the cuts lie. They become literals, so
+    a row gets the same chunk in every branch of a plan and in every retry of a task. The binary
+    search among them is written out step by step, which keeps it in generated code.
     """
-    counts = rows.groupBy(key, value).agg(F.count("*").alias("n")).withColumn("chunk", chunk)
-    ranks = {
-        name: ceil_div(F.col("readings") * share.numerator, share.denominator)
-        for name, share in shares.items()
-    }
-    across = Window.partitionBy(key).orderBy("chunk")
-    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    below, size = F.col("below"), F.col("size")
-    wanted = (
-        counts.groupBy(key, "chunk")
-        .agg(F.sum("n").alias("size"))
-        .withColumns(
-            {"below": F.sum(size).over(across) - size, "readings": F.sum(size).over(everything)}
-        )
-        .where(reduce(or_, (rank.between(below + 1, below + size) for rank in ranks.values())))
-    )
-    reached = below + F.sum("n").over(Window.partitionBy(key, "chunk").orderBy(value))
-    picks = (
-        F.min(F.when(F.col("reached") >= rank, F.col(value))).alias(name)
-        for name, rank in ranks.items()
+    needed = math.ceil(row_count * _CHUNKS_PER_LIMIT / MAX_ROWS_PER_KEY.of(rows.sparkSession))
+    draws = min(max(needed, _shuffle_partitions(rows)), MAX_CHUNKS) * _DRAWS_PER_CHUNK
+    ascending = F.sort_array(F.collect_list(F.struct(*order)))
+    count, *texts = (
+        rows.where(is_cut)
+        .select(*order)
+        .dropna()
+        .sample(draws / max(row_count, draws), seed=0)
+        .agg(F.filter(ascending, lambda _, index: index % _DRAWS_PER_CHUNK == 0).alias("cuts"))
+        .select(F.array_size("cuts"), *(_joined(F.col("cuts")[name]) for name in order))
+        .first()
     )
-    placed = counts.join(wanted, [key, "chunk"]).withColumn("reached", reached)
-    return placed.groupBy(key, "readings").agg(*picks)
+    cuts = {
+        name: F.split(F.lit(text), ",").cast(ArrayType(rows.schema[name].dataType))
+        for name, text in zip(order, texts)
+    }
+
+    def leap(length: int) -> Column:
+        ahead = F.col("chunk") + length
+        reaches = F.lit(True)
+        for name in reversed(order):
+            value, cut = F.col(name), F.get(cuts[name], ahead - 1)
+            reaches = (value > cut) | ((value == cut) & reaches)
+        return F.when(reaches, ahead).otherwise(F.col("chunk"))
 
+    leaps = (leap(2**power) for power in reversed(range(count.bit_length())))
+    return Chunks(is_cut, [F.when(is_cut, 0), *leaps])
 
-def join_in_chunks(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], chunk: Column, how: str = "inner"
+
+def join_facts(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = False
 ) -> DataFrame:
-    """Join a row of facts per key to the key's rows, by giving each chunk a copy of the facts.
+    """Join a frame with one row per key to one with any number. ``how`` is inner or a left join.
 
-    Unlike a fixed salt this copies nothing for small keys. ``how`` is "inner" or "left".
+    The facts are measured, and broadcast if they are small. Otherwise both sides are shuffled, and
+    each hot key's rows are salted so that they meet copies of its facts in many tasks. Facts are
+    computed only once, by checkpointing them, unless they are ``stored`` already.
     """
-    chunked = rows.withColumn("chunk", chunk)
-    copies = chunked.select(*keys, "chunk").distinct().join(facts, list(keys))
-    return chunked.join(copies, [*keys, "chunk"], how).drop("chunk")
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    facts = (facts if stored else materialize(facts)).withColumns(same_types)
+    size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
+        joined = rows.join(F.broadcast(facts), list(keys), how)
+    else:
+        salts = F.when(HotKeys(rows, keys).test, _shuffle_partitions(rows)).otherwise(1)
+        # Unlike a hash of the row, the task's number also parts identical rows.
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+        copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -175,4 +133,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would hand a small shuffle to a single core.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan is so small, once compressed, that it leaves half the cores idle."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:
+    """A scan that occupies all cores. Only a small one is shuffled for that."""
+    return spread(scan, *keys) if is_narrow(scan) else scan
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _joined(values: Column) -> Column:
+    return F.array_join(values.cast("array<string>"), ",")

@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import is_finite
 from isotherm.functions.times import day_of, month_label, month_of, year_and_label
-from isotherm.operators.histogram import ALL, count_values, mode_by, ranked, summarize
+from isotherm.operators.histogram import ALL, count_values, crowded_groups, mode_by, summarize
+from isotherm.operators.ordered import WHOLE, Total, with_totals
 from isotherm.operators.readings import usable
 from isotherm.schemas import STATION_MONTH, STATISTICS
 
@@ -26,16 +27,20 @@ def monthly_histogram(readings: DataFrame) -> DataFrame:
     return count_values(usable(readings), STATION_MONTH)
 
 
+def summarize_months(histogram: DataFrame) -> DataFrame:
+    """The four statistics of each station and month of a histogram, labelled for publishing."""
+    return labelled(summarize(histogram, STATION_MONTH))
+
+
 def monthly_statistics(readings: DataFrame) -> DataFrame:
     """The four statistics per station and calendar month, over the usable readings."""
-    return labelled(summarize(monthly_histogram(readings), STATION_MONTH))
+    return summarize_months(monthly_histogram(readings))
 
 
-def unfiltered_monthly_statistics(rows: DataFrame) -> DataFrame:
-    """The four statistics over every row, so that undecodable messages show up as null keys.
+def unfiltered_histogram(rows: DataFrame) -> DataFrame:
+    """A monthly histogram of every row, so that undecodable messages show up as null keys.
 
-    Temperatures that aren't finite count as missing, and "missing" can be a month's mode. A group
-    without a station or month describes no real series and gets no mode.
+    Temperatures that aren't finite count as missing, and "missing" can be a month's mode.
     """
     temperature = F.col("temperature")
     keyed = rows.select(
@@ -43,10 +48,14 @@ def unfiltered_monthly_statistics(rows: DataFrame) -> DataFrame:
         month_of(F.col("measured_at")).alias("month"),
         F.when(is_finite(temperature), temperature).alias("temperature"),
     )
-    has_key = F.col("station_id").isNotNull() & F.col("month").isNotNull()
-    summary = summarize(count_values(keyed, STATION_MONTH), STATION_MONTH).drop("readings")
+    return count_values(keyed, STATION_MONTH)
+
+
+def summarize_unfiltered(histogram: DataFrame) -> DataFrame:
+    """The four statistics. A group without station or month is no real series and has no mode."""
+    has_key = F.col("station_id").isNotNull() & F.col("year_month").isNotNull()
     mode = F.when(has_key, F.col("mode_temperature"))
-    return labelled(summary.withColumn("mode_temperature", mode))
+    return summarize_months(histogram).withColumn("mode_temperature", mode).drop("readings")
 
 
 def monthly_modes(rows: DataFrame) -> DataFrame:
@@ -105,14 +114,15 @@ def rolled_up_statistics(readings: DataFrame) -> DataFrame:
 
 def monthly_box_plots(readings: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Extremes and quartiles per station-month, and how many values lie beyond the whiskers."""
-    month = Window.partitionBy(*STATION_MONTH)
-    quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    histogram = monthly_histogram(readings)
+    chunks = crowded_groups(histogram, STATION_MONTH).chunks("temperature")
+    quartiles = {f"q{n}": Total(F.min, ALL.from_share(Fraction(n, 4)), WHOLE) for n in (1, 3)}
     value, q1, q3 = (F.col(name).cast("double") for name in ("temperature", "q1", "q3"))
     reach = whisker * (q3 - q1)
     outlying = F.when((value < q1 - reach) | (value > q3 + reach), F.col("readings")).otherwise(0)
     boxes = (
-        ranked(monthly_histogram(readings), STATION_MONTH, ALL)
-        .withColumns({name: ALL.quantile(share).over(month) for name, share in quartiles.items()})
+        histogram.transform(with_totals, STATION_MONTH, ["temperature"], chunks, ALL.ranks())
+        .transform(with_totals, STATION_MONTH, ["temperature"], chunks, quartiles)
         .groupBy(*STATION_MONTH)
         .agg(
             ALL.size().alias("readings"),

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.fingerprints import multiset_fingerprint
+from isotherm.functions.fingerprints import checksum, multiset_fingerprint
 from isotherm.functions.text import MONTH_LABEL, STATION_NUMBER, matches, parse_number
 from isotherm.functions.times import count_calendar_months
+from isotherm.operators.skew import join_facts
 from isotherm.schemas import STATISTICS, STORE_CELLS
 
 MONTH_KEY = ("station_id", "year_month")
@@ -77,15 +78,14 @@ def yearly_turnover(stored: DataFrame) -> DataFrame:
     this_year = F.struct(year, F.lit(True).alias("reported"))
     next_year = F.struct((year + 1).alias("year"), F.lit(False).alias("reported"))
     continues = F.lead(year).over(career) == year + 1
+    counts_in = F.when(continues, F.array(this_year)).otherwise(F.array(this_year, next_year))
     reported = F.col("reported")
     return (
         keyed(stored)
         .groupBy("station_id", "year")
         .agg((count_calendar_months(month_of_year()) == 12).alias("complete"))
         .withColumn("new", F.lag(year).over(career).isNull())
-        .withColumn(
-            "counts_in", F.when(continues, F.array(this_year)).otherwise(F.array(this_year, next_year))
-        )
+        .withColumn("counts_in", counts_in)
         .select("complete", "new", F.inline("counts_in"))
         .groupBy("year")
         .agg(
@@ -99,16 +99,15 @@ def yearly_turnover(stored: DataFrame) -> DataFrame:
 
 
 def without_months(stored: DataFrame, months: DataFrame) -> DataFrame:
-    """The rows with a valid key that is none of the given station-months, unchanged."""
-    gone = months.select(F.col("station_id").alias("number"), F.col("year_month").alias("label"))
-    same_station = F.col("station_id").try_cast("bigint") == F.col("number")
-    same_month = F.col("year_month") == F.col("label")
-    return stored.where(has_valid_key()).join(gone, same_station & same_month, "left_anti")
+    """The rows with a valid key that is none of the given, distinct station-months, unchanged."""
+    number = F.col("station_id").try_cast("bigint").alias("number")
+    valid, gone = stored.where(has_valid_key()), months.select(number, "year_month")
+    return join_facts(valid.select("*", number), gone, gone.columns, "left_anti").drop("number")
 
 
 def files_missing_from(other: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of those files of ``stored`` whose name doesn't occur in ``other``."""
-    return stored.join(other.select("file_name").distinct(), "file_name", "left_anti")
+    return join_facts(stored, other.select("file_name").distinct(), ["file_name"], "left_anti")
 
 
 def compare_files(store: DataFrame, backup: DataFrame) -> DataFrame:
@@ -141,6 +140,12 @@ def compare_files(store: DataFrame, backup: DataFrame) -> DataFrame:
     )
 
 
+def file_checksums(stored: DataFrame) -> DataFrame:
+    """Per file: its number of rows and a checksum of them, without shuffling the rows."""
+    totals = F.count("*").alias("file_rows"), checksum(*STORE_CELLS).alias("checksum")
+    return stored.groupBy("file_name").agg(*totals)
+
+
 def distinct_files(stored: DataFrame) -> DataFrame:
     """The first file of each content, with its ``file_rows`` and the number of ``copies``."""
     contents = stored.groupBy("file_name").agg(
@@ -158,10 +163,11 @@ def distinct_files(stored: DataFrame) -> DataFrame:
 
 def flag_missing_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``key_was_missing``: no row of ``stored`` has this station and month, read as text."""
-    key = F.struct(*MONTH_KEY)
-    known = stored.select(key.alias("known")).distinct()
-    flagged = rows.join(known, key == F.col("known"), "left")
-    return flagged.select(*rows.columns, F.col("known").isNull().alias("key_was_missing"))
+    # Within structs, null equals null.
+    key = F.struct(*MONTH_KEY).alias("key")
+    known = stored.select(key, F.lit(False).alias("key_was_missing")).distinct()
+    flagged = join_facts(rows.select("*", key), known, ["key"], "left")
+    return flagged.fillna(True, ["key_was_missing"]).drop("key")
 
 
 def _key_numbers() -> dict[str, Column]:

@@ -36,7 +36,7 @@ def time_vectors(wide: DataFrame) -> DataFrame:
 
     Repeats are averaged. Entries follow the order of :func:`station_columns`.
     """
-    means = (F.avg(F.when(is_plausible(F.col(name)), F.col(name))) for name in station_columns(wide))
+    means = (F.avg(F.when(is_plausible(cell), cell)) for cell in map(F.col, station_columns(wide)))
     return (
         wide.groupBy(parse_clock_time(F.col(TIME_COLUMN)).alias("measured_at"))
         .agg(F.array(*means).alias("values"))

@@ -10,7 +10,7 @@ from isotherm.operators import charts
 from isotherm.operators.statistics import labelled, monthly_averages
 from isotherm.operators.store import MONTH_KEY, typed
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_table, table_path
+from isotherm.sources.tables import read_csv_lines, read_table, table_path
 from isotherm.sources.workspace import scratch_folder
 
 
@@ -47,14 +47,14 @@ def station_year_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from CSV files to charts and backup: each stored month beside its points."""
     run = ChartRun(spark, scratch_folder(spark))
-    points = run.run(read_table(spark, data_dir, "csv_lines"))
+    points = run.run(read_csv_lines(spark, data_dir))
     drawn = {
         f"chart_{name}": F.max(F.when(F.col("metric") == f"{name}_temperature", F.col("value")))
         for name in ("average", "median", "mode")
     }
     by_month = points.groupBy(*MONTH_KEY).agg(*(value.alias(name) for name, value in drawn.items()))
     return (
-        run.store.read_appended(f"{schemas.MONTHLY_RESULT}, readings bigint")
+        run.statistics()
         .join(by_month, list(MONTH_KEY))
         .select(*schemas.STORE_KEY, "readings", *schemas.STATISTICS, *drawn)
     )

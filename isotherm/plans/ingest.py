@@ -8,23 +8,24 @@ from isotherm.jobs.archive import merge_into_archive
 from isotherm.jobs.corrections import CorrectedStore
 from isotherm.operators import messages, wide
 from isotherm.operators.readings import latest_deliveries, usable
+from isotherm.operators.skew import spread_if_narrow
 from isotherm.sources.archive import YearArchive
-from isotherm.sources.tables import read_table
+from isotherm.sources.tables import read_csv_lines, read_messages, read_table
 from isotherm.sources.topic import FolderTopic
 from isotherm.sources.workspace import scratch_folder
 
 
 def ingest_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON message per measurement in the CSV files, and read the messages back."""
-    topic = FolderTopic(spark, scratch_folder(spark))
-    ingest.publish_deliveries(read_table(spark, data_dir, "csv_lines"), topic)
+    topic = FolderTopic(spark, f"{scratch_folder(spark)}/topic")
+    ingest.publish_deliveries(read_csv_lines(spark, data_dir), topic)
     sent = messages.parse_payloads(topic.read(), "string", "bigint", "double")
     return sent.select(F.col("timestamp").alias("time_text"), "station_id", "temperature")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each CSV file's header, bad lines and bad cells, and quarantine what is bad."""
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = read_csv_lines(spark, data_dir)
     return ingest.validate_deliveries(lines, f"{scratch_folder(spark)}/quarantine")
 
 
@@ -34,7 +35,7 @@ def reprocess_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The earlier half of the deliveries is loaded first, and then all are offered again, as happens
     when a job is rerun over a folder that has grown.
     """
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = read_csv_lines(spark, data_dir)
     store = CorrectedStore(spark, scratch_folder(spark), file_id_type="bigint")
     halfway = lines.agg(F.avg("file_id")).first()[0]
     store.load(lines.where(F.col("file_id") <= halfway))
@@ -49,8 +50,9 @@ def unpivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive onto a topic, and read each message back with what it says."""
-    topic = FolderTopic(spark, scratch_folder(spark))
-    ingest.publish_readings(read_table(spark, data_dir, "readings"), topic)
+    topic = FolderTopic(spark, f"{scratch_folder(spark)}/topic")
+    readings = spread_if_narrow(read_table(spark, data_dir, "readings"), "reading_id")
+    ingest.publish_readings(readings, topic)
     return messages.parse_payloads(topic.read(), "string", "bigint", "float").select(
         F.col("origin").cast("bigint").alias("reading_id"),
         F.col("payload").cast("string"),
@@ -62,20 +64,20 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's three fields, null where they can't be read, with its place in the log."""
-    decoded = messages.decode(read_table(spark, data_dir, "topic_messages"))
+    decoded = messages.decode(read_messages(spark, data_dir))
     return decoded.select("partition_id", "msg_offset", "measured_at", "station_id", "temperature")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split off the messages that would spoil the statistics, and list each with its reason."""
-    log = read_table(spark, data_dir, "topic_messages")
+    log = read_messages(spark, data_dir)
     rejected = ingest.quarantine_messages(log, scratch_folder(spark)).rejected
     return rejected.withColumn("payload_bytes", messages.payload_bytes()).drop("payload")
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and value types producers really send, to reveal schema drift."""
-    return messages.field_census(read_table(spark, data_dir, "topic_messages"))
+    return messages.field_census(read_messages(spark, data_dir))
 
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +94,5 @@ def archive_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_topic_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic's measurements into the archive, and tell what happened to each row."""
-    log = read_table(spark, data_dir, "topic_messages")
+    log = read_messages(spark, data_dir)
     return merge_into_archive(log, scratch_folder(spark), read_table(spark, data_dir, "readings"))

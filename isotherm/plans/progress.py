@@ -1,24 +1,22 @@
 """Consumers' positions in the log, and the poll that moves the processor's."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isotherm.jobs import processor
 from isotherm.operators import offsets
-from isotherm.operators.charts import CHART
+from isotherm.operators.charts import changed_charts
 from isotherm.operators.messages import usable_messages
-from isotherm.functions.times import count_calendar_months
 from isotherm.sources.progress import ProgressFile, positions_frame
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_table, table_path
+from isotherm.sources.tables import read_messages, read_table, table_path
 from isotherm.sources.topic import FolderTopic
 from isotherm.sources.workspace import scratch_folder
 
 
 def process_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One poll: append the unread messages' monthly statistics as CSV, then save the progress."""
-    store = ResultStore(spark, scratch_folder(spark))
-    return processor.process_new_messages(_topic(spark, data_dir), store, _progress(spark, data_dir))
+    store, progress = ResultStore(spark, scratch_folder(spark)), _progress(spark, data_dir)
+    return processor.process_new_messages(_topic(spark, data_dir), store, progress)
 
 
 def read_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +32,8 @@ def new_data_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charts that the unread messages will change, so that only those need redrawing."""
-    unread = offsets.unread_messages(_log(spark, data_dir), _saved(spark, data_dir))
-    return (
-        usable_messages(unread)
-        .withColumn("year", F.year("month"))
-        .groupBy(*CHART)
-        .agg(
-            F.count("*").alias("new_readings"),
-            count_calendar_months(F.month("month")).alias("months"),
-            F.min("appended_at").alias("waiting_since"),
-        )
-    )
+    unread = offsets.unread_messages(read_messages(spark, data_dir), _saved(spark, data_dir))
+    return changed_charts(usable_messages(unread))
 
 
 def advance_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

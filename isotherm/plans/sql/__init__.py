@@ -16,8 +16,12 @@ def has_expected_sql(name: str) -> bool:
 
 
 def expected_sql(name: str) -> str:
-    """A query's statement, made self-contained by defining the shared views that it uses."""
-    statement = (_FOLDER / f"{name}.sql").read_text()
+    """A query's statement, ready to run."""
+    return with_shared_views((_FOLDER / f"{name}.sql").read_text())
+
+
+def with_shared_views(statement: str) -> str:
+    """Make a statement self-contained by defining the shared views that it uses."""
     views = _views_used_by(statement)
     if not views:
         return statement

@@ -6,7 +6,7 @@ from isotherm.jobs import reports
 from isotherm.jobs.summaries import BatchSummaries
 from isotherm.operators import clipping, lateness, sketches, statistics
 from isotherm.operators.messages import usable_messages
-from isotherm.sources.tables import export_csv, read_table
+from isotherm.sources.tables import export_csv, read_messages, read_table
 from isotherm.sources.workspace import scratch_folder
 
 
@@ -73,7 +73,7 @@ def late_data_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_average_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mean of per-poll results is from a month's true statistics."""
-    return lateness.per_poll_error(usable_messages(read_table(spark, data_dir, "topic_messages")))
+    return lateness.per_poll_error(usable_messages(read_messages(spark, data_dir)))
 
 
 def approx_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def approx_yearly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many stations and different measurements the topic carries."""
-    return sketches.distinct_counts(usable_messages(read_table(spark, data_dir, "topic_messages")))
+    return sketches.distinct_counts(usable_messages(read_messages(spark, data_dir)))
 
 
 def approx_station_mode(spark: SparkSession, data_dir: str) -> DataFrame:

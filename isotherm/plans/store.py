@@ -1,15 +1,11 @@
 """Looking into the result store, and looking after it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isotherm.jobs import maintenance
 from isotherm.operators import store
-from isotherm.operators.messages import decode
-from isotherm.operators.statistics import monthly_statistics
-from isotherm.schemas import STATISTICS, STORE_KEY
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_table, table_path
+from isotherm.sources.tables import read_messages, read_table, table_path
 from isotherm.sources.workspace import scratch_folder
 
 
@@ -39,23 +35,13 @@ def station_year_slice(
 def upsert_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the months found in the log have replaced their appended partial rows."""
     results = _working_store(spark, data_dir, "stored_months")
-    recomputed = monthly_statistics(decode(read_table(spark, data_dir, "topic_messages")))
     set_aside = ResultStore(spark, scratch_folder(spark))
-    actions = maintenance.replace_months(results, recomputed, set_aside)
-    average, *observed = STATISTICS
-    return (
-        store.with_types(results.read())
-        .join(actions, list(store.MONTH_KEY), "left")
-        .select(*STORE_KEY, average, *(F.col(name).cast("float") for name in observed), "action")
-        .fillna("kept", ["action"])
-    )
+    return maintenance.recompute_months(results, read_messages(spark, data_dir), set_aside)
 
 
 def compact_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after compaction, without the files that a replayed poll wrote a second time."""
-    results = _working_store(spark, data_dir, "stored_months")
-    kept_files = maintenance.compact(results)
-    return results.read().join(kept_files, "file_name")
+    return maintenance.compact(_working_store(spark, data_dir, "stored_months"))
 
 
 def backup_result_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm import schemas
 from isotherm.operators.messages import parse_payloads
 from isotherm.sources.csv_files import deliver_files, delivered_file_number, watch_folder
-from isotherm.sources.tables import read_table, replay_parquet, table_path
+from isotherm.sources.tables import read_table, replay_table
 from isotherm.sources.topic import FolderTopic
 from isotherm.sources.workspace import scratch_folder
 from isotherm.streaming.charts import ChartRefresher
@@ -94,28 +93,23 @@ def stream_ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's traffic, cut into producer runs wherever it was idle for two minutes."""
     service = TopicBursts(spark, scratch_folder(spark))
-    service.catch_up(_messages(spark, data_dir))
+    service.catch_up(replay_table(spark, data_dir, "topic_messages"))
     return service.result()
 
 
 def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each station kept reporting, and when it fell silent."""
     service = StationSessions(spark, scratch_folder(spark))
-    service.catch_up(_readings(spark, data_dir))
+    service.catch_up(replay_table(spark, data_dir, "readings"))
     return service.result()
 
 
 def stream_close_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station-month as published once, 48 hours after its end."""
     service = MonthCloser(spark, scratch_folder(spark))
-    service.catch_up(_readings(spark, data_dir))
+    service.catch_up(replay_table(spark, data_dir, "readings"))
     return service.result()
 
 
 def _messages(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
-    location = table_path(data_dir, "topic_messages")
-    return replay_parquet(spark, location, schemas.MESSAGE_LOG, batches)
-
-
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_parquet(spark, table_path(data_dir, "readings"), schemas.READINGS, batches=1)
+    return replay_table(spark, data_dir, "topic_messages", batches, spread_by="msg_offset")

@@ -27,3 +27,14 @@ COUNTED_MONTHLY_RESULT = f"{KEY_FIELDS}, readings bigint, {STATISTIC_FIELDS}"
 
 STORE_CELL_FIELDS = ", ".join(f"{name} string" for name in STORE_CELLS)
 STORED_ROWS = f"file_name string, {STORE_CELL_FIELDS}, written_at timestamp_ntz"
+
+# The tables of a data folder. ``wide_readings`` is missing because its columns are its stations.
+TABLES = {
+    "readings": READINGS,
+    "topic_messages": MESSAGE_LOG,
+    "saved_offsets": "partition_id bigint, next_offset bigint, saved_at timestamp_ntz",
+    "offset_files": "save_id bigint, consumer_id bigint, saved_at timestamp_ntz, body string",
+    "csv_lines": "file_id bigint, line_no bigint, line_text string",
+    "stored_months": STORED_ROWS,
+    "backup_months": STORED_ROWS,
+}

@@ -7,10 +7,16 @@ text. They stay splittable: a very large file is read by many tasks.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions.numbers import floor_div
 from isotherm.functions.times import in_utc
-from isotherm.operators.deliveries import line_chunk
-from isotherm.operators.skew import join_in_chunks
+from isotherm.operators.ordered import BEFORE
+from isotherm.operators.skew import join_facts, spread
 from isotherm.sources import files
+from isotherm.sources.named_files import write_named_files
+from isotherm.sources.workspace import materialize
+
+# Characters that a text reader takes for a line's end, or for a byte order mark.
+_NOT_TEXT = "[\r\n\ufeff]"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,10 +37,12 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, out of their order within a split and the splits' sizes."""
-    lines = text.withColumn("row_id", F.monotonically_increasing_id())
-    earlier = Window.partitionBy("file_id").orderBy("split")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    """Number each file's lines from 1, out of their order within a split and the splits' sizes.
+
+    The text is read only once, because Spark splits files differently as executors come and go.
+    """
+    lines = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
+    earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(*BEFORE)
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
     shifts = (
         lines.groupBy("file_id", "split")
@@ -42,24 +50,32 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select("file_id", "split", (lines_before + 1 - F.col("first_row_id")).alias("shift"))
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file_id", "split"]).select("file_id", line_no, "line_text")
+    return join_facts(lines, shifts, ["file_id", "split"]).select("file_id", line_no, "line_text")
 
 
-def deliver_files(lines: DataFrame, folder: str) -> None:
-    """Turn archived lines back into whole files, one per numeric ``file_id``, in a new folder.
+def deliver_files(lines: DataFrame, folder: str, max_lines: int = 65_536) -> None:
+    """Turn archived lines back into files, each of which appears whole in a folder.
 
-    A delivery whose header line was lost is left out, or its first row would be taken for one.
+    A delivery longer than ``max_lines`` becomes several files with the same header, so that no task
+    has to write all of it. One whose header was lost is left out, or a row would be taken for one.
     """
-    headed = lines.where(F.col("line_no") == 1).select("file_id")
-    whole = join_in_chunks(lines, headed, ["file_id"], line_chunk())
-    ordered = whole.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    with files.staged(lines.sparkSession, folder) as staging:
-        ordered.select("file_id", "line_text").write.partitionBy("file_id").text(staging)
+    line_no, text = F.col("line_no"), F.regexp_replace("line_text", _NOT_TEXT, "\ufffd")
+    headers = lines.where(line_no == 1).select("file_id", text.alias("header"))
+    path = F.format_string("%d_%d.csv", "file_id", floor_div(line_no, max_lines))
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, text.alias("text"))))["text"]
+    (
+        join_facts(lines.where(line_no > 1), headers, ["file_id"])
+        .withColumn("path", path)
+        .transform(spread, "path")
+        .groupBy("path")
+        .agg(F.concat_ws("\n", F.first("header"), in_order).cast("binary").alias("content"))
+        .transform(write_named_files, folder)
+    )
 
 
 def delivered_file_number(path: Column) -> Column:
     """The numeric ``file_id`` in the path of a file written by :func:`deliver_files`."""
-    return F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
+    return F.regexp_extract(path, r"/(-?[0-9]+)_[0-9]+\.csv\z", 1).try_cast("bigint")
 
 
 def _with_splits(text: DataFrame) -> DataFrame:

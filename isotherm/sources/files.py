@@ -44,9 +44,9 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name, which is removed when the application ends."""
-    system, path = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")
+    system, path = _resolve(spark, f"{parent}/isotherm-{uuid4().hex}")
     system.mkdirs(path)
     system.deleteOnExit(path)
     return path.toString()

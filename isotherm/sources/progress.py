@@ -38,7 +38,7 @@ class Poll:
 
     def cut(self, unread: DataFrame) -> DataFrame:
         """Leave messages that came after the poll was claimed to the next one."""
-        ends = positions_frame(unread.sparkSession, self.end)
+        ends = F.broadcast(positions_frame(unread.sparkSession, self.end))
         in_range = F.col("msg_offset") < F.col("next_offset")
         return unread.join(ends, "partition_id").where(in_range).drop("next_offset")
 

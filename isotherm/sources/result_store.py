@@ -21,7 +21,7 @@ class ResultStore(PartFolder):
     """
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """Every row as text, with its ``file_name`` and ``written_at``. A missing store is empty."""
+        """Every row as text, with ``file_name`` and ``written_at``. A missing store is empty."""
         paths = self.live_paths() if paths is None else paths
         if not paths:
             return empty_frame(self.spark, schemas.STORED_ROWS)
@@ -35,7 +35,11 @@ class ResultStore(PartFolder):
     def read_appended(self, schema: str, label: str | None = None) -> DataFrame:
         """The CSV rows with declared types: all of them, or those appended under a label."""
         paths = self.live_paths() if label is None else [self.find_part(label)]
-        return self._scan(paths, "csv", schema) if any(paths) else empty_frame(self.spark, schema)
+        return self._scan(paths, "csv", schema)
+
+    def read_kept(self, schema: str = schemas.STORED_ROWS) -> DataFrame:
+        """The rows that maintenance has moved, with any further columns that it noted on them."""
+        return self._scan(self.live_paths(), "parquet", schema)
 
     def append(self, results: DataFrame, label: str | None = None) -> None:
         """Add results as CSV, all or none, unless that label was appended before."""
@@ -52,7 +56,7 @@ class ResultStore(PartFolder):
 
     def rewrite(
         self,
-        kept: DataFrame,
+        kept: DataFrame | None = None,
         added: DataFrame | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
@@ -61,13 +65,16 @@ class ResultStore(PartFolder):
         ``check`` gets the new content as read back. If it raises, the store stays as it was.
         """
         with self.new_generation() as folder:
-            kept.write.parquet(f"{folder}/kept")
+            if kept is not None:
+                kept.write.parquet(f"{folder}/kept")
             if added is not None:
                 _write_results(added, f"{folder}/added")
             if check is not None:
                 check(self.read([folder]))
 
     def _scan(self, paths: Sequence[str], file_format: str, schema: str) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, schema)
         options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_format}"}
         return self.spark.read.load(list(paths), file_format, schema, header=True, **options)
 

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from isotherm.operators.skew import is_narrow, spread, spread_if_narrow
+from isotherm.schemas import TABLES
 from isotherm.sources import files
 from isotherm.sources.workspace import scratch_folder
 
@@ -18,7 +20,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.load(table_path(data_dir, name), "parquet", TABLES.get(name))
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's message log, on all cores even if it is small, since decoding is costly."""
+    return spread_if_narrow(read_table(spark, data_dir, "topic_messages"), "msg_offset")
+
+
+def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's CSV lines, on all cores even if they are few, since each has many cells."""
+    return spread_if_narrow(read_table(spark, data_dir, "csv_lines"), "line_no")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -67,15 +79,19 @@ def stream_parquet(
     return reader.parquet(location)
 
 
-def replay_parquet(spark: SparkSession, location: str, schema: str, batches: int) -> DataFrame:
-    """A finished table as a stream of about that many batches, in no particular order.
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, batches: int = 1, spread_by: str | None = None
+) -> DataFrame:
+    """A table of a data folder as a stream of about that many batches, in no particular order.
 
     Batches consist of whole files, so only a table of too few files is first copied into more.
     """
-    table = spark.read.schema(schema).parquet(location)
+    table, location = read_table(spark, data_dir, name), table_path(data_dir, name)
     file_count = len(table.inputFiles())
     if file_count < batches:
-        file_count = batches * spark.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         location = f"{scratch_folder(spark)}/replay"
-        table.repartition(file_count).write.parquet(location)
-    return stream_parquet(spark, location, schema, math.ceil(file_count / batches))
+        table.repartition(batches * cores).write.parquet(location)
+        return stream_parquet(spark, location, TABLES[name], cores)
+    stream = stream_parquet(spark, location, TABLES[name], math.ceil(file_count / batches))
+    return spread(stream, spread_by) if spread_by and is_narrow(table) else stream

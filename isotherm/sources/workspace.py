@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = Path(tempfile.mkdtemp(prefix="isotherm-")).as_uri()
+        folder = files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), "isotherm")
+    return files.make_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from isotherm.functions.numbers import as_written
 from isotherm.functions.times import interval, month_of
 from isotherm.jobs.charts import write_images, write_series
 from isotherm.operators.charts import CHART
-from isotherm.operators.histogram import merge_counts, summarize
+from isotherm.operators.histogram import merge_counts
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import is_usable
 from isotherm.operators.sessions import TICK, TOPIC_IDLE_AFTER, to_spans, with_session
-from isotherm.operators.statistics import labelled
+from isotherm.operators.skew import join_facts
+from isotherm.operators.statistics import summarize_months
+from isotherm.sources.histograms import HistogramTable, with_year
 from isotherm.sources.parts import PartTable
 from isotherm.sources.workspace import materialize
 from isotherm.streaming.holding import HoldingService
@@ -36,7 +38,7 @@ class ChartRefresher(HoldingService):
         super().__init__(spark, location, _SUMMARY)
         self.draw = draw
         self.chart_folder = f"{location}/charts"
-        self._histograms = PartTable(spark, f"{location}/histograms", schemas.HISTOGRAM)
+        self._histograms = HistogramTable(spark, f"{location}/histograms")
         self._refreshes = PartTable(spark, f"{location}/refreshes", _REFRESHES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -60,21 +62,16 @@ class ChartRefresher(HoldingService):
         due_times = with_session(slots, [], _MAX_PAUSE).select(
             "slot", (burst_end + interval(TOPIC_IDLE_AFTER)).alias("due_at")
         )
-        return summaries.join(materialize(due_times), "slot")
+        return join_facts(summaries, due_times, ["slot"])
 
     def publish(self, due: DataFrame, label: str) -> None:
-        fresh = _with_year(due.where(F.col("station_id").isNotNull()))
-        changed = fresh.select(*CHART).distinct()
+        fresh = with_year(due.where(F.col("station_id").isNotNull()))
+        # The log comes first: it needs the counts as they were before these messages.
+        earlier = with_year(self._histograms.counts_of(fresh.select(*CHART)))
+        self._refreshes.append(_refresh_log(fresh, earlier), label)
+        self._histograms.add(merge_counts(fresh, schemas.STATION_MONTH), label)
 
-        def history() -> DataFrame:
-            return _with_year(self._histograms.read()).join(changed, list(CHART), "left_semi")
-
-        # The log comes first: it needs the history as it was before these messages.
-        self._refreshes.append(_refresh_log(fresh, history()), label)
-        self._histograms.append(merge_counts(fresh, schemas.STATION_MONTH), label)
-
-        counts = merge_counts(history(), schemas.STATION_MONTH)
-        results = labelled(summarize(counts, schemas.STATION_MONTH)).withColumns(
+        results = summarize_months(self._histograms.changed_by(label, CHART)).withColumns(
             {name: as_written(F.col(name)) for name in schemas.STATISTICS}
         )
         if self.draw:
@@ -87,10 +84,6 @@ class ChartRefresher(HoldingService):
         return self._refreshes.read()
 
 
-def _with_year(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("year", F.year("month"))
-
-
 def _refresh_log(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """Running totals per chart. Earlier counts have no ``due_at``, which puts them first."""
     so_far = Window.partitionBy(*CHART).orderBy("due_at")

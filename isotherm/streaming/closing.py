@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.functions.times import interval, time_literal
-from isotherm.operators.histogram import count_values, merge_counts, summarize
+from isotherm.operators.histogram import count_values, merge_counts
 from isotherm.operators.readings import usable
-from isotherm.operators.statistics import labelled
+from isotherm.operators.statistics import summarize_months
 from isotherm.sources import files
 from isotherm.sources.parts import PartTable
 from isotherm.sources.result_store import ResultStore
@@ -48,8 +48,7 @@ class MonthCloser(HoldingService):
         return summaries.withColumn("due_at", self._closes_at())
 
     def publish(self, due: DataFrame, label: str) -> None:
-        counts = merge_counts(due, schemas.STATION_MONTH)
-        self.store.append(labelled(summarize(counts, schemas.STATION_MONTH)), label)
+        self.store.append(summarize_months(merge_counts(due, schemas.STATION_MONTH)), label)
 
     def result(self) -> DataFrame:
         """The months closed so far."""

@@ -65,7 +65,7 @@ class HoldingService(Service):
         self._inbox.append(self.summarize(batch), batch_label(batch_id))
 
     def catch_up(self, stream: DataFrame, horizon: datetime | None = None) -> None:
-        """Read all that the stream holds, then publish what is due at ``horizon`` (default: now)."""
+        """Read all the stream holds, then publish what is due at ``horizon`` (default: now)."""
         started = datetime.now(UTC).replace(tzinfo=None)
         previous = self.last_release()
         self._carry_out(previous)

@@ -10,6 +10,7 @@ from isotherm.functions.numbers import unsigned_zero
 from isotherm.operators import messages
 from isotherm.operators.histogram import summary_aggregates
 from isotherm.operators.readings import plausible
+from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import labelled
 from isotherm.sources.parts import PartTable, UpsertTable
 from isotherm.streaming.service import Service, batch_label
@@ -128,7 +129,9 @@ class RecordAlerts(Service):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._limits = PartTable(
-            spark, f"{location}/limits", "station_id bigint, month_of_year int, low float, high float"
+            spark,
+            f"{location}/limits",
+            "station_id bigint, month_of_year int, low float, high float",
         )
         self._alerts = PartTable(
             spark,
@@ -156,10 +159,11 @@ class RecordAlerts(Service):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        keys = ["station_id", "month_of_year"]
         is_high = F.col("temperature") > F.col("high")
         alerts = (
             batch.withColumn("month_of_year", F.month("measured_at"))
-            .join(self._limits.read(), ["station_id", "month_of_year"])
+            .transform(join_facts, self._limits.read(), keys, stored=True)
             .where(is_high | (F.col("temperature") < F.col("low")))
             .select(
                 *batch.columns,

@@ -107,8 +107,9 @@ class TopicBursts(SessionTracker):
         return stream.select("partition_id", "appended_at")
 
     def spans(self, batch: DataFrame) -> DataFrame:
-        totals = F.count("*").alias("messages"), F.collect_set("partition_id").alias("partition_ids")
-        return to_spans(batch, self.keys, "appended_at", self.max_pause, *totals)
+        messages = F.count("*").alias("messages")
+        partition_ids = F.collect_set("partition_id").alias("partition_ids")
+        return to_spans(batch, self.keys, "appended_at", self.max_pause, messages, partition_ids)
 
     def totals(self) -> list[Column]:
         partition_ids = F.array_distinct(F.flatten(F.collect_set(F.sort_array("partition_ids"))))

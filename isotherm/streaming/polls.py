@@ -27,9 +27,8 @@ class PollProcessor(HoldingService):
         self.store = ResultStore(spark, f"{location}/store")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable_messages(stream).withColumn("poll_start", poll_start()).select(
-            *_KEYS, "temperature"
-        )
+        polled = usable_messages(stream).withColumn("poll_start", poll_start())
+        return polled.select(*_KEYS, "temperature")
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return count_values(batch, _KEYS)
