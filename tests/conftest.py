@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from isotherm import settings
 from isotherm.session import build_session
 from tests import odd_tables
 
@@ -25,6 +26,31 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for the length of a test."""
+    before = {}
+
+    def set_value(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield set_value
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def tight_limits(configure):
+    """Make small data take the plans of large data: keys are hot and nothing fits a broadcast."""
+    configure(settings.MAX_ROWS_PER_KEY.key, 8)
+    configure(settings.MAX_BROADCAST_BYTES.key, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of realistic size and dirt."""
@@ -43,6 +69,6 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

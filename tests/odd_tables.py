@@ -20,7 +20,7 @@ STORE_CELLS = (
     "mode_temperature",
 )
 _STORE = {"file_name": pa.string(), **dict.fromkeys(STORE_CELLS, pa.string()), "written_at": TIME}
-_WIDE_STATIONS = (164, 17, 9, 1000, 52, 3)
+_WIDE_STATIONS = {f"st_{number}": pa.float64() for number in (164, 17, 9, 1000, 52, 3)}
 LAYOUTS = {
     "readings": {
         "reading_id": pa.int64(),
@@ -43,7 +43,7 @@ LAYOUTS = {
         "body": pa.string(),
     },
     "csv_lines": {"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()},
-    "wide_readings": {"mess_datum": pa.string(), **{f"st_{n}": pa.float64() for n in _WIDE_STATIONS}},
+    "wide_readings": {"mess_datum": pa.string(), **_WIDE_STATIONS},
     "stored_months": _STORE,
     "backup_months": _STORE,
 }
@@ -75,12 +75,16 @@ def write(folder: Path, empty: bool = False, seed: int = 0) -> str:
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> str:
     """Write one table of a data folder, and return that folder."""
-    schema = pa.schema(LAYOUTS[name])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet")
+    pq.write_table(as_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
+def as_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows in the layout of one of the tables."""
+    schema = pa.schema(LAYOUTS[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def _readings(rng):
     hour, day = timedelta(hours=1), timedelta(days=1)
     values = [0.0, -0.0, 1.5, 1.5, 25.0, 30.0, -12.5, 60.0, -90.0, 99.9, -999.0]
@@ -133,6 +137,7 @@ def _messages(rng):
     times += ["1969-12-31 23:59:59", "2016101600", "", 1476577800, -1, 1.5, None, True]
     stations = [164, 164, 164, 7, 20, 20, -3, 0, 2**31 - 1, 2**31, "7", 7.0, None, [7]]
     values = [0.0, -0.0, 1.5, 1.5, 2, 31, 75.0, -999, 1e-3, 0.35, "1.5", None, math.nan, {"c": 1}]
+    extra_keys = ["Temperature", "größe", "a.b", ""]
     broken = [None, b"", b" ", b"null", b"12", b"[]", b"{}", b'[{"station_id": 1}]', b"\xff\xfe"]
     broken += [b'{"station_id": 164, "temperature": 1.', b'{"station_id": 7, "note": "\xc3"}']
     pauses = [0, 0, 0.5, 1, 1, 4, 10] * 8 + [119.999999, 120, 120.000001, 86_400]
@@ -143,7 +148,7 @@ def _messages(rng):
             ("timestamp", rng.choice(times)),
             ("station_id", rng.choice(stations)),
             ("temperature", rng.choice(values)),
-            (rng.choice(["Temperature", "größe", "a.b", ""]), rng.choice([False, "NaN", [], 1e300])),
+            (rng.choice(extra_keys), rng.choice([False, "NaN", [], 1e300])),
         ]
         message = json.dumps(dict(rng.sample(fields, rng.choice([3, 4, 4, 4]))), ensure_ascii=False)
         partition = rng.choice([0, 0, 0, 1, 2, 5])
@@ -169,7 +174,8 @@ def _saves(rng):
 def _progress_files(rng):
     values = [0, 5, 5, 70, 1023, 1024, 1500, 2**40, 2**63 - 1, 2**63, -2, 5.0, "9", None, True]
     keys = ["0", "1", "2", "5", "9", "007", " 1", "-1", "all", "1234567890"]
-    broken = [None, "", "[]", '{"temperature": 4}', '{"temperature": {"0": 1}', '{"other": {"0": 1}}']
+    broken = [None, "", "[]", '{"temperature": 4}', '{"temperature": {"0": 1}']
+    broken += ['{"other": {"0": 1}}']
     broken += ['{"temperature": {"0": 1}} 7}}', '{"temperature": [1]}', '{"temperature": {}}']
     rows = []
     for number in range(120):
@@ -190,7 +196,8 @@ def _csv_lines(rng):
         -2: "MESS_DATUM,7,164",
         2**40: None,
     }
-    times = [str(SKIPPED_HOUR), " 2016-10-16 01:00:00", "2016-11-01 00:00:00", "1969-01-01 00:00:00"]
+    times = [str(SKIPPED_HOUR), " 2016-10-16 01:00:00", "2016-11-01 00:00:00"]
+    times += ["1969-01-01 00:00:00"]
     times = times * 3 + ["", "2016-02-30 00:00:00", "2016-10-16", "2016-10-16T00:30:00", 'a"\\b']
     cells = ["0.25", "0.35", "-0.0", "0", " 4.2 ", "-999", "007.50", "1.5", "1.5"] * 2
     cells += ["", " ", "NA", "NaN", "nan", "+1", "1.", ".5", "1e3", "4.2°C", "1234567890", "\t1"]
@@ -227,7 +234,9 @@ def _store_rows(rng):
     def file(name, day, rows):
         return [(name, *row, datetime(2023, 1, day)) for row in rows]
 
-    contents = [[rng.choice(keys) + tuple(rng.choices(cells, k=4)) for _ in range(30)] for _ in "abc"]
+    contents = [
+        [rng.choice(keys) + tuple(rng.choices(cells, k=4)) for _ in range(30)] for _ in range(3)
+    ]
     whole_year = [("9", "2017", f"2017-{month:02d}", "1", "2", "3", "4") for month in range(1, 13)]
     return [
         *file("first.csv", 1, contents[0]),

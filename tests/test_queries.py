@@ -1,20 +1,84 @@
-"""Every query whose result SQL can state, against that SQL on realistic, odd and empty tables."""
+"""Every query whose result SQL can state, against that SQL."""
+
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from isotherm.plans.catalog import all_queries
 from isotherm.plans.sql import expected_sql, has_expected_sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.odd_tables import write_table
 
 QUERIES = all_queries()
 
+# The queries whose plan changes with the size of a key or of a join's side.
+SIZE_DEPENDENT = (
+    "arrival_delays",
+    "backup_result_store",
+    "charts_after_idle",
+    "compact_result_store",
+    "copied_station_groups",
+    "hourly_resample",
+    "offset_holes",
+    "reading_gaps",
+    "recover_offset_files",
+    "reference_station_bias",
+    "reprocess_changed_files",
+    "restore_result_store",
+    "stream_csv_drops",
+    "stream_record_alerts",
+    "stuck_sensor_runs",
+    "temperature_spikes",
+    "upsert_result_store",
+    "validate_csv_files",
+)
+
+# The queries whose plan changes with the number of different temperatures in a group.
+VALUE_DEPENDENT = (
+    "clipped_monthly_mean",
+    "daily_stats",
+    "late_data_revisions",
+    "monthly_quantiles",
+    "monthly_stats",
+    "stats_rollup",
+)
+
+
+def assert_matches_sql(spark, name, folder):
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(expected_sql(name), folder))
+
+
+@pytest.fixture(scope="module")
+def unrounded_dir(tmp_path_factory):
+    """Most readings fall on one day of one station, and hardly any two are equal."""
+    rng, start = random.Random(1), datetime(2016, 3, 31)
+    values = [rng.gauss(5, 2) * rng.choice([1] * 30 + [4]) for _ in range(500)]
+    values += [0.0, -0.0, 0.0, 2.5, 2.5, 2.5, -999.0]
+    places = [(164, start)] * 6 + [(164, start + timedelta(days=1)), (7, start)]
+    rows = []
+    for number, value in enumerate(values):
+        station, day = rng.choice(places) if number > 2 else (8, start)
+        time = day + timedelta(seconds=rng.randrange(3600))
+        rows.append((number, station, time, value, time + timedelta(days=rng.choice([0, 0, 2]))))
+    return write_table(tmp_path_factory.mktemp("unrounded"), "readings", rows)
+
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
 def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_rows(result, run_sql(expected_sql(name), data_dir))
+    assert_matches_sql(spark, name, data_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_splitting_hot_keys_changes_no_result(spark, tight_limits, odd_dir, name):
+    assert_matches_sql(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", VALUE_DEPENDENT)
+def test_splitting_crowded_histograms_changes_no_result(spark, tight_limits, unrounded_dir, name):
+    assert_matches_sql(spark, name, unrounded_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_expected_sql(name)])
-def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
