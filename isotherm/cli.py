@@ -149,6 +149,12 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     all_queries()[name](spark, data_dir).write.parquet(output)
 
 
+def queries() -> None:
+    """List the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name:27}{inspect.getdoc(function).splitlines()[0]}")
+
+
 COMMANDS = (
     run,
     validate,
@@ -166,6 +172,7 @@ COMMANDS = (
     serve,
     alert,
     query,
+    queries,
 )
 
 
@@ -178,12 +185,12 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         options = commands.add_parser(command.__name__, help=summary, description=summary)
         options.set_defaults(command=command)
-        for name in list(inspect.signature(command).parameters)[1:]:
+        for name in inspect.signature(command).parameters:
             if name == "once":
                 options.add_argument("--once", action="store_true", help="catch up and stop")
             elif name in choices:
                 options.add_argument(name, choices=choices[name], metavar=name, help="%(choices)s")
-            else:
+            elif name != "spark":
                 options.add_argument(name)
     return parser
 
@@ -193,7 +200,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    arguments.pop("command")(build_session(), **arguments)
+    command = arguments.pop("command")
+    if "spark" in inspect.signature(command).parameters:
+        arguments["spark"] = build_session()
+    command(**arguments)
 
 
 def _run_service(service: Service, stream: DataFrame, once: bool) -> None:

@@ -6,7 +6,7 @@ from isotherm import schemas
 from isotherm.operators import deliveries
 from isotherm.operators.skew import join_facts
 from isotherm.sources.parts import PartTable, UpsertTable
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 
 class CorrectedStore:

@@ -15,7 +15,7 @@ from isotherm.sources.parts import PartTable
 from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.topic import FolderTopic
-from isotherm.sources.workspace import cached
+from isotherm.workspace import cached
 
 
 class ChartRun:

@@ -14,7 +14,7 @@ from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import monthly_histogram, summarize_months
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import export_csv
-from isotherm.sources.workspace import cached, materialize
+from isotherm.workspace import cached, materialize
 
 
 class VerificationError(RuntimeError):

@@ -13,7 +13,7 @@ from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import empty_frame
 from isotherm.sources.topic import Topic
-from isotherm.sources.workspace import cached
+from isotherm.workspace import cached
 
 
 def poll_once(

@@ -12,7 +12,7 @@ from isotherm.operators import sketches
 from isotherm.operators.readings import is_usable
 from isotherm.operators.statistics import monthly_statistics
 from isotherm.sources.tables import export_csv, export_parquet
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from isotherm.operators.ordered import Total, with_totals
 from isotherm.operators.readings import plausible
 from isotherm.operators.skew import even_chunks
 from isotherm.sources.tables import small_frame
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # Iterating stops once no centre moves further than this, in degrees. A station is then at most
 # twice as much nearer to another centre than to its own.

@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm import files
 from isotherm.models.trends import with_season
 from isotherm.operators.readings import daily_summary
-from isotherm.sources import files
 
 # Each memory is the mean over that many days before the predicted one.
 MEMORY_DAYS = (2, 7, 30)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from isotherm.models.blocks import as_matrix, sum_over_blocks
 from isotherm.operators.wide import station_columns, time_vectors
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # Before any fitting, this share of a station's variance is taken to be weather that all share.
 SHARED_WEATHER = 0.95

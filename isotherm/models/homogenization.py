@@ -15,7 +15,7 @@ from isotherm.functions.times import month_label
 from isotherm.models.peers import best_peers
 from isotherm.operators.grouped import apply_per_group
 from isotherm.operators.readings import monthly_summary
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # A step needs this many months on either side, this many peers that can see it, this t statistic
 # against most of them, and this size in degrees.

@@ -17,7 +17,7 @@ from isotherm.functions.times import month_label
 from isotherm.models.blocks import sum_over_blocks
 from isotherm.operators.readings import monthly_summary
 from isotherm.sources.tables import small_frame
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # Up to this many months, one pass gathers the whole month-by-month system. Beyond it, each step
 # of the solver takes a pass over the stations instead.

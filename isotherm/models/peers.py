@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import floor_div
 from isotherm.operators.climate import with_anomalies
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 MIN_COMMON_MONTHS = 24
 MIN_CORRELATION = 0.5

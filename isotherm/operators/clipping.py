@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from isotherm.operators.histogram import crowded_groups
 from isotherm.operators.statistics import labelled, monthly_histogram
 from isotherm.schemas import STATION_MONTH
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # Keeps rounding noise from removing values where the standard deviation is zero.
 SLACK = 1e-6

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.skew import join_facts
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from isotherm.operators.readings import STATION_TIME, is_placed, usable
 from isotherm.operators.skew import HotKeys
 from isotherm.operators.statistics import labelled
 from isotherm.schemas import STATION_MONTH
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # How often the processor looks for new messages.
 POLL_INTERVAL = timedelta(seconds=10)

@@ -18,7 +18,7 @@ from isotherm.operators.messages import payload_bytes
 from isotherm.operators.ordered import Series, Total, totals_up_to
 from isotherm.operators.skew import join_facts
 from isotherm.schemas import TOPIC_NAME
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # Up to this many positions become part of the scan's filter; more are joined.
 MAX_INLINED_POSITIONS = 128
@@ -27,8 +27,10 @@ PARTITION_KEY = r"0|[1-9][0-9]{0,8}"
 
 _WORD_BITS = 6
 _WORD_SIZE = 1 << _WORD_BITS
-_OFFSETS_PER_CELL = 1024
-_TIME_PER_CELL = timedelta(minutes=1)
+
+# Cells of the log that hold many messages but few saved positions.
+_OFFSETS_PER_CELL = 256
+_TIME_PER_CELL = timedelta(seconds=10)
 
 
 def highest_positions(saves: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import floor_div
-from isotherm.operators.skew import Chunks, HotKeys
+from isotherm.operators.skew import Chunks, HotKeys, join_facts
 
 BEFORE = (Window.unboundedPreceding, -1)
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -154,7 +154,7 @@ def totals_up_to(
     cell_end = (F.col("cell") + 1) * cell_width - 1
     steps = (
         events.select(key, "position", cell, *(t.value.alias(name) for name, t in totals.items()))
-        .join(marks, [key, "cell"], "left")
+        .transform(join_facts, marks, [key, "cell"], "left")
         .select(key, F.coalesce(next_mark, cell_end).alias("position"), *totals)
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(key, "position")

@@ -27,7 +27,7 @@ from isotherm.operators.readings import (
 )
 from isotherm.operators.skew import even_chunks, join_facts
 from isotherm.schemas import MEASUREMENT, STATION_MONTH
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 _PAUSES_PER_ROW = 4096
 

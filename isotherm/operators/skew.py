@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from isotherm.settings import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
-from isotherm.sources.workspace import materialize
+from isotherm.workspace import materialize
 
 # A key that isn't among this many largest has too small a share of the rows to hold up a stage.
 MAX_HOT_KEYS = 4096

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
-from isotherm.jobs.charts import draw_images, export_series
+from isotherm.jobs.charts import export_series, write_images
 from isotherm.jobs.end_to_end import ChartRun
 from isotherm.operators import charts
 from isotherm.operators.statistics import labelled, monthly_averages
 from isotherm.operators.store import MONTH_KEY, typed
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_csv_lines, read_table, table_path
-from isotherm.sources.workspace import scratch_folder
+from isotherm.sources.tables import read_csv_lines, read_table
+from isotherm.workspace import scratch_folder
 
 
 def chart_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,7 @@ def chart_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw every chart as a PNG across the cluster, and list the pictures."""
-    store = ResultStore(spark, table_path(data_dir, "stored_months"))
-    return draw_images(store, scratch_folder(spark))
+    return write_images(typed(read_table(spark, data_dir, "stored_months")), scratch_folder(spark))
 
 
 def chart_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:

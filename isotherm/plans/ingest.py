@@ -12,7 +12,7 @@ from isotherm.operators.skew import spread_if_narrow
 from isotherm.sources.archive import YearArchive
 from isotherm.sources.tables import read_csv_lines, read_messages, read_table
 from isotherm.sources.topic import FolderTopic
-from isotherm.sources.workspace import scratch_folder
+from isotherm.workspace import scratch_folder
 
 
 def ingest_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from isotherm.sources.progress import ProgressFile, positions_frame
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import read_messages, read_table, table_path
 from isotherm.sources.topic import FolderTopic
-from isotherm.sources.workspace import scratch_folder
+from isotherm.workspace import scratch_folder
 
 
 def process_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:

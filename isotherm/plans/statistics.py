@@ -7,7 +7,7 @@ from isotherm.jobs.summaries import BatchSummaries
 from isotherm.operators import clipping, lateness, sketches, statistics
 from isotherm.operators.messages import usable_messages
 from isotherm.sources.tables import export_csv, read_messages, read_table
-from isotherm.sources.workspace import scratch_folder
+from isotherm.workspace import scratch_folder
 
 
 def monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

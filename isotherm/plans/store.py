@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.jobs import maintenance
 from isotherm.operators import store
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_messages, read_table, table_path
-from isotherm.sources.workspace import scratch_folder
+from isotherm.sources.tables import read_messages, read_table
+from isotherm.workspace import scratch_folder
 
 
 def typed_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,5 @@ def restore_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_store(spark: SparkSession, data_dir: str, table: str) -> ResultStore:
     """A store that starts out as one of the tables and takes its changes in a scratch folder."""
-    return ResultStore(spark, scratch_folder(spark), seed=table_path(data_dir, table))
+    location = f"{scratch_folder(spark)}/{table}"
+    return ResultStore(spark, location, seed=read_table(spark, data_dir, table))

@@ -7,7 +7,6 @@ from isotherm.operators.messages import parse_payloads
 from isotherm.sources.csv_files import deliver_files, delivered_file_number, watch_folder
 from isotherm.sources.tables import read_table, replay_table
 from isotherm.sources.topic import FolderTopic
-from isotherm.sources.workspace import scratch_folder
 from isotherm.streaming.charts import ChartRefresher
 from isotherm.streaming.closing import MonthCloser
 from isotherm.streaming.deliveries import DeliveryPublisher
@@ -20,6 +19,7 @@ from isotherm.streaming.measurements import (
 )
 from isotherm.streaming.monitoring import IngestRates, StationSessions, TopicBursts
 from isotherm.streaming.polls import PollProcessor
+from isotherm.workspace import scratch_folder
 
 
 def poll_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,12 @@ def stream_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     DeliveryPublisher(spark, folder, topic).catch_up(watch_folder(spark, f"{folder}/landing"))
     return (
         parse_payloads(topic.read(), "string", "bigint", "double")
-        .groupBy(F.col("origin").alias("file_id"), "station_id")
+        .groupBy(delivered_file_number(F.col("origin")).alias("file_id"), "station_id")
         .agg(
             F.count("*").alias("messages"),
             F.min("temperature").alias("min_temperature"),
             F.max("temperature").alias("max_temperature"),
         )
-        .withColumn("file_id", delivered_file_number(F.col("file_id")))
     )
 
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm import schemas
+from isotherm import files, schemas
 from isotherm.operators.readings import with_calendar_keys
-from isotherm.sources import files
 from isotherm.sources.tables import empty_frame
 
 _SCHEMA = f"reading_id bigint, {schemas.MEASUREMENTS}, year int, year_month string"

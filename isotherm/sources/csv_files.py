@@ -7,13 +7,14 @@ text. They stay splittable: a very large file is read by many tasks.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm import files
 from isotherm.functions.numbers import floor_div
 from isotherm.functions.times import in_utc
 from isotherm.operators.ordered import BEFORE
 from isotherm.operators.skew import join_facts, spread
-from isotherm.sources import files
 from isotherm.sources.named_files import write_named_files
-from isotherm.sources.workspace import materialize
+from isotherm.sources.tables import WATCH_OPTIONS
+from isotherm.workspace import materialize
 
 # Characters that a text reader takes for a line's end, or for a byte order mark.
 _NOT_TEXT = "[\r\n\ufeff]"
@@ -31,9 +32,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that land in a folder; pass each batch to :func:`number_lines`."""
     files.make_folder(spark, folder)
-    # A file moved into the folder keeps its old modification time and must not be skipped for it.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return _with_splits(reader.text(folder, recursiveFileLookup=True))
+    return _with_splits(spark.readStream.options(**WATCH_OPTIONS).text(folder))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def deliver_files(lines: DataFrame, folder: str, max_lines: int = 65_536) -> Non
 
 def delivered_file_number(path: Column) -> Column:
     """The numeric ``file_id`` in the path of a file written by :func:`deliver_files`."""
-    return F.regexp_extract(path, r"/(-?[0-9]+)_[0-9]+\.csv\z", 1).try_cast("bigint")
+    return F.substring_index(F.substring_index(path, "/", -1), "_", 1).try_cast("bigint")
 
 
 def _with_splits(text: DataFrame) -> DataFrame:

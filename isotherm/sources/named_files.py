@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from isotherm.sources import files
-from isotherm.sources.workspace import materialize
+from isotherm import files
+from isotherm.workspace import materialize
 
 
 def write_named_files(rows: DataFrame, folder: str) -> DataFrame:

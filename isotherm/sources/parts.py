@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.sources import files
+from isotherm import files
 from isotherm.sources.tables import empty_frame
 
 PARTS_BEFORE_FOLDING = 100
@@ -26,19 +26,17 @@ _GENERATION = "generation-"
 class PartFolder:
     """The parts and generations of a table, whatever the format of its files.
 
-    ``seed`` names existing files that the table starts out with. They are read where they lie and
-    never written to. A table has one writer at a time and any number of readers.
+    A table has one writer at a time and any number of readers.
     """
 
-    def __init__(self, spark: SparkSession, location: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.seed = seed
 
     def live_paths(self) -> list[str]:
-        """The files and folders that together hold the table as it is now."""
-        paths = self._generations()[-1:] or [self.seed, self.location]
-        return [path for path in paths if path and files.exists(self.spark, path)]
+        """The one folder that holds the table as it is now, or none if nothing was written yet."""
+        folder = self._current()
+        return [folder] if files.exists(self.spark, folder) else []
 
     def live_parts(self) -> list[str]:
         """The parts of the current generation."""

@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm import schemas
+from isotherm import files, schemas
 from isotherm.operators import offsets
-from isotherm.sources import files
 from isotherm.sources.tables import small_frame
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
@@ -18,19 +18,18 @@ class ResultStore(PartFolder):
     Rows that maintenance moves (compaction, backup, restore) are kept as Parquet files beside
     them. That preserves even damaged cells exactly, with the name and time of the file they were
     first written to. A backup is a store too.
+
+    ``seed`` holds stored rows from elsewhere that count as content until the first rewrite.
     """
 
-    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+    def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None):
+        super().__init__(spark, location)
+        self.seed = seed
+
+    def read(self) -> DataFrame:
         """Every row as text, with ``file_name`` and ``written_at``. A missing store is empty."""
-        paths = self.live_paths() if paths is None else paths
-        if not paths:
-            return empty_frame(self.spark, schemas.STORED_ROWS)
-        appended = self._scan(paths, "csv", schemas.STORE_CELL_FIELDS).select(
-            F.col("_metadata.file_name"),
-            *schemas.STORE_CELLS,
-            in_utc(F.col("_metadata.file_modification_time")).alias("written_at"),
-        )
-        return appended.unionByName(self._scan(paths, "parquet", schemas.STORED_ROWS))
+        rows = self._read_as_text(self.live_paths())
+        return rows if self.seed is None or self._generations() else rows.unionByName(self.seed)
 
     def read_appended(self, schema: str, label: str | None = None) -> DataFrame:
         """The CSV rows with declared types: all of them, or those appended under a label."""
@@ -52,7 +51,7 @@ class ResultStore(PartFolder):
         label = self.new_label()
         with self.new_part(label) as folder:
             rows.write.parquet(folder)
-        return self.read([self.find_part(label)])
+        return self._scan([self.find_part(label)], "parquet", schemas.STORED_ROWS)
 
     def rewrite(
         self,
@@ -70,7 +69,15 @@ class ResultStore(PartFolder):
             if added is not None:
                 _write_results(added, f"{folder}/added")
             if check is not None:
-                check(self.read([folder]))
+                check(self._read_as_text([folder]))
+
+    def _read_as_text(self, paths: Sequence[str]) -> DataFrame:
+        kept = self._scan(paths, "parquet", schemas.STORED_ROWS)
+        appended = self._scan(paths, "csv", schemas.STORE_CELL_FIELDS)
+        if not appended.inputFiles():
+            return kept
+        written_at = in_utc(F.col("_metadata.file_modification_time")).alias("written_at")
+        return kept.unionByName(appended.select("*", "_metadata.file_name", written_at))
 
     def _scan(self, paths: Sequence[str], file_format: str, schema: str) -> DataFrame:
         if not paths:
@@ -81,6 +88,9 @@ class ResultStore(PartFolder):
 
 def _write_results(results: DataFrame, folder: str) -> None:
     """Write the seven cells first. A row is always one line, so the files stay splittable."""
+    if dict(results.dtypes)["year"] != "string":
+        # With four digits, as readers expect them, even where a mistyped time has fewer.
+        results = results.withColumn("year", F.substring("year_month", 1, 4))
     cells = [
         F.translate(F.col(name).cast("string"), "\r\n", "  ").alias(name)
         for name in schemas.STORE_CELLS

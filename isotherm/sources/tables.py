@@ -2,15 +2,19 @@
 
 import math
 from collections.abc import Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from isotherm import files
 from isotherm.operators.skew import is_narrow, spread, spread_if_narrow
 from isotherm.schemas import TABLES
-from isotherm.sources import files
-from isotherm.sources.workspace import scratch_folder
+from isotherm.workspace import scratch_folder
+
+# A file moved into a watched folder keeps its old modification time and must not be skipped for it.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,17 +50,22 @@ def small_frame(spark: SparkSession, schema: str, *columns: Sequence) -> DataFra
     return spark.createDataFrame(pa.table(list(columns), names=fields.names), fields)
 
 
-def write_csv(frame: DataFrame, location: str) -> None:
+def write_csv(frame: DataFrame, location: str, **options: str) -> None:
     """Write a new CSV table with headers, without trimming any text."""
-    frame.write.csv(
+    frame.write.options(**options).csv(
         location, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
 def export_csv(frame: DataFrame, location: str) -> DataFrame:
-    """Write a new CSV table with headers, and return it as read back with its types."""
-    write_csv(frame, location)
-    return frame.sparkSession.read.csv(location, frame.schema, header=True, mode="FAILFAST")
+    """Write a new CSV table with headers, and return it as read back with its types.
+
+    Any text survives. The reader's ``nullValue`` keeps it from taking a quoted "" for null too.
+    """
+    dialect = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+    write_csv(frame, location, **dialect)
+    reader = frame.sparkSession.read.options(multiLine=True, nullValue=uuid4().hex, **dialect)
+    return reader.csv(location, frame.schema, header=True, mode="FAILFAST")
 
 
 def export_parquet(frame: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +82,7 @@ def stream_parquet(
         # The file source takes a folder or a pattern; braces make a pattern of a single name.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**WATCH_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)

@@ -13,10 +13,9 @@ from urllib.parse import parse_qs, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm import schemas
+from isotherm import files, schemas
 from isotherm.functions.times import in_utc
 from isotherm.operators import offsets
-from isotherm.sources import files
 from isotherm.sources.parts import PartTable
 from isotherm.sources.progress import positions_frame
 from isotherm.sources.tables import stream_parquet
@@ -108,7 +107,7 @@ class KafkaTopic:
         """Connector options. ``minPartitions`` lets many tasks share one large partition."""
         starting = "earliest"
         if start:
-            positions = {number: start.get(number, _EARLIEST) for number in range(self.partitions)}
+            positions = {**dict.fromkeys(range(self.partitions), _EARLIEST), **start}
             starting = json.dumps({self.name: positions})
         return {
             "kafka.bootstrap.servers": self.servers,

@@ -16,8 +16,8 @@ from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import summarize_months
 from isotherm.sources.histograms import HistogramTable, with_year
 from isotherm.sources.parts import PartTable
-from isotherm.sources.workspace import materialize
 from isotherm.streaming.holding import HoldingService
+from isotherm.workspace import materialize
 
 _MAX_PAUSE = TOPIC_IDLE_AFTER - TICK
 _SUMMARY = f"slot bigint, first_at timestamp_ntz, last_at timestamp_ntz, {schemas.HISTOGRAM}"

@@ -5,12 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm import schemas
+from isotherm import files, schemas
 from isotherm.functions.times import interval, time_literal
 from isotherm.operators.histogram import count_values, merge_counts
 from isotherm.operators.readings import usable
 from isotherm.operators.statistics import summarize_months
-from isotherm.sources import files
 from isotherm.sources.parts import PartTable
 from isotherm.sources.result_store import ResultStore
 from isotherm.streaming.holding import HoldingService

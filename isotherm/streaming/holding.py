@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm import files
 from isotherm.functions.times import time_literal
 from isotherm.operators.lateness import POLL_INTERVAL
-from isotherm.sources import files
 from isotherm.sources.parts import PartTable
 from isotherm.streaming.service import Service, batch_label
 

@@ -13,8 +13,8 @@ from isotherm.operators.messages import decode, payload_bytes
 from isotherm.operators.readings import is_placed, is_usable
 from isotherm.operators.sessions import TICK, TOPIC_IDLE_AFTER, merge_spans, to_spans
 from isotherm.sources.parts import UpsertTable
-from isotherm.sources.workspace import cached
 from isotherm.streaming.service import Service
+from isotherm.workspace import cached
 
 STATION_SILENT_AFTER = timedelta(hours=48)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators.lateness import POLL_INTERVAL
-from isotherm.sources.workspace import cached
+from isotherm.workspace import cached
 
 _STATE = "spark.sql.streaming.stateStore"
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.sources import files
+from isotherm import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

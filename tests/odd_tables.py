@@ -201,7 +201,7 @@ def _csv_lines(rng):
     times = times * 3 + ["", "2016-02-30 00:00:00", "2016-10-16", "2016-10-16T00:30:00", 'a"\\b']
     cells = ["0.25", "0.35", "-0.0", "0", " 4.2 ", "-999", "007.50", "1.5", "1.5"] * 2
     cells += ["", " ", "NA", "NaN", "nan", "+1", "1.", ".5", "1e3", "4.2°C", "1234567890", "\t1"]
-    rows = [(6, 1, "MESS_DATUM,164")]
+    rows = [(6, 1, "MESS_DATUM,164"), (1, 2**33, "0216-10-16 01:00:00,1.5,2.5\r")]
     for file_id, header in headers.items():
         labels = (header or "MESS_DATUM,164").split(",")
         lines = [header or "MESS_DATUM,164"] * 2 + [""]
@@ -246,7 +246,7 @@ def _store_rows(rng):
         *file("doubled.csv", 3, contents[1] * 2),
         *file("größe/=.csv", 4, contents[2] + whole_year),
         *file("null.csv", 5, [("5", "2020", "2020-01", None, "", None, None)]),
-        *file("blank.csv", 5, [("5", "2020", "2020-01", "", None, None, None)]),
+        *file("", 5, [("5", "2020", "2020-01", "", None, None, None)]),
     ]
 
 

@@ -63,6 +63,7 @@ def test_services_can_catch_up_and_stop(run, tmp_path):
 
 
 def test_a_query_by_name(run, tmp_path, odd_dir):
+    assert "stations_per_year" in run("queries")
     run(f"query stations_per_year {odd_dir} @out")
     assert sorted(pd.read_parquet(tmp_path / "out")["year"]) == [2016, 2017, 2019, 2020]
     with pytest.raises(SystemExit):

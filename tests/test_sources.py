@@ -5,6 +5,7 @@ import json
 import os
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -12,13 +13,13 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm import schemas
-from isotherm.sources import workspace
+from isotherm import schemas, workspace
 from isotherm.sources.archive import YearArchive
 from isotherm.sources.csv_files import deliver_files, read_lines
 from isotherm.sources.histograms import HistogramTable
 from isotherm.sources.parts import PartTable, UpsertTable
 from isotherm.sources.progress import ProgressFile
+from isotherm.sources.tables import export_csv
 from tests.helpers import bag, file_contents, frame
 
 
@@ -67,6 +68,12 @@ def test_histograms_add_up_also_across_folding(spark, tmp_path):
     assert set(bag(table.changed_by("c", ["station_id", "year"]), "month")) == {(may,), (june,)}
 
 
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    texts = [None, *map("".join, product(["", *'a,"\\\n\r #\0é'], repeat=3))]
+    rows = frame(spark, "first string, last string", [(text, text) for text in texts])
+    assert bag(export_csv(rows, str(tmp_path / "export"))) == bag(rows)
+
+
 def test_rewriting_one_year_of_the_archive_touches_no_other(spark, tmp_path):
     def readings(*pairs):
         rows = [(number, 164, time, 1.0) for number, time in pairs]
