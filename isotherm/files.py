@@ -1,6 +1,7 @@
 """Small file operations on whatever file system the Spark session can reach."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -66,20 +67,20 @@ def staged(spark: SparkSession, location: str) -> Iterator[str]:
         raise
 
 
-def read_text(spark: SparkSession, location: str) -> str | None:
-    """The content of a small text file, or None if there is no such file."""
+def read_json(spark: SparkSession, location: str) -> dict:
+    """The object in a small JSON file; empty if there is no such file."""
     system, path = _resolve(spark, location)
     if not system.exists(path):
-        return None
+        return {}
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def replace_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small text file so that a reader sees either all the old text or all the new."""
+def replace_json(spark: SparkSession, location: str, content: Mapping) -> None:
+    """Write a small JSON file so that a reader sees either all the old content or all the new."""
     system, target = _resolve(spark, location)
     is_local = system.getUri().getScheme() == "file"
     if is_local:
@@ -88,7 +89,7 @@ def replace_text(spark: SparkSession, location: str, text: str) -> None:
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(content).encode())
     finally:
         stream.close()
     if not is_local:

@@ -1 +1 @@
-"""Column expressions. They run in the JVM and don't depend on the session's time zone."""
+"""Column expressions. None of them depends on the session's time zone."""

@@ -1,6 +1,6 @@
 """Schema-less JSON, for questions that a fixed schema would hide."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,24 +13,25 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def parse_document(text: Column) -> Column:
-    """Text that is exactly one valid JSON value, as a variant; otherwise null.
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``document``: text that is exactly one valid JSON value, as a variant; otherwise null.
 
     ``try_parse_json`` ignores whatever follows the first value. The text is therefore parsed
     inside an array, ahead of its own checksum, which comes second only if nothing else does.
     """
     checksum = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    intact = F.filter(
-        F.array(F.try_parse_json(framed)),
-        lambda array: F.try_variant_get(array, "$[1]", "bigint") == checksum,
+    is_intact = F.try_variant_get("framed", "$[1]", "bigint") == checksum
+    return (
+        rows.withColumn("framed", evaluated_once(F.try_parse_json(framed)))
+        .withColumn("document", F.when(is_intact, F.try_variant_get("framed", "$[0]", "variant")))
+        .drop("framed")
     )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
-def members(document: Column, path: str = "$") -> Column:
-    """The object at a path as a map from key to variant; null if there is no object."""
-    return F.try_variant_get(document, path, "map<string, variant>")
+def members(path: str = "$") -> Column:
+    """The object at a path in ``document`` as a map from key to variant; null if there is none."""
+    return F.try_variant_get("document", path, "map<string, variant>")
 
 
 def json_type(variant_schema: Column) -> Column:

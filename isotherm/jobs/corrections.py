@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
 from isotherm.operators import deliveries
-from isotherm.operators.skew import join_facts
+from isotherm.operators.skew import rows_with_keys
 from isotherm.sources.parts import PartTable, UpsertTable
 from isotherm.workspace import materialize
 
@@ -62,7 +62,6 @@ class CorrectedStore:
     def _recompute_months_of(self, load: int) -> None:
         affected = self._deliveries.read([self._deliveries.find_part(f"load-{load}")])
         if load > 1:
-            months = affected.select(*schemas.STATION_MONTH).distinct()
-            history = join_facts(self._deliveries.read(), months, months.columns, "left_semi")
-            affected = deliveries.standing(history)
+            months = affected.select(*schemas.STATION_MONTH)
+            affected = deliveries.standing(rows_with_keys(self._deliveries.read(), months))
         self._statistics.upsert(deliveries.corrected_statistics(affected), load)

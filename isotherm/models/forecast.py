@@ -4,7 +4,6 @@ One linear model serves all stations, new ones too. It predicts the change from
 of how that day stood against the days before it, and out of the season.
 """
 
-import json
 from dataclasses import dataclass
 from datetime import date
 
@@ -65,14 +64,14 @@ class NextDayModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "NextDayModel":
         """Read a model written by :meth:`save`."""
-        text = files.read_text(spark, location)
-        if text is None:
+        weights = files.read_json(spark, location)
+        if not weights:
             raise FileNotFoundError(location)
-        return cls(json.loads(text))
+        return cls(weights)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the weights as a JSON file."""
-        files.replace_text(spark, location, json.dumps(self.weights, indent=2))
+        files.replace_json(spark, location, self.weights)
 
     def predict(self, example_rows: DataFrame) -> DataFrame:
         """Replace the examples' features by the ``predicted`` mean."""

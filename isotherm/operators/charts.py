@@ -1,15 +1,12 @@
 """The data behind the charts: one chart per station and year, with three monthly lines."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isotherm.functions.bootstrap import bootstrap_band
 from isotherm.functions.documents import evaluated_once
 from isotherm.functions.times import count_calendar_months
 from isotherm.operators import store
@@ -78,7 +75,11 @@ def chart_series(results: DataFrame) -> DataFrame:
     style = F.coalesce(*(F.when(F.col("metric") == line.metric, _style(line)) for line in LINES))
     along_line = Window.partitionBy(*CHART, "metric").orderBy("year_month")
     return (
-        _points(_rounded_numbers(results).where(F.col("number").isNotNull()))
+        _rounded_numbers(results)
+        .where(F.col("number").isNotNull())
+        .groupBy(*_POINT)
+        .agg(F.avg("number").alias("value"), F.count("*").alias("stored_rows"))
+        .transform(spread, *CHART)
         .withColumns({"style": style, "seq": F.row_number().over(along_line)})
         .select(*_POINT, "style.*", "seq", "value", "stored_rows")
     )
@@ -98,10 +99,11 @@ def series_files(series: DataFrame) -> DataFrame:
 
 def image_files(results: DataFrame) -> DataFrame:
     """Per chart: a ``path``, and as ``content`` a PNG. A chart without numbers has empty axes."""
-    point = F.struct("metric", store.month_of_year().alias("month"), "value")
+    month = store.month_of_year().alias("month")
+    point = F.struct("metric", month, "value", "band_low", "band_high")
     draw = F.pandas_udf(draw_charts, "binary")
     return (
-        _points(_rounded_numbers(results))
+        _points_with_bands(results)
         .groupBy(*CHART)
         .agg(F.collect_list(F.when(F.col("value").isNotNull(), point)).alias("points"))
         .select(*CHART, chart_title(), chart_path(IMAGE_FILE), "points")
@@ -110,32 +112,9 @@ def image_files(results: DataFrame) -> DataFrame:
     )
 
 
-def confidence_bands(results: DataFrame, resamples: int = 1000, level: float = 0.95) -> DataFrame:
-    """A repeatable bootstrap band for each point that averages several numbers.
-
-    Resampling works on counts of the rounded numbers, so a month that is stored a million times
-    costs no more than its few different values.
-    """
-    count = F.col("count")
-    points = (
-        _rounded_numbers(results)
-        .where(F.col("number").isNotNull())
-        .groupBy(*_POINT, "number")
-        .count()
-        .transform(spread, *_POINT)
-        .groupBy(*_POINT)
-        .agg(
-            F.sum(count).alias("stored_rows"),
-            (F.sum(F.col("number") * count) / F.sum(count)).alias("value"),
-            F.sort_array(F.collect_list(F.struct("count", "number"))).alias("sample"),
-        )
-        .where(F.col("stored_rows") > 1)
-        .drop("year")
-    )
-    bootstrap = partial(_bootstrap, resamples, [(1 - level) / 2, (1 + level) / 2])
-    schema = points.drop("sample").schema.add("band_low", "double").add("band_high", "double")
-    samples = points.select("*", "sample.count", "sample.number").drop("sample")
-    return samples.mapInPandas(bootstrap, schema)
+def confidence_bands(results: DataFrame) -> DataFrame:
+    """A repeatable 95% bootstrap band for each point that averages several numbers."""
+    return _points_with_bands(results).where(F.col("stored_rows") > 1).drop("year")
 
 
 def apply_per_station_year(
@@ -185,26 +164,21 @@ def _rounded_numbers(results: DataFrame) -> DataFrame:
     return numbers.withColumn("number", evaluated_once(F.bround("number", 1)))
 
 
-def _points(numbers: DataFrame) -> DataFrame:
-    """The ``value`` of each point, partitioned by chart."""
-    mean, count = F.avg("number").alias("value"), F.count("number").alias("stored_rows")
-    return spread(numbers.groupBy(*_POINT).agg(mean, count), *CHART)
-
-
-def _bootstrap(
-    resamples: int, quantiles: list[float], batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    """Points whose counts have the same pattern share one seeded matrix of resampled counts."""
-    for points in batches:
-        numbers = points.pop("number").to_numpy()
-        by_pattern = defaultdict(list)
-        for row, counts in enumerate(points.pop("count")):
-            by_pattern[tuple(counts.tolist())].append(row)
-        bands = np.empty((len(points), 2))
-        for counts, rows in by_pattern.items():
-            size, generator = sum(counts), np.random.default_rng(counts)
-            draws = generator.multinomial(size, np.divide(counts, size), resamples)
-            # Not a BLAS product, whose last bits would depend on how many rows a batch has.
-            means = np.einsum("pv,rv->pr", np.stack(numbers[rows]), draws / size)
-            bands[rows] = np.quantile(means, quantiles, axis=1).T
-        yield points.assign(band_low=bands[:, 0], band_high=bands[:, 1])
+def _points_with_bands(results: DataFrame) -> DataFrame:
+    """Every point with its band, partitioned by chart. One without numbers has a null ``value``."""
+    count = F.col("count")
+    return (
+        _rounded_numbers(results)
+        .groupBy(*_POINT, "number")
+        .agg(F.nullifzero(F.count("number")).alias("count"))
+        .transform(spread, *CHART)
+        .groupBy(*_POINT)
+        .agg(
+            F.sum(count).alias("stored_rows"),
+            (F.sum(F.col("number") * count) / F.sum(count)).alias("value"),
+            F.collect_list(F.when(count > 0, F.struct("count", "number"))).alias("sample"),
+        )
+        .withColumn("sample", F.sort_array("sample"))
+        .withColumn("band", bootstrap_band(F.col("sample.number"), F.col("sample.count")))
+        .select(*_POINT, "stored_rows", "value", "band.*")
+    )

@@ -1,12 +1,13 @@
 """What late and piecemeal delivery does to monthly results."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.times import micros_between, month_of, slot_start
+from isotherm.functions.times import interval, micros_between, month_of, slot_start
 from isotherm.operators.histogram import ALL, HALF, Distribution, count_values, ranked, summarize
 from isotherm.operators.ordered import Total, with_totals
 from isotherm.operators.readings import STATION_TIME, is_placed, usable
@@ -18,12 +19,20 @@ from isotherm.workspace import materialize
 # How often the processor looks for new messages.
 POLL_INTERVAL = timedelta(seconds=10)
 
+# Grace periods worth comparing, from none to 90 days.
+GRACE_HOURS = (0, 1, 6, 24, 48, 168, 720, 2160)
+
 
 def poll_start() -> Column:
     """Start of the polling interval in which a message was sent."""
     return slot_start(F.col("appended_at"), POLL_INTERVAL)
 
 
+def closes_at(grace: timedelta) -> Column:
+    """When a ``month`` closes: a grace period after the next one has begun."""
+    return F.add_months("month", 1).cast("timestamp_ntz") + interval(grace)
+
+
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per station: typical and worst delay in seconds, and how many readings were overtaken."""
     delay = micros_between(F.col("measured_at"), F.col("arrived_at"))
@@ -59,6 +68,28 @@ def late_revisions(readings: DataFrame) -> DataFrame:
     return labelled(revised, with_year=False)
 
 
+def grace_losses(readings: DataFrame, grace_hours: Sequence[int] = GRACE_HOURS) -> DataFrame:
+    """Per grace period: how many readings would come too late, and how many months lack some."""
+
+    def too_late(hours: int) -> Column:
+        count = F.count_if(F.col("arrived_at") >= closes_at(timedelta(hours=hours)))
+        return F.struct(F.lit(hours).alias("grace_hours"), count.alias("late"))
+
+    return (
+        usable(readings)
+        .groupBy(*STATION_MONTH)
+        .agg(F.count("*").alias("readings"), F.array(*map(too_late, grace_hours)).alias("losses"))
+        .select("readings", F.inline("losses"))
+        .groupBy("grace_hours")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("late").alias("late_readings"),
+            F.count("*").alias("station_months"),
+            F.count_if(F.col("late") > 0).alias("incomplete_months"),
+        )
+    )
+
+
 def per_poll_error(messages: DataFrame) -> DataFrame:
     """For months spread over several polls: the true statistics and the mean of the polls' own.
 

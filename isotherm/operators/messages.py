@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.documents import evaluated_once, json_type, members, parse_document
+from isotherm.functions.documents import evaluated_once, json_type, members, with_document
 from isotherm.functions.numbers import is_finite
 from isotherm.functions.text import parse_clock_time, utf8_text
 from isotherm.functions.times import in_utc, micros
@@ -97,10 +97,10 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def field_census(log: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level key was sent with each JSON type."""
-    fields = members(parse_document(utf8_text(F.col("payload"))))
     expected_type = F.create_map(*map(F.lit, chain(*EXPECTED_FIELDS.items())))
     return (
-        log.select("appended_at", F.explode(fields).alias("field", "value"))
+        with_document(log, utf8_text(F.col("payload")))
+        .select("appended_at", F.explode(members()).alias("field", "value"))
         .withColumn("shape", evaluated_once(F.schema_of_variant("value")))
         .groupBy("field", json_type(F.col("shape")).alias("json_type"))
         .agg(

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.documents import evaluated_once, members, parse_document
+from isotherm.functions.documents import members, with_document
 from isotherm.functions.text import matches
 from isotherm.functions.times import epoch_micros, micros
 from isotherm.operators.messages import payload_bytes
@@ -133,12 +133,27 @@ def backlog(log: DataFrame, positions: DataFrame) -> DataFrame:
     return answered.select(*positions.columns, *totals).fillna(0, ["unread", "unread_bytes"])
 
 
+def expirable(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per partition that has consumers: the slowest one, and how much of the log all have read."""
+    slowest = F.min(F.struct("next_offset", F.col("consumer_id").alias("slowest_consumer")))
+    limits = positions.groupBy("partition_id").agg(slowest.alias("slowest"))
+    limits = materialize(limits.select("partition_id", "slowest.*"))
+    started, _ = _with_start_offsets(log, limits, MAX_INLINED_POSITIONS)
+    read = (
+        started.where(F.col("msg_offset") < F.col("start_offset"))
+        .groupBy("partition_id")
+        .agg(F.count("*").alias("messages"), F.sum(payload_bytes()).alias("payload_bytes"))
+    )
+    return limits.join(read, "partition_id", "left").fillna(0, ["messages", "payload_bytes"])
+
+
 def progress_entries(progress_files: DataFrame, topic_name: str = TOPIC_NAME) -> DataFrame:
     """The well-formed positions in versions of consumers' progress files; the rest is ignored."""
-    listed = members(parse_document(F.col("body")), f"$['{topic_name}']")
+    listed = members(f"$['{topic_name}']")
     is_integer = F.schema_of_variant("value") == "BIGINT"
     return (
-        progress_files.select("consumer_id", "save_id", F.explode(listed).alias("key", "value"))
+        with_document(progress_files, F.col("body"))
+        .select("consumer_id", "save_id", F.explode(listed).alias("key", "value"))
         .where(matches(F.col("key"), PARTITION_KEY) & is_integer)
         .select(
             "consumer_id",
@@ -152,14 +167,13 @@ def progress_entries(progress_files: DataFrame, topic_name: str = TOPIC_NAME) ->
 
 def unreadable_progress_files(progress_files: DataFrame, topic_name: str = TOPIC_NAME) -> DataFrame:
     """The versions from which no consumer could resume, each with a ``reason``."""
-    document = F.col("document")
     reason = (
         F.when(F.coalesce("body", F.lit("")) == "", "empty")
-        .when(document.isNull(), "invalid_json")
-        .when(members(document, f"$['{topic_name}']").isNull(), "topic_missing")
+        .when(F.col("document").isNull(), "invalid_json")
+        .when(members(f"$['{topic_name}']").isNull(), "topic_missing")
     )
     return (
-        progress_files.withColumn("document", evaluated_once(parse_document(F.col("body"))))
+        with_document(progress_files, F.col("body"))
         .select("save_id", "consumer_id", "saved_at", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

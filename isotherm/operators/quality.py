@@ -26,9 +26,15 @@ from isotherm.operators.readings import (
     usable,
 )
 from isotherm.operators.skew import even_chunks, join_facts
+from isotherm.operators.statistics import monthly_histogram, summarize_months
 from isotherm.schemas import MEASUREMENT, STATION_MONTH
 from isotherm.workspace import materialize
 
+# A spike differs by more than this many degrees from neighbours that are at most this far away.
+SPIKE_JUMP = 10.0
+SPIKE_REACH = timedelta(hours=24)
+
+_SIDES = ("previous_temperature", "next_temperature")
 _PAUSES_PER_ROW = 4096
 
 
@@ -123,23 +129,22 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     return runs.where(is_long).drop("chunk", "open_start", "open_end")
 
 
-def spikes(
-    readings: DataFrame, jump: float = 10.0, reach: timedelta = timedelta(hours=24)
-) -> DataFrame:
+def spikes(readings: DataFrame, jump: float = SPIKE_JUMP) -> DataFrame:
     """Readings more than ``jump`` degrees above, or below, both of their nearby neighbours."""
-    sides = ("previous_temperature", "next_temperature")
-    rises = [F.col("temperature").cast("double") - F.col(side).cast("double") for side in sides]
-    time = F.col("measured_at")
-    pause = F.greatest(time - F.col("previous_measured_at"), F.col("next_measured_at") - time)
-    stands_out = ((rises[0] > jump) & (rises[1] > jump)) | ((rises[0] < -jump) & (rises[1] < -jump))
     return (
         clean_series(readings)
         .with_neighbours("temperature")
-        .where(stands_out & (pause <= interval(reach)))
-        .select("reading_id", *MEASUREMENT, *sides)
+        .where(_is_spike(jump))
+        .select("reading_id", *MEASUREMENT, *_SIDES)
     )
 
 
+def cleaned_monthly_statistics(readings: DataFrame, jump: float = SPIKE_JUMP) -> DataFrame:
+    """The four statistics per station and month, without repeats, markers and spikes."""
+    sound = clean_series(readings).with_neighbours("temperature").where(~_is_spike(jump))
+    return summarize_months(materialize(monthly_histogram(sound)))
+
+
 def resample(
     readings: DataFrame,
     step: timedelta = timedelta(hours=1),
@@ -242,6 +247,15 @@ def copied_station_groups(readings: DataFrame, min_readings: int = 20) -> DataFr
     )
 
 
+def _is_spike(jump: float) -> Column:
+    """Whether a reading stands out from both its neighbours; never null."""
+    rises = [F.col("temperature").cast("double") - F.col(side).cast("double") for side in _SIDES]
+    stands_out = ((rises[0] > jump) & (rises[1] > jump)) | ((rises[0] < -jump) & (rises[1] < -jump))
+    time = F.col("measured_at")
+    pause = F.greatest(time - F.col("previous_measured_at"), F.col("next_measured_at") - time)
+    return F.coalesce(stands_out & (pause <= interval(SPIKE_REACH)), F.lit(False))
+
+
 def _merge_equal_runs(runs: DataFrame) -> DataFrame:
     """Within each station and chunk, let a run with an open start continue an equal one."""
     in_order = Window.partitionBy("station_id", "chunk").orderBy("first_at")

@@ -128,6 +128,18 @@ def join_facts(
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
+def rows_with_keys(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a stored table that agree with some row of ``wanted`` in all its columns.
+
+    The range of each wanted column reaches the scan, which skips the files outside it.
+    """
+    keys = materialize(wanted.distinct())
+    ranges = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    for (name, kind), ends in zip(keys.dtypes, keys.agg(*ranges).first()):
+        table = table.where(F.col(name).between(*(F.lit(end).cast(kind) for end in ends)))
+    return join_facts(table, keys, keys.columns, "left_semi", stored=True)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys ahead of work that is costly per byte.
 

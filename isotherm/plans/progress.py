@@ -63,6 +63,12 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.backlog(_log(spark, data_dir), offsets.last_positions(entries))
 
 
+def expirable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each partition all its consumers have read, and which one holds the rest back."""
+    entries = offsets.progress_entries(read_table(spark, data_dir, "offset_files"))
+    return offsets.expirable(_log(spark, data_dir), offsets.last_positions(entries))
+
+
 def processor_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the processor was behind the log each time it saved its progress."""
     return offsets.lag_history(_log(spark, data_dir), read_table(spark, data_dir, "saved_offsets"))

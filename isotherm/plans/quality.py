@@ -26,6 +26,11 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spikes(read_table(spark, data_dir, "readings"))
 
 
+def cleaned_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly statistics after corrections are applied and markers and spikes taken out."""
+    return quality.cleaned_monthly_statistics(read_table(spark, data_dir, "readings"))
+
+
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's series on a common hourly grid, with pauses up to three hours bridged."""
     resampled = quality.resample(read_table(spark, data_dir, "readings"))

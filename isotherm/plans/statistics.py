@@ -71,6 +71,11 @@ def late_data_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_revisions(read_table(spark, data_dir, "readings"))
 
 
+def grace_period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What closing months after grace periods from none to 90 days would leave out."""
+    return lateness.grace_losses(read_table(spark, data_dir, "readings"))
+
+
 def partial_average_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mean of per-poll results is from a month's true statistics."""
     return lateness.per_poll_error(usable_messages(read_messages(spark, data_dir)))

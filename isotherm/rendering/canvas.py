@@ -1,4 +1,4 @@
-"""A small palette image with lines, dots and text, saved as PNG."""
+"""A small palette image with lines, dots, bands and text, saved as PNG."""
 
 import struct
 import zlib
@@ -41,6 +41,14 @@ class Canvas:
         inked = walked[np.searchsorted(dashes, walked % dashes[-1], side="right") % 2 == 0]
         self.dots(np.interp(inked, corners, xs), np.interp(inked, corners, ys), color, radius=1)
 
+    def band(self, xs: np.ndarray, tops: np.ndarray, bottoms: np.ndarray, color: str) -> None:
+        """Fill the space between two paths that have their corners in the same columns."""
+        columns = np.arange(xs[0], xs[-1] + 1)
+        top, bottom = (np.interp(columns, xs, ys).astype(np.int16) for ys in (tops, bottoms))
+        rows = np.arange(top.min(), bottom.max(), dtype=np.int16)[:, None]
+        area = self.pixels[top.min() : bottom.max(), xs[0] : xs[-1] + 1]
+        area[(rows >= top) & (rows < bottom)] = _INKS[color]
+
     def text(
         self, x: int, y: int, text: str, anchor: float = 0.5, scale: int = 2, upright: bool = False
     ) -> None:

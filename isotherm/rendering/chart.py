@@ -23,25 +23,28 @@ def draw_charts(titles: pd.Series, years: pd.Series, points: pd.Series) -> pd.Se
 
 
 def draw_chart(title: str, year: int, points: Sequence[Mapping]) -> bytes:
-    """A PNG of points, each with a ``metric``, a ``month`` from 1 to 12 and a ``value``."""
+    """A PNG of points with a ``metric``, a ``month`` from 1 to 12, a ``value`` and its band."""
     points = sorted(points, key=lambda point: point["month"])
-    values = np.clip([point["value"] for point in points], -_LARGEST_DRAWN, _LARGEST_DRAWN)
-    ticks = value_ticks(values)
+    heights = [[point[name] for point in points] for name in ("value", "band_high", "band_low")]
+    heights = np.clip(heights, -_LARGEST_DRAWN, _LARGEST_DRAWN)
+    ticks = value_ticks(heights.ravel())
     xs = month_x(np.array([point["month"] for point in points]))
-    ys = value_y(values, ticks)
+    ys, tops, bottoms = value_y(heights, ticks)
+    drawn = {
+        line: own
+        for line in LINES
+        if (own := [n for n, point in enumerate(points) if point["metric"] == line.metric])
+    }
 
     canvas = Canvas(WIDTH, HEIGHT)
     canvas.text(WIDTH // 2, 35, title, scale=3)
     _draw_axes(canvas, year, ticks)
-    for place, line in enumerate(LINES):
-        key_x, key_y = LEFT + 40 + place * 340, TOP - 28
-        canvas.line([key_x, key_x + 60], [key_y, key_y], line.color, line.linestyle)
-        canvas.dots([key_x + 30], [key_y], line.color, _MARKER_RADIUS)
-        canvas.text(key_x + 72, key_y, line.label, anchor=0)
-        on_line = [index for index, point in enumerate(points) if point["metric"] == line.metric]
-        if on_line:
-            canvas.line(xs[on_line], ys[on_line], line.color, line.linestyle)
-            canvas.dots(xs[on_line], ys[on_line], line.color, _MARKER_RADIUS)
+    _draw_legend(canvas)
+    for line, own in drawn.items():
+        canvas.band(xs[own], tops[own], bottoms[own], f"pale {line.color}")
+    for line, own in drawn.items():
+        canvas.line(xs[own], ys[own], line.color, line.linestyle)
+        canvas.dots(xs[own], ys[own], line.color, _MARKER_RADIUS)
     return canvas.to_png()
 
 
@@ -76,3 +79,11 @@ def _draw_axes(canvas: Canvas, year: int, ticks: np.ndarray) -> None:
     canvas.box(LEFT, BOTTOM, RIGHT, BOTTOM, "k")
     canvas.text((LEFT + RIGHT) // 2, HEIGHT - 26, "Month")
     canvas.text(22, (TOP + BOTTOM) // 2, "Temperature", upright=True)
+
+
+def _draw_legend(canvas: Canvas) -> None:
+    for place, line in enumerate(LINES):
+        x, y = LEFT + 40 + place * 340, TOP - 28
+        canvas.line([x, x + 60], [y, y], line.color, line.linestyle)
+        canvas.dots([x + 30], [y], line.color, _MARKER_RADIUS)
+        canvas.text(x + 72, y, line.label, anchor=0)

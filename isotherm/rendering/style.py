@@ -28,6 +28,9 @@ COLORS = {
     "b": (0, 0, 255),
     "r": (255, 0, 0),
     "g": (0, 128, 0),
+    "pale b": (204, 204, 255),
+    "pale r": (255, 204, 204),
+    "pale g": (204, 230, 204),
     "grid": (225, 225, 225),
 }
 

@@ -13,7 +13,7 @@ from isotherm.functions.times import in_utc
 from isotherm.operators.ordered import BEFORE
 from isotherm.operators.skew import join_facts, spread
 from isotherm.sources.named_files import write_named_files
-from isotherm.sources.tables import WATCH_OPTIONS
+from isotherm.sources.tables import file_stream
 from isotherm.workspace import materialize
 
 # Characters that a text reader takes for a line's end, or for a byte order mark.
@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that land in a folder; pass each batch to :func:`number_lines`."""
     files.make_folder(spark, folder)
-    return _with_splits(spark.readStream.options(**WATCH_OPTIONS).text(folder))
+    return _with_splits(file_stream(spark).text(folder))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.histogram import merge_counts
-from isotherm.operators.skew import join_facts
+from isotherm.operators.skew import rows_with_keys
 from isotherm.schemas import HISTOGRAM, STATION_MONTH
 from isotherm.sources.parts import PARTS_BEFORE_FOLDING, PartTable
 
@@ -18,22 +18,20 @@ class HistogramTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, fold_after: int = PARTS_BEFORE_FOLDING):
-        self.parts = PartTable(spark, location, HISTOGRAM)
+        self.parts = PartTable(spark, location, f"{HISTOGRAM}, year int")
         self.fold_after = fold_after
 
     def add(self, histogram: DataFrame, label: str) -> None:
         """Add a histogram, unless one was added under that label before."""
         if len(self.parts.live_parts()) >= self.fold_after:
-            self.parts.rewrite(merge_counts(self.parts.read(), STATION_MONTH))
-        self.parts.append(histogram, label)
+            self.parts.rewrite(with_year(merge_counts(self.parts.read(), STATION_MONTH)))
+        self.parts.append(with_year(histogram), label)
 
     def counts_of(self, wanted: DataFrame) -> DataFrame:
         """The histogram so far of the keys that occur in a frame of nothing but keys."""
         if not self.parts.live_parts():
             return self.parts.read([])
-        stored = with_year(self.parts.read())
-        found = join_facts(stored, wanted.distinct(), wanted.columns, "left_semi")
-        return merge_counts(found, STATION_MONTH)
+        return merge_counts(rows_with_keys(self.parts.read(), wanted), STATION_MONTH)
 
     def changed_by(self, label: str, keys: Sequence[str]) -> DataFrame:
         """The histogram so far of the keys that were added to under a label."""
@@ -41,7 +39,7 @@ class HistogramTable:
         added = self.parts.read([part])
         if self.parts.live_parts() == [part]:
             return added
-        return self.counts_of(with_year(added).select(*keys))
+        return self.counts_of(added.select(*keys))
 
 
 def with_year(histogram: DataFrame) -> DataFrame:

@@ -52,16 +52,16 @@ class ProgressFile:
 
     def read(self) -> dict[int, int]:
         """The first unread offset of each partition that was ever saved."""
-        return _numbered(self._load(self.location).get(self.topic_name, {}))
+        return _numbered(files.read_json(self.spark, self.location).get(self.topic_name, {}))
 
     def advance(self, positions: Mapping[int, int]) -> None:
         """Save positions, never moving backwards or forgetting a partition or another topic."""
-        document = self._load(self.location)
+        document = files.read_json(self.spark, self.location)
         saved = _numbered(document.get(self.topic_name, {}))
         for partition, offset in positions.items():
             saved[partition] = max(offset, saved.get(partition, offset))
         document[self.topic_name] = dict(sorted(saved.items()))
-        files.replace_text(self.spark, self.location, json.dumps(document))
+        files.replace_json(self.spark, self.location, document)
 
     def claim(self, unread: DataFrame) -> Poll | None:
         """Fix the range of the next poll, or return None if there is nothing to read.
@@ -71,19 +71,15 @@ class ProgressFile:
         """
         start = self.read()
         claim_location = f"{self.location}.claim"
-        claimed = self._load(claim_location)
+        claimed = files.read_json(self.spark, claim_location)
         if claimed and _numbered(claimed["start"]) == start:
             return Poll(start, _numbered(claimed["end"]))
         end = dict(offsets.log_ends(unread).collect())
         if not end:
             return None
-        files.replace_text(self.spark, claim_location, json.dumps({"start": start, "end": end}))
+        files.replace_json(self.spark, claim_location, {"start": start, "end": end})
         return Poll(start, end)
 
-    def _load(self, location: str) -> dict:
-        text = files.read_text(self.spark, location)
-        return {} if text is None else json.loads(text)
-
 
 def _numbered(positions: Mapping[str, int]) -> dict[int, int]:
     return {int(partition): offset for partition, offset in positions.items()}

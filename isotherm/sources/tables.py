@@ -1,11 +1,11 @@
 """Parquet and CSV tables at plain locations."""
 
-import math
 from collections.abc import Sequence
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from isotherm import files
@@ -13,8 +13,7 @@ from isotherm.operators.skew import is_narrow, spread, spread_if_narrow
 from isotherm.schemas import TABLES
 from isotherm.workspace import scratch_folder
 
-# A file moved into a watched folder keeps its old modification time and must not be skipped for it.
-WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,6 +73,16 @@ def export_parquet(frame: DataFrame, location: str, partition_by: Sequence[str]
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Batches are limited, so a stop loses little of a long backlog."""
+    # A file moved into the folder keeps its old modification time and must not be skipped for it.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_size)
+
+
 def stream_parquet(
     spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -82,16 +91,13 @@ def stream_parquet(
         # The file source takes a folder or a pattern; braces make a pattern of a single name.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).options(**WATCH_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(location)
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, batches: int = 1, spread_by: str | None = None
 ) -> DataFrame:
-    """A table of a data folder as a stream of about that many batches, in no particular order.
+    """A table of a data folder as a stream of that many batches or more, in no particular order.
 
     Batches consist of whole files, so only a table of too few files is first copied into more.
     """
@@ -102,5 +108,6 @@ def replay_table(
         location = f"{scratch_folder(spark)}/replay"
         table.repartition(batches * cores).write.parquet(location)
         return stream_parquet(spark, location, TABLES[name], cores)
-    stream = stream_parquet(spark, location, TABLES[name], math.ceil(file_count / batches))
+    files_per_batch = file_count // batches if batches > 1 else None
+    stream = stream_parquet(spark, location, TABLES[name], files_per_batch)
     return spread(stream, spread_by) if spread_by and is_narrow(table) else stream

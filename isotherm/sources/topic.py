@@ -28,6 +28,8 @@ _ROW_IN_TASK = (1 << 33) - 1
 # How Kafka's ``startingOffsets`` says "the oldest message still kept".
 _EARLIEST = -2
 
+_MESSAGES_PER_CORE_AND_BATCH = 10_000_000
+
 
 class Topic(Protocol):
     """What jobs need of a message log."""
@@ -52,7 +54,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Let each task fill one partition, which numbers offsets densely without a shuffle."""
-        ends = dict(offsets.log_ends(self.read()).collect())
+        ends = self._ends()
         first_free = F.lit([ends.get(partition, 0) for partition in range(self.partitions)])
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         numbered = messages.coalesce(self.partitions).select(
@@ -75,6 +77,16 @@ class FolderTopic:
             files.make_folder(self.spark, self.log.location)
         return stream_parquet(self.spark, self.log.location, _SCHEMA)
 
+    def _ends(self) -> dict[int, int]:
+        """Each partition's first free offset. A note beside the log saves reading a part twice."""
+        note_file = f"{self.log.location}/_ends.json"
+        note = files.read_json(self.spark, note_file)
+        ends, parts = dict(note.get("ends", [])), self.log.live_parts()
+        if unseen := sorted(set(parts).difference(note.get("parts", []))):
+            ends.update(offsets.log_ends(self.log.read(unseen)).collect())
+            files.replace_json(self.spark, note_file, {"parts": parts, "ends": list(ends.items())})
+        return ends
+
 
 class KafkaTopic:
     """A Kafka topic, through Spark's ``spark-sql-kafka`` package. Delivery is at least once.
@@ -100,7 +112,8 @@ class KafkaTopic:
         return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self) -> DataFrame:
-        options = self.reader_options()
+        batch_size = _MESSAGES_PER_CORE_AND_BATCH * self.spark.sparkContext.defaultParallelism
+        options = {**self.reader_options(), "maxOffsetsPerTrigger": batch_size}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def reader_options(self, start: Mapping[int, int] | None = None) -> dict[str, str]:

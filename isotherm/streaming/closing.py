@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import files, schemas
-from isotherm.functions.times import interval, time_literal
+from isotherm.functions.times import time_literal
 from isotherm.operators.histogram import count_values, merge_counts
+from isotherm.operators.lateness import closes_at
 from isotherm.operators.readings import usable
 from isotherm.operators.statistics import summarize_months
 from isotherm.sources.parts import PartTable
@@ -29,13 +30,15 @@ class MonthCloser(HoldingService):
         self.grace = grace
         self.store = ResultStore(spark, f"{location}/store")
         self.too_late = PartTable(spark, f"{location}/too_late", schemas.READINGS)
+        self._clock_file = f"{location}/clock.json"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         late = usable(batch).where(~self._is_in_time()).drop("month")
         self.too_late.append(late, batch_label(batch_id))
         super().write_batch(batch, batch_id)
-        latest = batch.agg(F.max("arrived_at")).first()[0] or datetime.min
-        files.replace_text(self.spark, self._clock_file(), max(latest, self._clock()).isoformat())
+        latest = batch.agg(F.max("arrived_at")).first()[0]
+        if latest and latest > self._clock():
+            files.replace_json(self.spark, self._clock_file, {"latest_arrival": latest.isoformat()})
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return count_values(usable(batch).where(self._is_in_time()), schemas.STATION_MONTH)
@@ -44,7 +47,7 @@ class MonthCloser(HoldingService):
         return self._clock()
 
     def with_due_time(self, summaries: DataFrame) -> DataFrame:
-        return summaries.withColumn("due_at", self._closes_at())
+        return summaries.withColumn("due_at", closes_at(self.grace))
 
     def publish(self, due: DataFrame, label: str) -> None:
         self.store.append(summarize_months(merge_counts(due, schemas.STATION_MONTH)), label)
@@ -54,17 +57,11 @@ class MonthCloser(HoldingService):
         closed = self.store.read_appended(f"{schemas.MONTHLY_RESULT}, readings bigint")
         return closed.select(*schemas.STORE_KEY, "readings", *schemas.STATISTICS)
 
-    def _closes_at(self) -> Column:
-        return F.add_months("month", 1).cast("timestamp_ntz") + interval(self.grace)
-
     def _is_in_time(self) -> Column:
         """A reading is too late as well if it was held up until its month had been published."""
         published_until = time_literal(self.last_release().horizon)
-        return F.greatest("arrived_at", published_until) < self._closes_at()
+        return F.greatest("arrived_at", published_until) < closes_at(self.grace)
 
     def _clock(self) -> datetime:
-        text = files.read_text(self.spark, self._clock_file())
+        text = files.read_json(self.spark, self._clock_file).get("latest_arrival")
         return datetime.fromisoformat(text) if text else datetime.min
-
-    def _clock_file(self) -> str:
-        return f"{self.location}/latest_arrival.txt"

@@ -1,6 +1,5 @@
 """Services that hold rows back until they are due, and then publish them exactly once."""
 
-import json
 import time
 from abc import abstractmethod
 from datetime import UTC, datetime, timedelta
@@ -48,6 +47,7 @@ class HoldingService(Service):
         super().__init__(spark, location)
         self._inbox = PartTable(spark, f"{location}/inbox", summary_schema)
         self._waiting = PartTable(spark, f"{location}/waiting", summary_schema)
+        self._release_file = f"{location}/release.json"
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ class HoldingService(Service):
         release = Release(previous.number + 1, previous.next_batch, next_batch, horizon)
         if next_batch > previous.next_batch or not self._split(release)[0].isEmpty():
             record = {**release._asdict(), "horizon": horizon.isoformat()}
-            files.replace_text(self.spark, self._release_file(), json.dumps(record))
+            files.replace_json(self.spark, self._release_file, record)
             self._carry_out(release)
 
     def serve(self, stream: DataFrame) -> None:
@@ -92,10 +92,9 @@ class HoldingService(Service):
 
     def last_release(self) -> Release:
         """The latest release that was decided on."""
-        text = files.read_text(self.spark, self._release_file())
-        if text is None:
+        record = files.read_json(self.spark, self._release_file)
+        if not record:
             return Release()
-        record = json.loads(text)
         return Release(**{**record, "horizon": datetime.fromisoformat(record["horizon"])})
 
     def _carry_out(self, release: Release) -> None:
@@ -114,6 +113,3 @@ class HoldingService(Service):
         summaries = self.with_due_time(self._inbox.read(paths))
         is_due = F.col("due_at") <= time_literal(release.horizon)
         return summaries.where(is_due), summaries.where(~is_due)
-
-    def _release_file(self) -> str:
-        return f"{self.location}/release.json"

@@ -202,6 +202,8 @@ def _csv_lines(rng):
     cells = ["0.25", "0.35", "-0.0", "0", " 4.2 ", "-999", "007.50", "1.5", "1.5"] * 2
     cells += ["", " ", "NA", "NaN", "nan", "+1", "1.", ".5", "1e3", "4.2°C", "1234567890", "\t1"]
     rows = [(6, 1, "MESS_DATUM,164"), (1, 2**33, "0216-10-16 01:00:00,1.5,2.5\r")]
+    correction = ["MESS_DATUM,164", "0216-10-16 01:00:00,2.5", f"{SKIPPED_HOUR},7.5"]
+    rows += [(2**41, number, text) for number, text in enumerate(correction, 1)]
     for file_id, header in headers.items():
         labels = (header or "MESS_DATUM,164").split(",")
         lines = [header or "MESS_DATUM,164"] * 2 + [""]

@@ -78,9 +78,23 @@ def test_a_picture_shows_each_point_in_the_color_of_its_line(spark, tmp_path):
         assert (picture[chart.value_y(np.array(values), ticks), columns] == COLORS[color]).all()
 
 
+def test_a_picture_shows_a_band_only_where_stored_numbers_disagree(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path / "store"))
+    store.append(stored(spark, "7,2016,2016-01,0,0,1,2", "7,2016,2016-02,0,0,1,2"))
+    store.append(stored(spark, "7,2016,2016-02,-8,0,1,2"))
+    draw_images(store, str(tmp_path))
+
+    picture = pixels((tmp_path / "7/2016/temperature_metrics.png").read_bytes())
+    used = {name for name, color in COLORS.items() if (picture == color).all(axis=2).any()}
+    assert set(COLORS) - used == {"pale r", "pale g"}
+
+
 @pytest.mark.parametrize("values", [[], [0.0], [-999.0, 30.5], [1e308, -1e308], [1e15, 1e15]])
 def test_any_numbers_can_be_drawn_with_a_legend(values):
-    points = [{"metric": LINES[0].metric, "month": n, "value": v} for n, v in enumerate(values, 1)]
+    points = [
+        {"metric": LINES[0].metric, "month": month, "value": v, "band_low": v - 1, "band_high": v}
+        for month, v in enumerate(values, 1)
+    ]
     picture = pixels(chart.draw_chart("Temperature Metrics in 0 (Station: -1)", 0, points))
     legend = set(map(tuple, picture[: chart.TOP].reshape(-1, 3)))
     assert {COLORS[line.color] for line in LINES} <= legend

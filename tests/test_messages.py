@@ -79,11 +79,12 @@ def test_a_folder_topic_numbers_messages_without_holes_across_calls(spark, odd_d
     readings = read_table(spark, odd_dir, "readings")
     publish_readings(readings.repartition(5), topic)
     first = topic.read().count()
-    publish_readings(readings.repartition(2), topic)
+    for tasks in (2, 3):
+        publish_readings(readings.repartition(tasks), topic)
 
     places = bag(topic.read(), "partition_id", "msg_offset")
     sizes = Counter(partition for partition, _ in places.elements())
-    assert sizes.total() == 2 * first
+    assert sizes.total() == 3 * first
     assert places == Counter((p, offset) for p in range(3) for offset in range(sizes[p]))
     assert topic.read({0: sizes[0], 1: sizes[1] - 4}).count() == 4 + sizes[2]
 

@@ -17,7 +17,9 @@ SIZE_DEPENDENT = (
     "arrival_delays",
     "backup_result_store",
     "charts_after_idle",
+    "cleaned_monthly_stats",
     "compact_result_store",
+    "consumer_backlog",
     "copied_station_groups",
     "hourly_resample",
     "offset_holes",
