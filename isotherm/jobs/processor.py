@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from isotherm import schemas
 from isotherm.operators import offsets
 from isotherm.operators.messages import decode
-from isotherm.operators.skew import spread_if_narrow
+from isotherm.operators.skew import on_all_cores
 from isotherm.operators.statistics import summarize_unfiltered, unfiltered_histogram
 from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
@@ -29,7 +29,7 @@ def poll_once(
     poll = progress.claim(unread)
     if poll is None:
         return None
-    handle(poll.cut(spread_if_narrow(unread, "msg_offset")), poll.label)
+    handle(poll.cut(on_all_cores(unread, "msg_offset")), poll.label)
     progress.advance(poll.end)
     return poll.label
 

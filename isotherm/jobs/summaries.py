@@ -39,14 +39,14 @@ class BatchSummaries:
 
     def statistics(self) -> DataFrame:
         """The four statistics per station and month, and how many batches went into them."""
-        batches = self._contributions().groupBy(*STATION_MONTH).agg(
-            F.count_distinct("batch").alias("batches")
-        )
+        count = F.count_distinct("batch").alias("batches")
+        batches = self._contributions().groupBy(*STATION_MONTH).agg(count)
         merged = summarize(self._counts(), STATION_MONTH).join(batches, list(STATION_MONTH))
         return labelled(merged.select(*STATION_MONTH, "batches", "readings", *STATISTICS))
 
     def _counts(self) -> DataFrame:
-        return merge_counts(self._table.read().where(F.col("readings").isNotNull()), STATION_MONTH)
+        counts = self._table.read().where(F.col("readings").isNotNull()).drop("batch")
+        return counts if self._table.holds_only() else merge_counts(counts, STATION_MONTH)
 
     def _contributions(self) -> DataFrame:
         return self._table.read().where(F.col("batch").isNotNull()).select("batch", *STATION_MONTH)

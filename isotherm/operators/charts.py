@@ -103,7 +103,7 @@ def image_files(results: DataFrame) -> DataFrame:
     point = F.struct("metric", month, "value", "band_low", "band_high")
     draw = F.pandas_udf(draw_charts, "binary")
     return (
-        _points_with_bands(results)
+        spread(_points_with_bands(results), *CHART)
         .groupBy(*CHART)
         .agg(F.collect_list(F.when(F.col("value").isNotNull(), point)).alias("points"))
         .select(*CHART, chart_title(), chart_path(IMAGE_FILE), "points")
@@ -165,13 +165,13 @@ def _rounded_numbers(results: DataFrame) -> DataFrame:
 
 
 def _points_with_bands(results: DataFrame) -> DataFrame:
-    """Every point with its band, partitioned by chart. One without numbers has a null ``value``."""
+    """Every point with its band. One without numbers has a null ``value``."""
     count = F.col("count")
     return (
         _rounded_numbers(results)
         .groupBy(*_POINT, "number")
         .agg(F.nullifzero(F.count("number")).alias("count"))
-        .transform(spread, *CHART)
+        .transform(spread, *_POINT)
         .groupBy(*_POINT)
         .agg(
             F.sum(count).alias("stored_rows"),

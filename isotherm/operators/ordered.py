@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import floor_div
 from isotherm.operators.skew import Chunks, HotKeys, join_facts
+from isotherm.workspace import materialize
 
 BEFORE = (Window.unboundedPreceding, -1)
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -152,7 +153,7 @@ def totals_up_to(
     marks = asked.groupBy(key, cell).agg(F.collect_list("position").alias("marks"))
     next_mark = F.array_min(F.filter("marks", lambda mark: mark >= position))
     cell_end = (F.col("cell") + 1) * cell_width - 1
-    steps = (
+    steps = materialize(
         events.select(key, "position", cell, *(t.value.alias(name) for name, t in totals.items()))
         .transform(join_facts, marks, [key, "cell"], "left")
         .select(key, F.coalesce(next_mark, cell_end).alias("position"), *totals)

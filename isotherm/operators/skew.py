@@ -74,35 +74,33 @@ def even_chunks(rows: DataFrame, order: Sequence[str], is_cut: Column, row_count
 
     As in a range partitioning, a few drawn rows decide where the cuts lie. They become literals, so
     a row gets the same chunk in every branch of a plan and in every retry of a task. The binary
-    search among them is written out step by step, which keeps it in generated code.
+    search among them is written out step by step, which keeps it in generated code. The ``order``
+    columns are numbers or times.
     """
     needed = math.ceil(row_count * _CHUNKS_PER_LIMIT / MAX_ROWS_PER_KEY.of(rows.sparkSession))
     draws = min(max(needed, _shuffle_partitions(rows)), MAX_CHUNKS) * _DRAWS_PER_CHUNK
     ascending = F.sort_array(F.collect_list(F.struct(*order)))
-    count, *texts = (
+    cuts = (
         rows.where(is_cut)
         .select(*order)
         .dropna()
         .sample(draws / max(row_count, draws), seed=0)
         .agg(F.filter(ascending, lambda _, index: index % _DRAWS_PER_CHUNK == 0).alias("cuts"))
-        .select(F.array_size("cuts"), *(_joined(F.col("cuts")[name]) for name in order))
+        .select(*(F.col("cuts")[name].cast("array<string>").alias(name) for name in order))
         .first()
     )
-    cuts = {
-        name: F.split(F.lit(text), ",").cast(ArrayType(rows.schema[name].dataType))
-        for name, text in zip(order, texts)
-    }
-
-    def leap(length: int) -> Column:
-        ahead = F.col("chunk") + length
-        reaches = F.lit(True)
+
+    def halve(half: int) -> Column:
+        """Split every range so far, which spans twice ``half`` chunks, at its middle cut."""
+        in_upper_half = F.lit(True)
         for name in reversed(order):
-            value, cut = F.col(name), F.get(cuts[name], ahead - 1)
-            reaches = (value > cut) | ((value == cut) & reaches)
-        return F.when(reaches, ahead).otherwise(F.col("chunk"))
+            middles = F.split(F.lit(",".join(cuts[name][half - 1 :: 2 * half])), ",")
+            cut = F.get(middles.cast(ArrayType(rows.schema[name].dataType)), "chunk")
+            in_upper_half = (F.col(name) > cut) | ((F.col(name) == cut) & in_upper_half)
+        return F.col("chunk") * 2 + F.when(in_upper_half, 1).otherwise(0)
 
-    leaps = (leap(2**power) for power in reversed(range(count.bit_length())))
-    return Chunks(is_cut, [F.when(is_cut, 0), *leaps])
+    halves = (2**power for power in reversed(range(len(cuts[0]).bit_length())))
+    return Chunks(is_cut, [F.when(is_cut, 0), *map(halve, halves)])
 
 
 def join_facts(
@@ -148,19 +146,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def is_narrow(scan: DataFrame) -> bool:
-    """Whether a scan is so small, once compressed, that it leaves half the cores idle."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-
+def on_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Shuffle rows if their scan is so small, once compressed, that half the cores would idle.
 
-def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:
-    """A scan that occupies all cores. Only a small one is shuffled for that."""
-    return spread(scan, *keys) if is_narrow(scan) else scan
+    For a stream, pass a ``scan`` of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if 2 * splits <= cores else rows
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _joined(values: Column) -> Column:
-    return F.array_join(values.cast("array<string>"), ",")

@@ -9,8 +9,8 @@ from isotherm.jobs.end_to_end import ChartRun
 from isotherm.operators import charts
 from isotherm.operators.statistics import labelled, monthly_averages
 from isotherm.operators.store import MONTH_KEY, typed
+from isotherm.sources.data_folder import read_csv_lines, read_table
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_csv_lines, read_table
 from isotherm.workspace import scratch_folder
 
 

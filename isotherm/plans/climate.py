@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import climate
-from isotherm.sources.tables import read_table
+from isotherm.sources.data_folder import read_table
 
 
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

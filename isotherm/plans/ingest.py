@@ -8,9 +8,9 @@ from isotherm.jobs.archive import merge_into_archive
 from isotherm.jobs.corrections import CorrectedStore
 from isotherm.operators import messages, wide
 from isotherm.operators.readings import latest_deliveries, usable
-from isotherm.operators.skew import spread_if_narrow
+from isotherm.operators.skew import on_all_cores
 from isotherm.sources.archive import YearArchive
-from isotherm.sources.tables import read_csv_lines, read_messages, read_table
+from isotherm.sources.data_folder import read_csv_lines, read_messages, read_table
 from isotherm.sources.topic import FolderTopic
 from isotherm.workspace import scratch_folder
 
@@ -51,7 +51,7 @@ def unpivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive onto a topic, and read each message back with what it says."""
     topic = FolderTopic(spark, f"{scratch_folder(spark)}/topic")
-    readings = spread_if_narrow(read_table(spark, data_dir, "readings"), "reading_id")
+    readings = on_all_cores(read_table(spark, data_dir, "readings"), "reading_id")
     ingest.publish_readings(readings, topic)
     return messages.parse_payloads(topic.read(), "string", "bigint", "float").select(
         F.col("origin").cast("bigint").alias("reading_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.jobs import reports
 from isotherm.models import breaks, covariance, homogenization, peers, trends
 from isotherm.operators.readings import monthly_summary
-from isotherm.sources.tables import read_table
+from isotherm.sources.data_folder import read_table
 from isotherm.workspace import scratch_folder
 
 FORECAST_TEST_FROM = date(2017, 1, 1)

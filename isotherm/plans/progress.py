@@ -6,9 +6,9 @@ from isotherm.jobs import processor
 from isotherm.operators import offsets
 from isotherm.operators.charts import changed_charts
 from isotherm.operators.messages import usable_messages
+from isotherm.sources.data_folder import read_messages, read_table, table_path
 from isotherm.sources.progress import ProgressFile, positions_frame
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_messages, read_table, table_path
 from isotherm.sources.topic import FolderTopic
 from isotherm.workspace import scratch_folder
 

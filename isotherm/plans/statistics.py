@@ -6,7 +6,8 @@ from isotherm.jobs import reports
 from isotherm.jobs.summaries import BatchSummaries
 from isotherm.operators import clipping, lateness, sketches, statistics
 from isotherm.operators.messages import usable_messages
-from isotherm.sources.tables import export_csv, read_messages, read_table
+from isotherm.sources.data_folder import read_messages, read_table
+from isotherm.sources.tables import export_csv
 from isotherm.workspace import scratch_folder
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.jobs import maintenance
 from isotherm.operators import store
+from isotherm.sources.data_folder import read_messages, read_table
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_messages, read_table
 from isotherm.workspace import scratch_folder
 
 

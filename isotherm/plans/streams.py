@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.messages import parse_payloads
 from isotherm.sources.csv_files import deliver_files, delivered_file_number, watch_folder
-from isotherm.sources.tables import read_table, replay_table
+from isotherm.sources.data_folder import (
+    read_table,
+    replay_in_batches,
+    replay_messages,
+    replay_table,
+)
 from isotherm.sources.topic import FolderTopic
 from isotherm.streaming.charts import ChartRefresher
 from isotherm.streaming.closing import MonthCloser
@@ -25,21 +30,21 @@ from isotherm.workspace import scratch_folder
 def poll_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the processor service appends: monthly statistics of each ten seconds' messages."""
     service = PollProcessor(spark, scratch_folder(spark))
-    service.catch_up(_messages(spark, data_dir), END_OF_TIME)
+    service.catch_up(replay_messages(spark, data_dir), END_OF_TIME)
     return service.result()
 
 
 def charts_after_idle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which charts the chart service refreshes each time the topic falls quiet."""
     service = ChartRefresher(spark, scratch_folder(spark))
-    service.catch_up(_messages(spark, data_dir), END_OF_TIME)
+    service.catch_up(replay_messages(spark, data_dir), END_OF_TIME)
     return service.result()
 
 
 def stream_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact row of statistics per station-month, kept current batch after batch."""
     service = LiveStatistics(spark, scratch_folder(spark))
-    service.catch_up(_messages(spark, data_dir, batches=3))
+    service.catch_up(replay_in_batches(spark, data_dir, "topic_messages", batches=3))
     return service.result()
 
 
@@ -63,14 +68,14 @@ def stream_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's measurements, each landed once however often it was sent."""
     service = Deduplicator(spark, scratch_folder(spark))
-    service.catch_up(_messages(spark, data_dir))
+    service.catch_up(replay_messages(spark, data_dir))
     return service.result()
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's most recent measurement, unharmed by replays of older data."""
     service = LatestReadings(spark, scratch_folder(spark))
-    service.catch_up(_messages(spark, data_dir))
+    service.catch_up(replay_messages(spark, data_dir))
     return service.result()
 
 
@@ -78,14 +83,14 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages beyond everything the archive has for their station and calendar month."""
     service = RecordAlerts(spark, scratch_folder(spark))
     service.learn_limits(read_table(spark, data_dir, "readings"))
-    service.catch_up(_messages(spark, data_dir))
+    service.catch_up(replay_messages(spark, data_dir))
     return service.result()
 
 
 def stream_ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and rejects per partition over two minutes, every ten seconds."""
     service = IngestRates(spark, scratch_folder(spark))
-    service.catch_up(_messages(spark, data_dir))
+    service.catch_up(replay_messages(spark, data_dir))
     return service.result()
 
 
@@ -108,7 +113,3 @@ def stream_close_months(spark: SparkSession, data_dir: str) -> DataFrame:
     service = MonthCloser(spark, scratch_folder(spark))
     service.catch_up(replay_table(spark, data_dir, "readings"))
     return service.result()
-
-
-def _messages(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
-    return replay_table(spark, data_dir, "topic_messages", batches, spread_by="msg_offset")

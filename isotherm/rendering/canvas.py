@@ -44,10 +44,10 @@ class Canvas:
     def band(self, xs: np.ndarray, tops: np.ndarray, bottoms: np.ndarray, color: str) -> None:
         """Fill the space between two paths that have their corners in the same columns."""
         columns = np.arange(xs[0], xs[-1] + 1)
-        top, bottom = (np.interp(columns, xs, ys).astype(np.int16) for ys in (tops, bottoms))
-        rows = np.arange(top.min(), bottom.max(), dtype=np.int16)[:, None]
-        area = self.pixels[top.min() : bottom.max(), xs[0] : xs[-1] + 1]
-        area[(rows >= top) & (rows < bottom)] = _INKS[color]
+        top, bottom = (np.interp(columns, xs, ys).astype(int) for ys in (tops, bottoms))
+        heights = (bottom - top).clip(0)
+        rows = np.arange(heights.sum()) + (bottom - heights.cumsum()).repeat(heights)
+        self.pixels[rows, columns.repeat(heights)] = _INKS[color]
 
     def text(
         self, x: int, y: int, text: str, anchor: float = 0.5, scale: int = 2, upright: bool = False

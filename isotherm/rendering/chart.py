@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from copy import deepcopy
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,10 +21,27 @@ _LARGEST_DRAWN = 1e12
 
 def draw_charts(titles: pd.Series, years: pd.Series, points: pd.Series) -> pd.Series:
     """A PNG for each row of a batch."""
-    return pd.Series(map(draw_chart, titles, years, points), dtype=object)
+    canvases = map(deepcopy, map(lru_cache(blank_chart), years))
+    return pd.Series(map(draw_chart, canvases, titles, points), dtype=object)
 
 
-def draw_chart(title: str, year: int, points: Sequence[Mapping]) -> bytes:
+def blank_chart(year: int) -> Canvas:
+    """What all charts of a year have in common: the legend, the months and the axes' names."""
+    canvas = Canvas(WIDTH, HEIGHT)
+    for place, line in enumerate(LINES):
+        x, y = LEFT + 40 + place * 340, TOP - 28
+        canvas.line([x, x + 60], [y, y], line.color, line.linestyle)
+        canvas.dots([x + 30], [y], line.color, _MARKER_RADIUS)
+        canvas.text(x + 72, y, line.label, anchor=0)
+    for month, x in enumerate(month_x(np.arange(1, 13)), 1):
+        canvas.box(x, BOTTOM, x, BOTTOM + 5, "k")
+        canvas.text(x, BOTTOM + 54, f"{year:04d}-{month:02d}", upright=True)
+    canvas.text((LEFT + RIGHT) // 2, HEIGHT - 26, "Month")
+    canvas.text(22, (TOP + BOTTOM) // 2, "Temperature", upright=True)
+    return canvas
+
+
+def draw_chart(canvas: Canvas, title: str, points: Sequence[Mapping]) -> bytes:
     """A PNG of points with a ``metric``, a ``month`` from 1 to 12, a ``value`` and its band."""
     points = sorted(points, key=lambda point: point["month"])
     heights = [[point[name] for point in points] for name in ("value", "band_high", "band_low")]
@@ -36,10 +55,8 @@ def draw_chart(title: str, year: int, points: Sequence[Mapping]) -> bytes:
         if (own := [n for n, point in enumerate(points) if point["metric"] == line.metric])
     }
 
-    canvas = Canvas(WIDTH, HEIGHT)
     canvas.text(WIDTH // 2, 35, title, scale=3)
-    _draw_axes(canvas, year, ticks)
-    _draw_legend(canvas)
+    _draw_axes(canvas, ticks)
     for line, own in drawn.items():
         canvas.band(xs[own], tops[own], bottoms[own], f"pale {line.color}")
     for line, own in drawn.items():
@@ -68,22 +85,9 @@ def value_y(values: np.ndarray, ticks: np.ndarray) -> np.ndarray:
     return np.rint(np.interp(values, ticks[[0, -1]], [BOTTOM, TOP])).astype(int)
 
 
-def _draw_axes(canvas: Canvas, year: int, ticks: np.ndarray) -> None:
+def _draw_axes(canvas: Canvas, ticks: np.ndarray) -> None:
     for tick, y in zip(ticks, value_y(ticks, ticks)):
         canvas.box(LEFT, y, RIGHT, y, "grid")
         canvas.text(LEFT - 8, y, f"{tick:.6g}", anchor=1)
-    for month, x in enumerate(month_x(np.arange(1, 13)), 1):
-        canvas.box(x, BOTTOM, x, BOTTOM + 5, "k")
-        canvas.text(x, BOTTOM + 54, f"{year:04d}-{month:02d}", upright=True)
     canvas.box(LEFT, TOP, LEFT, BOTTOM, "k")
     canvas.box(LEFT, BOTTOM, RIGHT, BOTTOM, "k")
-    canvas.text((LEFT + RIGHT) // 2, HEIGHT - 26, "Month")
-    canvas.text(22, (TOP + BOTTOM) // 2, "Temperature", upright=True)
-
-
-def _draw_legend(canvas: Canvas) -> None:
-    for place, line in enumerate(LINES):
-        x, y = LEFT + 40 + place * 340, TOP - 28
-        canvas.line([x, x + 60], [y, y], line.color, line.linestyle)
-        canvas.dots([x + 30], [y], line.color, _MARKER_RADIUS)
-        canvas.text(x + 72, y, line.label, anchor=0)

@@ -39,6 +39,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Number each file's lines from 1, out of their order within a split and the splits' sizes.
 
     The text is read only once, because Spark splits files differently as executors come and go.
+    The lines are then spread evenly, even those of a large compressed file, which has one split.
     """
     lines = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(*BEFORE)
@@ -49,7 +50,8 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select("file_id", "split", (lines_before + 1 - F.col("first_row_id")).alias("shift"))
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return join_facts(lines, shifts, ["file_id", "split"]).select("file_id", line_no, "line_text")
+    numbered = join_facts(lines, shifts, ["file_id", "split"])
+    return spread(numbered.select("file_id", line_no, "line_text"), "file_id", "line_no")
 
 
 def deliver_files(lines: DataFrame, folder: str, max_lines: int = 65_536) -> None:

@@ -35,11 +35,8 @@ class HistogramTable:
 
     def changed_by(self, label: str, keys: Sequence[str]) -> DataFrame:
         """The histogram so far of the keys that were added to under a label."""
-        part = self.parts.find_part(label)
-        added = self.parts.read([part])
-        if self.parts.live_parts() == [part]:
-            return added
-        return self.counts_of(added.select(*keys))
+        added = self.parts.read([self.parts.find_part(label)])
+        return added if self.parts.holds_only(label) else self.counts_of(added.select(*keys))
 
 
 def with_year(histogram: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from isotherm.sources.tables import empty_frame
 PARTS_BEFORE_FOLDING = 100
 
 _GENERATION = "generation-"
+_BASE = "base"
 
 
 class PartFolder:
@@ -42,6 +43,10 @@ class PartFolder:
         """The parts of the current generation."""
         return files.glob(self.spark, f"{self._current()}/[!_.]*")
 
+    def holds_only(self, label: str = _BASE) -> bool:
+        """Whether one part is the whole table; by default, the part that a rewrite leaves."""
+        return [path.rpartition("/")[2] for path in self.live_parts()] == [label]
+
     def superseded(self) -> list[str]:
         """What no new reader needs any more, for a retention policy to expire."""
         newest = self._generations()[-1:]
@@ -70,7 +75,7 @@ class PartFolder:
         newest = self._generations()[-1:]
         number = int(newest[0].rpartition("-")[2]) + 1 if newest else 1
         with files.staged(self.spark, f"{self.location}/{_GENERATION}{number:06d}") as folder:
-            yield f"{folder}/base"
+            yield f"{folder}/{_BASE}"
 
     def _generations(self) -> list[str]:
         return files.glob(self.spark, f"{self.location}/{_GENERATION}*")

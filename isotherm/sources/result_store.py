@@ -73,9 +73,9 @@ class ResultStore(PartFolder):
 
     def _read_as_text(self, paths: Sequence[str]) -> DataFrame:
         kept = self._scan(paths, "parquet", schemas.STORED_ROWS)
-        appended = self._scan(paths, "csv", schemas.STORE_CELL_FIELDS)
-        if not appended.inputFiles():
+        if not paths:
             return kept
+        appended = self._scan(paths, "csv", schemas.STORE_CELL_FIELDS)
         written_at = in_utc(F.col("_metadata.file_modification_time")).alias("written_at")
         return kept.unionByName(appended.select("*", "_metadata.file_name", written_at))
 

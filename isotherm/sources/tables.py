@@ -9,33 +9,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from isotherm import files
-from isotherm.operators.skew import is_narrow, spread, spread_if_narrow
-from isotherm.schemas import TABLES
-from isotherm.workspace import scratch_folder
 
 _BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.load(table_path(data_dir, name), "parquet", TABLES.get(name))
-
-
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's message log, on all cores even if it is small, since decoding is costly."""
-    return spread_if_narrow(read_table(spark, data_dir, "topic_messages"), "msg_offset")
-
-
-def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's CSV lines, on all cores even if they are few, since each has many cells."""
-    return spread_if_narrow(read_table(spark, data_dir, "csv_lines"), "line_no")
-
-
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
@@ -92,22 +69,3 @@ def stream_parquet(
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
     return file_stream(spark, files_per_batch).schema(schema).parquet(location)
-
-
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, batches: int = 1, spread_by: str | None = None
-) -> DataFrame:
-    """A table of a data folder as a stream of that many batches or more, in no particular order.
-
-    Batches consist of whole files, so only a table of too few files is first copied into more.
-    """
-    table, location = read_table(spark, data_dir, name), table_path(data_dir, name)
-    file_count = len(table.inputFiles())
-    if file_count < batches:
-        cores = spark.sparkContext.defaultParallelism
-        location = f"{scratch_folder(spark)}/replay"
-        table.repartition(batches * cores).write.parquet(location)
-        return stream_parquet(spark, location, TABLES[name], cores)
-    files_per_batch = file_count // batches if batches > 1 else None
-    stream = stream_parquet(spark, location, TABLES[name], files_per_batch)
-    return spread(stream, spread_by) if spread_by and is_narrow(table) else stream

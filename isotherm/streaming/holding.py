@@ -1,8 +1,8 @@
 """Services that hold rows back until they are due, and then publish them exactly once."""
 
-import time
 from abc import abstractmethod
 from datetime import UTC, datetime, timedelta
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,7 @@ class HoldingService(Service):
     def serve(self, stream: DataFrame) -> None:
         while True:
             self.catch_up(stream)
-            time.sleep(POLL_INTERVAL.seconds)
+            sleep(POLL_INTERVAL.seconds)
 
     def current_horizon(self, catch_up_started: datetime) -> datetime:
         """The time up to which the stream is complete after a catch-up."""

@@ -11,14 +11,14 @@ import pytest
 
 from isotherm import schemas
 from isotherm.jobs.charts import draw_images, export_series
-from isotherm.operators.charts import confidence_bands
+from isotherm.operators.charts import TITLE, confidence_bands
 from isotherm.operators.store import typed
 from isotherm.plans import charts
 from isotherm.plans.sql import expected_sql
 from isotherm.rendering import chart
 from isotherm.rendering.style import COLORS, HEIGHT, LINES, WIDTH
+from isotherm.sources.data_folder import read_table
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import bag, file_contents, frame
 
@@ -95,7 +95,7 @@ def test_any_numbers_can_be_drawn_with_a_legend(values):
         {"metric": LINES[0].metric, "month": month, "value": v, "band_low": v - 1, "band_high": v}
         for month, v in enumerate(values, 1)
     ]
-    picture = pixels(chart.draw_chart("Temperature Metrics in 0 (Station: -1)", 0, points))
+    picture = pixels(chart.draw_chart(chart.blank_chart(0), TITLE % (0, -1), points))
     legend = set(map(tuple, picture[: chart.TOP].reshape(-1, 3)))
     assert {COLORS[line.color] for line in LINES} <= legend
 

@@ -1,11 +1,13 @@
 """The commands, from files on disk to files on disk."""
 
 import json
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 
 from isotherm.cli import main
+from tests.odd_tables import write_table
 
 
 @pytest.fixture
@@ -62,6 +64,18 @@ def test_services_can_catch_up_and_stop(run, tmp_path):
     assert sorted(latest["temperature"]) == [2.5, 4.0]
 
 
+def test_services_on_an_archive_of_readings(run, tmp_path):
+    start = datetime(2015, 5, 1)
+    times = [start + timedelta(hours=hour) for hour in range(30)]
+    write_table(tmp_path, "readings", [(n, 164, t, n % 3, t) for n, t in enumerate(times)])
+    run("serve sessions @readings.parquet @tracker --once")
+    assert list(pd.read_parquet(tmp_path / "tracker/sessions/update-0")["readings"]) == [30]
+
+    run("ingest @in @topic")
+    run("alert @topic @readings.parquet @alerter --once")
+    assert list(pd.read_parquet(tmp_path / "alerter/alerts/batch-0")["temperature"]) == [2.5]
+
+
 def test_a_query_by_name(run, tmp_path, odd_dir):
     assert "stations_per_year" in run("queries")
     run(f"query stations_per_year {odd_dir} @out")

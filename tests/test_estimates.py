@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isotherm.operators import sketches
 from isotherm.plans import statistics
-from isotherm.sources.tables import read_table, table_path
+from isotherm.sources.data_folder import read_table, table_path
 from tests.helpers import bag, sql_frame
 
 

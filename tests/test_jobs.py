@@ -16,10 +16,10 @@ from isotherm.jobs.processor import process_new_messages
 from isotherm.operators import offsets
 from isotherm.plans.sql import expected_sql
 from isotherm.sources.csv_files import read_lines
+from isotherm.sources.data_folder import read_table
 from isotherm.sources.parts import UpsertTable
 from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
-from isotherm.sources.tables import read_table
 from isotherm.sources.topic import FolderTopic
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import bag, crash, file_contents, frame

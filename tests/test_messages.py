@@ -13,7 +13,7 @@ from isotherm.jobs.ingest import publish_readings, quarantine_messages
 from isotherm.operators import messages
 from isotherm.plans.ingest import encode_messages
 from isotherm.plans.sql import with_shared_views
-from isotherm.sources.tables import read_table
+from isotherm.sources.data_folder import read_table
 from isotherm.sources.topic import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import bag, frame

@@ -13,7 +13,7 @@ from isotherm.jobs import reports
 from isotherm.models import clusters, forecast, homogenization, network, peers
 from isotherm.operators.readings import monthly_summary
 from isotherm.plans import models
-from isotherm.sources.tables import read_table
+from isotherm.sources.data_folder import read_table
 from tests.helpers import bag, frame, sql_frame
 
 WIDE_CELLS = """

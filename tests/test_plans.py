@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.operators.charts import chart_series, image_files, series_files
+from isotherm.operators.skew import rows_with_keys
 from isotherm.operators.statistics import monthly_statistics
+from isotherm.operators.store import typed
 from isotherm.plans.catalog import all_queries
-from isotherm.sources.tables import read_table
+from isotherm.sources.data_folder import read_table
 
 QUERIES = all_queries()
 
@@ -57,6 +60,12 @@ def test_saved_offsets_reach_the_scan(spark, explain, odd_dir):
     assert "GreaterThanOrEqual(msg_offset,990)" in plan.partition("PushedFilters")[2]
 
 
+def test_the_range_of_wanted_keys_reaches_the_scan(spark, explain, odd_dir):
+    wanted = spark.range(11, 15).toDF("station_id")
+    plan = explain(rows_with_keys(read_table(spark, odd_dir, "readings"), wanted))
+    assert "LessThanOrEqual(station_id,14)" in plan.partition("PushedFilters")[2]
+
+
 def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, explain, odd_dir):
     assert explain(QUERIES["approx_distinct_counts"](spark, odd_dir)).count("from_json") == 1
 
@@ -64,3 +73,9 @@ def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, explain,
 def test_a_filter_on_the_year_prunes_the_archive(spark, explain, odd_dir):
     plan = explain(QUERIES["archive_by_year"](spark, odd_dir).where(F.col("year") == 2016))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2016", plan)
+
+
+def test_even_a_few_charts_are_made_on_all_cores(spark, odd_dir):
+    results = typed(read_table(spark, odd_dir, "stored_months"))
+    for chart_files in (image_files(results), series_files(chart_series(results))):
+        assert chart_files.rdd.getNumPartitions() == 8

@@ -12,7 +12,7 @@ from isotherm.jobs.summaries import BatchSummaries
 from isotherm.operators import statistics
 from isotherm.operators.histogram import mode_by
 from isotherm.plans.sql import expected_sql
-from isotherm.sources.tables import read_table
+from isotherm.sources.data_folder import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import bag, frame
 

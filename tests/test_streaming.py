@@ -14,9 +14,10 @@ from isotherm import schemas
 from isotherm.operators.messages import decode
 from isotherm.plans.sql import expected_sql
 from isotherm.sources.csv_files import watch_folder
-from isotherm.sources.tables import read_table, stream_parquet, table_path
+from isotherm.sources.data_folder import read_table, table_path
+from isotherm.sources.tables import stream_parquet
 from isotherm.sources.topic import FolderTopic
-from isotherm.streaming import measurements, monitoring
+from isotherm.streaming import holding, measurements, monitoring
 from isotherm.streaming.charts import ChartRefresher
 from isotherm.streaming.closing import MonthCloser
 from isotherm.streaming.deliveries import DeliveryPublisher
@@ -159,6 +160,23 @@ def test_the_processor_lives_through_empty_polls_and_appends_csv(spark, tmp_path
     assert sorted(appended["average_temperature"]) == [2.0, 8.0]
 
 
+def test_a_served_processor_polls_every_ten_seconds_by_the_real_clock(spark, tmp_path, monkeypatch):
+    feed, service = Feed(spark, tmp_path, "topic_messages"), PollProcessor(spark, str(tmp_path))
+    pauses = []
+
+    def pause(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            raise InterruptedError
+        feed.drop([message(0, 164, 1.0)])
+
+    monkeypatch.setattr(holding, "sleep", pause)
+    with pytest.raises(InterruptedError):
+        service.serve(feed.stream)
+    assert pauses == [10, 10]
+    assert service.result().count() == 1
+
+
 def test_a_closed_month_never_changes_and_its_stragglers_are_diverted(spark, tmp_path):
     may, closes_at = datetime(2016, 5, 6), datetime(2016, 6, 3)
     feed, service = Feed(spark, tmp_path, "readings"), MonthCloser(spark, str(tmp_path))
