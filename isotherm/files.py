@@ -53,6 +53,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path.toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a folder with a new name, which is removed when the block ends."""
+    system, path = _resolve(spark, make_temporary_folder(spark, parent))
+    try:
+        yield path.toString()
+    finally:
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
+
+
 @contextmanager
 def staged(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield a hidden folder to write to, which becomes ``location`` if the block succeeds."""

@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a frame now into a Parquet table in the shared folder, and return that table.
+
+    Unlike a checkpoint, a table is compressed, has a known size and can be read column by column.
+    """
+    spark = frame.sparkSession
+    location = f"{folder or scratch_folder(spark)}/{uuid4().hex}"
+    frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`stored` whose tables are removed when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield partial(stored, folder=folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the length of a block. Its lineage stays, so lost parts are recomputed."""
