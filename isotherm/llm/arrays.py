@@ -35,6 +35,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting them is faster than ``numpy.unique``."""
+    values = np.sort(values)
+    return values[run_offsets(values)[:-1]]
+
+
 def portions(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into ranges of at most ``limit`` in total length; a longer item stands alone."""
     cuts = [0]
@@ -60,6 +66,13 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased characters of texts, each text followed by a blank, and their offsets."""
+    lowered = pc.utf8_lower(texts.fill_null("")).to_pylist()
+    codes = np.frombuffer(" ".join([*lowered, ""]).encode("utf-32-le"), "<u4")
+    return codes, offsets_of([len(text) + 1 for text in lowered])
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The reverse of :func:`flat_bytes`, without copying."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]

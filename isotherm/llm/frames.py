@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from isotherm.llm.arrays import text_portions
 from isotherm.sources.tables import empty_frame, small_frame
 
 # Python sees this many bytes of text at a time, so that its working arrays stay in the CPU cache.
-_PORTION_BYTES = 1 << 18
+PORTION_BYTES = 1 << 18
 
 
 def unused_name() -> str:
@@ -49,13 +50,23 @@ def describe_texts(describe: Callable[[pa.Array], list], schema: str) -> Column:
 
     def describe_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = text_portions(texts, _PORTION_BYTES)
+            parts = text_portions(texts, PORTION_BYTES)
             yield pa.concat_arrays([describe_portion(texts[part]) for part in parts])
 
     # The mark keeps the optimizer from running the function a second time for a filter.
     return F.arrow_udf(describe_batches, struct).asNondeterministic()(F.col("text").cast("string"))
 
 
+def constant(value: object, schema: str) -> Column:
+    """Nested lists and dictionaries as one literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once even if it is used inside a loop over an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the columns."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)

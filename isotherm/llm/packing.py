@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.frames import rows_frame, with_fields
+from isotherm.llm.frames import constant, rows_frame, with_fields
 from isotherm.workspace import stored
 
 _SLOTS = (
@@ -109,7 +109,7 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
 def _rank_within_lengths(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Number each length's rows from 0, in groups that grow with the square root of their count."""
     salts = [math.isqrt(counts.get(size, 0)) // 4 + 1 for size in range(max(counts, default=0) + 1)]
-    salts = F.from_json(F.lit(str(salts)), "array<bigint>")
+    salts = constant(salts, "array<bigint>")
     rows = rows.withColumn("salt", F.pmod("ticket", F.get(salts, F.col("length").cast("int"))))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     groups = rows.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))

@@ -1,13 +1,18 @@
 """Ready-made queries that apply the corpus operators to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import mixing, packing, repeats, search, tokens, warc
+from isotherm.llm import licenses, mixing, packing, repeats, search, simhash, tokens, warc
+from isotherm.llm.language import LanguageModel
+from isotherm.llm.near_duplicates import near_duplicates
+from isotherm.llm.toxicity import ToxicityModel
 from isotherm.operators.skew import on_all_cores
 from isotherm.sources.data_folder import read_table
 from isotherm.workspace import scratch_folder, stored
 
+TOXIC_SCORE = 0.7
+
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 
@@ -36,6 +41,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model from which a quarter of them was held out."""
+    docs, held_out = read_documents(spark, data_dir), _fold(4) == 2
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's labelled documents, a third of which is held out for judging it."""
+    labels = read_table(spark, data_dir, "labels").where(_fold(3) != 1)
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, the verdict on it, and the offending spans."""
+    scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", predicted, "toxic_spans")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest quantized inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select(
@@ -44,6 +69,26 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link needs a similarity of 0.85 between five-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir), threshold=0.85, shingle_words=5)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences. The ``base`` columns tell where it has one of the short mentions."""
+    base = F.filter("matches", lambda match: match["template"] < len(licenses.MENTIONS))
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def source_weights(docs: DataFrame) -> dict[str | None, float]:
     """The standard weight of each source that the documents name."""
     sources = docs.select(F.col("source").cast("string")).distinct().collect()
@@ -86,3 +131,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.record_index(warc.read_archives(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_intact"
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how many others differ from it in at most three bits."""
+    return simhash.count_near_copies(stored(simhash.fingerprints(read_documents(spark, data_dir))))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, which depends only on its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
