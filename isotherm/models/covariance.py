@@ -1,6 +1,6 @@
 """How the stations of a wide table vary together.
 
-The stations are the table's columns, so all pairs follow from a few matrix products per block of
+The stations are the table's columns, so all pairs follow from a few array operations per block of
 times. No pair of readings ever becomes a row.
 """
 
@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.models.blocks import as_matrix, sum_over_blocks
@@ -19,32 +19,40 @@ from isotherm.sources.tables import small_frame
 # A variance below this share of the mean square is rounding noise around a constant.
 NOISE = 1e-12
 
-_PAIR_SUMS = ("times", "sum_a", "sum_b", "squares_a", "squares_b", "products")
+# Of two stations over their common times. Squares and products are those of centred values.
+_MOMENTS = ("times", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 
 
 def station_correlations(wide: DataFrame) -> DataFrame:
-    """Mean difference and Pearson correlation of each pair, over the times that both measured."""
+    """Mean difference and Pearson correlation of each pair, over the times that both measured.
+
+    Blocks of times are centred on their own and then merged, so that no large sums are subtracted
+    and even a nearly stuck sensor keeps its precision.
+    """
     stations = np.array(list(station_columns(wide).values()), np.int64)
-    schema = "station_a bigint, station_b bigint, " + ", ".join(f"{n} double" for n in _PAIR_SUMS)
-    times, sum_a, sum_b = F.col("times"), F.col("sum_a"), F.col("sum_b")
+    pair = ["station_a", "station_b"]
+    schema = "station_a bigint, station_b bigint, " + ", ".join(f"{n} double" for n in _MOMENTS)
+    times, tasks = F.col("times"), Window.partitionBy(pair)
+
+    def off_centre(mean: str) -> Column:
+        above_lowest = F.col(mean) - F.min(mean).over(tasks)
+        return above_lowest - F.sum(times * above_lowest).over(tasks) / F.sum(times).over(tasks)
 
-    def variation(total: Column, squares: Column) -> Column:
-        centred = squares - total * total / times
-        return F.when(centred > NOISE * squares, centred)
+    def merged(moment: str, one: str, other: str) -> Column:
+        return F.sum(F.col(moment) + times * F.col(one) * F.col(other))
 
-    scale = F.sqrt(variation(sum_a, F.col("squares_a")) * variation(sum_b, F.col("squares_b")))
-    ratio = (F.col("products") - sum_a * sum_b / times) / scale
+    scale = F.sqrt(merged("squares_a", "a", "a")) * F.sqrt(merged("squares_b", "b", "b"))
+    ratio = F.try_divide(merged("products", "a", "b"), scale)
+    difference = F.sum(times * (F.col("mean_a") - F.col("mean_b"))) / F.sum(times)
     return (
         time_vectors(wide)
         .select("values")
         .mapInArrow(partial(_pair_rows, stations), schema)
-        .groupBy("station_a", "station_b")
-        .agg(*(F.sum(name).alias(name) for name in _PAIR_SUMS))
-        .select(
-            "station_a",
-            "station_b",
-            times.cast("bigint"),
-            ((sum_a - sum_b) / times).alias("mean_difference"),
+        .withColumns({"a": off_centre("mean_a"), "b": off_centre("mean_b")})
+        .groupBy(pair)
+        .agg(
+            F.sum(times).cast("bigint").alias("times"),
+            difference.alias("mean_difference"),
             F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"),
         )
     )
@@ -96,15 +104,36 @@ def _monthly_pair_sums(block: pa.RecordBatch) -> np.ndarray:
 
 
 def _pair_rows(stations: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    nothing = np.zeros((4, len(stations), len(stations)))
-    times, sums, squares, products = sum(
-        (_pair_sums(as_matrix(block["values"])) for block in blocks), nothing
-    )
-    a, b = np.nonzero(np.triu(times, 1))
-    columns = (times[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
-    yield pa.record_batch(
-        {"station_a": stations[a], "station_b": stations[b], **dict(zip(_PAIR_SUMS, columns))}
-    )
+    a, b = np.triu_indices(len(stations), 1)
+    total = np.zeros((len(_MOMENTS), len(a)))
+    for block in blocks:
+        series = np.ascontiguousarray(as_matrix(block["values"]).T)
+        moments = [_moments(own, series[number + 1 :]) for number, own in enumerate(series)]
+        total = _merge_moments(total, np.hstack(moments))
+    columns = {"station_a": stations[a], "station_b": stations[b], **dict(zip(_MOMENTS, total))}
+    yield pa.record_batch(columns).filter(total[0] > 0)
+
+
+def _moments(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The moments of one series with each of several. Those of a constant series are exact."""
+    is_common = ~np.isnan(own + others)
+    times = is_common.sum(axis=1)
+
+    def centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = np.nan_to_num(values[np.arange(len(others)), is_common.argmax(axis=1)])
+        shifted = np.where(is_common, values - first[:, None], 0)
+        shift = shifted.sum(axis=1) / times.clip(1)
+        return first + shift, (shifted - shift[:, None]) * is_common
+
+    (mean_a, a), (mean_b, b) = centred(np.broadcast_to(own, others.shape)), centred(others)
+    return np.stack([times, mean_a, mean_b, np.vecdot(a, a), np.vecdot(b, b), np.vecdot(a, b)])
+
+
+def _merge_moments(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    times = one[0] + other[0]
+    share, gaps = other[0] / times.clip(1), other[1:3] - one[1:3]
+    between = one[0] * share * gaps[[0, 1, 0]] * gaps[[0, 1, 1]]
+    return np.vstack([times, one[1:3] + share * gaps, one[3:] + other[3:] + between])
 
 
 def _oriented(direction: np.ndarray) -> np.ndarray:

@@ -6,6 +6,9 @@ pairwise idea of Menne and Williams, "Homogenization of Temperature Series via P
 Comparisons" (2009).
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +18,7 @@ from isotherm.functions.times import month_label
 from isotherm.models.peers import best_peers
 from isotherm.operators.grouped import apply_per_group
 from isotherm.operators.readings import monthly_summary
-from isotherm.workspace import materialize
+from isotherm.workspace import stored
 
 # A step needs this many months on either side, this many peers that can see it, this t statistic
 # against most of them, and this size in degrees.
@@ -24,27 +27,31 @@ MIN_WITNESSES = 2
 MIN_SIGNIFICANCE = 4.0
 MIN_STEP = 0.3
 
-# Comparing ends early once a pass changes no adjustment by more than this, in degrees.
+# A station keeps its adjustments unless new ones differ from them by more than this, in degrees.
 SETTLED = 0.05
 
+# A change is progress if it takes the station's misfit below this share of its lowest so far.
+_PROGRESS = 0.99
+_LEAST_MISFIT = 1e-6
+_CHANGES_WITHOUT_PROGRESS = 4
+
 _KEY = ["station_id", "month_number"]
-_PASS_SCHEMA = "station_id bigint, month_number int, mean double, adjustment double, change double"
+_PASS_SCHEMA = (
+    "station_id bigint, month_number int, mean double, adjustment double, "
+    "lowest_misfit double, patience int, moved boolean"
+)
 
 
-def homogenize(readings: DataFrame, max_passes: int = 4) -> DataFrame:
+def homogenize(readings: DataFrame) -> DataFrame:
     """Every station's monthly means, with earlier stretches raised or lowered to the latest one.
 
-    Each pass judges every measured series anew against its peers as the pass before left them, so
-    a step that a peer's fault caused is taken back. Without enough peers the ``adjustment`` is 0.
+    Stations are compared with their peers until all have settled, as :func:`passes` describes.
+    Without enough peers the ``adjustment`` is 0.
     """
     month_number = (F.year("month") * 12 + F.month("month")).alias("month_number")
-    monthly = materialize(monthly_summary(readings).select("*", month_number).drop("low", "high"))
-    peers = materialize(best_peers(monthly).select("station_id", "peer_id"))
-    series = monthly.select(*_KEY, "mean", F.lit(0.0).alias("adjustment"))
-    for _ in range(max_passes):
-        series = materialize(_compare_with_peers(series, peers))
-        if series.where(F.abs("change") > SETTLED).isEmpty():
-            break
+    monthly = stored(monthly_summary(readings).select("*", month_number).drop("low", "high"))
+    peers = stored(best_peers(monthly).select("station_id", "peer_id"))
+    *_, series = passes(monthly, peers)
     peer_counts = peers.groupBy("station_id").agg(F.count("*").cast("int").alias("peers"))
     return (
         monthly.join(series.select(*_KEY, "adjustment"), _KEY, "left")
@@ -61,6 +68,44 @@ def homogenize(readings: DataFrame, max_passes: int = 4) -> DataFrame:
     )
 
 
+def passes(monthly: DataFrame, peers: DataFrame) -> Iterator[DataFrame]:
+    """All series after each pass, up to the first pass that moves none of them.
+
+    A pass judges anew the measured series of the stations whose peers have just moved, so a step
+    that a peer's fault caused is taken back. Stations could chase each other for ever, so each may
+    make only a few changes that don't lower its misfit to a new record; hence the passes must end.
+    """
+    series = monthly.select(
+        *_KEY,
+        "mean",
+        F.lit(0.0).alias("adjustment"),
+        F.lit(np.inf).alias("lowest_misfit"),
+        F.lit(_CHANGES_WITHOUT_PROGRESS).alias("patience"),
+    )
+    links = peers
+    while True:
+        resting = series.join(links, "station_id", "left_anti").withColumn("moved", F.lit(False))
+        judged = compare_with_peers(series, links)
+        series = stored(judged.unionByName(resting))
+        yield series
+        moved = series.where("moved").select(F.col("station_id").alias("peer_id"))
+        if moved.isEmpty():
+            return
+        stirred = peers.join(moved.distinct(), "peer_id").select("station_id")
+        links = peers.join(stirred, "station_id", "left_semi")
+
+
+def compare_with_peers(series: DataFrame, peers: DataFrame) -> DataFrame:
+    """One pass. A group is a station's months once per peer, a few thousand rows at most."""
+    corrected = series.select(*_KEY, F.col("mean") + F.col("adjustment"))
+    of_peer = corrected.toDF("peer_id", "month_number", "peer_mean")
+    return (
+        series.join(peers, "station_id")
+        .join(of_peer, ["peer_id", "month_number"], "left")
+        .transform(apply_per_group, ["station_id"], "month_number", _adjust_station, _PASS_SCHEMA)
+    )
+
+
 def find_adjustments(differences: np.ndarray, month_numbers: np.ndarray) -> np.ndarray:
     """What to add to each month of a station, given a matrix of peers by months.
 
@@ -68,14 +113,7 @@ def find_adjustments(differences: np.ndarray, month_numbers: np.ndarray) -> np.n
     one by one, and each time the sizes of all are fitted together.
     """
     present = ~np.isnan(differences)
-    seasons = (month_numbers[:, None] % 12 == np.arange(12)).astype(float)
-
-    def departures(values: np.ndarray) -> np.ndarray:
-        """Less each peer's mean for the calendar month; 0 where a peer is absent."""
-        values = np.where(present, values, 0)
-        usual = (values @ seasons) / (present @ seasons).clip(1)
-        return (values - usual @ seasons.T) * present
-
+    departures = partial(_departures, present, month_numbers)
     cuts, adjustments = [], np.zeros(len(month_numbers))
     while (cut := _clearest_step(departures(differences + adjustments), present)) not in (0, *cuts):
         cuts.append(cut)
@@ -85,6 +123,14 @@ def find_adjustments(differences: np.ndarray, month_numbers: np.ndarray) -> np.n
     return adjustments
 
 
+def _departures(present: np.ndarray, month_numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values less each peer's mean for the calendar month; 0 where a peer is absent."""
+    seasons = (month_numbers[:, None] % 12 == np.arange(12)).astype(float)
+    values = np.where(present, values, 0)
+    usual = (values @ seasons) / (present @ seasons).clip(1)
+    return (values - usual @ seasons.T) * present
+
+
 def _clearest_step(departures: np.ndarray, present: np.ndarray) -> int:
     """The number of months before the step that the peers agree on most; 0 if there is none."""
     months = present.sum(axis=1, keepdims=True)
@@ -118,22 +164,20 @@ def _fit_sizes(effects: np.ndarray, target: np.ndarray, present: np.ndarray) ->
     return sizes
 
 
-def _compare_with_peers(series: DataFrame, peers: DataFrame) -> DataFrame:
-    """A group is a station's months once per peer, a few thousand rows at most."""
-    corrected = series.select(*_KEY, F.col("mean") + F.col("adjustment"))
-    of_peer = corrected.toDF("peer_id", "month_number", "peer_mean")
-    return (
-        series.join(peers, "station_id")
-        .join(of_peer, ["peer_id", "month_number"], "left")
-        .transform(apply_per_group, ["station_id"], "month_number", _adjust_station, _PASS_SCHEMA)
-    )
-
-
 def _adjust_station(pairs: pd.DataFrame) -> pd.DataFrame:
     rows, peer_ids = pd.factorize(pairs["peer_id"], sort=True)
     columns, month_numbers = pd.factorize(pairs["month_number"])
     differences = np.full((len(peer_ids), len(month_numbers)), np.nan)
     differences[rows, columns] = pairs["mean"] - pairs["peer_mean"]
-    adjustments = find_adjustments(differences, month_numbers.to_numpy())
-    own = pairs.drop_duplicates("month_number")[[*_KEY, "mean", "adjustment"]]
-    return own.assign(adjustment=adjustments, change=adjustments - own["adjustment"])
+    present, month_numbers = ~np.isnan(differences), month_numbers.to_numpy()
+    adjustments = find_adjustments(differences, month_numbers)
+
+    own = pairs.drop_duplicates("month_number").drop(columns=["peer_id", "peer_mean"])
+    left = _departures(present, month_numbers, differences + adjustments)[present]
+    misfit = max(np.mean(left**2), _LEAST_MISFIT)
+    if np.abs(adjustments - own["adjustment"]).max() > SETTLED:
+        if misfit < _PROGRESS * own["lowest_misfit"].iat[0]:
+            return own.assign(adjustment=adjustments, lowest_misfit=misfit, moved=True)
+        if own["patience"].iat[0] > 0:
+            return own.assign(adjustment=adjustments, patience=own["patience"] - 1, moved=True)
+    return own.assign(moved=False)

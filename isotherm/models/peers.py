@@ -3,7 +3,9 @@
 Likeness is the correlation of month-to-month changes in anomaly, which a level shift disturbs in
 one month only. Comparing all pairs is out of reach for a large network, so this is an approximate
 nearest-neighbour search: random hyperplanes give similar series similar signatures, stations that
-are adjacent in signature order become candidates, and every candidate is then scored exactly.
+are adjacent in signature order become candidates, and every candidate is then scored exactly. After
+that, the neighbours of each station's neighbours are tried until none of them is new (Dong, Charikar
+and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures", 2011).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import floor_div
 from isotherm.operators.climate import with_anomalies
-from isotherm.workspace import materialize
+from isotherm.operators.skew import spread
+from isotherm.workspace import materialize, stored
 
 MIN_COMMON_MONTHS = 24
 MIN_CORRELATION = 0.5
@@ -20,38 +23,72 @@ MIN_CORRELATION = 0.5
 _ERA_YEARS = 2
 _SIGNATURE_BITS = 20
 
+# The search follows this many neighbours of a station for each peer that is asked for.
+_NEIGHBOURS_PER_PEER = 2
+
+_PAIR = ["station_id", "peer_id"]
+
 
 def best_peers(monthly: DataFrame, peers: int = 7, orderings: int = 8) -> DataFrame:
     """Per ``station_id``: up to ``peers`` rows of ``peer_id``, ``correlation`` and ``place``.
 
-    ``monthly`` has a ``mean`` per station and ``month``. More ``orderings`` find better peers.
+    ``monthly`` has a ``mean`` per station and ``month``. The search is meant to find at least 95% of
+    the truly best peers; more ``orderings`` give it a better start.
     """
-    changes = materialize(_monthly_changes(monthly))
-    of_peer = changes.toDF("peer_id", "month", "peer_change")
-    spreads = F.stddev_pop("change") * F.stddev_pop("peer_change")
-    scored = (
-        _candidates(changes, orderings)
+    changes = stored(_monthly_changes(monthly))
+    scored = stored(_score(_candidates(changes, orderings), changes))
+    while True:
+        proposed = _second_neighbours(scored, _NEIGHBOURS_PER_PEER * peers)
+        untried = stored(proposed.join(scored, _PAIR, "left_anti"))
+        if untried.isEmpty():
+            return _closest(scored.where(F.col("correlation") >= MIN_CORRELATION), peers)
+        scored = stored(scored.unionByName(_score(untried, changes)))
+
+
+def _score(pairs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every pair with its ``common_months``, and its ``correlation`` if those are enough."""
+    months = F.count("peer_change")
+    own = F.when(F.col("peer_change").isNotNull(), F.col("change"))
+    spreads = F.stddev_pop(own) * F.stddev_pop("peer_change")
+    correlation = F.try_divide(F.covar_pop("change", "peer_change"), spreads)
+    return (
+        spread(pairs, "station_id")
         .join(changes, "station_id")
-        .join(of_peer, ["peer_id", "month"])
-        .groupBy("station_id", "peer_id")
+        .join(changes.toDF("peer_id", "month", "peer_change"), ["peer_id", "month"], "left")
+        .groupBy(_PAIR)
         .agg(
-            F.count("*").alias("common_months"),
-            F.try_divide(F.covar_pop("change", "peer_change"), spreads).alias("correlation"),
+            months.alias("common_months"),
+            F.when(months >= MIN_COMMON_MONTHS, correlation).alias("correlation"),
         )
-        .where(F.col("common_months") >= MIN_COMMON_MONTHS)
-        .where(F.col("correlation") >= MIN_CORRELATION)
     )
+
+
+def _closest(scored: DataFrame, count: int) -> DataFrame:
+    """Each station's best partners among the scored pairs, with their ``place``."""
     both_ways = F.array(
         F.struct("station_id", "peer_id"),
         F.struct(F.col("peer_id").alias("station_id"), F.col("station_id").alias("peer_id")),
     )
+    usable = scored.where(F.col("correlation").isNotNull())
+    links = usable.select(F.inline(both_ways), "common_months", "correlation")
+    return _best_per(links, "station_id", "peer_id", count)
+
+
+def _best_per(links: DataFrame, owner: str, partner: str, count: int) -> DataFrame:
     # Rounding keeps the order of summation from deciding between two equally good peers.
-    by_likeness = Window.partitionBy("station_id").orderBy(-F.round("correlation", 9), "peer_id")
-    return (
-        scored.select(F.inline(both_ways), "common_months", "correlation")
-        .withColumn("place", F.row_number().over(by_likeness))
-        .where(F.col("place") <= peers)
-    )
+    by_likeness = Window.partitionBy(owner).orderBy(-F.round("correlation", 9), partner)
+    placed = links.withColumn("place", F.row_number().over(by_likeness))
+    return placed.where(F.col("place") <= count)
+
+
+def _second_neighbours(scored: DataFrame, count: int) -> DataFrame:
+    """Pairs that are two steps apart. No station passes on more than twice ``count`` neighbours."""
+    chosen = _closest(scored, count)
+    choosing = _best_per(chosen, "peer_id", "station_id", count).select("peer_id", "station_id")
+    near = chosen.select(_PAIR).union(choosing).toDF("via", "one")
+    steps = near.join(chosen.select(_PAIR).toDF("via", "other"), "via")
+    pairs = steps.where(F.col("one") != F.col("other"))
+    return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF(*_PAIR).distinct()
 
 
 def _monthly_changes(monthly: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.jobs import reports
-from isotherm.models import clusters, forecast, homogenization, network, peers
+from isotherm.models import clusters, covariance, forecast, homogenization, network, peers
 from isotherm.operators.readings import monthly_summary
 from isotherm.plans import models
 from isotherm.sources.data_folder import read_table
@@ -246,3 +247,44 @@ def test_homogenization_removes_planted_steps_and_nothing_else(spark, regional_m
     assert_allclose(rows["homogenized_temperature"], (measured + needed)[present], atol=0.25)
     assert set(bag(found.where(F.col("adjustment") != 0), "station_id")) == {(0,), (1,), (3,)}
     assert set(bag(found.where(F.col("peers") == 0), "station_id")) == {(30,)}
+
+
+def test_peers_among_hundreds_of_stations_are_almost_all_the_truly_best(spark):
+    rng = np.random.default_rng(1)
+    places, sources = rng.random((300, 1, 2)), rng.random((60, 2))
+    influence = np.exp(-((places - sources) ** 2).sum(axis=2) / 0.03)
+    means = influence @ rng.normal(0, 1, (60, 60)) + rng.normal(0, 0.4, (300, 60))
+    years = means.reshape(300, 5, 12)
+    exact = np.corrcoef(np.diff((years - years.mean(axis=1, keepdims=True)).reshape(300, 60)))
+    is_best = (exact >= np.sort(exact, axis=1)[:, [-8]].clip(peers.MIN_CORRELATION)) & (exact < 0.9999)
+    found = peers.best_peers(monthly_summary(monthly_readings(spark, means))).toPandas()
+    assert is_best[found["station_id"], found["peer_id"]].sum() >= 0.95 * is_best.sum()
+
+
+def test_passes_go_on_until_one_more_would_move_nothing(spark):
+    """Each station's peers are the two before it, so a shared step is found one station at a time."""
+    means = np.random.default_rng(2).normal(0, 0.05, (9, 72))
+    means[2:, :36] += 2
+    rows = [(station, month, float(mean)) for (station, month), mean in np.ndenumerate(means)]
+    monthly = frame(spark, "station_id bigint, month_number int, mean double", rows)
+    links = [(station, station - back) for station in range(2, 9) for back in (1, 2)]
+    links = frame(spark, "station_id bigint, peer_id bigint", links)
+
+    *earlier, last = homogenization.passes(monthly, links)
+    assert len(earlier) > 4
+    first_months = last.where("month_number = 0 AND station_id >= 2").toPandas()
+    assert_allclose(first_months["adjustment"], -2, atol=0.15)
+    unhindered = homogenization.compare_with_peers(last.withColumn("patience", F.lit(1)), links)
+    assert unhindered.where("moved").isEmpty()
+
+
+def test_nearly_stuck_sensors_are_correlated_precisely(spark):
+    count = 220_000
+    values = np.full((count, 3), [55.3, 41.7, 0.1])
+    values[5, :2] += 0.1
+    values[9, 0] += 0.1
+    wide = pd.DataFrame(values, columns=["st_1", "st_2", "st_3"])
+    wide["mess_datum"] = pd.date_range("1996-01-01", periods=count, freq="h").astype(str)
+    found = sorted(covariance.station_correlations(spark.createDataFrame(pa.table(wide))).collect())
+    assert found[0].correlation == pytest.approx(np.corrcoef(values[:, :2].T)[0, 1], abs=1e-9)
+    assert [row.correlation for row in found[1:]] == [None, None]
