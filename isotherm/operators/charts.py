@@ -70,28 +70,32 @@ def chart_series(results: DataFrame) -> DataFrame:
     """The points of all lines, from monthly results whose statistics are doubles.
 
     Numbers are rounded to one decimal, half to even. Where a month has several results, its point
-    is the mean of their rounded numbers. The output is partitioned by chart.
+    is the mean of their rounded numbers; where it has no number, the point's ``value`` is null. The
+    output is partitioned by chart.
     """
     style = F.coalesce(*(F.when(F.col("metric") == line.metric, _style(line)) for line in LINES))
     along_line = Window.partitionBy(*CHART, "metric").orderBy("year_month")
     return (
         _rounded_numbers(results)
-        .where(F.col("number").isNotNull())
         .groupBy(*_POINT)
-        .agg(F.avg("number").alias("value"), F.count("*").alias("stored_rows"))
+        .agg(F.avg("number").alias("value"), F.count("number").alias("stored_rows"))
         .transform(spread, *CHART)
-        .withColumns({"style": style, "seq": F.row_number().over(along_line)})
+        .withColumns({"style": style, "seq": F.count("value").over(along_line).cast("int")})
         .select(*_POINT, "style.*", "seq", "value", "stored_rows")
     )
 
 
 def series_files(series: DataFrame) -> DataFrame:
-    """Per chart: a ``path``, and as ``content`` a CSV text of its at most 36 ``points``."""
+    """Per chart: a ``path``, and as ``content`` a CSV text of its at most 36 ``points``.
+
+    A chart without numbers gets just the header, which replaces any points that it had before.
+    """
+    point = F.when(F.col("value").isNotNull(), F.struct(*series.columns))
     header = F.array(F.lit(",".join(series.columns)))
-    lines = F.concat(header, F.transform("points", lambda point: F.to_csv(point)), F.lit([""]))
+    lines = F.concat(header, F.transform("points", lambda each: F.to_csv(each)), F.lit([""]))
     return (
         series.groupBy(*CHART)
-        .agg(F.sort_array(F.collect_list(F.struct(*series.columns))).alias("points"))
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
         .select("*", chart_path(SERIES_FILE))
         .withColumn("content", F.array_join(lines, "\n").cast("binary"))
     )
@@ -117,6 +121,34 @@ def confidence_bands(results: DataFrame) -> DataFrame:
     return _points_with_bands(results).where(F.col("stored_rows") > 1).drop("year")
 
 
+def compare_charts(live: DataFrame, restored: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per chart: how many of its live points a restored series has unchanged, changed or lost."""
+    live, restored = (
+        series.where(F.col("value").isNotNull()).select(*_POINT, F.col("value").alias(name))
+        for series, name in ((live, "live"), (restored, "restored"))
+    )
+    difference = F.abs(F.col("live") - F.col("restored"))
+    same = F.count_if(difference <= tolerance)
+    status = (
+        F.when(F.count("restored") == 0, "lost")
+        .when(F.count("live") == 0, "extra")
+        .when(same == F.count("*"), "same")
+        .otherwise("differs")
+    )
+    return (
+        live.join(restored, list(_POINT), "full")
+        .groupBy(*CHART)
+        .agg(
+            same.cast("int").alias("same_points"),
+            F.count_if(difference > tolerance).cast("int").alias("changed_points"),
+            F.count_if(F.col("restored").isNull()).cast("int").alias("lost_points"),
+            F.count_if(F.col("live").isNull()).cast("int").alias("extra_points"),
+            F.max(difference).alias("max_difference"),
+            status.alias("status"),
+        )
+    )
+
+
 def apply_per_station_year(
     monthly: DataFrame, routine: Routine, schema: StructType | str
 ) -> DataFrame:

@@ -16,7 +16,9 @@ LEFT, TOP, RIGHT, BOTTOM = 110, 110, WIDTH - 30, HEIGHT - 150
 
 _MARKER_RADIUS = 5
 _MAX_TICKS = 8
-_LARGEST_DRAWN = 1e12
+
+# Beyond this, the axis counts in a power of ten, which its labels show.
+_LARGEST_PLAIN = 1e5
 
 
 def draw_charts(titles: pd.Series, years: pd.Series, points: pd.Series) -> pd.Series:
@@ -45,7 +47,10 @@ def draw_chart(canvas: Canvas, title: str, points: Sequence[Mapping]) -> bytes:
     """A PNG of points with a ``metric``, a ``month`` from 1 to 12, a ``value`` and its band."""
     points = sorted(points, key=lambda point: point["month"])
     heights = [[point[name] for point in points] for name in ("value", "band_high", "band_low")]
-    heights = np.clip(heights, -_LARGEST_DRAWN, _LARGEST_DRAWN)
+    heights = np.nan_to_num(heights)
+    largest = np.abs(heights).max(initial=0)
+    power = math.floor(math.log10(largest)) if largest > _LARGEST_PLAIN else 0
+    heights = heights / 10.0**power
     ticks = value_ticks(heights.ravel())
     xs = month_x(np.array([point["month"] for point in points]))
     ys, tops, bottoms = value_y(heights, ticks)
@@ -56,7 +61,7 @@ def draw_chart(canvas: Canvas, title: str, points: Sequence[Mapping]) -> bytes:
     }
 
     canvas.text(WIDTH // 2, 35, title, scale=3)
-    _draw_axes(canvas, ticks)
+    _draw_axes(canvas, ticks, f"e{power}" if power else "")
     for line, own in drawn.items():
         canvas.band(xs[own], tops[own], bottoms[own], f"pale {line.color}")
     for line, own in drawn.items():
@@ -85,9 +90,9 @@ def value_y(values: np.ndarray, ticks: np.ndarray) -> np.ndarray:
     return np.rint(np.interp(values, ticks[[0, -1]], [BOTTOM, TOP])).astype(int)
 
 
-def _draw_axes(canvas: Canvas, ticks: np.ndarray) -> None:
+def _draw_axes(canvas: Canvas, ticks: np.ndarray, unit: str) -> None:
     for tick, y in zip(ticks, value_y(ticks, ticks)):
         canvas.box(LEFT, y, RIGHT, y, "grid")
-        canvas.text(LEFT - 8, y, f"{tick:.6g}", anchor=1)
+        canvas.text(LEFT - 8, y, f"{tick:.6g}{unit}", anchor=1)
     canvas.box(LEFT, TOP, LEFT, BOTTOM, "k")
     canvas.box(LEFT, BOTTOM, RIGHT, BOTTOM, "k")

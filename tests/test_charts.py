@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from isotherm import schemas
-from isotherm.jobs.charts import draw_images, export_series
+from isotherm.jobs.charts import draw_images, export_series, write_series
 from isotherm.operators.charts import TITLE, confidence_bands
 from isotherm.operators.store import typed
 from isotherm.plans import charts
@@ -60,6 +60,24 @@ def test_a_chart_file_has_its_points_in_month_order_and_a_rerun_replaces_it(spar
     ]
 
 
+def test_a_chart_that_lost_its_numbers_keeps_no_old_points(spark, tmp_path):
+    for cells in ("1,1,1,1", "NaN,1,,junk"):
+        points = write_series(typed(stored(spark, f"7,2016,2016-01,{cells}")), str(tmp_path))
+    assert points.isEmpty()
+    assert pd.read_csv(tmp_path / "7/2016/temperature_metrics.csv").empty
+
+
+def test_huge_numbers_are_drawn_to_scale():
+    def picture(*values):
+        points = [
+            {"metric": LINES[0].metric, "month": month, "value": v, "band_low": v, "band_high": v}
+            for month, v in enumerate(values, 1)
+        ]
+        return chart.draw_chart(chart.blank_chart(0), "", points)
+
+    assert len({picture(1e20, 5e20), picture(3e20, 5e20), picture(1e30, 5e30)}) == 3
+
+
 @pytest.mark.parametrize("job", [export_series, draw_images])
 def test_a_missing_store_has_no_charts(spark, tmp_path, job):
     assert job(ResultStore(spark, str(tmp_path / "missing")), str(tmp_path / "charts")).isEmpty()
