@@ -14,6 +14,7 @@ from isotherm.operators.readings import STATION_TIME
 from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import labelled
 from isotherm.schemas import STATION_MONTH, STATISTICS
+from isotherm.workspace import materialize
 
 # The header label of the time column, and the ways a cell says "nothing was measured".
 TIME_LABEL = "MESS_DATUM"
@@ -148,7 +149,8 @@ def corrected_statistics(standing_rows: DataFrame) -> DataFrame:
         F.count("*").alias("readings"),
         F.count_if(F.col("lowest") != F.col("highest")).alias("corrected"),
     )
-    summary = summarize(histogram, STATION_MONTH, F.sum("corrected").alias("corrected"))
+    corrected = F.sum("corrected").alias("corrected")
+    summary = summarize(materialize(histogram), STATION_MONTH, corrected)
     return labelled(summary.select(*STATION_MONTH, "readings", "corrected", *STATISTICS))
 
 

@@ -20,7 +20,8 @@ from isotherm.operators.skew import join_facts
 from isotherm.schemas import TOPIC_NAME
 from isotherm.workspace import materialize
 
-# Up to this many positions become part of the scan's filter; more are joined.
+# Up to this many positions become part of the scan's filter; more are joined, and the scan
+# gets this many lower bounds instead.
 MAX_INLINED_POSITIONS = 128
 
 PARTITION_KEY = r"0|[1-9][0-9]{0,8}"
@@ -222,13 +223,29 @@ def _with_start_offsets(
     if len(known) > max_inlined:
         starts = positions.select(partition, F.col("next_offset").alias("start_offset"))
         started = join_facts(log, starts, ["partition_id"], "left")
-        return started.fillna(0, ["start_offset"]), offset >= F.col("start_offset")
+        is_unread = _may_be_unread(positions, max_inlined) & (offset >= F.col("start_offset"))
+        return started.fillna(0, ["start_offset"]), is_unread
     start = F.coalesce(*(F.when(partition == key, value) for key, value in known.items()), F.lit(0))
     tests = ((partition == key) & (offset >= value) for key, value in known.items())
     is_unread = reduce(or_, tests, ~partition.isin(*known) & (offset >= 0))
     return log.withColumn("start_offset", start.cast("bigint")), is_unread
 
 
+def _may_be_unread(positions: DataFrame, max_ranges: int) -> Column:
+    """A test for the scan: each range of partition numbers is read from its lowest position."""
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    first, last = positions.agg(F.min(partition), F.max(partition)).first()
+    width = (last - first) // max_ranges + 1
+    ranges = positions.groupBy(partition - (partition - first) % width)
+    saved = {start: rest for start, *rest in ranges.agg(F.count("*"), F.min("next_offset")).collect()}
+    tests = [partition < first, partition > last]
+    for start in range(first, last + 1, width):
+        end, (count, lowest) = min(start + width - 1, last), saved.get(start, (0, 0))
+        bound = lowest if count > end - start else min(lowest, 0)
+        tests.append((partition >= start) & (partition <= end) & (offset >= bound))
+    return reduce(or_, tests)
+
+
 def _offset_runs(log: DataFrame) -> DataFrame:
     """Runs of present offsets, ``first`` to ``last``, that are at most 64 long.
 

@@ -11,6 +11,7 @@ from isotherm.operators.histogram import ALL, count_values, crowded_groups, mode
 from isotherm.operators.ordered import WHOLE, Total, with_totals
 from isotherm.operators.readings import usable
 from isotherm.schemas import STATION_MONTH, STATISTICS
+from isotherm.workspace import materialize
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -34,7 +35,7 @@ def summarize_months(histogram: DataFrame) -> DataFrame:
 
 def monthly_statistics(readings: DataFrame) -> DataFrame:
     """The four statistics per station and calendar month, over the usable readings."""
-    return summarize_months(monthly_histogram(readings))
+    return summarize_months(materialize(monthly_histogram(readings)))
 
 
 def unfiltered_histogram(rows: DataFrame) -> DataFrame:
@@ -107,14 +108,14 @@ def rolled_up_statistics(readings: DataFrame) -> DataFrame:
         .otherwise("network")
     )
     period = F.when(by_year, F.format_string("%04d", "year")).otherwise(month_label())
-    return summarize(histograms, keys).select(
+    return summarize(materialize(histograms), keys).select(
         level.alias("level"), "station_id", period.alias("period"), "readings", *STATISTICS
     )
 
 
 def monthly_box_plots(readings: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Extremes and quartiles per station-month, and how many values lie beyond the whiskers."""
-    histogram = monthly_histogram(readings)
+    histogram = materialize(monthly_histogram(readings))
     chunks = crowded_groups(histogram, STATION_MONTH).chunks("temperature")
     quartiles = {f"q{n}": Total(F.min, ALL.from_share(Fraction(n, 4)), WHOLE) for n in (1, 3)}
     value, q1, q3 = (F.col(name).cast("double") for name in ("temperature", "q1", "q3"))

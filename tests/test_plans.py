@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.jobs.reports import export_monthly_statistics
+from isotherm.operators import offsets, statistics
 from isotherm.operators.charts import chart_series, image_files, series_files
 from isotherm.operators.skew import rows_with_keys
-from isotherm.operators.statistics import monthly_statistics
 from isotherm.operators.store import typed
 from isotherm.plans.catalog import all_queries
 from isotherm.sources.data_folder import read_table
@@ -36,8 +37,6 @@ def explain(configure, capsys):
         ("temperature_spikes", 1),
         ("stuck_sensor_runs", 1),
         ("hourly_resample", 1),
-        ("stats_rollup", 2),
-        ("monthly_quantiles", 2),
         ("rolling_30_day_stats", 2),
     ],
 )
@@ -49,7 +48,7 @@ def test_one_scan_few_shuffles_and_no_python(spark, explain, odd_dir, name, shuf
 
 
 def test_monthly_statistics_read_three_columns_and_count_before_shuffling(spark, explain, odd_dir):
-    plan = explain(monthly_statistics(read_table(spark, odd_dir, "readings")))
+    plan = explain(statistics.monthly_histogram(read_table(spark, odd_dir, "readings")))
     first_stage = plan.rpartition("Exchange")[2]
     assert "partial_count" in first_stage
     assert "struct<station_id:bigint,measured_at:timestamp_ntz,temperature:float>" in first_stage
@@ -60,6 +59,34 @@ def test_saved_offsets_reach_the_scan(spark, explain, odd_dir):
     assert "GreaterThanOrEqual(msg_offset,990)" in plan.partition("PushedFilters")[2]
 
 
+def test_the_offsets_of_many_partitions_reach_the_scan(spark, explain, odd_dir):
+    positions = spark.range(200).select("id", F.col("id") + 700).toDF("partition_id", "next_offset")
+    plan = explain(offsets.unread_messages(read_table(spark, odd_dir, "topic_messages"), positions))
+    assert "GreaterThanOrEqual(msg_offset,702)" in plan.partition("PushedFilters")[2]
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        pytest.param(export_monthly_statistics, 2, id="monthly"),
+        pytest.param(lambda rows, _: statistics.rolled_up_statistics(rows), 1, id="rollup"),
+        pytest.param(lambda rows, _: statistics.monthly_box_plots(rows), 1, id="quantiles"),
+    ],
+)
+def test_records_read_over_all_jobs(spark, explain, odd_dir, tmp_path, job, scans):
+    readings, records = read_table(spark, odd_dir, "readings"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            records.add(batch.num_rows)
+            yield batch
+
+    result = job(readings.mapInArrow(count, readings.schema), str(tmp_path))
+    assert not re.search("Python|Pandas|SinglePartition|Join", explain(result))
+    result.collect()
+    assert records.value == scans * readings.count()
+
+
 def test_the_range_of_wanted_keys_reaches_the_scan(spark, explain, odd_dir):
     wanted = spark.range(11, 15).toDF("station_id")
     plan = explain(rows_with_keys(read_table(spark, odd_dir, "readings"), wanted))
