@@ -1,6 +1,6 @@
 """The command line. Each command is a function whose parameters are its arguments.
 
-A ``topic`` is a folder, or ``kafka://host:port/name?partitions=N``. Other arguments are locations
+A ``topic`` is a folder, or ``kafka://host:port/name``. Other arguments are locations
 on any file system that Spark can reach.
 """
 
@@ -30,11 +30,13 @@ from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import stream_parquet, write_csv
 from isotherm.sources.topic import open_topic
 from isotherm.streaming import measurements, monitoring
+from isotherm.streaming.archiving import TopicArchiver
 from isotherm.streaming.charts import ChartRefresher
 from isotherm.streaming.closing import MonthCloser
 from isotherm.streaming.deliveries import DeliveryPublisher
 from isotherm.streaming.polls import PollProcessor
-from isotherm.streaming.service import Service
+from isotherm.streaming.service import Service, retrying
+from isotherm.streaming.spikes import SpikeAlerts
 
 TOPIC_SERVICES = {
     "processor": PollProcessor,
@@ -44,15 +46,14 @@ TOPIC_SERVICES = {
     "latest": measurements.LatestReadings,
     "rates": monitoring.IngestRates,
     "bursts": monitoring.TopicBursts,
+    "spikes": SpikeAlerts,
 }
 READING_SERVICES = {"sessions": monitoring.StationSessions, "close-months": MonthCloser}
 
 
 def run(spark: SparkSession, csv_folder: str, location: str) -> None:
     """Take wide CSV files all the way to statistics, charts and a backup."""
-    chart_run = ChartRun(spark, location)
-    chart_run.run(read_lines(spark, csv_folder))
-    draw_images(chart_run.store, chart_run.chart_folder)
+    ChartRun(spark, location, draw=True).run(read_lines(spark, csv_folder))
 
 
 def validate(spark: SparkSession, csv_folder: str, output: str) -> None:
@@ -93,9 +94,22 @@ def backup(spark: SparkSession, store: str, backup_store: str) -> None:
     maintenance.back_up(ResultStore(spark, store), ResultStore(spark, backup_store))
 
 
+def sync(spark: SparkSession, store: str, backup_store: str) -> None:
+    """Copy only the files of a store that its backup lacks or has damaged."""
+    files = maintenance.back_up_changes(ResultStore(spark, store), ResultStore(spark, backup_store))
+    files.groupBy("action").agg(F.count("*").alias("files")).orderBy("action").show()
+
+
+def drill(spark: SparkSession, store: str, backup_store: str, output: str) -> None:
+    """Rebuild a store and its charts from the backup alone, and report which charts would differ."""
+    stores = ResultStore(spark, store), ResultStore(spark, backup_store)
+    write_csv(maintenance.rehearse_recovery(*stores, output), f"{output}/report")
+
+
 def verify(spark: SparkSession, store: str, backup_store: str) -> None:
     """Count the files that a backup has intact, has damaged, lacks, or alone still has."""
-    files = compare_files(ResultStore(spark, store).read(), ResultStore(spark, backup_store).read())
+    sides = (ResultStore(spark, side).read_whole(strict=False) for side in (store, backup_store))
+    files = compare_files(*sides)
     files.groupBy("status").agg(F.count("*").alias("files")).orderBy("status").show()
 
 
@@ -144,6 +158,11 @@ def alert(spark: SparkSession, topic: str, readings: str, location: str, once: b
     _run_service(alerts, open_topic(spark, topic).stream(), once)
 
 
+def archive(spark: SparkSession, topic: str, output: str, location: str, once: bool) -> None:
+    """Keep every raw message of a topic in a folder, with the progress at a location."""
+    _run_service(TopicArchiver(spark, location, output), open_topic(spark, topic).stream(), once)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a ready-made query on a data folder, and write its result as Parquet."""
     all_queries()[name](spark, data_dir).write.parquet(output)
@@ -163,6 +182,8 @@ COMMANDS = (
     charts,
     correct,
     backup,
+    sync,
+    drill,
     verify,
     restore,
     compact,
@@ -171,6 +192,7 @@ COMMANDS = (
     watch,
     serve,
     alert,
+    archive,
     query,
     queries,
 )
@@ -208,6 +230,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_service(service: Service, stream: DataFrame, once: bool) -> None:
     if once:
-        service.catch_up(stream)
+        retrying(lambda: service.catch_up(stream))
     else:
         service.serve(stream)

@@ -1,7 +1,7 @@
 """Small file operations on whatever file system the Spark session can reach."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -21,6 +21,11 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """What :func:`full_uri` gives, without any characters escaped."""
+    return _resolve(spark, location)[1].toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
     system, path = _resolve(spark, location)
@@ -39,6 +44,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def any_of(values: Iterable[object]) -> str:
+    """The part of a pattern that matches each of some plain words or numbers."""
+    return "{" + ",".join(map(str, values)) + "}"
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, if they are missing."""
     system, path = _resolve(spark, location)

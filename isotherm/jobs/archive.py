@@ -1,11 +1,13 @@
 """An archive with one row per station and time, kept up to date from the topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.operators.messages import usable_messages
 from isotherm.operators.readings import latest_deliveries, merge_messages, usable
-from isotherm.sources.parts import PartTable
+from isotherm.sources.archive import YearArchive
+from isotherm.workspace import cached
 
 _SCHEMA = f"{schemas.MEASUREMENTS}, previous_temperature float, action string"
 
@@ -13,11 +15,24 @@ _SCHEMA = f"{schemas.MEASUREMENTS}, previous_temperature float, action string"
 def merge_into_archive(log: DataFrame, location: str, initial_readings: DataFrame) -> DataFrame:
     """Upsert a log's measurements into the archive at a location, and return the result.
 
-    The first merge starts from the latest delivery of each of ``initial_readings``. Every merge
-    writes a new generation, so the earlier archive stays readable until it has succeeded.
+    The first merge starts from the latest delivery of each of ``initial_readings``. Later ones read
+    and rewrite only the years that the log has measurements of. The earlier archive stays readable
+    until a merge has succeeded.
     """
-    archive = PartTable(log.sparkSession, location, _SCHEMA)
-    is_first = not archive.live_parts()
-    current = latest_deliveries(usable(initial_readings)) if is_first else archive.read()
-    archive.rewrite(merge_messages(current, usable_messages(log)))
-    return archive.read()
+    archive = YearArchive(log.sparkSession, location, _SCHEMA)
+    sent = usable_messages(log).drop("payload")
+    if archive.year_folders():
+        with cached(sent):
+            years = [year for (year,) in sent.select(F.year("month")).distinct().collect()]
+            touched = archive.read().where(F.col("year").isin(years))
+            load = archive.write_years(merge_messages(touched, sent))
+    else:
+        first_rows = latest_deliveries(usable(initial_readings))
+        load = archive.write_years(merge_messages(first_rows, sent))
+
+    is_untouched = F.col("load") < load
+    previous = F.when(is_untouched, F.col("temperature")).otherwise(F.col("previous_temperature"))
+    action = F.when(is_untouched, "kept").otherwise(F.col("action"))
+    return archive.read_with_loads().select(
+        *schemas.MEASUREMENT, previous.alias("previous_temperature"), action.alias("action")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
 from isotherm.operators import deliveries
-from isotherm.operators.skew import rows_with_keys
+from isotherm.sources.history import HistoryTable
 from isotherm.sources.parts import PartTable, UpsertTable
 from isotherm.workspace import materialize
 
@@ -17,7 +17,7 @@ class CorrectedStore:
 
     def __init__(self, spark: SparkSession, location: str, file_id_type: str = "string"):
         delivery = f"file_id {file_id_type}, line_no bigint, column_no int, temperature float"
-        self._deliveries = PartTable(
+        self._deliveries = HistoryTable(
             spark,
             f"{location}/measurements",
             f"station_id bigint, measured_at timestamp_ntz, last struct<{delivery}>, "
@@ -63,5 +63,6 @@ class CorrectedStore:
         affected = self._deliveries.read([self._deliveries.find_part(f"load-{load}")])
         if load > 1:
             months = affected.select(*schemas.STATION_MONTH)
-            affected = deliveries.standing(rows_with_keys(self._deliveries.read(), months))
+            years = self._deliveries.years_of(f"load-{load}")
+            affected = deliveries.standing(self._deliveries.matching(months, years))
         self._statistics.upsert(deliveries.corrected_statistics(affected), load)

@@ -1,31 +1,43 @@
 """The whole run in one call: wide CSV files to messages, statistics, charts and a backup."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
-from isotherm.jobs.charts import export_series
+from isotherm.functions.numbers import floor_div
+from isotherm.jobs.charts import write_images, write_series
 from isotherm.jobs.ingest import publish_deliveries
-from isotherm.jobs.maintenance import back_up
+from isotherm.jobs.maintenance import back_up, copy_over
 from isotherm.jobs.processor import poll_once
 from isotherm.operators import deliveries, messages
+from isotherm.operators.charts import CHART, chart_series
 from isotherm.operators.statistics import monthly_histogram, summarize_months
+from isotherm.operators.store import typed
 from isotherm.sources.histograms import HistogramTable
-from isotherm.sources.parts import PartTable
+from isotherm.sources.parts import PartTable, label_of
 from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
+from isotherm.sources.tables import empty_frame
 from isotherm.sources.topic import FolderTopic
-from isotherm.workspace import cached
+from isotherm.workspace import cached, materialize
+
+# A file of the store holds one year of this many station numbers.
+_STATIONS_PER_FILE = 16_384
 
 
 class ChartRun:
-    """All stages and their state, below one folder.
+    """All stages and their state, below one folder. ``draw`` adds a picture to each chart's series.
 
     Every stage knows what it has done, so after a stop at any point the run can be repeated, with
-    the same or with further files, and nothing is counted twice.
+    the same or with further files, and nothing is counted twice. A further file costs only the years
+    that it has measurements of.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, draw: bool = False):
+        self.spark = spark
+        self.draw = draw
         self.topic = FolderTopic(spark, f"{location}/topic")
         self.progress = ProgressFile(spark, f"{location}/progress.json")
         self.quarantine = PartTable(spark, f"{location}/quarantine", schemas.REJECTED_MESSAGES)
@@ -33,32 +45,63 @@ class ChartRun:
         self.store = ResultStore(spark, f"{location}/store")
         self.backup = ResultStore(spark, f"{location}/backup")
         self.chart_folder = f"{location}/charts"
+        self._file_lists = PartTable(spark, f"{location}/published_files", "origin string")
 
     def run(self, lines: DataFrame) -> DataFrame:
-        """Take delivered files through all stages, and return the chart points written."""
-        publish_deliveries(lines, self.topic, file_headers=self._unpublished_headers(lines))
-        while poll_once(self.topic, self.progress, self._process):
+        """Take delivered files through all stages, and return the points of the charts it changed."""
+        self._publish_new_files(lines)
+        points = chart_series(typed(empty_frame(self.spark, schemas.STORED_ROWS)))
+
+        def process(log: DataFrame, label: str) -> None:
+            nonlocal points
+            points = points.unionByName(self._process(log, label))
+
+        while poll_once(self.topic, self.progress, process):
             pass
-        points = export_series(self.store, self.chart_folder)
-        # Months are replaced here, so a file that has left the store is outdated, not lost.
-        back_up(self.store, self.backup, keep_lost_files=False)
         return points
 
     def statistics(self) -> DataFrame:
         """The stored results, one row per station and month."""
-        return self.store.read_appended(f"{schemas.MONTHLY_RESULT}, readings bigint")
+        return self.store.results(f"{schemas.MONTHLY_RESULT}, readings bigint")
 
-    def _unpublished_headers(self, lines: DataFrame) -> DataFrame:
-        """The topic itself is the record of what was published, so the two can't disagree."""
-        published = self.topic.read().select("origin").distinct()
-        same_file = F.col("file_id").cast("string") == F.col("origin")
-        return deliveries.headers(lines).join(published, same_file, "left_anti")
+    def _publish_new_files(self, lines: DataFrame) -> None:
+        """A list of files is written first, and counts once the topic has a part of its label."""
+        labels = set(map(label_of, self.topic.log.live_parts()))
+        lists = [part for part in self._file_lists.live_parts() if label_of(part) in labels]
+        origin = F.col("file_id").cast("string")
+        headers = deliveries.headers(lines).withColumn("origin", origin)
+        headers = materialize(headers.join(self._file_lists.read(lists), "origin", "left_anti"))
+        if not headers.isEmpty():
+            label = self._file_lists.new_label()
+            self._file_lists.append(headers.select("origin"), label)
+            publish_deliveries(lines, self.topic, label, headers.drop("origin"))
 
-    def _process(self, log: DataFrame, label: str) -> None:
-        """Add a poll's counts to those of earlier polls, and store its months anew from all."""
+    def _process(self, log: DataFrame, label: str) -> DataFrame:
+        """Add a poll's counts to the earlier ones, and renew all that follows from its months."""
         with cached(messages.screen(log.drop("origin"), clock_times_only=True)) as screened:
-            self.quarantine.append(messages.rejected(screened), label)
             self.histograms.add(monthly_histogram(screened), label)
+            self.quarantine.append_any(messages.rejected(screened), label)
+        store = self._files_of(self.histograms.parts.years_of(label))
         changed = summarize_months(self.histograms.changed_by(label, schemas.STATION_MONTH))
-        unchanged = self.statistics().join(changed, list(schemas.STORE_KEY), "left_anti")
-        self.store.rewrite(added=changed.unionByName(unchanged))
+        stations = floor_div(F.col("station_id"), _STATIONS_PER_FILE)
+        store.replace(changed, schemas.STORE_KEY, F.format_string("year-%d_%d.csv", "year", stations))
+
+        charts = self.histograms.added(label).select(*CHART).distinct()
+        results = typed(store.read()).join(charts, list(CHART), "left_semi")
+        if self.draw:
+            write_images(results, self.chart_folder)
+        points = write_series(results, self.chart_folder)
+        if store.moved_rows() is None:
+            copy_over(store.csv_files(), self.backup)
+        else:
+            back_up(self.store, self.backup, keep_replaced_files=False)
+        return points
+
+    def _files_of(self, years: Sequence[int]) -> ResultStore:
+        """The store without the files that this job has written for other years."""
+
+        def may_hold_them(name: Column) -> Column:
+            year = F.regexp_extract(name, r"^year-(\d+)_", 1)
+            return year.isin("", *map(str, years))
+
+        return ResultStore(self.spark, self.store.location, only=may_hold_them)

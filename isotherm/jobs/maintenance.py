@@ -7,11 +7,14 @@ interrupted, readers still see the earlier content and the job can simply be run
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm import schemas
+from isotherm import files, schemas
+from isotherm.jobs.charts import export_series
 from isotherm.operators import store as store_rows
+from isotherm.operators.charts import chart_series, compare_charts
 from isotherm.operators.messages import decode
 from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import monthly_histogram, summarize_months
+from isotherm.sources.named_files import copy_files
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import export_csv
 from isotherm.workspace import cached, materialize
@@ -21,21 +24,65 @@ class VerificationError(RuntimeError):
     """What was written doesn't match what should have been, so it was not put in place."""
 
 
-def back_up(store: ResultStore, backup: ResultStore, keep_lost_files: bool = True) -> None:
+def back_up(store: ResultStore, backup: ResultStore, keep_replaced_files: bool = True) -> None:
     """Copy every file of the store over the backup, and check each copy's rows against it.
 
-    Files that only the backup has stay in it, unless ``keep_lost_files`` is off.
+    Files that only the backup has stay in it. With ``keep_replaced_files`` off, such a file goes if
+    the store has every one of its months.
     """
-    rows = store.read()
-    content = rows
-    if keep_lost_files:
-        content = rows.unionByName(store_rows.files_missing_from(rows, backup.read()))
-
-    def check(copy: DataFrame) -> None:
-        if bad := store_rows.file_checksums(rows).subtract(store_rows.file_checksums(copy)).first():
+    rows = store.read_whole()
+    renewed = rows.select("file_name")
+    if not keep_replaced_files:
+        old_files = store_rows.flag_missing_keys(backup.read(), rows).groupBy("file_name")
+        old_files = old_files.agg(F.bool_or("key_was_missing").alias("is_needed"))
+        renewed = renewed.union(old_files.where(~F.col("is_needed")).select("file_name"))
+    with backup.rewriting() as copy:
+        store.copy_to(copy.location)
+        backup.copy_to(copy.location, except_names=renewed.distinct())
+        copied = store_rows.file_checksums(copy.read_whole(strict=False))
+        if bad := store_rows.file_checksums(rows).subtract(copied).first():
             raise VerificationError(f"The copy of {bad.file_name} doesn't match the store")
 
-    backup.rewrite(content, check=check)
+
+def back_up_changes(store: ResultStore, backup: ResultStore) -> DataFrame:
+    """Copy only the files that the backup lacks or has with other rows, and report on every file.
+
+    The ``action`` is "copied", "replaced", "skipped" for an intact copy, or "kept" for a file that
+    only the backup has. Rows that maintenance has moved have no file of their own, so if some of
+    those have changed, the whole backup is renewed.
+    """
+    status = F.col("status")
+    action = (
+        F.when(status == "not_backed_up", "copied")
+        .when(status == "differs", "replaced")
+        .when(status == "same", "skipped")
+        .otherwise("kept")
+    )
+    compared = store_rows.compare_files(store.read_whole(), backup.read_whole(strict=False))
+    compared = materialize(compared.withColumn("action", action))
+    is_written = F.col("action").isin("copied", "replaced")
+    changed = compared.where(is_written).join(store.csv_files(), "file_name", "left")
+    if changed.where(F.col("uri").isNull()).isEmpty():
+        copy_over(changed, backup)
+    else:
+        back_up(store, backup)
+
+    after = backup.read_whole(strict=False).groupBy("file_name").count()
+    report = compared.join(after, "file_name", "left").select(
+        "file_name",
+        "action",
+        F.col("backup_rows").alias("rows_before"),
+        F.when(is_written, F.col("store_rows")).otherwise(0).alias("rows_copied"),
+        F.coalesce("count", F.lit(0)).alias("rows_after"),
+    )
+    return materialize(report)
+
+
+def copy_over(csv_files: DataFrame, backup: ResultStore) -> None:
+    """Copy some of a store's files byte for byte, each in one step over any of the same name."""
+    is_unique = F.assert_true(F.count("*") == 1, F.concat(F.lit("Two files are named "), "file_name"))
+    sources = F.when(is_unique.isNull(), F.collect_list("uri")).alias("sources")
+    copy_files(backup.with_paths(csv_files.groupBy("file_name").agg(sources)), backup.location)
 
 
 def restore(store: ResultStore, backup: ResultStore) -> DataFrame:
@@ -43,27 +90,39 @@ def restore(store: ResultStore, backup: ResultStore) -> DataFrame:
 
     ``key_was_missing`` marks the rows of station-months that the store had lost altogether.
     """
-    before = store.read()
-    restored = store.add_files(store_rows.files_missing_from(before, backup.read()))
+    before, label = store.read(), store.new_label()
+    with store.new_part(label) as folder:
+        backup.copy_to(folder, except_names=before.select("file_name").distinct())
+    restored = ResultStore(store.spark, store.find_part(label)).read()
     return store_rows.flag_missing_keys(restored, before)
 
 
+def rehearse_recovery(store: ResultStore, backup: ResultStore, location: str) -> DataFrame:
+    """Rebuild the store from the backup alone, and tell which charts would be lost or differ.
+
+    The rebuilt ``store`` and its ``charts`` are written below a new location.
+    """
+    with files.staged(store.spark, f"{location}/store") as folder:
+        backup.copy_to(folder)
+    points = export_series(ResultStore(store.spark, f"{location}/store"), f"{location}/charts")
+    return compare_charts(chart_series(store_rows.typed(store.read())), points)
+
+
 def compact(store: ResultStore) -> DataFrame:
     """Rewrite the store into few large files, keeping one of each set of identical files.
 
-    Returns the new content, with the number of ``copies`` that each row's file stands for.
+    Further columns count, so two polls with equal statistics both stay. Returns the new content,
+    with the number of ``copies`` that each row's file stands for.
     """
-    rows = store.read()
+    rows = store.read_whole()
     kept_files = materialize(store_rows.distinct_files(rows))
     expected = kept_files.agg(F.sum("file_rows")).first()[0] or 0
-
-    def check(compacted: DataFrame) -> None:
-        if (found := compacted.count()) != expected:
-            raise VerificationError(f"The compacted store has {found} rows instead of {expected}")
-
     kept = join_facts(rows, kept_files.drop("file_rows"), ["file_name"], stored=True)
-    store.rewrite(kept.hint("rebalance"), check=check)
-    return store.read_kept(f"{schemas.STORED_ROWS}, copies bigint")
+    with store.rewriting() as compacted:
+        compacted.move_in(kept.hint("rebalance"))
+        if (found := compacted.moved_rows().count()) != expected:
+            raise VerificationError(f"The compacted store has {found} rows instead of {expected}")
+    return store.moved_rows(f"{schemas.STORED_ROWS}, copies bigint")
 
 
 def recompute_months(store: ResultStore, log: DataFrame, set_aside: ResultStore) -> DataFrame:
@@ -72,22 +131,24 @@ def recompute_months(store: ResultStore, log: DataFrame, set_aside: ResultStore)
     Rows without a valid key move to ``set_aside``. Returns the new content, typed, with the
     ``action`` taken on each row: "replaced", "inserted" or "kept".
     """
-    before = store.read()
+    before = store.read_whole()
     invalid = before.where(~store_rows.has_valid_key())
     if set_aside.live_parts():
         invalid = store_rows.files_missing_from(set_aside.read(), invalid)
-    set_aside.add_files(invalid)
+    set_aside.move_in(invalid)
 
     key = list(schemas.STORE_KEY)
     known = store_rows.keyed(before).select(*key, F.lit("replaced").alias("action")).distinct()
     with cached(monthly_histogram(decode(log))) as histogram:
-        results = summarize_months(histogram).drop("readings").join(known, key, "left")
+        results = summarize_months(histogram).join(known, key, "left")
         results = materialize(results.fillna("inserted", ["action"]))
-    store.rewrite(store_rows.without_months(before, results), added=results)
+    with store.rewriting() as updated:
+        updated.move_in(store_rows.without_months(before, results))
+        updated.append(results.drop("action"))
 
-    added = store.read_appended(f"{schemas.MONTHLY_RESULT}, action string")
-    kept = store_rows.with_types(store.read_kept()).withColumn("action", F.lit("kept"))
-    return added.unionByName(kept.to(added.schema))
+    added = results.drop("readings")
+    kept = store_rows.with_types(store.moved_rows()).withColumn("action", F.lit("kept"))
+    return added.union(kept.select(*(F.col(name).cast(kind) for name, kind in added.dtypes)))
 
 
 def export_typed(store: ResultStore, location: str) -> DataFrame:

@@ -44,7 +44,7 @@ def process_new_messages(topic: Topic, store: ResultStore, progress: ProgressFil
     label = poll_once(topic, progress, append)
     if label is None:
         return empty_frame(store.spark, schemas.MONTHLY_RESULT)
-    return store.read_appended(schemas.MONTHLY_RESULT, label)
+    return store.results(schemas.MONTHLY_RESULT, label)
 
 
 def mark_all_read(topic: Topic, progress: ProgressFile) -> None:

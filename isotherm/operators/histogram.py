@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import is_in_tenths, unsigned_zero
+from isotherm.functions.numbers import is_in_tenths
 from isotherm.operators.ordered import WHOLE, Total, with_totals
 from isotherm.operators.skew import HotKeys
 
@@ -110,7 +110,7 @@ def summarize(histogram: DataFrame, keys: Sequence[str], *extras: Column) -> Dat
         .agg(
             ALL.size().alias("readings"),
             ALL.mean().alias("average_temperature"),
-            _range().alias("temperature_range"),
+            (F.max("temperature") - F.min("temperature")).alias("temperature_range"),
             ALL.median().alias("median_temperature"),
             ALL.mode().alias("mode_temperature"),
             *extras,
@@ -118,23 +118,6 @@ def summarize(histogram: DataFrame, keys: Sequence[str], *extras: Column) -> Dat
     )
 
 
-def summary_aggregates() -> list[Column]:
-    """The columns of :func:`summarize` as one aggregation over finite readings, for streams.
-
-    Streams allow no windows. The median and mode aggregates keep the same value counts in their
-    state instead. Spark's mode takes the lowest of tied values, hence the two negations.
-    """
-    temperature = unsigned_zero(F.col("temperature"))
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY temperature)")
-    return [
-        F.count("*").alias("readings"),
-        F.avg(temperature).alias("average_temperature"),
-        unsigned_zero(_range()).alias("temperature_range"),
-        unsigned_zero(median).cast("float").alias("median_temperature"),
-        unsigned_zero(-F.mode(-temperature, deterministic=True)).alias("mode_temperature"),
-    ]
-
-
 def mode_by(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The most frequent value of any column in any groups; the highest value wins a tie.
 
@@ -152,7 +135,3 @@ def mode_by(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.max_by("tied_values", "mode_count").alias("tied_values"),
         F.sum(F.col("mode_count") * F.col("tied_values")).alias("rows"),
     )
-
-
-def _range() -> Column:
-    return F.max("temperature") - F.min("temperature")

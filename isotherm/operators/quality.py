@@ -134,14 +134,14 @@ def spikes(readings: DataFrame, jump: float = SPIKE_JUMP) -> DataFrame:
     return (
         clean_series(readings)
         .with_neighbours("temperature")
-        .where(_is_spike(jump))
+        .where(is_spike(jump))
         .select("reading_id", *MEASUREMENT, *_SIDES)
     )
 
 
 def cleaned_monthly_statistics(readings: DataFrame, jump: float = SPIKE_JUMP) -> DataFrame:
     """The four statistics per station and month, without repeats, markers and spikes."""
-    sound = clean_series(readings).with_neighbours("temperature").where(~_is_spike(jump))
+    sound = clean_series(readings).with_neighbours("temperature").where(~is_spike(jump))
     return summarize_months(materialize(monthly_histogram(sound)))
 
 
@@ -247,7 +247,7 @@ def copied_station_groups(readings: DataFrame, min_readings: int = 20) -> DataFr
     )
 
 
-def _is_spike(jump: float) -> Column:
+def is_spike(jump: float = SPIKE_JUMP) -> Column:
     """Whether a reading stands out from both its neighbours; never null."""
     rises = [F.col("temperature").cast("double") - F.col(side).cast("double") for side in _SIDES]
     stands_out = ((rises[0] > jump) & (rises[1] > jump)) | ((rises[0] < -jump) & (rises[1] < -jump))

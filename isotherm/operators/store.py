@@ -11,6 +11,9 @@ from isotherm.schemas import STATISTICS, STORE_CELLS
 
 MONTH_KEY = ("station_id", "year_month")
 
+# What makes up a file's content. The further columns count wherever rows come with them.
+_CONTENT = (*STORE_CELLS, "extras")
+
 
 def has_valid_key() -> Column:
     """Whether a row names a station, a month, and that month's year; never null."""
@@ -112,9 +115,10 @@ def files_missing_from(other: DataFrame, stored: DataFrame) -> DataFrame:
 
 def compare_files(store: DataFrame, backup: DataFrame) -> DataFrame:
     """Per file name: its rows on either side, the rows without a partner, and a ``status``."""
-    row = ["file_name", *STORE_CELLS]
-    both = store.select(*row, F.lit(True).alias("in_store")).unionByName(
-        backup.select(*row, F.lit(False).alias("in_store"))
+    row = ["file_name", *_CONTENT]
+    store, backup = (
+        _as_text(rows).select(*row, F.lit(in_store).alias("in_store"))
+        for rows, in_store in ((store, True), (backup, False))
     )
     surplus = F.col("store_rows") - F.col("backup_rows")
     status = (
@@ -124,7 +128,8 @@ def compare_files(store: DataFrame, backup: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        both.groupBy(*row)
+        store.union(backup)
+        .groupBy(*row)
         .agg(
             F.count_if("in_store").alias("store_rows"),
             F.count_if(~F.col("in_store")).alias("backup_rows"),
@@ -142,15 +147,16 @@ def compare_files(store: DataFrame, backup: DataFrame) -> DataFrame:
 
 def file_checksums(stored: DataFrame) -> DataFrame:
     """Per file: its number of rows and a checksum of them, without shuffling the rows."""
-    totals = F.count("*").alias("file_rows"), checksum(*STORE_CELLS).alias("checksum")
-    return stored.groupBy("file_name").agg(*totals)
+    totals = F.count("*").alias("file_rows"), checksum(*_CONTENT).alias("checksum")
+    return _as_text(stored).groupBy("file_name").agg(*totals)
 
 
 def distinct_files(stored: DataFrame) -> DataFrame:
     """The first file of each content, with its ``file_rows`` and the number of ``copies``."""
-    contents = stored.groupBy("file_name").agg(
+    by_file = _as_text(stored).groupBy("file_name")
+    contents = by_file.agg(
         F.count("*").alias("file_rows"),
-        multiset_fingerprint(*STORE_CELLS).alias("content"),
+        multiset_fingerprint(*_CONTENT).alias("content"),
         F.min("written_at").alias("written_at"),
     )
     first = F.min(F.struct("written_at", "file_name"))["file_name"]
@@ -170,6 +176,13 @@ def flag_missing_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return flagged.fillna(True, ["key_was_missing"]).drop("key")
 
 
+def _as_text(stored: DataFrame) -> DataFrame:
+    """Spell out the ``extras`` as one text, which is null if a row has none."""
+    if "extras" not in stored.columns:
+        return stored.withColumn("extras", F.lit(None).cast("string"))
+    return stored.withColumn("extras", F.nullif(F.to_json(F.sort_array("extras")), F.lit("[]")))
+
+
 def _key_numbers() -> dict[str, Column]:
     types = {"station_id": "bigint", "year": "int"}
     return {name: F.col(name).try_cast(number_type) for name, number_type in types.items()}

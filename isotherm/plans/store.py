@@ -1,13 +1,16 @@
 """Looking into the result store, and looking after it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.jobs import maintenance
 from isotherm.operators import store
 from isotherm.sources.data_folder import read_messages, read_table
-from isotherm.sources.result_store import ResultStore
+from isotherm.sources.result_store import ResultStore, usable_name
 from isotherm.workspace import scratch_folder
 
+_TABLES = ("stored_months", "backup_months")
+
 
 def typed_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the store its schema back, and count the cells of each row that don't fit."""
@@ -63,6 +66,29 @@ def restore_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.restore(results, _working_store(spark, data_dir, "backup_months"))
 
 
+def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a backup of only the missing and damaged CSV files does with each file."""
+    report = maintenance.back_up_changes(*(_csv_store(spark, data_dir, table) for table in _TABLES))
+    in_store, in_backup = (read_table(spark, data_dir, table) for table in _TABLES)
+    names = in_store.union(in_backup).select("file_name").distinct()
+    report = report.withColumnRenamed("file_name", "written_as")
+    return names.join(report, usable_name(F.col("file_name")) == F.col("written_as")).drop("written_as")
+
+
+def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which charts would be lost, or look different, if the store were rebuilt from the backup."""
+    results = _working_store(spark, data_dir, "stored_months")
+    backup = _csv_store(spark, data_dir, "backup_months")
+    return maintenance.rehearse_recovery(results, backup, scratch_folder(spark))
+
+
+def _csv_store(spark: SparkSession, data_dir: str, table: str) -> ResultStore:
+    """One of the tables as the folder of CSV files that it was read from."""
+    results = ResultStore(spark, f"{scratch_folder(spark)}/{table}")
+    results.write_files(read_table(spark, data_dir, table))
+    return results
+
+
 def _working_store(spark: SparkSession, data_dir: str, table: str) -> ResultStore:
     """A store that starts out as one of the tables and takes its changes in a scratch folder."""
     location = f"{scratch_folder(spark)}/{table}"

@@ -12,6 +12,7 @@ from isotherm.sources.data_folder import (
     replay_table,
 )
 from isotherm.sources.topic import FolderTopic
+from isotherm.streaming.archiving import TopicArchiver
 from isotherm.streaming.charts import ChartRefresher
 from isotherm.streaming.closing import MonthCloser
 from isotherm.streaming.deliveries import DeliveryPublisher
@@ -24,6 +25,8 @@ from isotherm.streaming.measurements import (
 )
 from isotherm.streaming.monitoring import IngestRates, StationSessions, TopicBursts
 from isotherm.streaming.polls import PollProcessor
+from isotherm.streaming.service import retrying
+from isotherm.streaming.spikes import SpikeAlerts
 from isotherm.workspace import scratch_folder
 
 
@@ -113,3 +116,18 @@ def stream_close_months(spark: SparkSession, data_dir: str) -> DataFrame:
     service = MonthCloser(spark, scratch_folder(spark))
     service.catch_up(replay_table(spark, data_dir, "readings"))
     return service.result()
+
+
+def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spikes on the live topic whose alerts no late or corrected message has withdrawn."""
+    service = SpikeAlerts(spark, scratch_folder(spark))
+    service.catch_up(replay_in_batches(spark, data_dir, "live_messages", batches=3))
+    return service.result()
+
+
+def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every raw message of the topic, and take stock by partition and day."""
+    service = TopicArchiver(spark, scratch_folder(spark))
+    stream = replay_in_batches(spark, data_dir, "topic_messages", batches=3)
+    retrying(lambda: service.catch_up(stream))
+    return service.result()

@@ -32,6 +32,7 @@ STORED_ROWS = f"file_name string, {STORE_CELL_FIELDS}, written_at timestamp_ntz"
 TABLES = {
     "readings": READINGS,
     "topic_messages": MESSAGE_LOG,
+    "live_messages": MESSAGE_LOG,
     "saved_offsets": "partition_id bigint, next_offset bigint, saved_at timestamp_ntz",
     "offset_files": "save_id bigint, consumer_id bigint, saved_at timestamp_ntz, body string",
     "csv_lines": "file_id bigint, line_no bigint, line_text string",

@@ -1,12 +1,13 @@
 """The archive of measurements, with one folder per year."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from isotherm import files, schemas
 from isotherm.operators.readings import with_calendar_keys
 from isotherm.sources.tables import empty_frame
 
-_SCHEMA = f"reading_id bigint, {schemas.MEASUREMENTS}, year int, year_month string"
+_READINGS = f"reading_id bigint, {schemas.MEASUREMENTS}"
 
 
 class YearArchive:
@@ -16,17 +17,19 @@ class YearArchive:
     without a time have a folder of their own, Spark's default partition.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, columns: str = _READINGS):
         self.spark = spark
         self.location = location
+        self._columns = StructType.fromDDL(columns).names
+        self._schema = f"{columns}, year int, year_month string, load int"
 
-    def write_years(self, readings: DataFrame) -> None:
-        """Replace the years that occur in ``readings``. Nothing is shuffled."""
+    def write_years(self, rows: DataFrame) -> int:
+        """Replace the years that occur in the rows, without a shuffle; return the load's number."""
         loads = files.glob(self.spark, f"{self.location}/load=*")
         number = int(loads[-1].rpartition("=")[2]) + 1 if loads else 1
-        keyed = with_calendar_keys(readings.select("reading_id", *schemas.MEASUREMENT))
         with files.staged(self.spark, f"{self.location}/load={number:06d}") as folder:
-            keyed.write.partitionBy("year").parquet(folder)
+            with_calendar_keys(rows.select(self._columns)).write.partitionBy("year").parquet(folder)
+        return number
 
     def year_folders(self) -> list[str]:
         """The current folder of each year."""
@@ -34,10 +37,14 @@ class YearArchive:
         return list({path.rpartition("/")[2]: path for path in oldest_first}.values())
 
     def read(self) -> DataFrame:
-        """All readings. A filter on ``year`` opens only that year's folder."""
-        nothing = empty_frame(self.spark, _SCHEMA)
+        """All rows. A filter on ``year`` opens only that year's folder."""
+        return self.read_with_loads().drop("load")
+
+    def read_with_loads(self) -> DataFrame:
+        """All rows, each with the number of the ``load`` that wrote it."""
+        nothing = empty_frame(self.spark, self._schema)
         folders = self.year_folders()
         if not folders:
             return nothing
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.location)
+        reader = self.spark.read.schema(self._schema).option("basePath", self.location)
         return reader.parquet(*folders).select(nothing.columns)

@@ -12,13 +12,15 @@ from isotherm.functions.numbers import floor_div
 from isotherm.functions.times import in_utc
 from isotherm.operators.ordered import BEFORE
 from isotherm.operators.skew import join_facts, spread
-from isotherm.sources.named_files import write_named_files
+from isotherm.sources.named_files import write_text_files
 from isotherm.sources.tables import file_stream
 from isotherm.workspace import materialize
 
 # Characters that a text reader takes for a line's end, or for a byte order mark.
 _NOT_TEXT = "[\r\n\ufeff]"
 
+_LINES_PER_PIECE = 65_536
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all files at or below a folder.
@@ -54,29 +56,24 @@ def number_lines(text: DataFrame) -> DataFrame:
     return spread(numbered.select("file_id", line_no, "line_text"), "file_id", "line_no")
 
 
-def deliver_files(lines: DataFrame, folder: str, max_lines: int = 65_536) -> None:
-    """Turn archived lines back into files, each of which appears whole in a folder.
+def deliver_files(lines: DataFrame, folder: str) -> None:
+    """Turn archived lines back into files, each of which appears whole, however long it is.
 
-    A delivery longer than ``max_lines`` becomes several files with the same header, so that no task
-    has to write all of it. One whose header was lost is left out, or a row would be taken for one.
+    A delivery whose header was lost is left out, or one of its rows would be taken for a header.
     """
-    line_no, text = F.col("line_no"), F.regexp_replace("line_text", _NOT_TEXT, "\ufffd")
-    headers = lines.where(line_no == 1).select("file_id", text.alias("header"))
-    path = F.format_string("%d_%d.csv", "file_id", floor_div(line_no, max_lines))
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, text.alias("text"))))["text"]
-    (
-        join_facts(lines.where(line_no > 1), headers, ["file_id"])
-        .withColumn("path", path)
-        .transform(spread, "path")
-        .groupBy("path")
-        .agg(F.concat_ws("\n", F.first("header"), in_order).cast("binary").alias("content"))
-        .transform(write_named_files, folder)
+    with_header = lines.where(F.col("line_no") == 1).select("file_id")
+    complete = join_facts(lines, with_header, ["file_id"], "left_semi").select(
+        F.format_string("%d.csv", "file_id").alias("path"),
+        floor_div(F.col("line_no"), _LINES_PER_PIECE).alias("piece"),
+        F.col("line_no").alias("place"),
+        F.regexp_replace("line_text", _NOT_TEXT, "\ufffd").alias("text"),
     )
+    write_text_files(complete, folder)
 
 
 def delivered_file_number(path: Column) -> Column:
     """The numeric ``file_id`` in the path of a file written by :func:`deliver_files`."""
-    return F.substring_index(F.substring_index(path, "/", -1), "_", 1).try_cast("bigint")
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1).try_cast("bigint")
 
 
 def _with_splits(text: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.histogram import merge_counts
-from isotherm.operators.skew import rows_with_keys
 from isotherm.schemas import HISTOGRAM, STATION_MONTH
-from isotherm.sources.parts import PARTS_BEFORE_FOLDING, PartTable
+from isotherm.sources.history import HistoryTable
+from isotherm.sources.parts import PARTS_BEFORE_FOLDING
 
 
 class HistogramTable:
@@ -18,7 +18,7 @@ class HistogramTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, fold_after: int = PARTS_BEFORE_FOLDING):
-        self.parts = PartTable(spark, location, f"{HISTOGRAM}, year int")
+        self.parts = HistoryTable(spark, location, f"{HISTOGRAM}, year int")
         self.fold_after = fold_after
 
     def add(self, histogram: DataFrame, label: str) -> None:
@@ -27,16 +27,17 @@ class HistogramTable:
             self.parts.rewrite(with_year(merge_counts(self.parts.read(), STATION_MONTH)))
         self.parts.append(with_year(histogram), label)
 
-    def counts_of(self, wanted: DataFrame) -> DataFrame:
-        """The histogram so far of the keys that occur in a frame of nothing but keys."""
-        if not self.parts.live_parts():
-            return self.parts.read([])
-        return merge_counts(rows_with_keys(self.parts.read(), wanted), STATION_MONTH)
+    def added(self, label: str) -> DataFrame:
+        """The histogram that was added under a label, with its ``year``."""
+        return self.parts.read([self.parts.find_part(label)])
 
     def changed_by(self, label: str, keys: Sequence[str]) -> DataFrame:
         """The histogram so far of the keys that were added to under a label."""
-        added = self.parts.read([self.parts.find_part(label)])
-        return added if self.parts.holds_only(label) else self.counts_of(added.select(*keys))
+        added = self.added(label)
+        if self.parts.holds_only(label):
+            return added
+        counts = self.parts.matching(added.select(*keys), self.parts.years_of(label))
+        return merge_counts(counts, STATION_MONTH)
 
 
 def with_year(histogram: DataFrame) -> DataFrame:

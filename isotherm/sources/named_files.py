@@ -1,40 +1,124 @@
-"""A sink for very many small files whose names matter, such as charts.
+"""Sinks for very many files whose names matter, such as charts.
 
 Spark's writers choose file names themselves and commit folders one after another. Here each task
 puts its own files in place, so the sink scales with the cluster.
 """
 
+import hashlib
+import os
 import posixpath
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotherm import files
-from isotherm.workspace import materialize
+from isotherm.operators.skew import spread
+from isotherm.workspace import materialize, shared_folder
+
+_BLOCK_BYTES = 1 << 20
 
 
 def write_named_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to its ``path`` below a folder; return the other columns.
 
-    A file of the same name is replaced in one step, so retried tasks and reruns are harmless.
+    A file of the same name is replaced in one step, so retried tasks and reruns are harmless. A
+    name that ends in ``.gz`` or the like gets that compression.
+    """
+    write = partial(_write, files.full_uri(rows.sparkSession, folder))
+    return materialize(rows.mapInArrow(write, rows.drop("content").schema))
+
+
+def copy_files(copies: DataFrame, folder: str) -> None:
+    """Stream the bytes of each row's ``sources``, an array of URIs, to its ``path`` below a folder.
+
+    A file is read back and compared with its sources before it replaces any of the same name. On a
+    local disk, the copy of a single source also keeps its modification time.
+    """
+    copy = partial(_copy, files.full_uri(copies.sparkSession, folder))
+    copied = spread(copies.select("path", "sources"), "path").mapInArrow(copy, "path string")
+    copied.write.format("noop").mode("append").save()
+
+
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Write the ``text`` of lines to their ``path``, ordered by ``piece`` and then by ``place``.
+
+    The pieces of a long file are written by many tasks and then joined, so it still appears whole.
     """
-    uri = files.full_uri(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
-    return materialize(rows.mapInArrow(partial(_write, uri), rows.drop("content").schema))
+    spark = lines.sparkSession
+    texts = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    extension = F.regexp_extract("path", r"\.\w{1,8}\z", 0)
+    piece_name = F.format_string("%s-%d%s", F.sha1("path"), "piece", extension)
+    pieces = (
+        spread(lines, "path", "piece")
+        .groupBy("path", "piece")
+        .agg(F.concat_ws("\n", texts, F.lit("")).cast("binary").alias("content"))
+        .withColumns({"whole": F.col("path"), "path": piece_name})
+    )
+    with files.temporary_folder(spark, shared_folder(spark)) as staging:
+        source = F.concat(F.lit(f"{files.full_uri(spark, staging)}/"), "path").alias("source")
+        sources = F.sort_array(F.collect_list(F.struct("piece", source)))["source"]
+        written = write_named_files(pieces, staging).groupBy("whole").agg(sources)
+        copy_files(written.toDF("path", "sources"), folder)
+
+
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a task reaches a URI, and the path on it."""
+    return FileSystem.from_uri(quote(uri, safe=":/@%").replace("s3a://", "s3://", 1))
 
 
 def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(uri)
+    system, root = file_system(uri)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            target = posixpath.join(root, path)
-            parent = posixpath.dirname(target)
-            draft = posixpath.join(parent, f".{uuid4().hex}.draft")
-            system.create_dir(parent)
-            with system.open_output_stream(draft) as stream:
+            with _draft(system, root, path) as draft, system.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
-            system.move(draft, target)
         yield batch.drop_columns("content")
+
+
+def _copy(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = file_system(uri)
+    for batch in batches:
+        for path, sources in zip(batch["path"].to_pylist(), batch["sources"].to_pylist()):
+            sent, arrived = hashlib.sha256(), hashlib.sha256()
+            with _draft(system, root, path) as draft:
+                with system.open_output_stream(draft, compression=None) as stream:
+                    for source in sources:
+                        for block in _blocks(*file_system(source)):
+                            sent.update(block)
+                            stream.write(block)
+                for block in _blocks(system, draft):
+                    arrived.update(block)
+                if sent.digest() != arrived.digest():
+                    raise OSError(f"The copy of {path} doesn't match its original")
+                if system.type_name == "local" and len(sources) == 1:
+                    modified = FileSystem.get_file_info(*file_system(sources[0])).mtime_ns
+                    os.utime(draft, ns=(modified, modified))
+        yield batch.select(["path"])
+
+
+def _blocks(system: FileSystem, path: str) -> Iterator[bytes]:
+    with system.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            yield block
+
+
+@contextmanager
+def _draft(system: FileSystem, root: str, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which replaces ``path`` if the block succeeds."""
+    target = posixpath.join(root, path)
+    folder, name = posixpath.split(target)
+    draft = posixpath.join(folder, f".{uuid4().hex}.draft{posixpath.splitext(name)[1]}")
+    system.create_dir(folder)
+    yield draft
+    # On a local disk Hadoop keeps a checksum beside a file, and ignores it only if it is empty.
+    if system.type_name == "local" and (checksum := Path(folder, f".{name}.crc")).exists():
+        checksum.write_bytes(b"")
+    system.move(draft, target)

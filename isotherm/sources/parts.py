@@ -5,7 +5,7 @@ a crash changes nothing. Rewriting the whole table starts a new *generation*, wh
 from the moment it is complete::
 
     table/batch-0, table/batch-1                  before any rewrite
-    table/generation-000001/base, .../batch-2     after one
+    table/generations/000001/base, .../batch-2    after one
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,10 +20,15 @@ from isotherm.sources.tables import empty_frame
 
 PARTS_BEFORE_FOLDING = 100
 
-_GENERATION = "generation-"
+_GENERATIONS = "generations"
 _BASE = "base"
 
 
+def label_of(part: str) -> str:
+    """The label of the part at a path."""
+    return part.rpartition("/")[2]
+
+
 class PartFolder:
     """The parts and generations of a table, whatever the format of its files.
 
@@ -45,17 +50,17 @@ class PartFolder:
 
     def holds_only(self, label: str = _BASE) -> bool:
         """Whether one part is the whole table; by default, the part that a rewrite leaves."""
-        return [path.rpartition("/")[2] for path in self.live_parts()] == [label]
+        return [label_of(path) for path in self.live_parts()] == [label]
 
     def superseded(self) -> list[str]:
         """What no new reader needs any more, for a retention policy to expire."""
-        newest = self._generations()[-1:]
-        everything = files.glob(self.spark, f"{self.location}/[!_.]*") if newest else []
-        return [path for path in everything if path not in newest]
+        generations = self._generations()
+        first_parts = files.glob(self.spark, f"{self.location}/[!_.]*") if generations else []
+        return [path for path in first_parts if label_of(path) != _GENERATIONS] + generations[:-1]
 
     def find_part(self, label: str) -> str | None:
         """Where the part with this label is, in whichever generation it was added."""
-        for folder in (self.location, f"{self.location}/{_GENERATION}*"):
+        for folder in (self.location, f"{self.location}/{_GENERATIONS}/[0-9]*"):
             if found := files.glob(self.spark, f"{folder}/{label}"):
                 return found[0]
         return None
@@ -73,12 +78,12 @@ class PartFolder:
     def new_generation(self) -> Iterator[str]:
         """A folder to write to, which replaces the table's content if the block succeeds."""
         newest = self._generations()[-1:]
-        number = int(newest[0].rpartition("-")[2]) + 1 if newest else 1
-        with files.staged(self.spark, f"{self.location}/{_GENERATION}{number:06d}") as folder:
+        number = int(label_of(newest[0])) + 1 if newest else 1
+        with files.staged(self.spark, f"{self.location}/{_GENERATIONS}/{number:06d}") as folder:
             yield f"{folder}/{_BASE}"
 
     def _generations(self) -> list[str]:
-        return files.glob(self.spark, f"{self.location}/{_GENERATION}*")
+        return files.glob(self.spark, f"{self.location}/{_GENERATIONS}/[0-9]*")
 
     def _current(self) -> str:
         return (self._generations() or [self.location])[-1]
@@ -102,12 +107,20 @@ class PartTable(PartFolder):
         """Add rows as one part, unless a part with that label was added before."""
         if label is None or self.find_part(label) is None:
             with self.new_part(label) as folder:
-                rows.write.parquet(folder)
+                self._write(rows, folder)
+
+    def append_any(self, rows: DataFrame, label: str) -> None:
+        """Like :meth:`append`, but write no empty part. The rows must be cheap to compute twice."""
+        if not rows.isEmpty():
+            self.append(rows, label)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table's content; the rows may be derived from that content."""
         with self.new_generation() as folder:
-            rows.write.parquet(folder)
+            self._write(rows, folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
 
 class UpsertTable:

@@ -1,99 +1,294 @@
 """The store of monthly results that polls append to and charts are drawn from."""
 
-from collections.abc import Callable, Sequence
+import csv
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from isotherm import schemas
+from isotherm import files, schemas
 from isotherm.functions.times import in_utc
+from isotherm.operators.skew import join_facts
+from isotherm.sources.named_files import copy_files, write_text_files
 from isotherm.sources.parts import PartFolder
-from isotherm.sources.tables import empty_frame, write_csv
+from isotherm.sources.tables import CSV_DIALECT, empty_frame, write_csv
+from isotherm.workspace import materialize
+
+_WHOLE_ROWS = f"{schemas.STORED_ROWS}, extras array<struct<name: string, cell: string>>"
+
+
+class UnreadableFile(ValueError):
+    """A file in a store is not a CSV file of monthly results."""
 
 
 class ResultStore(PartFolder):
-    """A folder of CSV files with headers, whose first seven columns are the month's key and
-    statistics. Any flat folder of such files is a store.
+    """A folder of CSV files with headers, whose first seven columns are a month's key and statistics.
 
-    Rows that maintenance moves (compaction, backup, restore) are kept as Parquet files beside
-    them. That preserves even damaged cells exactly, with the name and time of the file they were
-    first written to. A backup is a store too.
+    Any flat folder of such files is a store, whatever their extensions and compression. Further
+    columns are *extras*, and may differ from file to file. A backup is a store too.
 
-    ``seed`` holds stored rows from elsewhere that count as content until the first rewrite.
+    Rows that maintenance takes out of their file are *moved* into Parquet files. That preserves even
+    damaged cells exactly, with the extras and with the name and time of the file. Every reader sees
+    both kinds of row, and a CSV file replaces any moved rows of the same name.
+
+    ``seed`` holds rows from elsewhere that count as moved until the first rewrite. ``only`` is a
+    test of a file's name, and narrows the store to the CSV files that pass it and the moved rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        seed: DataFrame | None = None,
+        only: Callable[[Column], Column] = lambda name: F.lit(True),
+    ):
         super().__init__(spark, location)
         self.seed = seed
+        self.only = only
 
     def read(self) -> DataFrame:
-        """Every row as text, with ``file_name`` and ``written_at``. A missing store is empty."""
-        rows = self._read_as_text(self.live_paths())
-        return rows if self.seed is None or self._generations() else rows.unionByName(self.seed)
+        """Every row's seven cells as text, with ``file_name`` and ``written_at``."""
+        return self._with_moved_rows(self._csv_rows(self.live_paths(), 0).drop("uri", "extras"))
+
+    def read_whole(self, strict: bool = True) -> DataFrame:
+        """What :meth:`read` gives, and the names and cells of each row's ``extras``.
+
+        If ``strict``, a file that doesn't start with the header of a store is an error. Otherwise
+        whatever can be read of it is returned.
+        """
+        paths = self.live_paths()
+        if not paths:
+            return self._with_moved_rows(empty_frame(self.spark, _WHOLE_ROWS))
+        headers = (
+            self._scan(paths, "text", "value string", strict)
+            .where(F.col("_metadata.file_block_start") == 0)
+            .withColumn("place", F.monotonically_increasing_id())
+            .groupBy(F.col("_metadata.file_path").alias("uri"))
+            .agg(F.min_by("value", "place").alias("header"))
+        )
+        layouts = {}
+        for header, uri in headers.groupBy("header").agg(F.min("uri")).collect():
+            names = next(csv.reader([header]), [])
+            if strict and tuple(names[: len(schemas.STORE_CELLS)]) != schemas.STORE_CELLS:
+                raise UnreadableFile(f"{uri} doesn't start with the header of a store")
+            layouts[header] = F.lit(names[len(schemas.STORE_CELLS) :]).cast("array<string>")
+
+        # One cell more than any header names is read, so that overlong lines differ from sound ones.
+        width = max((header.count(",") + 2 for header in layouts), default=0)
+        rows = self._csv_rows(paths if layouts else [], width - len(schemas.STORE_CELLS), strict)
+        names = next(iter(layouts.values()), F.array())
+        if len(layouts) > 1:
+            rows = join_facts(rows, headers, ["uri"])
+            names = F.coalesce(*(F.when(F.col("header") == key, own) for key, own in layouts.items()))
+        rows = rows.withColumn("extras", _named(names, F.col("extras")))
+        return self._with_moved_rows(rows.drop("uri", "header"))
+
+    def results(self, schema: str, label: str | None = None) -> DataFrame:
+        """Cells and extras by name, with declared types: of all rows, or of one appended part."""
+        store = self if label is None else ResultStore(self.spark, self.find_part(label))
+        return store.read_whole().select(*_typed(StructType.fromDDL(schema)))
 
-    def read_appended(self, schema: str, label: str | None = None) -> DataFrame:
-        """The CSV rows with declared types: all of them, or those appended under a label."""
-        paths = self.live_paths() if label is None else [self.find_part(label)]
-        return self._scan(paths, "csv", schema)
+    def csv_files(self) -> DataFrame:
+        """The ``file_name`` and ``uri`` of each CSV file, and its ``path`` below the location."""
+        if not self.live_paths():
+            return empty_frame(self.spark, "file_name string, uri string, path string")
+        uri = F.col("_metadata.file_path").alias("uri")
+        path = F.substr("path", F.lit(len(files.full_path(self.spark, self.location)) + 2))
+        listing = self._scan(self.live_paths(), "binaryFile", None)
+        return listing.select(_file_name(), uri, path.alias("path"))
 
-    def read_kept(self, schema: str = schemas.STORED_ROWS) -> DataFrame:
-        """The rows that maintenance has moved, with any further columns that it noted on them."""
-        return self._scan(self.live_paths(), "parquet", schema)
+    def moved_rows(self, schema: str = _WHOLE_ROWS) -> DataFrame | None:
+        """The rows that are kept outside CSV files, or None if there are no such files."""
+        rows = None
+        if paths := self.live_paths():
+            options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+            rows = self.spark.read.load(paths, "parquet", schema, **options)
+            rows = rows if rows.inputFiles() else None
+        if self.seed is None or self._generations():
+            return rows
+        rows = empty_frame(self.spark, schema) if rows is None else rows
+        return rows.unionByName(self.seed, allowMissingColumns=True)
 
     def append(self, results: DataFrame, label: str | None = None) -> None:
         """Add results as CSV, all or none, unless that label was appended before."""
         if label is None or self.find_part(label) is None:
             with self.new_part(label) as folder:
-                _write_results(results, folder)
+                write_results(results, folder)
 
-    def add_files(self, rows: DataFrame) -> DataFrame:
-        """Take in rows of another store as they are, and return them as read back."""
-        label = self.new_label()
-        with self.new_part(label) as folder:
-            rows.write.parquet(folder)
-        return self._scan([self.find_part(label)], "parquet", schemas.STORED_ROWS)
+    def replace(self, results: DataFrame, key: Sequence[str], new_file: Column) -> None:
+        """Put results in the place of the stored rows with the same key; safe to repeat.
 
-    def rewrite(
-        self,
-        kept: DataFrame | None = None,
-        added: DataFrame | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        A result without such a row joins the file that ``new_file`` names. Only the files concerned
+        are rewritten, each under its own name and in one step.
+        """
+        key = list(key)
+        extras = [name for name in results.columns if name not in schemas.STORE_CELLS]
+        extra_cells = _named(F.lit(extras), F.array(*(F.col(n).cast("string") for n in extras)))
+        rows = results.select(
+            F.struct(*key).alias("key"),
+            new_file.alias("file_name"),
+            *_text_cells(results),
+            extra_cells.alias("extras"),
+        )
+        if not self.live_paths():
+            self.write_files(materialize(rows), extras)
+            return
+        stored = self.read_whole().withColumn("key", F.struct(*_typed(results.select(key).schema)))
+        rows = materialize(rows)
+        outdated = join_facts(stored, rows.select("key"), ["key"], "left_semi", stored=True)
+        outdated = materialize(outdated.select("key", F.col("file_name").alias("home")).distinct())
+        homes = outdated.groupBy("key").agg(F.min("home").alias("home"))
+        rows = rows.join(homes, "key", "left").withColumn("file_name", F.coalesce("home", "file_name"))
+        touched = materialize(rows.select("file_name").union(outdated.select("home")).distinct())
+        others = join_facts(stored, touched, ["file_name"], "left_semi", stored=True)
+        others = others.join(homes, "key", "left_anti")
+        content = materialize(rows.unionByName(others, allowMissingColumns=True))
+        found = content.select(F.explode("extras.name")).dropna().distinct().collect()
+        self.write_files(content, extras + sorted({name for (name,) in found} - {*extras}), touched)
+
+    def write_files(
+        self, rows: DataFrame, extras: Sequence[str] = (), names: DataFrame | None = None
     ) -> None:
-        """Replace the content by stored rows to keep and new results to add.
+        """Write text rows as the CSV files that their ``file_name`` says, replacing any such files.
 
-        ``check`` gets the new content as read back. If it raises, the store stays as it was.
+        ``names`` lists all files to write, if some have no rows. Line breaks in cells are escaped.
         """
+        names = rows.select("file_name").distinct() if names is None else names
+        labels = [F.lit(label) for label in (*schemas.STORE_CELLS, *extras)]
+        cells = [*map(F.col, schemas.STORE_CELLS), *map(_extra, extras)]
+        lines = names.select("file_name", F.lit(-1), _csv_line(labels)).union(
+            rows.select("file_name", F.spark_partition_id(), _csv_line(cells))
+        )
+        lines = lines.toDF("file_name", "piece", "text").withColumn("place", F.lit(0))
+        write_text_files(self.with_paths(lines), self.location)
+
+    def with_paths(self, named: DataFrame) -> DataFrame:
+        """Add the ``path`` below the location at which a ``file_name`` is, or else belongs."""
+        name = usable_name(F.col("file_name"))
+        folder = f"{self._current()}/".removeprefix(self.location).lstrip("/")
+        if self.live_paths():
+            paths = self.csv_files().groupBy("file_name").agg(F.min("path").alias("path"))
+            named = join_facts(named, paths, ["file_name"], "left")
+            return named.withColumn("path", F.coalesce("path", F.concat(F.lit(folder), name)))
+        return named.withColumn("path", F.concat(F.lit(folder), name))
+
+    def copy_to(self, folder: str, except_names: DataFrame | None = None) -> None:
+        """Copy the CSV files byte for byte into a folder, and the moved rows beside them."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if except_names is None:
+                return rows
+            return join_facts(rows, except_names, ["file_name"], "left_anti")
+
+        files.make_folder(self.spark, folder)
+        if self.live_paths():
+            copies = wanted(self.csv_files()).select("file_name", F.array("uri"))
+            copy_files(copies.toDF("path", "sources"), folder)
+        if (moved := self._standing_moved_rows()) is not None:
+            wanted(moved).write.parquet(f"{folder}/{self.new_label()}")
+
+    @contextmanager
+    def rewriting(self) -> Iterator["ResultStore"]:
+        """Yield an empty store to fill and check, which replaces the content if the block succeeds."""
         with self.new_generation() as folder:
-            if kept is not None:
-                kept.write.parquet(f"{folder}/kept")
-            if added is not None:
-                _write_results(added, f"{folder}/added")
-            if check is not None:
-                check(self._read_as_text([folder]))
-
-    def _read_as_text(self, paths: Sequence[str]) -> DataFrame:
-        kept = self._scan(paths, "parquet", schemas.STORED_ROWS)
-        if not paths:
-            return kept
-        appended = self._scan(paths, "csv", schemas.STORE_CELL_FIELDS)
-        written_at = in_utc(F.col("_metadata.file_modification_time")).alias("written_at")
-        return kept.unionByName(appended.select("*", "_metadata.file_name", written_at))
+            yield ResultStore(self.spark, folder)
+            files.make_folder(self.spark, folder)
 
-    def _scan(self, paths: Sequence[str], file_format: str, schema: str) -> DataFrame:
+    def move_in(self, rows: DataFrame) -> None:
+        """Take in rows of another store as they are."""
+        with self.new_part() as folder:
+            rows.write.parquet(folder)
+
+    def _standing_moved_rows(self) -> DataFrame | None:
+        moved = self.moved_rows()
+        if moved is None or not self.live_paths():
+            return moved
+        names = self.csv_files().select("file_name")
+        return moved if names.isEmpty() else join_facts(moved, names, ["file_name"], "left_anti")
+
+    def _with_moved_rows(self, csv_rows: DataFrame) -> DataFrame:
+        moved = self._standing_moved_rows()
+        return csv_rows if moved is None else csv_rows.union(moved.select(csv_rows.columns))
+
+    def _csv_rows(self, paths: Sequence[str], extras: int, strict: bool = True) -> DataFrame:
+        """The rows of the CSV files, with their ``uri`` and an array of so many further cells."""
         if not paths:
-            return empty_frame(self.spark, schema)
-        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_format}"}
-        return self.spark.read.load(list(paths), file_format, schema, header=True, **options)
+            return empty_frame(self.spark, f"{schemas.STORED_ROWS}, extras array<string>, uri string")
+        further = [f"cell_{number}" for number in range(extras)]
+        schema = ", ".join(f"{name} string" for name in (*schemas.STORE_CELLS, *further))
+        return self._scan(paths, "csv", schema, strict).select(
+            _file_name(),
+            *schemas.STORE_CELLS,
+            in_utc(F.col("_metadata.file_modification_time")).alias("written_at"),
+            F.array(*further).cast("array<string>").alias("extras"),
+            F.col("_metadata.file_path").alias("uri"),
+        )
+
+    def _scan(
+        self, paths: Sequence[str], file_format: str, schema: str | None, strict: bool = True
+    ) -> DataFrame:
+        """Every visible file that isn't Parquet counts as CSV, so that none can be overlooked."""
+        options = {"recursiveFileLookup": True, "header": True, "ignoreCorruptFiles": not strict}
+        name = F.col("_metadata.file_name")
+        # A ``nullValue`` that no cell has keeps the reader from taking a quoted "" for null.
+        reader = self.spark.read.options(**CSV_DIALECT, **options, nullValue=uuid4().hex)
+        scan = reader.load(list(paths), file_format, schema)
+        return scan.where(~name.endswith(".parquet") & self.only(name))
+
 
+def usable_name(name: Column) -> Column:
+    """A file name, or its digest if no visible CSV file could have that name."""
+    is_usable = name.rlike(r"^[^_./:\x00][^/:\x00]*\z") & ~name.rlike(r"\.(parquet|_COPYING_)\z")
+    is_usable &= F.octet_length(name) <= 200
+    return F.when(is_usable, name).otherwise(F.concat(F.sha1(name), F.lit(".csv")))
 
-def _write_results(results: DataFrame, folder: str) -> None:
+
+def write_results(results: DataFrame, folder: str) -> None:
     """Write the seven cells first. A row is always one line, so the files stay splittable."""
+    cells = [_on_one_line(cell).alias(name) for cell, name in zip(_text_cells(results), schemas.STORE_CELLS)]
+    extras = [F.col(name).cast("string") for name in results.columns if name not in schemas.STORE_CELLS]
+    write_csv(results.select(*cells, *extras), folder, **CSV_DIALECT)
+
+
+def _text_cells(results: DataFrame) -> list[Column]:
+    cells = {name: F.col(name).cast("string") for name in schemas.STORE_CELLS}
     if dict(results.dtypes)["year"] != "string":
         # With four digits, as readers expect them, even where a mistyped time has fewer.
-        results = results.withColumn("year", F.substring("year_month", 1, 4))
-    cells = [
-        F.translate(F.col(name).cast("string"), "\r\n", "  ").alias(name)
-        for name in schemas.STORE_CELLS
-    ]
-    extras = [name for name in results.columns if name not in schemas.STORE_CELLS]
-    write_csv(results.select(*cells, *extras), folder)
+        cells["year"] = F.substring("year_month", 1, 4)
+    return [cell.alias(name) for name, cell in cells.items()]
+
+
+def _on_one_line(cell: Column) -> Column:
+    """Line breaks become the symbols that Unicode has for them."""
+    return F.translate(cell, "\r\n", "␍␊")
+
+
+def _csv_line(cells: Sequence[Column]) -> Column:
+    fields = F.struct(*(_on_one_line(cell).alias(f"cell_{n}") for n, cell in enumerate(cells)))
+    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return F.to_csv(fields, CSV_DIALECT | untrimmed)
+
+
+def _file_name() -> Column:
+    """Spark gives the name as in a URI, where a plus sign stands for itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _named(names: Column, cells: Column) -> Column:
+    """The cells that aren't null, each with its name."""
+    names, cells = names.cast("array<string>"), cells.cast("array<string>")
+    pairs = F.zip_with(names, cells, lambda name, cell: F.struct(name.alias("name"), cell.alias("cell")))
+    return F.filter(pairs, lambda pair: pair["cell"].isNotNull())
+
+
+def _extra(name: str) -> Column:
+    return F.get(F.filter("extras", lambda extra: extra["name"] == name), 0)["cell"]
+
+
+def _typed(schema: StructType) -> Iterator[Column]:
+    for field in schema:
+        text = F.col(field.name) if field.name in schemas.STORE_CELLS else _extra(field.name)
+        yield text.try_cast(field.dataType).alias(field.name)

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from isotherm import files
 
+# Standard CSV, in which a quote is escaped by doubling it.
+CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
 
 
@@ -38,7 +41,7 @@ def export_csv(frame: DataFrame, location: str) -> DataFrame:
 
     Any text survives. The reader's ``nullValue`` keeps it from taking a quoted "" for null too.
     """
-    dialect = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+    dialect = {**CSV_DIALECT, "lineSep": "\n"}
     write_csv(frame, location, **dialect)
     reader = frame.sparkSession.read.options(multiLine=True, nullValue=uuid4().hex, **dialect)
     return reader.csv(location, frame.schema, header=True, mode="FAILFAST")

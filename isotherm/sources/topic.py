@@ -7,6 +7,7 @@ that a message came from). Both give back ``partition_id``, ``msg_offset``, ``ap
 
 import json
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import Protocol
 from urllib.parse import parse_qs, urlsplit
 
@@ -14,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import files, schemas
+from isotherm.functions.numbers import floor_div
 from isotherm.functions.times import in_utc
 from isotherm.operators import offsets
 from isotherm.sources.parts import PartTable
 from isotherm.sources.progress import positions_frame
-from isotherm.sources.tables import stream_parquet
+from isotherm.sources.tables import small_frame, stream_parquet
+from isotherm.workspace import interim_tables
 
 _SCHEMA = f"{schemas.MESSAGE_LOG}, origin string"
 
-# ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
+# ``monotonically_increasing_id`` starts each task's count at its number times this.
+_IDS_PER_TASK = 1 << 33
 
 # How Kafka's ``startingOffsets`` says "the oldest message still kept".
 _EARLIEST = -2
@@ -53,18 +56,33 @@ class FolderTopic:
         self.partitions = partitions or spark.sparkContext.defaultParallelism
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Let each task fill one partition, which numbers offsets densely without a shuffle."""
-        ends = self._ends()
-        first_free = F.lit([ends.get(partition, 0) for partition in range(self.partitions)])
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        numbered = messages.coalesce(self.partitions).select(
-            F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (first_free[F.spark_partition_id()] + row_in_task).alias("msg_offset"),
-            in_utc(F.current_timestamp()).alias("appended_at"),
-            "payload",
-            "origin",
-        )
-        self.log.append(numbered, label)
+        """Deal the messages to the partitions in turn, with dense offsets and without a shuffle.
+
+        Each input split is first staged by a task of its own, which numbers its rows. The running
+        total of the splits' sizes then gives every message its place, also in a retried task.
+        """
+        label = label or self.log.new_label()
+        if self.log.find_part(label):
+            return
+        split = F.spark_partition_id().cast("bigint")
+        row = F.monotonically_increasing_id() - split * _IDS_PER_TASK
+        with interim_tables(self.spark) as store:
+            staged = store(messages.select("payload", "origin", split.alias("split"), row.alias("row")))
+            sizes = dict(sorted(staged.groupBy("split").count().collect()))
+            *starts, total = accumulate(sizes.values(), initial=0)
+            starts = small_frame(self.spark, "split bigint, start bigint", list(sizes), starts)
+            number = F.col("start") + F.col("row")
+            partition = number % self.partitions
+            first_free = F.lit(self._reserve(total, label))[partition.cast("int")]
+            numbered = staged.join(starts, "split").select(
+                partition.alias("partition_id"),
+                (first_free + floor_div(number, self.partitions)).alias("msg_offset"),
+                in_utc(F.current_timestamp()).alias("appended_at"),
+                "payload",
+                "origin",
+            )
+            if total:
+                self.log.append(numbered, label)
 
     def read(self, start: Mapping[int, int] | None = None) -> DataFrame:
         log = self.log.read()
@@ -77,26 +95,40 @@ class FolderTopic:
             files.make_folder(self.spark, self.log.location)
         return stream_parquet(self.spark, self.log.location, _SCHEMA)
 
-    def _ends(self) -> dict[int, int]:
-        """Each partition's first free offset. A note beside the log saves reading a part twice."""
-        note_file = f"{self.log.location}/_ends.json"
-        note = files.read_json(self.spark, note_file)
-        ends, parts = dict(note.get("ends", [])), self.log.live_parts()
-        if unseen := sorted(set(parts).difference(note.get("parts", []))):
-            ends.update(offsets.log_ends(self.log.read(unseen)).collect())
-            files.replace_json(self.spark, note_file, {"parts": parts, "ends": list(ends.items())})
-        return ends
+    def _reserve(self, count: int, label: str) -> list[int]:
+        """Note the offsets that a publish will use, and return each partition's first one.
+
+        The offsets of the publish before are free again if its part never appeared.
+        """
+        note_file = f"{self.log.location}/_offsets.json"
+        if note := files.read_json(self.spark, note_file):
+            before = dict(note["after" if self.log.find_part(note["label"]) else "before"])
+        else:
+            before = dict(offsets.log_ends(self.log.read()).collect())
+        first_free = [before.get(partition, 0) for partition in range(self.partitions)]
+        after = before | {
+            partition: first + len(range(partition, count, self.partitions))
+            for partition, first in enumerate(first_free)
+        }
+        note = {"label": label, "before": list(before.items()), "after": list(after.items())}
+        files.replace_json(self.spark, note_file, note)
+        return first_free
 
 
 class KafkaTopic:
     """A Kafka topic, through Spark's ``spark-sql-kafka`` package. Delivery is at least once.
 
     Messages carry no key, so a busy station spreads over all partitions; the origin travels as a
-    header. ``partitions`` is the topic's partition count, since Kafka wants a start for each.
+    header. Kafka wants a start for every partition, so unless their number is given as
+    ``partitions``, the broker is asked for it whenever a reader resumes.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, name: str = schemas.TOPIC_NAME, partitions: int = 1
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str = schemas.TOPIC_NAME,
+        partitions: int | None = None,
     ):
         self.spark = spark
         self.servers = servers
@@ -116,11 +148,23 @@ class KafkaTopic:
         options = {**self.reader_options(), "maxOffsetsPerTrigger": batch_size}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
+    def count_partitions(self) -> int:
+        """Ask the broker, through the client that comes with the connector."""
+        settings = self.spark._jvm.java.util.Properties()
+        settings.put("bootstrap.servers", self.servers)
+        admin = self.spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            topics = admin.describeTopics([self.name]).allTopicNames().get()
+            return len(topics[self.name].partitions())
+        finally:
+            admin.close()
+
     def reader_options(self, start: Mapping[int, int] | None = None) -> dict[str, str]:
         """Connector options. ``minPartitions`` lets many tasks share one large partition."""
         starting = "earliest"
         if start:
-            positions = {**dict.fromkeys(range(self.partitions), _EARLIEST), **start}
+            partitions = range(self.partitions or self.count_partitions())
+            positions = {**dict.fromkeys(partitions, _EARLIEST), **start}
             starting = json.dumps({self.name: positions})
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -150,9 +194,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name?partitions=N``; any other address is a folder."""
+    """The topic at ``kafka://host:port/name[?partitions=N]``; any other address is a folder."""
     url = urlsplit(address)
     if url.scheme != "kafka":
         return FolderTopic(spark, address)
-    partitions = int(parse_qs(url.query).get("partitions", ["1"])[0])
+    partitions = next(map(int, parse_qs(url.query).get("partitions", [])), None)
     return KafkaTopic(spark, url.netloc, url.path.strip("/") or schemas.TOPIC_NAME, partitions)

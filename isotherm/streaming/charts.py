@@ -1,6 +1,6 @@
 """The chart service."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm import schemas
@@ -16,15 +16,13 @@ from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import summarize_months
 from isotherm.sources.histograms import HistogramTable, with_year
 from isotherm.sources.parts import PartTable
-from isotherm.streaming.holding import HoldingService
+from isotherm.streaming.holding import HoldingService, Release
 from isotherm.workspace import materialize
 
 _MAX_PAUSE = TOPIC_IDLE_AFTER - TICK
-_SUMMARY = f"slot bigint, first_at timestamp_ntz, last_at timestamp_ntz, {schemas.HISTOGRAM}"
-_REFRESHES = (
-    "refreshed_at timestamp_ntz, station_id bigint, year int, "
-    "new_readings bigint, readings bigint, months int"
-)
+_SPAN = "slot bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+_SUMMARY = f"{_SPAN}, {schemas.HISTOGRAM}"
+_TRAFFIC = f"{_SPAN}, station_id bigint, month date, readings bigint"
 
 
 class ChartRefresher(HoldingService):
@@ -39,7 +37,7 @@ class ChartRefresher(HoldingService):
         self.draw = draw
         self.chart_folder = f"{location}/charts"
         self._histograms = HistogramTable(spark, f"{location}/histograms")
-        self._refreshes = PartTable(spark, f"{location}/refreshes", _REFRESHES)
+        self._traffic = PartTable(spark, f"{location}/traffic", _TRAFFIC)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Unusable messages stay, without a measurement, because they too keep the topic busy."""
@@ -55,22 +53,17 @@ class ChartRefresher(HoldingService):
         return to_spans(batch, keys, "appended_at", _MAX_PAUSE, F.count("*").alias("readings"))
 
     def with_due_time(self, summaries: DataFrame) -> DataFrame:
-        slots = summaries.groupBy("slot").agg(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-        )
+        slots = summaries.groupBy("slot").agg(*_span())
         burst_end = F.max("last_at").over(Window.partitionBy("session"))
         due_times = with_session(slots, [], _MAX_PAUSE).select(
             "slot", (burst_end + interval(TOPIC_IDLE_AFTER)).alias("due_at")
         )
         return join_facts(summaries, due_times, ["slot"])
 
-    def publish(self, due: DataFrame, label: str) -> None:
-        fresh = with_year(due.where(F.col("station_id").isNotNull()))
-        # The log comes first: it needs the counts as they were before these messages.
-        earlier = with_year(self._histograms.counts_of(fresh.select(*CHART)))
-        self._refreshes.append(_refresh_log(fresh, earlier), label)
+    def publish(self, due: DataFrame, release: Release) -> None:
+        label = release.label
+        fresh = due.where(F.col("station_id").isNotNull())
         self._histograms.add(merge_counts(fresh, schemas.STATION_MONTH), label)
-
         results = summarize_months(self._histograms.changed_by(label, CHART)).withColumns(
             {name: as_written(F.col(name)) for name in schemas.STATISTICS}
         )
@@ -78,19 +71,30 @@ class ChartRefresher(HoldingService):
             results = materialize(results)
             write_images(results, self.chart_folder)
         write_series(results, self.chart_folder)
+        traffic = due.groupBy("slot", *schemas.STATION_MONTH)
+        self._traffic.append(traffic.agg(*_span(), F.sum("readings").alias("readings")), label)
 
     def result(self) -> DataFrame:
-        """One row per refresh and chart: its new readings, and all its readings and months."""
-        return self._refreshes.read()
+        """One row per refresh and chart: its new readings, and all its readings and months.
+
+        This is derived from all the traffic that was drawn. Messages that turn up after their burst
+        was taken for over therefore extend it, or unite it with the next, instead of counting as a
+        burst of their own.
+        """
+        traffic = self.with_due_time(self._traffic.read())
+        return _refresh_log(with_year(traffic.where(F.col("station_id").isNotNull())))
+
+
+def _span() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
 
-def _refresh_log(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Running totals per chart. Earlier counts have no ``due_at``, which puts them first."""
+def _refresh_log(traffic: DataFrame) -> DataFrame:
+    """Running totals per chart, from refresh to refresh."""
     so_far = Window.partitionBy(*CHART).orderBy("due_at")
     opens_month = F.row_number().over(Window.partitionBy(*CHART, "month").orderBy("due_at")) == 1
     return (
-        fresh.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(*CHART, "month", "due_at")
+        traffic.groupBy(*CHART, "month", "due_at")
         .agg(F.sum("readings").alias("readings"))
         .repartition(*CHART)
         .withColumn("opens_month", opens_month)
@@ -103,5 +107,4 @@ def _refresh_log(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
             F.sum("new_readings").over(so_far).alias("readings"),
             F.sum("new_months").over(so_far).cast("int").alias("months"),
         )
-        .where(F.col("refreshed_at").isNotNull())
     )

@@ -13,7 +13,7 @@ from isotherm.operators.readings import usable
 from isotherm.operators.statistics import summarize_months
 from isotherm.sources.parts import PartTable
 from isotherm.sources.result_store import ResultStore
-from isotherm.streaming.holding import HoldingService
+from isotherm.streaming.holding import HoldingService, Release
 from isotherm.streaming.service import batch_label
 
 GRACE = timedelta(hours=48)
@@ -49,12 +49,12 @@ class MonthCloser(HoldingService):
     def with_due_time(self, summaries: DataFrame) -> DataFrame:
         return summaries.withColumn("due_at", closes_at(self.grace))
 
-    def publish(self, due: DataFrame, label: str) -> None:
-        self.store.append(summarize_months(merge_counts(due, schemas.STATION_MONTH)), label)
+    def publish(self, due: DataFrame, release: Release) -> None:
+        self.store.append(summarize_months(merge_counts(due, schemas.STATION_MONTH)), release.label)
 
     def result(self) -> DataFrame:
         """The months closed so far."""
-        closed = self.store.read_appended(f"{schemas.MONTHLY_RESULT}, readings bigint")
+        closed = self.store.results(f"{schemas.MONTHLY_RESULT}, readings bigint")
         return closed.select(*schemas.STORE_KEY, "readings", *schemas.STATISTICS)
 
     def _is_in_time(self) -> Column:

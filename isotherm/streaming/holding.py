@@ -2,7 +2,6 @@
 
 from abc import abstractmethod
 from datetime import UTC, datetime, timedelta
-from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +9,31 @@ from pyspark.sql import functions as F
 
 from isotherm import files
 from isotherm.functions.times import time_literal
-from isotherm.operators.lateness import POLL_INTERVAL
 from isotherm.sources.parts import PartTable
 from isotherm.streaming.service import Service, batch_label
+from isotherm.workspace import cached
 
-# How long a message may take from being stamped to being readable.
+# How long a message usually takes at most from being stamped to being readable.
 IN_FLIGHT = timedelta(seconds=10)
 
 # A horizon for a log that has ended: everything in it is due.
 END_OF_TIME = datetime.max
 
+_TIMES = ("horizon", "previous_horizon")
+
 
 class Release(NamedTuple):
-    """One decision to publish: which batches it takes in, and up to when rows are due."""
+    """One decision to publish: which batches it takes in, and up to when rows are due.
+
+    Rows that were already due at the ``previous_horizon`` have come late.
+    """
 
     number: int = 0
     first_batch: int = 0
     next_batch: int = 0
     horizon: datetime = datetime.min
+    previous_horizon: datetime = datetime.min
+    done: bool = False
 
     @property
     def label(self) -> str:
@@ -58,8 +64,8 @@ class HoldingService(Service):
         """Add ``due_at`` to all the summaries that are still unpublished."""
 
     @abstractmethod
-    def publish(self, due: DataFrame, label: str) -> None:
-        """Write the results of due summaries under a label. Must be safe to repeat."""
+    def publish(self, due: DataFrame, release: Release) -> None:
+        """Write the results of due summaries, of which some may be late. Must be safe to repeat."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._inbox.append(self.summarize(batch), batch_label(batch_id))
@@ -75,17 +81,12 @@ class HoldingService(Service):
         while self._inbox.find_part(batch_label(next_batch)):
             next_batch += 1
         horizon = max(horizon or self.current_horizon(started), previous.horizon)
-        release = Release(previous.number + 1, previous.next_batch, next_batch, horizon)
-        if next_batch > previous.next_batch or not self._split(release)[0].isEmpty():
-            record = {**release._asdict(), "horizon": horizon.isoformat()}
-            files.replace_json(self.spark, self._release_file, record)
+        batches = previous.next_batch, next_batch
+        release = Release(previous.number + 1, *batches, horizon, previous.horizon)
+        if next_batch > previous.next_batch or not self._unpublished(release).where("is_due").isEmpty():
+            self._write_down(release)
             self._carry_out(release)
 
-    def serve(self, stream: DataFrame) -> None:
-        while True:
-            self.catch_up(stream)
-            sleep(POLL_INTERVAL.seconds)
-
     def current_horizon(self, catch_up_started: datetime) -> datetime:
         """The time up to which the stream is complete after a catch-up."""
         return catch_up_started - IN_FLIGHT
@@ -95,21 +96,30 @@ class HoldingService(Service):
         record = files.read_json(self.spark, self._release_file)
         if not record:
             return Release()
-        return Release(**{**record, "horizon": datetime.fromisoformat(record["horizon"])})
+        times = {key: datetime.fromisoformat(record[key]) for key in _TIMES}
+        return Release(**record | times)
+
+    def _serve_for_a_while(self, stream: DataFrame) -> None:
+        self.catch_up(stream)
+
+    def _write_down(self, release: Release) -> None:
+        times = {key: getattr(release, key).isoformat() for key in _TIMES}
+        files.replace_json(self.spark, self._release_file, release._asdict() | times)
 
     def _carry_out(self, release: Release) -> None:
-        """The rows that go on waiting are written last, and so mark the release as done."""
-        if release.number and not self._waiting.find_part(release.label):
-            due, waiting = self._split(release)
-            self.publish(due, release.label)
-            self._waiting.append(waiting.drop("due_at"), release.label)
-
-    def _split(self, release: Release) -> tuple[DataFrame, DataFrame]:
-        """What the release before left waiting and the new batches, as due and not yet due."""
+        if release.number and not release.done:
+            with cached(self._unpublished(release)) as summaries:
+                if not (due := summaries.where("is_due")).isEmpty():
+                    self.publish(due.drop("is_due"), release)
+                waiting = summaries.where(~F.col("is_due")).drop("due_at", "is_due")
+                self._waiting.append_any(waiting, release.label)
+            self._write_down(release._replace(done=True))
+
+    def _unpublished(self, release: Release) -> DataFrame:
+        """What the release before left waiting and the new batches, and whether each ``is_due``."""
         batches = range(release.first_batch, release.next_batch)
         paths = [self._inbox.find_part(batch_label(batch_id)) for batch_id in batches]
-        if release.number > 1:
-            paths.append(self._waiting.find_part(Release(release.number - 1).label))
+        if left_waiting := self._waiting.find_part(Release(release.number - 1).label):
+            paths.append(left_waiting)
         summaries = self.with_due_time(self._inbox.read(paths))
-        is_due = F.col("due_at") <= time_literal(release.horizon)
-        return summaries.where(is_due), summaries.where(~is_due)
+        return summaries.withColumn("is_due", F.col("due_at") <= time_literal(release.horizon))

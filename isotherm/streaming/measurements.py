@@ -1,66 +1,66 @@
 """Services that keep tables of the measurements on the topic."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.functions.numbers import unsigned_zero
+from isotherm.functions.times import month_of
 from isotherm.operators import messages
-from isotherm.operators.histogram import summary_aggregates
+from isotherm.operators.histogram import count_values
 from isotherm.operators.readings import plausible
 from isotherm.operators.skew import join_facts
-from isotherm.operators.statistics import labelled
+from isotherm.operators.statistics import summarize_months
+from isotherm.sources.histograms import HistogramTable
 from isotherm.sources.parts import PartTable, UpsertTable
 from isotherm.streaming.service import Service, batch_label
+from isotherm.workspace import cached
 
 
 class QuarantiningService(Service):
-    """Aggregates the usable messages, and puts the others in quarantine in the same batch."""
-
-    stateful = True
+    """Works on the usable messages, and puts the others in quarantine in the same batch."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.quarantine = PartTable(spark, f"{location}/quarantine", schemas.REJECTED_MESSAGES)
 
-    @abstractmethod
-    def aggregate(self, measurements: DataFrame) -> DataFrame:
-        """The streaming aggregation of the usable messages."""
-
-    @abstractmethod
-    def write_changes(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the rows of the aggregation that a batch changed."""
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        changes = self.aggregate(messages.usable_messages(stream))
-        return changes.select(F.struct("*").alias("change")).unionByName(
-            messages.rejected(messages.screen(stream)), allowMissingColumns=True
-        )
+        """Each message's measurement, or else the whole of it as ``rejected``.
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(messages.rejected(batch), batch_label(batch_id))
-        self.write_changes(batch.where(F.col("reason").isNull()).select("change.*"), batch_id)
+        With that among its keys, one aggregation serves both kinds, so messages are decoded once.
+        """
+        screened = messages.screen(stream)
+        rejected = F.when(F.col("reason").isNotNull(), F.struct(*messages.rejected(screened).columns))
+        return screened.select(*schemas.MEASUREMENT, rejected.alias("rejected"))
+
+    def set_rejected_aside(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rejected messages among a batch's cached rows, and return the other rows."""
+        is_usable = F.col("rejected").isNull()
+        self.quarantine.append_any(rows.where(~is_usable).select("rejected.*"), batch_label(batch_id))
+        return rows.where(is_usable).drop("rejected")
 
 
 class LiveStatistics(QuarantiningService):
     """One exact, current row of statistics per station and month.
 
-    The state of a month is its value counts, so a batch costs what its own messages cost.
+    The state is a table of counts with a row per temperature, so a month may have any number of
+    different ones. A batch adds its counts, and only the months that it names are summarized anew.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        self._counts = HistogramTable(spark, f"{location}/histograms")
         self._table = UpsertTable(
             spark, f"{location}/statistics", schemas.COUNTED_MONTHLY_RESULT, schemas.STORE_KEY
         )
 
-    def aggregate(self, measurements: DataFrame) -> DataFrame:
-        return labelled(measurements.groupBy(*schemas.STATION_MONTH).agg(*summary_aggregates()))
-
-    def write_changes(self, changes: DataFrame, batch_id: int) -> None:
-        self._table.upsert(changes, batch_id)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        keyed = batch.withColumn("month", month_of(F.col("measured_at")))
+        with cached(count_values(keyed, [*schemas.STATION_MONTH, "rejected"])) as counts:
+            self._counts.add(self.set_rejected_aside(counts, batch_id), label)
+        changed = self._counts.changed_by(label, schemas.STATION_MONTH)
+        self._table.upsert(summarize_months(changed), batch_id)
 
     def result(self) -> DataFrame:
         """The statistics as of the last batch."""
@@ -75,20 +75,24 @@ class Deduplicator(QuarantiningService):
     is new exactly if it was first and last seen at the same time.
     """
 
+    stateful = True
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._table = PartTable(spark, f"{location}/measurements", schemas.MEASUREMENTS)
 
-    def aggregate(self, measurements: DataFrame) -> DataFrame:
+    def transform(self, stream: DataFrame) -> DataFrame:
+        screened = super().transform(stream)
         temperature = unsigned_zero(F.col("temperature"))
         return (
-            measurements.withColumns({"temperature": temperature, "seen": F.current_timestamp()})
-            .groupBy(*schemas.MEASUREMENT)
+            screened.withColumns({"temperature": temperature, "seen": F.current_timestamp()})
+            .groupBy(*schemas.MEASUREMENT, "rejected")
             .agg((F.min("seen") == F.max("seen")).alias("is_new"))
         )
 
-    def write_changes(self, changes: DataFrame, batch_id: int) -> None:
-        self._table.append(changes.where("is_new").drop("is_new"), batch_label(batch_id))
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self.set_rejected_aside(batch, batch_id)
+        self._table.append_any(changes.where("is_new").drop("is_new"), batch_label(batch_id))
 
     def result(self) -> DataFrame:
         """The distinct measurements so far."""

@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
-from isotherm.functions.times import interval
+from isotherm.functions.times import interval, time_literal
 from isotherm.operators.histogram import count_values, merge_counts, summarize
 from isotherm.operators.lateness import POLL_INTERVAL, poll_start
 from isotherm.operators.messages import usable_messages
+from isotherm.operators.skew import rows_with_keys
 from isotherm.operators.statistics import labelled
 from isotherm.sources.result_store import ResultStore
-from isotherm.streaming.holding import HoldingService
+from isotherm.streaming.holding import HoldingService, Release
+from isotherm.workspace import materialize
 
 _KEYS = ("poll_start", *schemas.STATION_MONTH)
+_STORE_KEY = ("poll_start", *schemas.STORE_KEY)
 
 
 class PollProcessor(HoldingService):
     """Appends to a CSV store the monthly statistics of each ten seconds' messages.
 
     Polls are cut by when messages were sent, not by when they were read. The store therefore looks
-    the same whether the service kept up or had to work through a backlog.
+    the same whether the service kept up or had to work through a backlog. A message that turns up
+    after its poll was published joins it, and the row that it belongs to is replaced.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -36,11 +40,24 @@ class PollProcessor(HoldingService):
     def with_due_time(self, summaries: DataFrame) -> DataFrame:
         return summaries.withColumn("due_at", F.col("poll_start") + interval(POLL_INTERVAL))
 
-    def publish(self, due: DataFrame, label: str) -> None:
-        self.store.append(labelled(summarize(merge_counts(due, _KEYS), _KEYS)), label)
+    def publish(self, due: DataFrame, release: Release) -> None:
+        late = due.where(F.col("due_at") <= time_literal(release.previous_horizon))
+        if release.number > 1 and not late.isEmpty():
+            revised = materialize(self._revised_rows(late))
+            if not revised.isEmpty():
+                self.store.replace(labelled(revised), _STORE_KEY, F.lit(f"{release.label}.csv"))
+                due = due.join(revised, list(_KEYS), "left_anti")
+        self.store.append(labelled(summarize(merge_counts(due, _KEYS), _KEYS)), release.label)
 
     def result(self) -> DataFrame:
         """Everything appended so far."""
         schema = f"{schemas.MONTHLY_RESULT}, poll_start timestamp_ntz, readings bigint"
-        columns = ["poll_start", *schemas.STORE_KEY, "readings", *schemas.STATISTICS]
-        return self.store.read_appended(schema).select(columns)
+        columns = [*_STORE_KEY, "readings", *schemas.STATISTICS]
+        return self.store.results(schema).select(columns)
+
+    def _revised_rows(self, late: DataFrame) -> DataFrame:
+        """The statistics, from all their counts, of the published rows that late counts add to."""
+        additions = late.groupBy(*_KEYS).agg(F.sum("readings").alias("late_readings"))
+        counts = merge_counts(rows_with_keys(self._inbox.read(), late.select(*_KEYS)), _KEYS)
+        totals = summarize(counts, _KEYS).join(additions, list(_KEYS))
+        return totals.where(F.col("readings") > F.col("late_readings")).drop("late_readings")

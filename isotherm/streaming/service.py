@@ -1,15 +1,22 @@
 """What all services share: a folder, a checkpoint, and two ways to run."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
+from time import sleep
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators.lateness import POLL_INTERVAL
 from isotherm.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _STATE = "spark.sql.streaming.stateStore"
 
 # State never expires here, so unless the session says otherwise it is kept on disk.
@@ -61,8 +68,20 @@ class Service(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def serve(self, stream: DataFrame) -> None:
-        """Look for new data every ten seconds, until the process is stopped."""
-        self.start(stream, processingTime=f"{POLL_INTERVAL.seconds} seconds").awaitTermination()
+        """Look for new data every ten seconds, and outlive failures as :func:`retrying` does."""
+        while True:
+            retrying(lambda: self._serve_for_a_while(stream))
+            sleep(POLL_INTERVAL.seconds)
+
+    def _serve_for_a_while(self, stream: DataFrame) -> None:
+        """Run until a failure. One that follows a finished batch starts a new count of attempts."""
+        query = self.start(stream, processingTime=f"{POLL_INTERVAL.seconds} seconds")
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if not query.lastProgress:
+                raise
+            logger.exception("The query failed and will be restarted")
 
     def _write_changes(self, batch: DataFrame, batch_id: int) -> None:
         """Computing a batch is what saves its state: do so exactly once, even on a repeat."""
@@ -71,6 +90,18 @@ class Service(ABC):
             self.write_batch(batch, batch_id)
 
 
+def retrying(action: Callable[[], None], pause: timedelta = POLL_INTERVAL, attempts: int = 5) -> None:
+    """Repeat an action after a pause if it fails, and give up after so many attempts in a row."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return action()
+        except (PySparkException, Py4JError, OSError) as error:
+            if attempt == attempts:
+                raise
+            logger.warning("Attempt %d of %d failed: %s", attempt, attempts, error)
+        sleep(pause.total_seconds())
+
+
 def batch_label(batch_id: int) -> str:
     """The label under which a batch is written."""
     return f"batch-{batch_id}"

@@ -35,6 +35,20 @@ def file_contents(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+@contextmanager
+def off_limits(folder: Path, *patterns: str) -> Iterator[None]:
+    """Expect the block neither to read nor to rewrite some files, which hold zeros meanwhile."""
+    saved = {path: path.read_bytes() for pattern in patterns for path in folder.rglob(pattern)}
+    assert all(any(folder.rglob(pattern)) for pattern in patterns)
+    for path, content in saved.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in saved.items():
+        assert path.read_bytes() == bytes(len(content))
+        path.write_bytes(content)
+    assert {path for pattern in patterns for path in folder.rglob(pattern)} == set(saved)
+
+
 @contextmanager
 def crash(owner: object, method: str, after: bool = False) -> Iterator[None]:
     """Expect the block to die when it calls a method: just before the call, or just after."""

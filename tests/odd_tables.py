@@ -47,6 +47,7 @@ LAYOUTS = {
     "stored_months": _STORE,
     "backup_months": _STORE,
 }
+LAYOUTS["live_messages"] = LAYOUTS["topic_messages"]
 
 # No clock in São Paulo, the zone of the test session, ever showed this time.
 SKIPPED_HOUR = datetime(2016, 10, 16, 0, 30)
@@ -67,6 +68,7 @@ def write(folder: Path, empty: bool = False, seed: int = 0) -> str:
         "wide_readings": _wide_rows(rng),
         "stored_months": stored,
         "backup_months": _backup_rows(stored),
+        "live_messages": _live_messages(random.Random(seed)),
     }
     for name, rows in tables.items():
         write_table(folder, name, [] if empty else rng.sample(rows, len(rows)))
@@ -226,6 +228,18 @@ def _wide_rows(rng):
     return rows + [("2001-01-01 00:00:00", *[None] * 6)]
 
 
+def _live_messages(rng):
+    """Leaping values across New Year, most of them corrected several times."""
+    rows = []
+    for offset in range(600):
+        time = datetime(2016, 12, 20) + timedelta(hours=12 * rng.randrange(50))
+        value = rng.choice([0.0, -0.0, 10.0, 10.5, 21.0, -999])
+        fields = {"timestamp": str(time), "station_id": rng.choice([164, 164, offset % 5])}
+        payload = json.dumps(fields | {"temperature": value}).encode()
+        rows.append((offset % 3, offset, LOG_START + rng.randrange(40) * TICK, payload))
+    return rows
+
+
 def _store_rows(rng):
     keys = [(s, m[:4], m) for s in ("164", "0164", "7") for m in ("2016-10", "2016-12", "2019-01")]
     keys = keys * 4 + [("164", "2015", "2016-10"), ("164\n", "2016", "2016-10"), (None, None, None)]

@@ -1,14 +1,16 @@
 """Batch jobs across reruns and crashes."""
 
+import json
 import os
 from collections import Counter
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from isotherm import schemas
-from isotherm.jobs import end_to_end
+from isotherm.jobs import end_to_end, maintenance
 from isotherm.jobs.archive import merge_into_archive
 from isotherm.jobs.corrections import CorrectedStore
 from isotherm.jobs.ingest import publish_readings, validate_deliveries
@@ -22,7 +24,7 @@ from isotherm.sources.progress import ProgressFile
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.topic import FolderTopic
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, crash, file_contents, frame
+from tests.helpers import bag, crash, file_contents, frame, off_limits
 
 TIME = datetime(2004, 5, 6, 7, 10)
 
@@ -148,11 +150,11 @@ def test_the_whole_run_doubles_nothing_wherever_it_was_stopped(spark, tmp_path):
     run = end_to_end.ChartRun(spark, str(tmp_path))
     with crash(run.topic, "publish", after=True):
         run.run(first)
-    with crash(run.store, "rewrite"):
+    with crash(ResultStore, "replace", after=True):
         run.run(first)
     with crash(run.progress, "advance"):
         run.run(first)
-    with crash(end_to_end, "export_series"):
+    with crash(end_to_end, "write_series"):
         run.run(both)
     points = run.run(both)
 
@@ -160,5 +162,73 @@ def test_the_whole_run_doubles_nothing_wherever_it_was_stopped(spark, tmp_path):
         [(164, 3, 3.0, 5.0, 2.0, 6.0), (7, 1, 5.0, 0.0, 5.0, 5.0)]
     )
     assert bag(run.quarantine.read(), "reason") == Counter([("no_time",)])
-    assert bag(points, "value") == Counter({(3.0,): 1, (2.0,): 1, (6.0,): 1, (5.0,): 3})
+    assert bag(points, "value") >= Counter({(3.0,): 1, (2.0,): 1, (6.0,): 1, (5.0,): 3})
+    drawn = {path.parts[-3]: list(pd.read_csv(path)["value"]) for path in tmp_path.glob("charts/*/*/*")}
+    assert drawn == {"164": [3.0, 2.0, 6.0], "7": [5.0] * 3}
     assert bag(run.backup.read()) == bag(run.store.read())
+
+
+def one_message(spark, time, value):
+    payload = json.dumps({"timestamp": time, "station_id": 164, "temperature": value}).encode()
+    return frame(spark, schemas.MESSAGE_LOG, [(0, 0, TIME, payload)])
+
+
+def several_years(spark):
+    return delivery(spark, 1, "MESS_DATUM,164", *(f"{y}-05-06 07:00:00,1" for y in (2002, 2003, 2004)))
+
+
+def one_more_month(spark):
+    return delivery(spark, 2, "MESS_DATUM,164", "2004-06-01 00:00:00,5", "2004-05-06 08:00:00,3")
+
+
+def lose_and_restore(run):
+    os.rename(f"{run.store.location}/year-2004_0.csv", f"{run.store.location}/.lost")
+    maintenance.restore(run.store, run.backup)
+
+
+def upsert_a_month(run):
+    set_aside = ResultStore(run.spark, f"{run.store.location}-set-aside")
+    maintenance.recompute_months(run.store, one_message(run.spark, "2004-05-09", 9.0), set_aside)
+
+
+def compact_the_store(run):
+    maintenance.compact(run.store)
+
+
+@pytest.mark.parametrize("maintain", [compact_the_store, upsert_a_month, lose_and_restore])
+def test_maintenance_between_two_runs_loses_no_month(spark, tmp_path, maintain):
+    run = end_to_end.ChartRun(spark, str(tmp_path))
+    run.run(several_years(spark))
+    maintain(run)
+    run.run(one_more_month(spark))
+    expected = [("2002-05", 1, 1.0), ("2003-05", 1, 1.0), ("2004-05", 2, 2.0), ("2004-06", 1, 5.0)]
+    for store in (run.store, run.backup):
+        months = store.results("year_month string, readings bigint, average_temperature double")
+        assert bag(months) == Counter(expected)
+
+
+def test_a_further_file_costs_the_run_only_its_own_year(spark, tmp_path):
+    run = end_to_end.ChartRun(spark, str(tmp_path))
+    run.run(several_years(spark))
+    with off_limits(tmp_path, "of_year=200[23]/part*", "year-200[23]_0.csv", "200[23]/*.csv"):
+        points = run.run(several_years(spark).union(one_more_month(spark)))
+    assert set(bag(points, "year_month")) == {("2004-05",), ("2004-06",)}
+
+
+def test_a_correction_costs_only_its_own_year(spark, tmp_path):
+    store = CorrectedStore(spark, str(tmp_path), file_id_type="bigint")
+    store.load(several_years(spark))
+    with off_limits(tmp_path, "of_year=200[23]/part*", "update-1/part*"):
+        store.load(one_more_month(spark))
+    assert bag(store.statistics(), "readings") == Counter({(1,): 3, (2,): 1})
+
+
+def test_a_merge_costs_only_its_own_year(spark, tmp_path):
+    rows = [(year, 164, datetime(year, 5, 6), 1.0, TIME) for year in (2002, 2003, 2004)]
+    readings = frame(spark, schemas.READINGS, rows)
+    merge_into_archive(one_message(spark, "2002-05-06", 2.0), str(tmp_path), readings)
+    with off_limits(tmp_path, "year=200[23]/part*"):
+        merged = merge_into_archive(one_message(spark, "2004-06-01", 5.0), str(tmp_path), readings)
+    assert bag(merged, "temperature", "previous_temperature", "action") == Counter(
+        [(2.0, 2.0, "kept"), (1.0, 1.0, "kept"), (1.0, 1.0, "kept"), (5.0, None, "inserted")]
+    )

@@ -1,17 +1,20 @@
 """Backup, restore, compaction and upsert of stores that are real folders of CSV files."""
 
+import gzip
 import json
 import os
 from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.jobs import maintenance
+from isotherm.plans.sql import expected_sql
+from isotherm.plans.store import recovery_drill
 from isotherm.sources import result_store
 from isotherm.sources.result_store import ResultStore
+from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import bag, crash, file_contents, frame
 
 MAY, JUNE, JULY = (f"164,2004,2004-0{month},1.5,2.0,1.0,1.0" for month in (5, 6, 7))
@@ -35,11 +38,6 @@ def months(store):
     return sorted(bag(store.read(), "file_name", "year_month").elements())
 
 
-def spoil_writes(monkeypatch, store, spoil):
-    rewrite = store.rewrite
-    monkeypatch.setattr(store, "rewrite", lambda kept, check: rewrite(spoil(kept), check=check))
-
-
 def test_a_backup_replaces_damaged_files_and_keeps_lost_ones(store_of, tmp_path):
     store = store_of("store", a=[MAY, MAY], b=[JUNE])
     backup = store_of("backup", a=[JULY], lost=[JULY])
@@ -52,7 +50,7 @@ def test_a_backup_replaces_damaged_files_and_keeps_lost_ones(store_of, tmp_path)
 
 def test_a_bad_copy_never_replaces_the_backup(store_of, monkeypatch):
     store, backup = store_of("store", a=[MAY]), store_of("backup", a=[JULY])
-    spoil_writes(monkeypatch, backup, lambda rows: rows.withColumn("mode_temperature", F.lit("1.")))
+    monkeypatch.setattr(store, "copy_to", store_of("spoiled", a=[MAY[:-1]]).copy_to)
     with pytest.raises(maintenance.VerificationError, match="a.csv"):
         maintenance.back_up(store, backup)
     assert months(backup) == [("a.csv", "2004-07")]
@@ -76,12 +74,13 @@ def test_compaction_drops_replayed_files_and_leaves_one_large_one(store_of):
     kept = bag(maintenance.compact(store), "file_name", "copies")
     assert kept == Counter({("z.csv", 2): 2, ("other.csv", 1): 3})
     assert store.read().count() == 5
-    assert len(store.read().inputFiles()) == 1
+    assert len(store.moved_rows().inputFiles()) == 1
 
 
 def test_compaction_that_loses_a_row_is_not_put_in_place(store_of, monkeypatch):
     store = store_of("store", a=[MAY, JUNE])
-    spoil_writes(monkeypatch, store, lambda rows: rows.limit(1))
+    move_in = ResultStore.move_in
+    monkeypatch.setattr(ResultStore, "move_in", lambda self, rows: move_in(self, rows.limit(1)))
     with pytest.raises(maintenance.VerificationError, match="1 rows instead of 2"):
         maintenance.compact(store)
     assert months(store) == [("a.csv", "2004-05"), ("a.csv", "2004-06")]
@@ -108,3 +107,65 @@ def test_typing_a_store_quarantines_bad_keys_unchanged(spark, store_of, tmp_path
     assert bag(typed) == Counter([("a.csv", 164, 2004, "2004-05", 1.5, 2.0, 1.0, 1.0, 0)])
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert bag(quarantined, *schemas.STORE_CELLS) == Counter([tuple(BAD_KEY.split(","))])
+
+
+def test_files_of_any_extension_are_copied_byte_for_byte(spark, store_of, tmp_path):
+    store, backup = store_of("my store"), ResultStore(spark, str(tmp_path / "backup"))
+    text = f"{','.join(schemas.STORE_CELLS)},note\r\n{MAY},checked\r\n".encode()
+    originals = {"a b+%.csv": text, "b.csv.gz": gzip.compress(text), "C.CSV": text}
+    for name, content in originals.items():
+        (tmp_path / "my store" / name).write_bytes(content)
+    maintenance.back_up(store, backup)
+    report = maintenance.rehearse_recovery(store, backup, str(tmp_path / "drill"))
+    assert file_contents(tmp_path / "drill/store") == originals
+    assert bag(report, "status") == Counter([("same",)])
+    assert bag(backup.read()) == bag(store.read())
+
+
+def test_a_file_that_is_no_result_stops_a_rewrite(store_of, tmp_path):
+    store = store_of("store", a=[MAY])
+    (tmp_path / "store/notes.txt").write_text("not a result")
+    with pytest.raises(result_store.UnreadableFile, match="notes.txt"):
+        maintenance.compact(store)
+
+
+def test_further_columns_count_as_content_and_survive_every_move(spark, store_of):
+    schema = f"{schemas.MONTHLY_RESULT}, poll_start timestamp_ntz, readings bigint"
+    polls = [(164, 2004, "2004-05", 1.5, 2.0, 1.0, 1.0, datetime(2024, 1, day), 3) for day in (1, 2)]
+    store, backup, rebuilt = store_of("store", plain=[MAY]), store_of("backup"), store_of("rebuilt")
+    for poll in (*polls, polls[0]):
+        store.append(frame(spark, schema, [poll]))
+    maintenance.compact(store)
+    maintenance.back_up_changes(store, backup)
+    maintenance.restore(rebuilt, backup)
+    assert bag(rebuilt.results(schema)) == Counter([*polls, (*polls[0][:7], None, None)])
+
+
+def test_an_incremental_backup_touches_only_missing_and_damaged_files(store_of, tmp_path):
+    store = store_of("store", new=[MAY], intact=[MAY, JUNE], damaged=[f"{MAY},3"])
+    backup = store_of("backup", lost=[JULY], intact=[JUNE, MAY], damaged=[f"{MAY},8"])
+    in_store, in_backup = (file_contents(tmp_path / name) for name in ("store", "backup"))
+    actions = {"new": "copied", "intact": "skipped", "damaged": "replaced", "lost": "kept"}
+    report = maintenance.back_up_changes(store, backup)
+    assert {name[:-4]: action for name, action in bag(report, "file_name", "action")} == actions
+    copied = {name: in_store[name] for name in ("new.csv", "damaged.csv")}
+    assert file_contents(tmp_path / "backup") == in_backup | copied
+    assert set(bag(maintenance.back_up_changes(store, backup), "rows_copied")) == {(0,)}
+
+
+def test_a_drill_compares_the_points_of_both_stores(spark, data_dir):
+    live = expected_sql("chart_series_export")
+    expected = f"""
+        SELECT station_id, year,
+               count(if(abs(a.value - b.value) <= 1e-9, 1, NULL))::INTEGER AS same_points,
+               count(if(abs(a.value - b.value) > 1e-9, 1, NULL))::INTEGER AS changed_points,
+               count_if(b.value IS NULL)::INTEGER AS lost_points,
+               count_if(a.value IS NULL)::INTEGER AS extra_points,
+               max(abs(a.value - b.value)) AS max_difference,
+               CASE count(*) WHEN lost_points THEN 'lost' WHEN extra_points THEN 'extra'
+                             WHEN same_points THEN 'same' ELSE 'differs' END AS status
+        FROM ({live}) a FULL JOIN ({live.replace("stored_months", "backup_months")}) b
+        USING (station_id, year, year_month, metric)
+        GROUP BY station_id, year
+    """
+    assert_same_rows(recovery_drill(spark, data_dir).toArrow(), run_sql(expected, data_dir))

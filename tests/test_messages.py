@@ -16,7 +16,7 @@ from isotherm.plans.sql import with_shared_views
 from isotherm.sources.data_folder import read_table
 from isotherm.sources.topic import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, frame
+from tests.helpers import bag, crash, frame
 
 TIME = datetime(2004, 5, 6, 7, 10)
 
@@ -89,6 +89,23 @@ def test_a_folder_topic_numbers_messages_without_holes_across_calls(spark, odd_d
     assert topic.read({0: sizes[0], 1: sizes[1] - 4}).count() == 4 + sizes[2]
 
 
+def test_every_split_is_encoded_by_its_own_task_and_a_failure_uses_up_no_offset(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path), partitions=2)
+    task = F.spark_partition_id().cast("string").alias("origin")
+    messages = spark.range(0, 400, 1, 200).select(F.lit(b"{}").alias("payload"), task)
+    with crash(topic.log, "append"):
+        topic.publish(messages.limit(5))
+    topic.publish(messages)
+    assert len(bag(topic.read(), "origin")) == 200
+    assert bag(topic.read(), "msg_offset") == Counter({(offset,): 2 for offset in range(200)})
+
+
+def test_kafka_is_asked_for_its_partitions_unless_they_are_given(spark, monkeypatch):
+    topic = open_topic(spark, "kafka://broker.example:9092/air")
+    monkeypatch.setattr(topic, "count_partitions", lambda: 2)
+    assert json.loads(topic.reader_options({0: 5})["startingOffsets"]) == {"air": {"0": 5, "1": -2}}
+
+
 def test_a_folder_topic_takes_a_label_only_once(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for _ in range(2):

@@ -119,10 +119,17 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, configure,
     assert all(line.line_text == str(line.line_no) for line in lines)
 
 
-def test_a_long_delivery_becomes_several_files_with_its_header(spark, tmp_path):
-    lines = [(5, 1, "head"), (5, 2, "a"), (5, 3, "b"), (5, 4, "c"), (6, 2, "no header")]
-    deliver_files(frame(spark, schemas.TABLES["csv_lines"], lines), str(tmp_path), max_lines=4)
-    assert file_contents(tmp_path) == {"5_0.csv": b"head\na\nb", "5_1.csv": b"head\nc"}
+def test_a_long_delivery_lands_as_one_file(spark, tmp_path):
+    lines = [(5, number, str(number)) for number in range(1, 70_001)] + [(6, 2, "no header")]
+    deliver_files(frame(spark, schemas.TABLES["csv_lines"], lines), str(tmp_path))
+    assert file_contents(tmp_path) == {"5.csv": b"".join(b"%d\n" % n for n in range(1, 70_001))}
+
+
+def test_interim_tables_last_as_long_as_their_block(spark):
+    with workspace.interim_tables(spark) as store:
+        path = Path(urlsplit(store(spark.range(3)).inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.parent.exists()
 
 
 def test_intermediate_results_are_reliable_checkpoints(spark):

@@ -12,17 +12,21 @@ import pytest
 
 from isotherm import schemas
 from isotherm.operators.messages import decode
-from isotherm.plans.sql import expected_sql
+from isotherm.plans.sql import expected_sql, with_shared_views
+from isotherm.plans.streams import stream_spike_alerts
 from isotherm.sources.csv_files import watch_folder
 from isotherm.sources.data_folder import read_table, table_path
 from isotherm.sources.tables import stream_parquet
 from isotherm.sources.topic import FolderTopic
-from isotherm.streaming import holding, measurements, monitoring
+from isotherm.streaming import measurements, monitoring
+from isotherm.streaming.archiving import TopicArchiver
 from isotherm.streaming.charts import ChartRefresher
 from isotherm.streaming.closing import MonthCloser
 from isotherm.streaming.deliveries import DeliveryPublisher
 from isotherm.streaming.holding import END_OF_TIME
 from isotherm.streaming.polls import PollProcessor
+from isotherm.streaming.service import retrying
+from isotherm.streaming.spikes import SpikeAlerts
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import bag, crash, file_contents
 from tests.odd_tables import as_table
@@ -70,6 +74,7 @@ def assert_result(service, query, data_dir):
         ("stream_record_alerts", measurements.RecordAlerts, "topic_messages"),
         ("stream_ingest_rates", monitoring.IngestRates, "topic_messages"),
         ("stream_topic_bursts", monitoring.TopicBursts, "topic_messages"),
+        ("stream_archive_topic", TopicArchiver, "topic_messages"),
         ("stream_station_sessions", monitoring.StationSessions, "readings"),
     ],
 )
@@ -170,7 +175,7 @@ def test_a_served_processor_polls_every_ten_seconds_by_the_real_clock(spark, tmp
             raise InterruptedError
         feed.drop([message(0, 164, 1.0)])
 
-    monkeypatch.setattr(holding, "sleep", pause)
+    monkeypatch.setattr("isotherm.streaming.service.sleep", pause)
     with pytest.raises(InterruptedError):
         service.serve(feed.stream)
     assert pauses == [10, 10]
@@ -218,3 +223,88 @@ def test_a_running_service_picks_up_messages_as_they_come(spark, tmp_path):
             assert bag(service.result(), "average_temperature") == Counter([(mean,)])
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    ("query", "create"), [("poll_and_append", PollProcessor), ("charts_after_idle", ChartRefresher)]
+)
+def test_a_restart_inside_a_poll_or_burst_changes_nothing(spark, odd_dir, tmp_path, query, create):
+    feed = Feed(spark, tmp_path, "topic_messages")
+    for unordered_piece in feed.thirds(odd_dir):
+        feed.drop(unordered_piece)
+        create(spark, str(tmp_path)).catch_up(feed.stream)
+    assert_result(create(spark, str(tmp_path)), query, odd_dir)
+    assert not (tmp_path / "waiting").exists()
+
+
+@pytest.mark.parametrize("create", [PollProcessor, TopicArchiver])
+def test_a_served_service_outlives_a_failed_read(spark, tmp_path, monkeypatch, create):
+    feed, service = Feed(spark, tmp_path, "topic_messages"), create(spark, str(tmp_path))
+    feed.drop([message(0, 164, 1.0)])
+    (file,), write_batch = feed.folder.iterdir(), service.write_batch
+    content = file.read_bytes()
+    file.write_bytes(bytes(len(content)))
+
+    def pause(seconds):
+        if file.read_bytes() == content:
+            raise KeyboardInterrupt
+        file.write_bytes(content)
+
+    def write_and_end(batch, batch_id):
+        write_batch(batch, batch_id)
+        assert create is PollProcessor, "a query that runs on has to be ended"
+
+    monkeypatch.setattr("isotherm.streaming.service.sleep", pause)
+    monkeypatch.setattr(service, "write_batch", write_and_end)
+    with pytest.raises(KeyboardInterrupt):
+        service.serve(feed.stream)
+    assert service.result().count() == 1
+
+
+def test_the_fifth_failure_in_a_row_is_final(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("isotherm.streaming.service.sleep", pauses.append)
+    with pytest.raises(FileNotFoundError):
+        retrying(lambda: open(""))
+    assert pauses == [10] * 4
+
+
+def test_an_alert_is_raised_at_once_and_withdrawn_by_a_correction(spark, tmp_path):
+    feed, service = Feed(spark, tmp_path, "live_messages"), SpikeAlerts(spark, str(tmp_path))
+
+    def alerts_after(sent_after, *readings):
+        fields = ({"timestamp": time, "station_id": 7, "temperature": v} for time, v in readings)
+        payloads = (json.dumps(each).encode() for each in fields)
+        feed.drop([(n, sent_after, START + sent_after * SECOND, p) for n, p in enumerate(payloads)])
+        with crash(service, "write_batch", after=True):
+            service.catch_up(feed.stream)
+        service.catch_up(feed.stream)
+        return list(bag(service.result(), "temperature", "known_at"))
+
+    assert alerts_after(0, ("2016-12-30", 1.0), ("2016-12-31", 11.5)) == []
+    assert alerts_after(1, ("2017-01-01", 0.0)) == [(11.5, START + SECOND)]
+    assert alerts_after(2, ("2016-12-30", 1.5)) == []
+
+
+def test_the_last_alerts_are_the_spikes_among_the_standing_messages(spark, data_dir):
+    spikes = """
+        SELECT station_id, measured_at, temperature,
+               lag(temperature) OVER series AS previous_temperature,
+               lead(temperature) OVER series AS next_temperature,
+               max(first_sent) OVER (series ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS known_at
+        FROM (
+            SELECT *, min(appended_at) OVER (PARTITION BY station_id, measured_at, temperature)
+                   AS first_sent
+            FROM usable_messages WHERE temperature BETWEEN -90 AND 60
+            QUALIFY 1 = row_number() OVER (PARTITION BY station_id, measured_at
+                                           ORDER BY (appended_at, partition_id, msg_offset) DESC)
+        )
+        WINDOW series AS (PARTITION BY station_id ORDER BY measured_at)
+        QUALIFY measured_at - lag(measured_at) OVER series <= INTERVAL 24 HOUR
+            AND lead(measured_at) OVER series - measured_at <= INTERVAL 24 HOUR
+            AND (temperature::DOUBLE - greatest(previous_temperature, next_temperature) > 10
+                 OR least(previous_temperature, next_temperature) - temperature::DOUBLE > 10)
+    """
+    expected = run_sql(with_shared_views(spikes).replace("topic_messages", "live_messages"), data_dir)
+    assert len(expected) > 5
+    assert_same_rows(stream_spike_alerts(spark, data_dir).toArrow(), expected)
