@@ -74,11 +74,25 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe=":/@%").replace("s3a://", "s3://", 1))
 
 
+@contextmanager
+def drafted(system: FileSystem, root: str, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which replaces ``path`` if the block succeeds."""
+    target = posixpath.join(root, path)
+    folder, name = posixpath.split(target)
+    draft = posixpath.join(folder, f".{uuid4().hex}.draft{posixpath.splitext(name)[1]}")
+    system.create_dir(folder)
+    yield draft
+    # On a local disk Hadoop keeps a checksum beside a file, and ignores it only if it is empty.
+    if system.type_name == "local" and (checksum := Path(folder, f".{name}.crc")).exists():
+        checksum.write_bytes(b"")
+    system.move(draft, target)
+
+
 def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = file_system(uri)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _draft(system, root, path) as draft, system.open_output_stream(draft) as stream:
+            with drafted(system, root, path) as draft, system.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
         yield batch.drop_columns("content")
 
@@ -88,7 +102,7 @@ def _copy(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for path, sources in zip(batch["path"].to_pylist(), batch["sources"].to_pylist()):
             sent, arrived = hashlib.sha256(), hashlib.sha256()
-            with _draft(system, root, path) as draft:
+            with drafted(system, root, path) as draft:
                 with system.open_output_stream(draft, compression=None) as stream:
                     for source in sources:
                         for block in _blocks(*file_system(source)):
@@ -108,17 +122,3 @@ def _blocks(system: FileSystem, path: str) -> Iterator[bytes]:
     with system.open_input_stream(path, compression=None) as stream:
         while block := stream.read(_BLOCK_BYTES):
             yield block
-
-
-@contextmanager
-def _draft(system: FileSystem, root: str, path: str) -> Iterator[str]:
-    """Yield a hidden path to write to, which replaces ``path`` if the block succeeds."""
-    target = posixpath.join(root, path)
-    folder, name = posixpath.split(target)
-    draft = posixpath.join(folder, f".{uuid4().hex}.draft{posixpath.splitext(name)[1]}")
-    system.create_dir(folder)
-    yield draft
-    # On a local disk Hadoop keeps a checksum beside a file, and ignores it only if it is empty.
-    if system.type_name == "local" and (checksum := Path(folder, f".{name}.crc")).exists():
-        checksum.write_bytes(b"")
-    system.move(draft, target)
