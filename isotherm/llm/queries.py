@@ -127,7 +127,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages as they are read back from web archives, in which copies revisit their original."""
     folder = f"{scratch_folder(spark)}/archives"
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    records = warc.page_records(read_table(spark, data_dir, "pages"), min_revisit_bytes=0)
+    warc.write_archives(records, folder)
     return warc.record_index(warc.read_archives(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_intact"
     )

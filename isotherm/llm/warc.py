@@ -1,21 +1,17 @@
-"""Writing pages as web archives, and reading archives as a table of payload chunks.
+"""Web archives, written from and read into a table of payload chunks.
 
-A record of any size is read as rows of ``record_id`` and ``chunk_no`` that carry the digest of the
-payload so far, so no task ever holds a whole record. Tasks open the files themselves, through
-pyarrow's file systems.
+A record of any size is a run of rows with its ``record_id`` and a ``chunk_no``. Both directions stream
+these rows and digest the payload as it passes, so no task holds a whole record, and archives can be
+filtered or rewritten by plain DataFrame operations. Tasks open the files themselves.
 """
 
 import io
-import posixpath
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from isotherm import files
 from isotherm.llm import warc_format
+from isotherm.llm.frames import numbers_below
+from isotherm.sources.named_files import drafted, file_system
 from isotherm.workspace import stored
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
-    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _BUFFER_BYTES = 1 << 16
 _BATCH_BYTES = 8 << 20
@@ -38,7 +36,7 @@ CHUNKS = pa.schema(
         "archive": pa.string(),
         "record_id": pa.string(),
         "record_type": pa.string(),
-        "fields": pa.map_(pa.string(), pa.string()),
+        "warc_header": pa.string(),
         "http_header": pa.binary(),
         "chunk_no": pa.int64(),
         "offset": pa.int64(),
@@ -50,14 +48,16 @@ CHUNKS = pa.schema(
 )
 
 
-def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
-) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
+def page_records(
+    pages: DataFrame,
+    min_revisit_bytes: int = 0,
+    chunk_bytes: int = 1 << 20,
+    captured_at: datetime | None = None,
+) -> DataFrame:
+    """The chunks of a record for each row of ``page_id``, ``url`` and ``html``, ready to write.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is a
-    response and the others revisit it. The id is kept in the field ``Page-ID``. The folder appears
-    only when it is complete, and a retried task replaces its own file.
+    response and the others revisit it. The id is kept in the field ``Page-ID``.
 
     A null html is an empty payload, and a null url is written as ``about:blank``. A page without an
     id comes after all others. Rows that agree in id and payload are written as often as they occur,
@@ -69,7 +69,7 @@ def write_archives(
         F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.octet_length(payload).alias("size"),
-        F.unhex(F.sha1(payload)).alias("digest"),
+        F.sha1(payload).alias("digest"),
     )
     originals = stored(
         pages.where(F.col("size") >= min_revisit_bytes)
@@ -78,21 +78,47 @@ def write_archives(
         .where(F.col("copies") > 1)
     )
     is_revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
-    records = pages.join(originals, "digest", "left").select(
-        "page_id",
-        "url",
-        "size",
-        "digest",
-        _record_id(F.col("page_id")).alias("record_id"),
-        F.when(is_revisit, _record_id(F.col("original"))).alias("refers_to"),
-        F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
+    http_header = F.format_string(_HTTP_HEADER, "size").cast("binary")
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC)
+    fields = {
+        "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
+        "WARC-Record-ID": F.col("record_id"),
+        "WARC-Date": F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}"),
+        "WARC-Target-URI": F.regexp_replace("url", "[\r\n]", "%0A"),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("digest"))),
+        "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original"))),
+        "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
+        "Page-ID": F.col("page_id"),
+        "Content-Type": F.lit("application/http; msgtype=response"),
+        "Content-Length": F.octet_length(http_header).cast("long") + F.octet_length("payload"),
+    }
+    lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+    warc_header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
+    chunks = F.greatest(F.ceil(F.octet_length("payload") / chunk_bytes), F.lit(1))
+    data = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, chunk_bytes)
+    return (
+        pages.join(originals, "digest", "left")
+        .withColumn("payload", F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")))
+        .withColumn("record_id", _record_id(F.col("page_id")))
+        .withColumns({"warc_header": warc_header, "http_header": http_header})
+        .withColumn("chunk_no", numbers_below(chunks))
+        .select("record_id", "warc_header", "http_header", "chunk_no", data.alias("data"))
     )
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    spark = pages.sparkSession
+
+
+def write_archives(chunks: DataFrame, folder: str) -> None:
+    """Write a table of chunks into a new folder, as one ``.warc.gz`` file per partition.
+
+    A record's chunks must follow each other, as they do unless they were shuffled; after a shuffle,
+    partition by ``record_id`` and sort. A record with a missing chunk or a wrong digest fails the
+    job. The folder appears only when it is complete, and a retried task replaces its own file.
+    """
+    spark = chunks.sparkSession
+    chunks = chunks.select("warc_header", "http_header", "chunk_no", "data")
     with files.staged(spark, folder) as staging:
         files.make_folder(spark, staging)
-        write = partial(_write_archive, files.full_uri(spark, staging), date)
-        records.mapInArrow(write, "archive string").write.format("noop").mode("append").save()
+        write = partial(_write_archive, files.full_uri(spark, staging))
+        chunks.mapInArrow(write, "archive string").write.format("noop").mode("append").save()
 
 
 def read_archives(
@@ -100,33 +126,38 @@ def read_archives(
 ) -> DataFrame:
     """The ``.warc`` and ``.warc.gz`` files below a folder, as the table :data:`CHUNKS`.
 
-    A record has a row for every ``chunk_bytes`` of its payload, and one if that is empty. ``digest``
-    is the base32 SHA-1 of the payload up to the end of the row's ``data``. A damaged archive fails
-    the job; unless ``strict`` is off, in which case its rows end with one that has an ``error``.
+    A record has a row for every ``chunk_bytes`` of its payload, and one if that is empty.
+    ``digest`` is the base32 SHA-1 of the payload up to the end of the row's ``data``. A damaged
+    archive fails the job, or if ``strict`` is off ends with a row that has an ``error``.
     """
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be positive.")
     listing = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    paths = listing.format("binaryFile").load(folder).select("path")
-    return paths.mapInArrow(partial(_read_archives, chunk_bytes, strict), from_arrow_schema(CHUNKS))
+    uris = listing.format("binaryFile").load(folder).select("_metadata.file_path")
+    return uris.mapInArrow(partial(_read_archives, chunk_bytes, strict), from_arrow_schema(CHUNKS))
+
+
+def header_field(name: str) -> Column:
+    """The value of a field in the ``warc_header``, or null."""
+    pattern = rf"(?i)\n\Q{name}\E:(?:\r?\n[ \t]|[ \t])*([^\r\n]*)"
+    return F.nullif(F.rtrim(F.regexp_extract("warc_header", pattern, 1)), F.lit(""))
 
 
 def record_index(chunks: DataFrame) -> DataFrame:
     """One row per complete record of a chunk table, with revisits resolved to their responses.
 
-    Returns ``record_id``, ``record_type``, ``page_id``, ``url``, the full payload's ``payload_bytes``
-    and ``payload_digest``, the response's page id as ``refers_to``, and ``is_intact``: whether the
-    digest is the one that the record declares. A revisit whose response is missing gets nulls.
+    Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_bytes`` and
+    ``payload_digest`` of the full payload, the response's page id as ``refers_to``, and whether the
+    declared digest ``is_intact``. A revisit whose response is missing gets nulls.
     """
-    fields = F.col("fields")
     records = stored(
         chunks.where("is_last").select(
             "record_id",
             "record_type",
-            fields["page-id"].try_cast("long").alias("page_id"),
-            fields["warc-target-uri"].alias("url"),
-            fields["warc-payload-digest"].alias("declared"),
-            fields["warc-refers-to"].alias("original_id"),
+            header_field("Page-ID").try_cast("long").alias("page_id"),
+            header_field("WARC-Target-URI").alias("url"),
+            header_field("WARC-Payload-Digest").alias("declared"),
+            header_field("WARC-Refers-To").alias("original_id"),
             (F.col("offset") + F.octet_length("data")).alias("payload_bytes"),
             F.col("digest").alias("payload_digest"),
         )
@@ -147,38 +178,30 @@ def record_index(chunks: DataFrame) -> DataFrame:
 
 def _record_id(page_id: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
-    name = F.md5(F.concat_ws(":", page_id, F.hex("digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    name = F.md5(F.concat_ws(":", page_id, "digest"))
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in the alphabet of RFC 4648, converted 40 bits at a time."""
+    parts = (F.conv(F.substring(sha1, start, 10), 16, 32) for start in (1, 11, 21, 31))
+    digits = F.concat(*(F.lpad(part, 8, "0") for part in parts))
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
-def _write_archive(uri: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_archive(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
-    system, folder = _file_system(uri)
+    system, folder = file_system(uri)
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-    draft = posixpath.join(folder, f".{uuid4().hex}.draft")
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
-        for batch in chain([first], batches):
-            for record, payload in zip(batch.drop_columns("payload").to_pylist(), batch["payload"]):
-                fields = {
-                    "WARC-Type": "revisit" if record["refers_to"] else "response",
-                    "WARC-Record-ID": record["record_id"],
-                    "WARC-Date": date,
-                    "WARC-Target-URI": record["url"],
-                    "WARC-Payload-Digest": f"sha1:{warc_format.base32(record['digest'])}",
-                    "WARC-Refers-To": record["refers_to"],
-                    "WARC-Profile": record["refers_to"] and _REVISIT_PROFILE,
-                    "Page-ID": record["page_id"],
-                    "Content-Type": "application/http; msgtype=response",
-                }
-                content = memoryview(payload.as_buffer())
-                warc_format.write_record(sink, fields, _HTTP_HEADER % record["size"], content)
-    system.move(draft, posixpath.join(folder, name))
+    with drafted(system, folder, name) as draft:
+        with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
+            rows = (row for batch in chain([first], batches) for row in batch.to_pylist())
+            warc_format.write_chunks(sink, rows)
     yield pa.record_batch({"archive": [name]})
 
 
@@ -186,26 +209,20 @@ def _read_archives(
     chunk_bytes: int, strict: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path in batch["path"].to_pylist():
-            yield from _in_batches(_chunk_rows(path, chunk_bytes, strict))
+        for uri in batch["file_path"].to_pylist():
+            yield from _in_batches(_chunk_rows(uri, chunk_bytes, strict))
 
 
-def _chunk_rows(archive: str, chunk_bytes: int, strict: bool) -> Iterator[dict]:
-    system, path = _file_system(quote(archive, safe=":/@"))
+def _chunk_rows(uri: str, chunk_bytes: int, strict: bool) -> Iterator[dict]:
+    system, path = file_system(uri)
     with io.BufferedReader(system.open_input_stream(path), _BUFFER_BYTES) as source:
         try:
             for chunk in warc_format.read_chunks(source, chunk_bytes):
-                yield {
-                    **chunk._asdict(),
-                    "archive": archive,
-                    "record_id": chunk.fields.get("warc-record-id"),
-                    "record_type": chunk.fields.get("warc-type"),
-                    "chunk_no": chunk.number,
-                }
+                yield chunk | {"archive": uri}
         except (warc_format.MalformedArchive, OSError) as error:
             if strict:
-                raise warc_format.MalformedArchive(f"{archive}: {error}") from error
-            yield {"archive": archive, "data": b"", "is_last": False, "error": str(error)}
+                raise warc_format.MalformedArchive(f"{uri}: {error}") from error
+            yield {"archive": uri, "data": b"", "is_last": False, "error": str(error)}
 
 
 def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:

@@ -1,64 +1,53 @@
-"""The WARC 1.1 record format (ISO 28500), written and read as a stream of bounded pieces."""
+"""The WARC record format (ISO 28500), written and read as a stream of bounded chunks."""
 
 import base64
 import hashlib
+import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterator
+from itertools import chain
+from typing import BinaryIO
 
-_LINE_END = b"\r\n"
 _MAX_HEADER_BYTES = 1 << 24
-_WRITE_BYTES = 1 << 20
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _HAS_HTTP_HEADER = ("response", "request", "revisit")
 
 
 class MalformedArchive(ValueError):
-    """An archive is cut short or doesn't follow the format."""
-
-
-class Chunk(NamedTuple):
-    """A piece of a record's payload. ``digest`` covers the payload up to the end of this piece."""
-
-    fields: dict[str, str]
-    http_header: bytes
-    number: int
-    offset: int
-    data: bytes
-    digest: str
-    is_last: bool
-
-
-def base32(digest: bytes) -> str:
-    """A digest as archives spell it."""
-    return base64.b32encode(digest).decode()
-
-
-def write_record(
-    sink: BinaryIO, fields: Mapping[str, object], http_header: bytes, payload: memoryview
-) -> None:
-    """Append a record as a gzip member of its own. Fields that are ``None`` are left out."""
-    fields = {**fields, "Content-Length": len(http_header) + len(payload)}
-    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    lines = [line.replace("\r", "%0D").replace("\n", "%0A") for line in lines]
-    compressor = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_MEMBER)
-    sink.write(compressor.compress("\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + http_header))
-    for start in range(0, len(payload), _WRITE_BYTES):
-        sink.write(compressor.compress(payload[start : start + _WRITE_BYTES]))
-    sink.write(compressor.compress(2 * _LINE_END) + compressor.flush())
-
-
-def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
-    """The payloads of an uncompressed archive. Every record gives at least one chunk.
-
-    Field names are in lower case. Payloads are as stored, in any transfer or content encoding.
-    """
+    """A record is cut short or doesn't follow the format."""
+
+
+def write_chunks(sink: BinaryIO, chunks: Iterator[dict]) -> None:
+    """Write each record as a gzip member of its own, checking its length and digest on the way."""
+    for first in chunks:
+        fields = _parse_fields(first["warc_header"])
+        missing = int(fields["content-length"]) - len(first["http_header"])
+        compressor, digest = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_MEMBER), hashlib.sha1()
+        sink.write(compressor.compress(first["warc_header"].encode() + first["http_header"]))
+        for number, chunk in enumerate(chain([first], chunks)):
+            if (chunk["warc_header"], chunk["chunk_no"]) != (first["warc_header"], number):
+                break
+            sink.write(compressor.compress(chunk["data"]))
+            digest.update(chunk["data"])
+            missing -= len(chunk["data"])
+            if missing <= 0:
+                break
+        declared = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("warc-payload-digest", ""))
+        is_checked = declared and fields.get("warc-type") != "revisit"
+        if missing or (is_checked and declared[1] != _base32(digest.digest())):
+            raise MalformedArchive(f"The chunks don't make up {fields.get('warc-record-id')}.")
+        sink.write(compressor.compress(b"\r\n\r\n") + compressor.flush())
+
+
+def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
+    """The payloads of an uncompressed archive, as stored. Every record gives at least one chunk."""
     while version := source.readline(_MAX_HEADER_BYTES):
         if not version.strip():
             continue
         if not version.startswith(b"WARC/"):
             raise MalformedArchive(f"A record starts with {version[:20]!r}.")
-        fields = _parse_fields(_read_header(source, _MAX_HEADER_BYTES))
+        warc_header = (version + _read_header(source, _MAX_HEADER_BYTES)).decode(errors="replace")
+        fields = _parse_fields(warc_header)
         if not fields.get("content-length", "").isdecimal():
             raise MalformedArchive("A record has no valid Content-Length.")
         size, http_header = int(fields["content-length"]), b""
@@ -74,8 +63,21 @@ def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             if len(data) < end - offset:
                 raise MalformedArchive("The archive ends within a record.")
             digest.update(data)
-            so_far = base32(digest.digest())
-            yield Chunk(fields, http_header, number, offset, data, so_far, end == size)
+            yield {
+                "record_id": fields.get("warc-record-id"),
+                "record_type": fields.get("warc-type"),
+                "warc_header": warc_header,
+                "http_header": http_header,
+                "chunk_no": number,
+                "offset": offset,
+                "data": data,
+                "digest": _base32(digest.digest()),
+                "is_last": end == size,
+            }
+
+
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
 
 
 def _read_header(source: BinaryIO, limit: int) -> bytes:
@@ -83,13 +85,13 @@ def _read_header(source: BinaryIO, limit: int) -> bytes:
     header = bytearray()
     while line := source.readline(limit - len(header)):
         header += line
-        if line in (_LINE_END, b"\n"):
+        if line in (b"\r\n", b"\n"):
             break
     return bytes(header)
 
 
-def _parse_fields(header: bytes) -> dict[str, str]:
-    text = header.decode(errors="replace").replace("\r\n", "\n")
-    lines = text.replace("\n ", " ").replace("\n\t", " ").split("\n")
-    parts = (line.partition(":") for line in lines if line)
+def _parse_fields(header: str) -> dict[str, str]:
+    """The fields of a header under their names in lower case."""
+    lines = header.replace("\r\n", "\n").replace("\n ", " ").replace("\n\t", " ").split("\n")
+    parts = (line.partition(":") for line in lines[1:] if line)
     return {name.lower(): value.strip() for name, _, value in parts}

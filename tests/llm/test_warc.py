@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.llm import warc, warc_format
 from isotherm.llm.frames import rows_frame
@@ -29,7 +30,8 @@ def resource_record(body):
 
 def round_trip(spark, tmp_path, rows, **options):
     folder = str(tmp_path / "web archives")
-    warc.write_archives(with_clashing_columns(rows_frame(spark, PAGES, rows)), folder, **options)
+    pages = with_clashing_columns(rows_frame(spark, PAGES, rows))
+    warc.write_archives(warc.page_records(pages, chunk_bytes=70_000, **options), folder)
     return warc.read_archives(spark, folder, chunk_bytes=100_000)
 
 
@@ -63,6 +65,18 @@ def test_archives_are_plain_gzip_and_hold_a_repeated_payload_once(spark, tmp_pat
     assert len(set(re.findall(rb"WARC-Record-ID: <urn:uuid:[-0-9a-f]{36}>", text))) == 50
 
 
+def test_chunks_can_be_written_again_unless_one_is_missing_or_altered(spark, tmp_path):
+    chunks = round_trip(spark, tmp_path, [(1, "u", "ab" * 150_000), (2, "u", "short")])
+    warc.write_archives(chunks, str(tmp_path / "copy"))
+    copied = warc.read_archives(spark, str(tmp_path / "copy"), chunk_bytes=100_000)
+    assert bag(copied.drop("archive")) == bag(chunks.drop("archive"))
+    altered = chunks.withColumn("data", F.upper("data").cast("binary"))
+    for broken in (chunks.where("chunk_no != 1"), altered):
+        with pytest.raises(Exception, match="don't make up"):
+            warc.write_archives(broken, str(tmp_path / "broken"))
+    assert not (tmp_path / "broken").exists()
+
+
 def test_a_damaged_archive_fails_or_is_reported(spark, tmp_path):
     # The second record is cut short on purpose.
     (tmp_path / "a.warc").write_bytes(resource_record(b"whole") + resource_record(b"cut short")[:-8])
@@ -77,7 +91,7 @@ def test_a_damaged_archive_fails_or_is_reported(spark, tmp_path):
 def test_reading_never_holds_a_whole_record():
     source = io.BytesIO(resource_record(bytes(20_000_000)))
     tracemalloc.start()
-    size = sum(len(chunk.data) for chunk in warc_format.read_chunks(source, 65_536))
+    size = sum(len(chunk["data"]) for chunk in warc_format.read_chunks(source, 65_536))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (size, peak < 1_000_000) == (20_000_000, True)
