@@ -51,6 +51,22 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     return with_fields(ranked.join(F.broadcast(slots), fits, "left"), place, keep=["row.*"])
 
 
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Per ``sequence_id``: its pieces' ``ids`` joined, and their ``doc_ids`` and ``offsets``."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    return (
+        placed.where(F.col("sequence_id").isNotNull())
+        .groupBy("sequence_id")
+        .agg(pieces)
+        .select(
+            "sequence_id",
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+        )
+    )
+
+
 def minimum_slack_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Combinations of lengths that use up the counts, each with the number of bins that it fills.
 

@@ -11,7 +11,7 @@ substrings, and neighbouring windows with one anchor form a *segment*.
    document of every window. Hashes only route; bytes decide.
 4. The repeated stretches return to their shards and are cut out.
 
-A row between two steps holds, as lists, everything that one task has for another.
+A row between two steps holds, as lists, everything that one shard has for another.
 """
 
 import math
@@ -31,13 +31,13 @@ from isotherm.llm import arrays
 from isotherm.llm.burrows_wheeler import MAX_BLOCK_BYTES, smallest_holders
 from isotherm.llm.frames import shuffle_partitions, with_fields
 
-_SHARD_BYTES = 8 << 20
 _MIN_SHARD_BYTES = 1 << 18
+_MAX_SHARDS_PER_TASK = 32
 _BLOCK_BYTES = 1 << 16
 _MAX_SEGMENT_WINDOWS = 64
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
-# An anchor has the number of the task that handles it in its upper half, and a tag in the lower.
+# An anchor has the number of the shard that counts it in its upper half, and a tag in the lower.
 _SEGMENT = np.dtype([("start", "i8"), ("length", "i4"), ("anchor", "i8"), ("doc_id", "i8")])
 
 _COUNTS = "target int, shard int, tags array<int>, counts array<int>, shared array<boolean>"
@@ -59,7 +59,11 @@ class _Layout:
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 50, anchor_length: int = 24, crowd_size: int = 8192
+    docs: DataFrame,
+    min_length: int = 50,
+    anchor_length: int = 24,
+    crowd_size: int = 8192,
+    shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Cut out each byte covered by ``min_length`` bytes that a smaller ``doc_id`` also holds.
 
@@ -69,10 +73,13 @@ def remove_repeats(
 
     Every row is returned. A null text counts as empty, and its ``kept_text`` is null. Rows of one
     ``doc_id`` take nothing from each other, and a row without one neither loses nor takes anything.
-    ``anchor_length`` and ``crowd_size``, the count above which an anchor is split, affect only cost.
+
+    The other parameters affect only the cost. ``crowd_size`` is the count above which an anchor is
+    split. A task needs about twenty times ``shard_bytes`` of memory; larger shards shuffle fewer
+    rows, which matters from some terabytes on.
     """
-    if min(min_length, anchor_length, crowd_size) < 1:
-        raise ValueError("Lengths and the crowd size must be positive.")
+    if min(min_length, anchor_length, crowd_size, shard_bytes) < 1:
+        raise ValueError("Lengths and sizes must be positive.")
     text = F.col("text").cast("string")
     total = docs.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 1
     busy = min(shuffle_partitions(docs), math.ceil(total / _MIN_SHARD_BYTES))
@@ -80,11 +87,12 @@ def remove_repeats(
         window=min_length,
         anchor=min(anchor_length, min_length),
         crowd=min(crowd_size, MAX_BLOCK_BYTES // 2 // (min_length + _MAX_SEGMENT_WINDOWS)),
-        shards=max(busy, math.ceil(total / _SHARD_BYTES)),
+        shards=max(busy, math.ceil(total / shard_bytes)),
     )
+    tasks = max(busy, math.ceil(layout.shards / _MAX_SHARDS_PER_TASK))
 
     def by_target(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(layout.shards, "target").groupBy("target")
+        return rows.repartitionById(tasks, "target").groupBy("target")
 
     others = docs.drop("text")
 

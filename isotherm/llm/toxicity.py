@@ -35,6 +35,7 @@ _JUDGEMENT = "score double, toxic_tokens double, toxic_spans array<struct<start:
 # The prior of the calibration: even odds at one expected toxic token in 300 words, and its slope.
 _EVEN_EVIDENCE = -3.0
 _PRIOR_CALIBRATION = (3.0, 0.0)
+_PRIOR_PRECISION = 8.0
 
 
 class _Words(NamedTuple):
@@ -278,15 +279,16 @@ def _evidence(words: _Words, inside: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Slope and intercept of a logistic regression with a unit Gaussian prior.
+    """Slope and intercept of a logistic regression, whose Gaussian prior steadies a small sample.
 
     Each step uses a bound on the curvature instead of the curvature itself, and so can't diverge.
     """
     inputs = np.column_stack([evidence, np.ones_like(evidence)])
-    step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
+    step = np.linalg.inv(inputs.T @ inputs / 4 + _PRIOR_PRECISION * np.eye(2))
     line = np.array(_PRIOR_CALIBRATION)
     for _ in range(1000):
-        line += step @ (inputs.T @ (is_toxic - _logistic(inputs @ line)) + _PRIOR_CALIBRATION - line)
+        pull = _PRIOR_PRECISION * (_PRIOR_CALIBRATION - line)
+        line += step @ (inputs.T @ (is_toxic - _logistic(inputs @ line)) + pull)
     return line
 
 

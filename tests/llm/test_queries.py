@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from isotherm.llm import queries, statements
+from isotherm.llm import packing, queries, statements, tokens
 from isotherm.sources.data_folder import read_table
 from isotherm.workspace import stored
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.llm.test_toxicity import insulting
 
 PASSAGE = " ".join(f"shared{n}" for n in range(60))
@@ -97,3 +97,14 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest(spark, tables,
     assert list(cut.loc[LATER_HOLDER, ["text", "n_chars"]]) == [rest, len(rest)]
     assert mixed.index.value_counts().max() == 2
     assert list(packed[packed["piece"] == 0].index) == list(mixed.index)
+
+
+def test_assembled_sequences_hold_the_ids_of_their_pieces(spark):
+    docs = documents(spark, [(1, " a" * 4), (2, " b" * 2), (3, None)])
+    pieces = tokens.token_pieces(docs, tokens.default_tokenizer(), max_length=8, end_id=2)
+    sequences = packing.assemble_sequences(packing.pack_sequences(pieces, capacity=8))
+    ids = dict(pieces.select("doc_id", "ids").collect())
+    assert sorted(map(tuple, sequences.collect())) == [
+        (0, ids[1] + ids[2], [1, 2], [0, 5]),
+        (1, ids[3], [3], [0]),
+    ]
