@@ -101,7 +101,7 @@ def sync(spark: SparkSession, store: str, backup_store: str) -> None:
 
 
 def drill(spark: SparkSession, store: str, backup_store: str, output: str) -> None:
-    """Rebuild a store and its charts from the backup alone, and report which charts would differ."""
+    """Rebuild a store from its backup alone, and report which charts would differ."""
     stores = ResultStore(spark, store), ResultStore(spark, backup_store)
     write_csv(maintenance.rehearse_recovery(*stores, output), f"{output}/report")
 

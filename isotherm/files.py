@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and the location as a fully qualified path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(path)
 
@@ -44,6 +44,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any location matches a pattern."""
+    system, path = _resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
+def count_inputs(scan: DataFrame) -> int:
+    """The number of files that a scan has listed, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 def any_of(values: Iterable[object]) -> str:
     """The part of a pattern that matches each of some plain words or numbers."""
     return "{" + ",".join(map(str, values)) + "}"

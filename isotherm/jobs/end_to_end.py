@@ -31,8 +31,8 @@ class ChartRun:
     """All stages and their state, below one folder. ``draw`` adds a picture to each chart's series.
 
     Every stage knows what it has done, so after a stop at any point the run can be repeated, with
-    the same or with further files, and nothing is counted twice. A further file costs only the years
-    that it has measurements of.
+    the same or with further files, and nothing is counted twice. A further file costs only the
+    years that it has measurements of.
     """
 
     def __init__(self, spark: SparkSession, location: str, draw: bool = False):
@@ -48,7 +48,7 @@ class ChartRun:
         self._file_lists = PartTable(spark, f"{location}/published_files", "origin string")
 
     def run(self, lines: DataFrame) -> DataFrame:
-        """Take delivered files through all stages, and return the points of the charts it changed."""
+        """Take delivered files through all stages, and return the changed charts' points."""
         self._publish_new_files(lines)
         points = chart_series(typed(empty_frame(self.spark, schemas.STORED_ROWS)))
 
@@ -84,7 +84,9 @@ class ChartRun:
         store = self._files_of(self.histograms.parts.years_of(label))
         changed = summarize_months(self.histograms.changed_by(label, schemas.STATION_MONTH))
         stations = floor_div(F.col("station_id"), _STATIONS_PER_FILE)
-        store.replace(changed, schemas.STORE_KEY, F.format_string("year-%d_%d.csv", "year", stations))
+        store.replace(
+            changed, schemas.STORE_KEY, F.format_string("year-%d_%d.csv", "year", stations)
+        )
 
         charts = self.histograms.added(label).select(*CHART).distinct()
         results = typed(store.read()).join(charts, list(CHART), "left_semi")

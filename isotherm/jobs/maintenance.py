@@ -31,14 +31,14 @@ def back_up(store: ResultStore, backup: ResultStore, keep_replaced_files: bool =
     the store has every one of its months.
     """
     rows = store.read_whole()
-    renewed = rows.select("file_name")
+    renewed = store.file_names()
     if not keep_replaced_files:
         old_files = store_rows.flag_missing_keys(backup.read(), rows).groupBy("file_name")
         old_files = old_files.agg(F.bool_or("key_was_missing").alias("is_needed"))
-        renewed = renewed.union(old_files.where(~F.col("is_needed")).select("file_name"))
+        renewed = renewed.union(old_files.where(~F.col("is_needed")).select("file_name")).distinct()
     with backup.rewriting() as copy:
         store.copy_to(copy.location)
-        backup.copy_to(copy.location, except_names=renewed.distinct())
+        backup.copy_to(copy.location, except_names=renewed)
         copied = store_rows.file_checksums(copy.read_whole(strict=False))
         if bad := store_rows.file_checksums(rows).subtract(copied).first():
             raise VerificationError(f"The copy of {bad.file_name} doesn't match the store")
@@ -80,7 +80,9 @@ def back_up_changes(store: ResultStore, backup: ResultStore) -> DataFrame:
 
 def copy_over(csv_files: DataFrame, backup: ResultStore) -> None:
     """Copy some of a store's files byte for byte, each in one step over any of the same name."""
-    is_unique = F.assert_true(F.count("*") == 1, F.concat(F.lit("Two files are named "), "file_name"))
+    is_unique = F.assert_true(
+        F.count("*") == 1, F.concat(F.lit("Two files are named "), "file_name")
+    )
     sources = F.when(is_unique.isNull(), F.collect_list("uri")).alias("sources")
     copy_files(backup.with_paths(csv_files.groupBy("file_name").agg(sources)), backup.location)
 
@@ -92,7 +94,7 @@ def restore(store: ResultStore, backup: ResultStore) -> DataFrame:
     """
     before, label = store.read(), store.new_label()
     with store.new_part(label) as folder:
-        backup.copy_to(folder, except_names=before.select("file_name").distinct())
+        backup.copy_to(folder, except_names=store.file_names())
     restored = ResultStore(store.spark, store.find_part(label)).read()
     return store_rows.flag_missing_keys(restored, before)
 

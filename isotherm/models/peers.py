@@ -4,8 +4,9 @@ Likeness is the correlation of month-to-month changes in anomaly, which a level
 one month only. Comparing all pairs is out of reach for a large network, so this is an approximate
 nearest-neighbour search: random hyperplanes give similar series similar signatures, stations that
 are adjacent in signature order become candidates, and every candidate is then scored exactly. After
-that, the neighbours of each station's neighbours are tried until none of them is new (Dong, Charikar
-and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures", 2011).
+that, the neighbours of each station's neighbours are tried until none of them is new (Dong,
+Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures",
+2011).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -32,8 +33,8 @@ _PAIR = ["station_id", "peer_id"]
 def best_peers(monthly: DataFrame, peers: int = 7, orderings: int = 8) -> DataFrame:
     """Per ``station_id``: up to ``peers`` rows of ``peer_id``, ``correlation`` and ``place``.
 
-    ``monthly`` has a ``mean`` per station and ``month``. The search is meant to find at least 95% of
-    the truly best peers; more ``orderings`` give it a better start.
+    ``monthly`` has a ``mean`` per station and ``month``. The search is meant to find at least 95%
+    of the truly best peers; more ``orderings`` give it a better start.
     """
     changes = stored(_monthly_changes(monthly))
     scored = stored(_score(_candidates(changes, orderings), changes))

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.skew import join_facts
-from isotherm.workspace import materialize
+from isotherm.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the nodes of a two-column frame of links: ``node`` and its component's smallest node."""
     one, other = links.columns
-    edges = materialize(
+    edges = stored(
         links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("smaller"))
         .where(F.col("node") != F.col("smaller"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
     centres = edges.select("smaller").distinct().select("smaller", "smaller")
     return edges.union(centres).toDF("node", "component")
 

@@ -237,7 +237,9 @@ def _may_be_unread(positions: DataFrame, max_ranges: int) -> Column:
     first, last = positions.agg(F.min(partition), F.max(partition)).first()
     width = (last - first) // max_ranges + 1
     ranges = positions.groupBy(partition - (partition - first) % width)
-    saved = {start: rest for start, *rest in ranges.agg(F.count("*"), F.min("next_offset")).collect()}
+    saved = {
+        start: rest for start, *rest in ranges.agg(F.count("*"), F.min("next_offset")).collect()
+    }
     tests = [partition < first, partition > last]
     for start in range(first, last + 1, width):
         end, (count, lowest) = min(start + width - 1, last), saved.get(start, (0, 0))

@@ -192,10 +192,14 @@ def reference_bias(readings: DataFrame, max_age: timedelta = timedelta(hours=3))
         "paired_at": Total(F.max, F.when(~is_other, time)),
         "paired": Total(lambda name: F.max_by(name, "paired_at"), F.when(~is_other, temperature)),
     }
-    chunks = even_chunks(readings, ["measured_at"], F.lit(True), readings.count())
+    # Within an instant the reference comes first, and the others can be cut apart by this number.
+    turn = F.pmod(F.hash("station_id"), F.lit(1 << 30))
+    timeline = readings.withColumn("turn", turn)
+    chunks = even_chunks(timeline, ["measured_at", "turn"], F.lit(True), readings.count())
     is_fresh = time - F.col("paired_at") <= interval(max_age)
     return (
         series.withColumn("is_other", F.col("station_id") != best_covered)
+        .withColumn("turn", F.when(is_other, turn).otherwise(-1))
         .transform(with_totals, [], [time, is_other], chunks, latest)
         .where(is_other)
         .withColumn("difference", F.when(is_fresh, temperature - F.col("paired")))

@@ -72,7 +72,8 @@ def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     in_store, in_backup = (read_table(spark, data_dir, table) for table in _TABLES)
     names = in_store.union(in_backup).select("file_name").distinct()
     report = report.withColumnRenamed("file_name", "written_as")
-    return names.join(report, usable_name(F.col("file_name")) == F.col("written_as")).drop("written_as")
+    names = names.withColumn("written_as", usable_name(F.col("file_name")))
+    return names.join(report, "written_as").drop("written_as")
 
 
 def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ _YEAR = "of_year"
 
 
 class HistoryTable(PartTable):
-    """Rows with a ``station_id`` and a ``month``, in a folder per part and year, sorted by station."""
+    """Rows with a ``station_id`` and a ``month``, sorted, in a folder per part and year."""
 
     def years_of(self, label: str) -> list[int]:
         """The years that a part has rows of."""

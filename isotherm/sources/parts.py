@@ -42,7 +42,8 @@ class PartFolder:
     def live_paths(self) -> list[str]:
         """The one folder that holds the table as it is now, or none if nothing was written yet."""
         folder = self._current()
-        return [folder] if files.exists(self.spark, folder) else []
+        has_parts = files.has_match(self.spark, f"{folder}/[!_.]*")
+        return [folder] if has_parts or files.is_file(self.spark, folder) else []
 
     def live_parts(self) -> list[str]:
         """The parts of the current generation."""

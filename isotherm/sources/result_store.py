@@ -25,14 +25,14 @@ class UnreadableFile(ValueError):
 
 
 class ResultStore(PartFolder):
-    """A folder of CSV files with headers, whose first seven columns are a month's key and statistics.
+    """CSV files with headers, whose first seven columns are a month's key and statistics.
 
     Any flat folder of such files is a store, whatever their extensions and compression. Further
     columns are *extras*, and may differ from file to file. A backup is a store too.
 
-    Rows that maintenance takes out of their file are *moved* into Parquet files. That preserves even
-    damaged cells exactly, with the extras and with the name and time of the file. Every reader sees
-    both kinds of row, and a CSV file replaces any moved rows of the same name.
+    Rows that maintenance takes out of their file are *moved* into Parquet files. That preserves
+    even damaged cells exactly, with the extras and with the name and time of the file. Every reader
+    sees both kinds of row, and a CSV file replaces any moved rows of the same name.
 
     ``seed`` holds rows from elsewhere that count as moved until the first rewrite. ``only`` is a
     test of a file's name, and narrows the store to the CSV files that pass it and the moved rows.
@@ -76,13 +76,15 @@ class ResultStore(PartFolder):
                 raise UnreadableFile(f"{uri} doesn't start with the header of a store")
             layouts[header] = F.lit(names[len(schemas.STORE_CELLS) :]).cast("array<string>")
 
-        # One cell more than any header names is read, so that overlong lines differ from sound ones.
+        # One cell more than any header names is read, so that overlong lines are noticed.
         width = max((header.count(",") + 2 for header in layouts), default=0)
         rows = self._csv_rows(paths if layouts else [], width - len(schemas.STORE_CELLS), strict)
         names = next(iter(layouts.values()), F.array())
         if len(layouts) > 1:
             rows = join_facts(rows, headers, ["uri"])
-            names = F.coalesce(*(F.when(F.col("header") == key, own) for key, own in layouts.items()))
+            names = F.coalesce(
+                *(F.when(F.col("header") == key, own) for key, own in layouts.items())
+            )
         rows = rows.withColumn("extras", _named(names, F.col("extras")))
         return self._with_moved_rows(rows.drop("uri", "header"))
 
@@ -100,13 +102,18 @@ class ResultStore(PartFolder):
         listing = self._scan(self.live_paths(), "binaryFile", None)
         return listing.select(_file_name(), uri, path.alias("path"))
 
+    def file_names(self) -> DataFrame:
+        """The distinct names of the CSV files, empty ones too, and of the moved rows."""
+        names, moved = self.csv_files().select("file_name"), self.moved_rows()
+        return (names if moved is None else names.union(moved.select("file_name"))).distinct()
+
     def moved_rows(self, schema: str = _WHOLE_ROWS) -> DataFrame | None:
         """The rows that are kept outside CSV files, or None if there are no such files."""
         rows = None
         if paths := self.live_paths():
             options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
             rows = self.spark.read.load(paths, "parquet", schema, **options)
-            rows = rows if rows.inputFiles() else None
+            rows = rows if files.count_inputs(rows) else None
         if self.seed is None or self._generations():
             return rows
         rows = empty_frame(self.spark, schema) if rows is None else rows
@@ -125,7 +132,7 @@ class ResultStore(PartFolder):
         are rewritten, each under its own name and in one step.
         """
         key = list(key)
-        extras = [name for name in results.columns if name not in schemas.STORE_CELLS]
+        extras = results.drop(*schemas.STORE_CELLS).columns
         extra_cells = _named(F.lit(extras), F.array(*(F.col(n).cast("string") for n in extras)))
         rows = results.select(
             F.struct(*key).alias("key"),
@@ -141,7 +148,8 @@ class ResultStore(PartFolder):
         outdated = join_facts(stored, rows.select("key"), ["key"], "left_semi", stored=True)
         outdated = materialize(outdated.select("key", F.col("file_name").alias("home")).distinct())
         homes = outdated.groupBy("key").agg(F.min("home").alias("home"))
-        rows = rows.join(homes, "key", "left").withColumn("file_name", F.coalesce("home", "file_name"))
+        rows = rows.join(homes, "key", "left")
+        rows = rows.withColumn("file_name", F.coalesce("home", "file_name"))
         touched = materialize(rows.select("file_name").union(outdated.select("home")).distinct())
         others = join_facts(stored, touched, ["file_name"], "left_semi", stored=True)
         others = others.join(homes, "key", "left_anti")
@@ -192,7 +200,7 @@ class ResultStore(PartFolder):
 
     @contextmanager
     def rewriting(self) -> Iterator["ResultStore"]:
-        """Yield an empty store to fill and check, which replaces the content if the block succeeds."""
+        """Yield an empty store to fill, which replaces the content if the block succeeds."""
         with self.new_generation() as folder:
             yield ResultStore(self.spark, folder)
             files.make_folder(self.spark, folder)
@@ -216,7 +224,9 @@ class ResultStore(PartFolder):
     def _csv_rows(self, paths: Sequence[str], extras: int, strict: bool = True) -> DataFrame:
         """The rows of the CSV files, with their ``uri`` and an array of so many further cells."""
         if not paths:
-            return empty_frame(self.spark, f"{schemas.STORED_ROWS}, extras array<string>, uri string")
+            return empty_frame(
+                self.spark, f"{schemas.STORED_ROWS}, extras array<string>, uri string"
+            )
         further = [f"cell_{number}" for number in range(extras)]
         schema = ", ".join(f"{name} string" for name in (*schemas.STORE_CELLS, *further))
         return self._scan(paths, "csv", schema, strict).select(
@@ -248,9 +258,8 @@ def usable_name(name: Column) -> Column:
 
 def write_results(results: DataFrame, folder: str) -> None:
     """Write the seven cells first. A row is always one line, so the files stay splittable."""
-    cells = [_on_one_line(cell).alias(name) for cell, name in zip(_text_cells(results), schemas.STORE_CELLS)]
-    extras = [F.col(name).cast("string") for name in results.columns if name not in schemas.STORE_CELLS]
-    write_csv(results.select(*cells, *extras), folder, **CSV_DIALECT)
+    extras = (F.col(name).cast("string") for name in results.drop(*schemas.STORE_CELLS).columns)
+    write_csv(results.select(*_text_cells(results), *extras), folder, **CSV_DIALECT)
 
 
 def _text_cells(results: DataFrame) -> list[Column]:
@@ -258,12 +267,12 @@ def _text_cells(results: DataFrame) -> list[Column]:
     if dict(results.dtypes)["year"] != "string":
         # With four digits, as readers expect them, even where a mistyped time has fewer.
         cells["year"] = F.substring("year_month", 1, 4)
-    return [cell.alias(name) for name, cell in cells.items()]
+    return [_on_one_line(cell).alias(name) for name, cell in cells.items()]
 
 
 def _on_one_line(cell: Column) -> Column:
     """Line breaks become the symbols that Unicode has for them."""
-    return F.translate(cell, "\r\n", "␍␊")
+    return F.translate(cell, "\r\n", "\N{SYMBOL FOR CARRIAGE RETURN}\N{SYMBOL FOR LINE FEED}")
 
 
 def _csv_line(cells: Sequence[Column]) -> Column:
@@ -274,13 +283,16 @@ def _csv_line(cells: Sequence[Column]) -> Column:
 
 def _file_name() -> Column:
     """Spark gives the name as in a URI, where a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
 
 
 def _named(names: Column, cells: Column) -> Column:
     """The cells that aren't null, each with its name."""
     names, cells = names.cast("array<string>"), cells.cast("array<string>")
-    pairs = F.zip_with(names, cells, lambda name, cell: F.struct(name.alias("name"), cell.alias("cell")))
+    pairs = F.zip_with(
+        names, cells, lambda name, cell: F.struct(name.alias("name"), cell.alias("cell"))
+    )
     return F.filter(pairs, lambda pair: pair["cell"].isNotNull())
 
 

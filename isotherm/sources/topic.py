@@ -67,7 +67,9 @@ class FolderTopic:
         split = F.spark_partition_id().cast("bigint")
         row = F.monotonically_increasing_id() - split * _IDS_PER_TASK
         with interim_tables(self.spark) as store:
-            staged = store(messages.select("payload", "origin", split.alias("split"), row.alias("row")))
+            staged = store(
+                messages.select("payload", "origin", split.alias("split"), row.alias("row"))
+            )
             sizes = dict(sorted(staged.groupBy("split").count().collect()))
             *starts, total = accumulate(sizes.values(), initial=0)
             starts = small_frame(self.spark, "split bigint, start bigint", list(sizes), starts)

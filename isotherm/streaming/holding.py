@@ -83,7 +83,8 @@ class HoldingService(Service):
         horizon = max(horizon or self.current_horizon(started), previous.horizon)
         batches = previous.next_batch, next_batch
         release = Release(previous.number + 1, *batches, horizon, previous.horizon)
-        if next_batch > previous.next_batch or not self._unpublished(release).where("is_due").isEmpty():
+        has_new_batches = next_batch > previous.next_batch
+        if has_new_batches or not self._unpublished(release).where("is_due").isEmpty():
             self._write_down(release)
             self._carry_out(release)
 

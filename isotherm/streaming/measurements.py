@@ -30,13 +30,17 @@ class QuarantiningService(Service):
         With that among its keys, one aggregation serves both kinds, so messages are decoded once.
         """
         screened = messages.screen(stream)
-        rejected = F.when(F.col("reason").isNotNull(), F.struct(*messages.rejected(screened).columns))
+        rejected = F.when(
+            F.col("reason").isNotNull(), F.struct(*messages.rejected(screened).columns)
+        )
         return screened.select(*schemas.MEASUREMENT, rejected.alias("rejected"))
 
     def set_rejected_aside(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write the rejected messages among a batch's cached rows, and return the other rows."""
         is_usable = F.col("rejected").isNull()
-        self.quarantine.append_any(rows.where(~is_usable).select("rejected.*"), batch_label(batch_id))
+        self.quarantine.append_any(
+            rows.where(~is_usable).select("rejected.*"), batch_label(batch_id)
+        )
         return rows.where(is_usable).drop("rejected")
 
 

@@ -90,7 +90,9 @@ class Service(ABC):
             self.write_batch(batch, batch_id)
 
 
-def retrying(action: Callable[[], None], pause: timedelta = POLL_INTERVAL, attempts: int = 5) -> None:
+def retrying(
+    action: Callable[[], None], pause: timedelta = POLL_INTERVAL, attempts: int = 5
+) -> None:
     """Repeat an action after a pause if it fails, and give up after so many attempts in a row."""
     for attempt in range(1, attempts + 1):
         try:

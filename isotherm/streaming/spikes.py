@@ -57,12 +57,15 @@ class SpikeAlerts(Service):
         self._sent.append(_merge_repeats(batch), label)
         years = {year + step for year in self._sent.years_of(label) for step in (-1, 0, 1)}
         with interim_tables(self.spark) as store:
-            days = store(self._sent.read([self._sent.find_part(label)]).select(_STATION_DAY).distinct())
+            added = self._sent.read([self._sent.find_part(label)])
+            days = store(added.select(_STATION_DAY).distinct())
             affected = store(_widened(days, 1))
 
             def in_affected_days(alerts: DataFrame) -> DataFrame:
                 dated = alerts.withColumn("day", day_of(F.col("measured_at")))
-                return join_facts(dated, affected, _STATION_DAY, "left_semi", stored=True).drop("day")
+                return join_facts(dated, affected, _STATION_DAY, "left_semi", stored=True).drop(
+                    "day"
+                )
 
             nearby = store(_merge_repeats(self._sent.matching(_widened(days, 2), years)))
             found = store(in_affected_days(_spikes(nearby)))
@@ -71,7 +74,7 @@ class SpikeAlerts(Service):
             self._alerts.upsert(found.subtract(raised), batch_id, remove=withdrawn)
 
     def result(self) -> DataFrame:
-        """The alerts that stand. ``known_at`` is when all three measurements had first been sent."""
+        """The alerts that stand. ``known_at`` is when all three measurements had been sent."""
         return self._alerts.read()
 
 

@@ -19,7 +19,9 @@ def result_of(spark, tmp_path):
     """Run a query on stations 0, 1 and so on, each given as pairs of a delay and a temperature."""
 
     def run(query, *stations):
-        series = [(n, START + delay, value) for n, own in enumerate(stations) for delay, value in own]
+        series = [
+            (n, START + delay, value) for n, own in enumerate(stations) for delay, value in own
+        ]
         rows = [(number, *row, START) for number, row in enumerate(series)]
         return query(spark, write_table(tmp_path, "readings", rows))
 
@@ -37,7 +39,9 @@ def test_a_gap_needs_two_whole_steps(result_of):
 
 
 def test_a_pause_of_three_hours_is_bridged_and_no_longer_one(result_of):
-    grid = result_of(quality.hourly_resample, [(0 * HOUR, 0.0), (3 * HOUR, 6.0), (6 * HOUR + TICK, 9.0)])
+    grid = result_of(
+        quality.hourly_resample, [(0 * HOUR, 0.0), (3 * HOUR, 6.0), (6 * HOUR + TICK, 9.0)]
+    )
     assert bag(grid) == Counter((0, START + n * HOUR, 2.0 * n, n in (1, 2)) for n in range(4))
 
 
@@ -73,7 +77,9 @@ def test_zero_is_no_frost_but_25_and_30_degrees_count(result_of):
 
 
 def test_a_day_leaves_the_rolling_period_after_thirty_days(result_of):
-    rolling = result_of(climate.rolling_30_day_stats, [(0 * DAY, 1.0), (29 * DAY, 3.0), (30 * DAY, 9.0)])
+    rolling = result_of(
+        climate.rolling_30_day_stats, [(0 * DAY, 1.0), (29 * DAY, 3.0), (30 * DAY, 9.0)]
+    )
     assert bag(rolling, "days", "rolling_mean", "rolling_median") == Counter(
         [(1, 1.0, 1.0), (2, 2.0, 1.0), (2, 6.0, 3.0)]
     )

@@ -163,7 +163,9 @@ def test_the_whole_run_doubles_nothing_wherever_it_was_stopped(spark, tmp_path):
     )
     assert bag(run.quarantine.read(), "reason") == Counter([("no_time",)])
     assert bag(points, "value") >= Counter({(3.0,): 1, (2.0,): 1, (6.0,): 1, (5.0,): 3})
-    drawn = {path.parts[-3]: list(pd.read_csv(path)["value"]) for path in tmp_path.glob("charts/*/*/*")}
+    drawn = {
+        path.parts[-3]: list(pd.read_csv(path)["value"]) for path in tmp_path.glob("charts/*/*/*")
+    }
     assert drawn == {"164": [3.0, 2.0, 6.0], "7": [5.0] * 3}
     assert bag(run.backup.read()) == bag(run.store.read())
 
@@ -174,7 +176,9 @@ def one_message(spark, time, value):
 
 
 def several_years(spark):
-    return delivery(spark, 1, "MESS_DATUM,164", *(f"{y}-05-06 07:00:00,1" for y in (2002, 2003, 2004)))
+    return delivery(
+        spark, 1, "MESS_DATUM,164", *(f"{y}-05-06 07:00:00,1" for y in (2002, 2003, 2004))
+    )
 
 
 def one_more_month(spark):

@@ -131,7 +131,9 @@ def test_a_file_that_is_no_result_stops_a_rewrite(store_of, tmp_path):
 
 def test_further_columns_count_as_content_and_survive_every_move(spark, store_of):
     schema = f"{schemas.MONTHLY_RESULT}, poll_start timestamp_ntz, readings bigint"
-    polls = [(164, 2004, "2004-05", 1.5, 2.0, 1.0, 1.0, datetime(2024, 1, day), 3) for day in (1, 2)]
+    polls = [
+        (164, 2004, "2004-05", 1.5, 2.0, 1.0, 1.0, datetime(2024, 1, day), 3) for day in (1, 2)
+    ]
     store, backup, rebuilt = store_of("store", plain=[MAY]), store_of("backup"), store_of("rebuilt")
     for poll in (*polls, polls[0]):
         store.append(frame(spark, schema, [poll]))

@@ -256,13 +256,14 @@ def test_peers_among_hundreds_of_stations_are_almost_all_the_truly_best(spark):
     means = influence @ rng.normal(0, 1, (60, 60)) + rng.normal(0, 0.4, (300, 60))
     years = means.reshape(300, 5, 12)
     exact = np.corrcoef(np.diff((years - years.mean(axis=1, keepdims=True)).reshape(300, 60)))
-    is_best = (exact >= np.sort(exact, axis=1)[:, [-8]].clip(peers.MIN_CORRELATION)) & (exact < 0.9999)
+    np.fill_diagonal(exact, -1)
+    is_best = exact >= np.sort(exact, axis=1)[:, [-7]].clip(peers.MIN_CORRELATION)
     found = peers.best_peers(monthly_summary(monthly_readings(spark, means))).toPandas()
     assert is_best[found["station_id"], found["peer_id"]].sum() >= 0.95 * is_best.sum()
 
 
 def test_passes_go_on_until_one_more_would_move_nothing(spark):
-    """Each station's peers are the two before it, so a shared step is found one station at a time."""
+    """Each station's peers are the two before it, so a shared step is found one by one."""
     means = np.random.default_rng(2).normal(0, 0.05, (9, 72))
     means[2:, :36] += 2
     rows = [(station, month, float(mean)) for (station, month), mean in np.ndenumerate(means)]

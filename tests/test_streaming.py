@@ -305,6 +305,8 @@ def test_the_last_alerts_are_the_spikes_among_the_standing_messages(spark, data_
             AND (temperature::DOUBLE - greatest(previous_temperature, next_temperature) > 10
                  OR least(previous_temperature, next_temperature) - temperature::DOUBLE > 10)
     """
-    expected = run_sql(with_shared_views(spikes).replace("topic_messages", "live_messages"), data_dir)
+    expected = run_sql(
+        with_shared_views(spikes).replace("topic_messages", "live_messages"), data_dir
+    )
     assert len(expected) > 5
     assert_same_rows(stream_spike_alerts(spark, data_dir).toArrow(), expected)
