@@ -175,13 +175,12 @@ class ResultStore(PartFolder):
 
     def with_paths(self, named: DataFrame) -> DataFrame:
         """Add the ``path`` below the location at which a ``file_name`` is, or else belongs."""
-        name = usable_name(F.col("file_name"))
-        folder = f"{self._current()}/".removeprefix(self.location).lstrip("/")
+        root, live = (files.full_path(self.spark, at) for at in (self.location, self._current()))
+        path = F.concat(F.lit(f"{live}/".removeprefix(f"{root}/")), usable_name(F.col("file_name")))
         if self.live_paths():
             paths = self.csv_files().groupBy("file_name").agg(F.min("path").alias("path"))
-            named = join_facts(named, paths, ["file_name"], "left")
-            return named.withColumn("path", F.coalesce("path", F.concat(F.lit(folder), name)))
-        return named.withColumn("path", F.concat(F.lit(folder), name))
+            named, path = join_facts(named, paths, ["file_name"], "left"), F.coalesce("path", path)
+        return named.withColumn("path", path)
 
     def copy_to(self, folder: str, except_names: DataFrame | None = None) -> None:
         """Copy the CSV files byte for byte into a folder, and the moved rows beside them."""

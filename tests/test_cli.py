@@ -46,10 +46,11 @@ def test_the_stages_one_by_one(run, tmp_path):
     run("backup @store @backup")
     assert "same" in run("verify @store @backup")
     assert run("restore @rebuilt @backup") == "Restored 2 rows\n"
+    assert sorted(csv_rows(tmp_path / "rebuilt")["average_temperature"]) == [2.0, 4.0]
     run("compact @store")
     assert "poll-" in run("superseded @store")
     run("upsert @topic @rebuilt @set_aside")
-    assert sorted(csv_rows(tmp_path / "rebuilt")["average_temperature"]) == [2.0, 4.0]
+    assert sorted(csv_rows(tmp_path / "rebuilt/generations")["average_temperature"]) == [2.0, 4.0]
 
 
 def test_corrections(run, tmp_path):
