@@ -2,8 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +16,8 @@ from isotherm.llm import arrays
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
-_PORTION_BYTES = 4 << 20
-_MAX_KNOWN_WORDS = 400_000
-_WORDS_PER_CALL = 256
+_PORTION_BYTES = 1 << 19
+_BYTES_PER_CALL = 1 << 10
 
 
 def default_tokenizer() -> str:
@@ -30,10 +28,10 @@ def default_tokenizer() -> str:
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what is longer than ``max_length``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, and
-    ``ids`` as little-endian unsigned 32-bit numbers. Only a document's first piece can be short.
-    A null or empty text is one piece of just ``end_id``. Every row is encoded, also one that repeats
-    another or has no id. Other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
+    and ``ids`` as little-endian unsigned 32-bit numbers. Only a document's first piece can be
+    short. A null or empty text is one piece of just ``end_id``. Every row is encoded, also one that
+    repeats another or has no id. Other columns are ignored.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive.")
@@ -43,10 +41,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            for part in arrays.text_portions(batch["text"], _PORTION_BYTES):
-                ids, offsets = encoder.encode(batch["text"][part])
+            parts = list(arrays.text_portions(batch["text"], _PORTION_BYTES))
+            encoded = encoder.encode([batch["text"][part] for part in parts])
+            for part, (ids, offsets) in zip(parts, encoded):
                 ids = np.insert(ids, offsets[1:], end_id)
                 yield _cut(batch["doc_id"][part], ids, np.diff(offsets) + 1, max_length)
+            # Workers outlive their tasks, and would keep this memory from the stages that follow.
+            pa.default_memory_pool().release_unused()
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(encode, _PIECES)
@@ -64,7 +65,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int)
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, where that gives the same ids.
+    """A tokenizer that encodes each distinct word of a batch once, if that gives the same ids.
 
     That is so for plain byte-level BPE, whose tokens never cross the borders of words. Any other
     tokenizer, and any text that spells out an added token, is encoded whole.
@@ -86,52 +87,62 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, one text after the other, and their offsets."""
-        is_whole = pa.repeat(not self._splits_at_words, len(texts))
+    def encode(self, portions: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each portion of texts without nulls, their ids one after the other, and offsets."""
+        are_whole = [self._needs_whole_text(texts) for texts in portions]
+        words = [_words(pc.if_else(flags, "", texts)) for texts, flags in zip(portions, are_whole)]
+        # The empty word makes sure that there is a dictionary.
+        vocabularies = [*(own.values.dictionary for own in words), [b""]]
+        numbered = pa.chunked_array(vocabularies, pa.large_binary()).dictionary_encode()
+        numbered = numbered.combine_chunks()
+        word_ids, numbers = self._encode_words(numbered.dictionary), numbered.indices
+        for texts, is_whole, own in zip(portions, are_whole, words):
+            ids = word_ids.take(numbers.take(own.values.indices))
+            ids, word_offsets = arrays.flat_bytes(ids)
+            ids = arrays.binary_array(ids, word_offsets[own.offsets.to_numpy()])
+            whole = [self._ids(text).tobytes() for text in texts.filter(is_whole).to_pylist()]
+            ids = pc.replace_with_mask(ids, is_whole, pa.array(whole, ids.type))
+            ids, offsets = arrays.flat_bytes(ids)
+            yield ids.view(_ID), offsets // _ID.itemsize
+            numbers = numbers[len(own.values.dictionary) :]
+
+    def _needs_whole_text(self, texts: pa.Array) -> pa.Array:
+        is_needed = pa.repeat(not self._splits_at_words, len(texts))
         for token in self._added_tokens:
-            is_whole = pc.or_(is_whole, pc.match_substring_regex(texts, rf"\Q{token}\E"))
-        whole = self._tokenizer.encode_batch_fast(
-            texts.filter(is_whole).to_pylist(), add_special_tokens=False
-        )
-        whole = pa.array([np.array(text.ids, _ID).tobytes() for text in whole], pa.large_binary())
-        by_words = self._encode_by_words(pc.if_else(is_whole, "", texts))
-        data, offsets = arrays.flat_bytes(pc.replace_with_mask(by_words, is_whole, whole))
-        return data.view(_ID), offsets // _ID.itemsize
-
-    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
-        data, offsets = arrays.flat_bytes(texts)
-        borders = _word_borders(data, offsets)
-        encoded = arrays.binary_array(data, borders).dictionary_encode()
-        words = encoded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        word_ids = pa.array([self._known[word] for word in words], pa.large_binary())
-        ids, word_offsets = arrays.flat_bytes(word_ids.take(encoded.indices))
-        return arrays.binary_array(ids, word_offsets[np.searchsorted(borders, offsets)])
-
-    def _learn(self, words: list[str]) -> None:
+            is_needed = pc.or_(is_needed, pc.match_substring_regex(texts, rf"\Q{token}\E"))
+        return is_needed
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. They are told apart by the bytes that the tokens cover."""
+        # These begin with a border wherever they stand, so they can be encoded as one text.
+        is_joinable = pc.match_substring_regex(words, r"^[ \n][!-~\xC3-\xE0\xE4-\xF4]")
+        order = pc.array_sort_indices(is_joinable, order="descending")
+        words, joinable = words.take(order), is_joinable.true_count
+        data, offsets = arrays.flat_bytes(words)
+        ids = [np.empty(0, _ID)]
+        for first, last in arrays.portions(offsets[: joinable + 1], _BYTES_PER_CALL):
+            ids.append(self._ids(data[offsets[first] : offsets[last]].tobytes().decode()))
+        for first, last in arrays.portions(offsets[joinable:], _BYTES_PER_CALL):
+            ids.append(self._ids(words[joinable:][first:last].cast(pa.large_string()).to_pylist()))
+        ids = np.concatenate(ids)
+        cuts = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets)
+        return arrays.binary_array(ids, cuts * _ID.itemsize).take(np.argsort(order, kind="stable"))
+
+    def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
         )
-        ids = np.array(encoding.ids, _ID)
-        word_offsets = arrays.offsets_of([len(word.encode()) for word in words])
-        cuts = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_offsets)
-        packed, spans = ids.tobytes(), pairwise((cuts * _ID.itemsize).tolist())
-        self._known.update(zip(words, [packed[start:end] for start, end in spans]))
+        return np.array(encoding.ids, _ID)
 
 
-def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places at which the byte-level split pattern cuts, whatever stands further away.
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut where the byte-level split pattern cuts it whatever stands further away.
 
-    They are the last blank or line end before something visible, and a comma or full stop after a
+    That is at the last blank or line end before something visible, and a comma or full stop after a
     letter. The lead bytes C2 and E1 to E3 can begin white space, so they don't count as visible.
     """
+    data, offsets = arrays.flat_bytes(texts)
     is_blank = (data == ord(" ")) | (data == ord("\n"))
     is_visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
     is_letter = (data >= ord("a")) & (data <= ord("z"))
@@ -139,4 +150,6 @@ def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_border[:-2] = is_blank[:-1] & is_visible[1:]
     is_border[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_border[offsets] = True
-    return np.flatnonzero(is_border)
+    borders = np.flatnonzero(is_border)
+    words = arrays.binary_array(data, borders).dictionary_encode()
+    return arrays.list_array(words, np.searchsorted(borders, offsets))

@@ -19,7 +19,13 @@ from isotherm.llm.packing import fullest_combination, minimum_slack_bins, pack_s
 from tests.helpers import bag
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aZ1.,'é😀\0«", "'s", "'re", " the", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZ1.,'é😀\0«",
+    "'s",
+    "'re",
+    " the",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -51,15 +57,17 @@ def assert_gapless(placed, capacity):
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
-    ids, offsets = encoder.encode(pa.array(texts))
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+    portions = [texts, [""], texts[::-1]]
+    for portion, (ids, offsets) in zip(portions, encoder.encode(list(map(pa.array, portions)))):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in portion]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_other_kinds_of_tokenizer_see_whole_texts():
     path = Path(tokens.default_tokenizer()).with_name("word_bpe_49k.json")
-    ids, _ = tokens.Encoder(path.read_text("utf-8")).encode(pa.array(["Two  Words, here."]))
-    assert list(ids) == Tokenizer.from_file(str(path)).encode("Two  Words, here.", None, False, False).ids
+    text = "Two  Words, here."
+    ids, _ = next(tokens.Encoder(path.read_text("utf-8")).encode([pa.array([text])]))
+    assert list(ids) == Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_of_odd_rows(spark, tokenizer):
@@ -100,6 +108,8 @@ def test_query_packs_every_token_almost_without_waste(spark, tokenizer, sample_d
     pieces = expected_pieces(tokenizer, zip(table["doc_id"], table["text"]), 1024)
     packed = queries.packed_sequences(spark, sample_dir).toPandas()
     found = packed[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False)
-    assert Counter(map(tuple, found)) == Counter((*place, zlib.crc32(ids)) for *place, ids in pieces)
+    assert Counter(map(tuple, found)) == Counter(
+        (*place, zlib.crc32(ids)) for *place, ids in pieces
+    )
     assert_gapless(packed, 1024)
     assert packed["sequence_id"].nunique() <= 1.01 * math.ceil(packed["length"].sum() / 1024)
