@@ -1,5 +1,5 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. An operator that adds columns keeps all
-others, and replaces those that already have the name of one of its results.
+Documents are rows with an integer ``doc_id`` and a ``text``. An operator that adds columns keeps
+all others, and replaces those that already have the name of one of its results.
 """

@@ -57,7 +57,7 @@ def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of texts or binary values, one after the other, and their offsets. Null is empty."""
+    """The bytes of texts or binary values, end to end, and their offsets. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()

@@ -2,8 +2,8 @@
 
 Common prefixes are derived in increasing order, by breadth-first backward extension of intervals
 (Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest common prefix array based on the
-Burrows-Wheeler transform", 2013). Both the sorting and the extension stop at the length of interest.
-The block is read as a ring, so it needs no terminator.
+Burrows-Wheeler transform", 2013). Both the sorting and the extension stop at the length of
+interest. The block is read as a ring, so it needs no terminator.
 """
 
 import numpy as np

@@ -58,8 +58,9 @@ class ChainModel:
         potentials = self.weights[tokens.features].sum(axis=1) + self.bias
         odds = np.exp(potentials.clip(-_MAX_POTENTIAL, _MAX_POTENTIAL))
         links = np.where(tokens.is_first, 1.0, np.exp(self.coupling))
-        forward = _messages(odds * links, odds, np.ones_like(odds))
-        backward = _messages((odds * np.roll(links, -1))[::-1], odds[::-1], np.ones_like(odds))[::-1]
+        ones = np.ones_like(odds)
+        forward = _messages(odds * links, odds, ones)
+        backward = _messages((odds * np.roll(links, -1))[::-1], odds[::-1], ones)[::-1]
         inside = 1 / (1 + odds / (forward * backward))
         before = np.where(tokens.is_first, 0.0, np.roll(forward, 1) * links)
         return inside, inside * before / (1 + before)

@@ -39,7 +39,8 @@ def rows_frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataF
 def describe_texts(describe: Callable[[pa.Array], list], schema: str) -> Column:
     """A struct that is computed in Python from the column ``text``.
 
-    ``describe`` takes a few whole texts at a time and returns an array for each field of ``schema``.
+    ``describe`` takes a few whole texts at a time and returns an array for each field of
+    ``schema``.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))

@@ -1,8 +1,8 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is a unit vector of TF-IDF weights of its character n-grams, hashed to a fixed dimension. Each
-language's examples are clustered by spherical k-means, so that its scripts and styles get a centroid
-each. A text that is far even from its nearest centroid is rejected.
+A text is a unit vector of TF-IDF weights of its character n-grams, hashed to a fixed dimension.
+Each language's examples are clustered by spherical k-means, so that its scripts and styles get a
+centroid each. A text that is far even from its nearest centroid is rejected.
 """
 
 from collections.abc import Iterator
@@ -68,14 +68,13 @@ class LanguageModel:
         return cls._from_sample(sample, idf, centroids_per_language, rejected_share)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add the nearest centroid's language ``lang_pred``, the cosine ``score``, and ``rejected``.
+        """Add the nearest centroid's ``lang_pred``, the cosine ``score``, and ``rejected``.
 
         Every row is returned, and only its whole text matters. A text that is null or has no letter
-        is ``und`` with score 0, and rejected; so is every text if the model had no examples. Ties go
-        to the language whose name sorts first.
+        is ``und`` with score 0, and rejected; so is every text if the model had no examples. Ties
+        go to the language whose name sorts first.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        return with_fields(docs, describe_texts(lambda texts: model.value._judge(texts), _PREDICTION))
+        return with_fields(docs, describe_texts(self._judge, _PREDICTION))
 
     @classmethod
     def _from_sample(

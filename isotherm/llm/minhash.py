@@ -32,8 +32,8 @@ class CirculantMinHash:
     """Signatures from just two permutations (Li and Li, "C-MinHash", 2022).
 
     The first permutation shuffles the universe of shingles once. The second ranks it, shifted
-    circularly by one more place for each coordinate. So all of a shingle's ranks lie side by side in
-    one table.
+    circularly by one more place for each coordinate. So all of a shingle's ranks lie side by side
+    in one table.
     """
 
     def __init__(self, length: int, seed: int = 0):

@@ -1,10 +1,10 @@
 """Packing pieces of documents into training sequences, by minimum bin slack.
 
 Each sequence gets the fullest combination of the lengths that are still available (Gupta and Ho, "A
-new heuristic algorithm for the one-dimensional bin-packing problem", 1999). Pieces of one length are
-interchangeable, so the combinations are chosen for the whole corpus at once, from a count per length.
-That table and the resulting plan are bounded by the capacity, not by the corpus. Spark then numbers
-the pieces of each length, and a piece's number gives its place.
+new heuristic algorithm for the one-dimensional bin-packing problem", 1999). Pieces of one length
+are interchangeable, so the combinations are chosen for the whole corpus at once, from a count per
+length. That table and the resulting plan are bounded by the capacity, not by the corpus. Spark then
+numbers the pieces of each length, and a piece's number gives its place.
 """
 
 import math
@@ -44,7 +44,8 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ranked = _rank_within_lengths(rows, counts)
     index = F.col("rank") - F.col("first_rank")
-    fits = (ranked["length"] == slots["length"]) & (index >= 0) & (F.col("rank") < F.col("end_rank"))
+    in_range = (index >= 0) & (F.col("rank") < F.col("end_rank"))
+    fits = (ranked["length"] == slots["length"]) & in_range
     sequence = F.col("first_sequence") + F.call_function("div", index, F.col("per_sequence"))
     offset = F.col("first_offset") + index % F.col("per_sequence") * slots["length"]
     place = F.struct(sequence.alias("sequence_id"), offset.alias("offset"))

@@ -49,7 +49,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model of a data folder's labelled documents, a third of which is held out for judging it."""
+    """The model of a data folder's labelled documents, a third of which is held out."""
     labels = read_table(spark, data_dir, "labels").where(_fold(3) != 1)
     return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
 
@@ -58,7 +58,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, the verdict on it, and the offending spans."""
     scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", predicted, "toxic_spans")
+    return scored.select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", predicted, "toxic_spans"
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licences. The ``base`` columns tell where it has one of the short mentions."""
+    """Each document's licences. The ``base`` columns tell where it has a short mention."""
     base = F.filter("matches", lambda match: match["template"] < len(licenses.MENTIONS))
     return licenses.scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",

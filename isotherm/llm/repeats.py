@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already holds.
 
-A *window* is a string of the minimum length. No task could index a whole corpus, so it is divided in
-a way that keeps equal windows together: a window's *anchor* is the smallest hash among its shorter
-substrings, and neighbouring windows with one anchor form a *segment*.
+A *window* is a string of the minimum length. No task could index a whole corpus, so it is divided
+in a way that keeps equal windows together: a window's *anchor* is the smallest hash among its
+shorter substrings, and neighbouring windows with one anchor form a *segment*.
 
 1. Documents are dealt into shards, and each shard's anchors are counted over the corpus.
 2. Segments whose anchor several documents hold are shuffled by anchor. Copies within a shard travel
@@ -250,9 +250,13 @@ def _remove_spans(rows: pa.Table, spans: pa.Table) -> pa.Table:
     starts, ends = _union(starts, starts + arrays.flat_values(spans["lengths"]))
     row = np.searchsorted(gapped, starts, "right") - 1
     span_offsets = np.searchsorted(row, np.arange(len(offsets)))
-    removed = pa.StructArray.from_arrays([starts - gapped[row], ends - gapped[row]], ["start", "end"])
+    removed = pa.StructArray.from_arrays(
+        [starts - gapped[row], ends - gapped[row]], ["start", "end"]
+    )
 
-    borders = np.concatenate([[0], np.column_stack([starts - row, ends - row]).ravel(), [len(data)]])
+    borders = np.concatenate(
+        [[0], np.column_stack([starts - row, ends - row]).ravel(), [len(data)]]
+    )
     is_kept = (np.arange(len(borders) - 1) % 2 == 0).repeat(np.diff(borders))
     kept_offsets = offsets - arrays.offsets_of(ends - starts)[span_offsets]
     kept = arrays.binary_array(data[is_kept], kept_offsets).cast(pa.binary())

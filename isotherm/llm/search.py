@@ -1,9 +1,9 @@
 """Exact search for the largest inner products.
 
-Queries and vectors are dealt into blocks, and each pair of blocks is searched in one task. There the
-vectors are visited by descending length, and most are ruled out by two Cauchy-Schwarz bounds: the
-product of the lengths, and a partial sum over the leading singular directions plus the product of the
-remaining lengths (Li, Chan, Yiu and Mamoulis, "FEXIPRO", 2017). Only the rest is scored.
+Queries and vectors are dealt into blocks, and each pair of blocks is searched in one task. There
+the vectors are visited by descending length, and most are ruled out by two Cauchy-Schwarz bounds:
+the product of the lengths, and a partial sum over the leading singular directions plus the product
+of the remaining lengths (Li, Chan, Yiu and Mamoulis, "FEXIPRO", 2017). Only the rest is scored.
 """
 
 import math
@@ -146,7 +146,7 @@ class SortedBlock:
         return np.stack([query_ids[query], ids[query, place], scores[query, place]])
 
     def _summarize(self, vectors: np.ndarray) -> np.ndarray:
-        """Leading coordinates and remaining length; the product of two of these bounds the score."""
+        """Leading coordinates and remaining length; the product of two bounds the score."""
         head = vectors @ self._head.T
         return np.column_stack([head, np.linalg.norm(vectors - head @ self._head, axis=1)])
 
@@ -160,7 +160,11 @@ class SortedBlock:
 
 
 def _keep_best(
-    scores: np.ndarray, ids: np.ndarray, query: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    query: np.ndarray,
+    new_scores: np.ndarray,
+    new_ids: np.ndarray,
 ) -> None:
     """Merge new matches into each query's sorted row of best ones."""
     count, k = scores.shape

@@ -1,8 +1,9 @@
 """SimHash fingerprints, and the search for those that differ in only a few bits.
 
-Each term's hash votes on 64 bits with the term's weight (Charikar, "Similarity estimation techniques
-from rounding algorithms", 2002). Close fingerprints are found through permuted block tables (Manku,
-Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). No Python runs on executors.
+Each term's hash votes on 64 bits with the term's weight (Charikar, "Similarity estimation
+techniques from rounding algorithms", 2002). Close fingerprints are found through permuted block
+tables (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). No Python
+runs on executors.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from isotherm.workspace import stored
 BITS = 64
 
 # Scripts without blanks between their words are read by the character, other long runs in pieces.
-_TOKEN = r"[⺀-鿿]|[^\s⺀-鿿]{1,16}"
+_TOKEN = r"[\u2E80-\u9FFF]|[^\s\u2E80-\u9FFF]{1,16}"
 
 # A table's key has this many blocks. At a radius of 3 that makes 20 tables with keys of 32 bits.
 _KEY_BLOCKS = 3
@@ -31,13 +32,15 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     """The ``keys`` of each document, and the 64-bit ``fingerprint`` of its whole text.
 
     A term is a lower-cased token together with the next. It weighs its frequency times its length,
-    since long words are rare; so a fingerprint doesn't depend on the rest of the corpus. A tied vote
-    gives a 0 bit, which makes 0 the fingerprint of a null or empty text. Rows that agree in keys (null
-    too) and text give one row. Other columns are ignored.
+    since long words are rare; so a fingerprint doesn't depend on the rest of the corpus. A tied
+    vote gives a 0 bit, which makes 0 the fingerprint of a null or empty text. Rows that agree in
+    keys (null too) and text give one row. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     names = [f"key_{number}" for number in range(len(keys))]
-    tokens = docs.select(*keys, F.xxhash64(text), F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0))
+    tokens = docs.select(
+        *keys, F.xxhash64(text), F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+    )
     following = F.slice("token", 2, F.size("token")).alias("following")
     weight = F.octet_length("token") + F.coalesce(F.octet_length("following"), F.lit(0))
     terms = (
@@ -79,8 +82,8 @@ def close_pairs(prints: DataFrame, radius: int = 3) -> DataFrame:
 def count_near_copies(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Add to rows of ``doc_id`` and ``fingerprint`` what lies within a Hamming radius of each.
 
-    ``n_near`` counts the other rows there, and ``first_near_id`` is the smallest id there, the row's
-    own included. Every row is returned; both are null for one without a fingerprint.
+    ``n_near`` counts the other rows there, and ``first_near_id`` is the smallest id there, the
+    row's own included. Every row is returned; both are null for one without a fingerprint.
     """
     classes = _classes(prints)
     found = _neighbours(classes, radius).select(
@@ -89,9 +92,12 @@ def count_near_copies(prints: DataFrame, radius: int = 3) -> DataFrame:
         F.array_min("close.first_id").alias("first_id"),
     )
     name = unused_name()
-    summary = F.struct((F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
+    summary = F.struct(
+        (F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")
+    )
     summaries = classes.unionByName(found).groupBy("fingerprint").agg(summary.alias(name))
-    return with_fields(prints.join(stored(summaries), "fingerprint", "left"), F.col(name)).drop(name)
+    prints = prints.join(stored(summaries), "fingerprint", "left")
+    return with_fields(prints, F.col(name)).drop(name)
 
 
 def table_masks(radius: int) -> list[int]:
@@ -119,14 +125,16 @@ def _classes(prints: DataFrame) -> DataFrame:
 
 
 def _neighbours(classes: DataFrame, radius: int) -> DataFrame:
-    """Rows of a ``fingerprint`` and an array of ``close`` classes, which name each of those once."""
+    """Rows of a ``fingerprint`` and an array of ``close`` classes, each named only once."""
     masks, key = constant(table_masks(radius), "array<bigint>"), ["table", "key"]
     entries = classes.select("*", F.posexplode(masks).alias("table", "key"))
     entries = entries.withColumn("key", F.col("key").bitwiseAND(F.col("fingerprint")))
     shared_keys = stored(entries.groupBy(key).count().where(F.col("count") > 1))
     entries = stored(entries.join(shared_keys, key))
     page = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / _PAGE_SIZE)).alias("page")
-    pages = entries.groupBy(*key, page).agg(F.collect_list(F.struct(*classes.columns)).alias("close"))
+    pages = entries.groupBy(*key, page).agg(
+        F.collect_list(F.struct(*classes.columns)).alias("close")
+    )
 
     def is_reported_here(other: Column) -> Column:
         """A pair may meet in several tables; the first of them reports it."""

@@ -1,9 +1,10 @@
 """Finding toxic spans with a conditional random field, and scoring documents by them.
 
 The tagger learns from labelled tokens. Where only whole documents are labelled, a token is taken to
-be toxic if it stands in a toxic document and its word, or the start of it, is far more common in those
-than in clean ones. A document's score rises with the number of toxic tokens that the marginals expect,
-relative to the root of its length, and is calibrated on documents that the tagger hasn't seen.
+be toxic if it stands in a toxic document and its word, or the start of it, is far more common in
+those than in clean ones. A document's score rises with the number of toxic tokens that the
+marginals expect, relative to the root of its length, and is calibrated on documents that the tagger
+hasn't seen.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,7 +31,9 @@ _CUE_RATIO = 15.0
 
 _BATCH_TOKENS = 1 << 14
 _FOLDS = 3
-_JUDGEMENT = "score double, toxic_tokens double, toxic_spans array<struct<start: bigint, end: bigint>>"
+_JUDGEMENT = (
+    "score double, toxic_tokens double, toxic_spans array<struct<start: bigint, end: bigint>>"
+)
 
 # The prior of the calibration: even odds at one expected toxic token in 300 words, and its slope.
 _EVEN_EVIDENCE = -3.0
@@ -142,9 +145,12 @@ class ToxicityModel:
         words = _read_words(pa.array(texts, pa.string()))
         tags = np.zeros(len(words.word), bool)
         for first, last, own in zip(words.offsets, words.offsets[1:], spans):
+            tokens = slice(first, last)
             for start, end in own:
-                tags[first:last] |= (words.starts[first:last] < end) & (words.ends[first:last] > start)
-        return cls._calibrated(words, np.array([len(own) > 0 for own in spans], bool), lambda _: tags)
+                tags[tokens] |= (words.starts[tokens] < end) & (words.ends[tokens] > start)
+        return cls._calibrated(
+            words, np.array([len(own) > 0 for own in spans], bool), lambda _: tags
+        )
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add a ``score`` from 0 to 1, the expected ``toxic_tokens``, and the ``toxic_spans``.
@@ -153,8 +159,7 @@ class ToxicityModel:
         Every row is returned, and only its whole text matters. A text that is null or has no words
         scores 0. A model that saw no toxic example scores everything close to 0.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        return with_fields(docs, describe_texts(lambda texts: model.value._judge(texts), _JUDGEMENT))
+        return with_fields(docs, describe_texts(self._judge, _JUDGEMENT))
 
     @classmethod
     def _calibrated(
@@ -175,7 +180,9 @@ class ToxicityModel:
         toxic = np.flatnonzero(inside > 0.5)
         runs = arrays.run_offsets(toxic + rows[toxic] - np.arange(len(toxic)))
         firsts, lasts = toxic[runs[:-1]], toxic[runs[1:] - 1]
-        spans = pa.StructArray.from_arrays([words.starts[firsts], words.ends[lasts]], ["start", "end"])
+        spans = pa.StructArray.from_arrays(
+            [words.starts[firsts], words.ends[lasts]], ["start", "end"]
+        )
         return [
             np.where(np.diff(words.offsets) > 0, score, 0.0),
             np.bincount(rows, inside, len(texts)),
@@ -244,7 +251,9 @@ def _cues(words: _Words, is_toxic: np.ndarray, is_used: np.ndarray) -> np.ndarra
     texts, given how many features there are. A toxic text without a cue gets its best candidate.
     """
     rows, word_count = words.rows(), max(len(words.features), 1)
-    text, word = np.divmod(arrays.distinct((rows * word_count + words.word)[is_used[rows]]), word_count)
+    text, word = np.divmod(
+        arrays.distinct((rows * word_count + words.word)[is_used[rows]]), word_count
+    )
     toxic_share = is_toxic[text].sum() / max(len(text), 1)
     if not 0 < toxic_share < 1:
         return np.zeros(len(rows), bool)

@@ -1,8 +1,8 @@
 """Web archives, written from and read into a table of payload chunks.
 
-A record of any size is a run of rows with its ``record_id`` and a ``chunk_no``. Both directions stream
-these rows and digest the payload as it passes, so no task holds a whole record, and archives can be
-filtered or rewritten by plain DataFrame operations. Tasks open the files themselves.
+A record of any size is a run of rows with its ``record_id`` and a ``chunk_no``. Both directions
+stream these rows and digest the payload as it passes, so no task holds a whole record, and archives
+can be filtered or rewritten by plain DataFrame operations. Tasks open the files themselves.
 """
 
 import io

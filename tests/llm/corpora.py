@@ -12,8 +12,9 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for results or while they work.
 CLASHING_NAMES = (
-    "row target result shard key bin size count salt rank ticket score label words id name source_size "
-    "n_bytes kept kept_text component_id n_shingles fingerprint offset sequence_id digest payload"
+    "row target result shard key bin size count salt rank ticket score label words id name digest "
+    "n_bytes kept kept_text component_id n_shingles fingerprint offset sequence_id payload "
+    "source_size"
 ).split()
 
 
@@ -29,7 +30,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(extras | awkward)
 
 
-def words(rng: random.Random, count: int, syllables: str = "ka lo mi su te ra no vi pe du") -> list[str]:
+def words(
+    rng: random.Random, count: int, syllables: str = "ka lo mi su te ra no vi pe du"
+) -> list[str]:
     """Words of two to four syllables."""
     return ["".join(rng.choices(syllables.split(), k=rng.randint(2, 4))) for _ in range(count)]
 

@@ -51,7 +51,7 @@ def test_the_whole_of_a_long_text_counts(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_every_row_is_kept(spark, model):
-    rows = [(1, None), (2, ""), (None, "12 + 3 = ¾ ́"), (4, "kalo"), (4, "kalo")]
+    rows = [(1, None), (2, ""), (None, "12 + 3 = ¾ \u0301"), (4, "kalo"), (4, "kalo")]
     found = model.predict(with_clashing_columns(documents(spark, rows)))
     assert bag(found, "doc_id", "lang_pred", F.col("score") == 0, "label") == Counter(
         [(1, "und", True, "extra"), (2, "und", True, "extra"), (None, "und", True, "extra")]

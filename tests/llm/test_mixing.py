@@ -20,19 +20,26 @@ def mix(docs, weights, volume):
 
 def test_the_excess_over_the_cap_is_reshared_until_none_is_above():
     sizes, weights = {"a": 10, "b": 100, "c": 890, "d": 0}, {"a": 5, "b": 2, "c": 1, "d": 9}
-    assert mixing.capped_targets(sizes, weights, Fraction(600), 2) == {"a": 20, "b": 200, "c": 380, "d": 0}
+    assert mixing.capped_targets(sizes, weights, Fraction(600), 2) == {
+        "a": 20,
+        "b": 200,
+        "c": 380,
+        "d": 0,
+    }
     assert mixing.capped_targets(sizes, weights, Fraction(9000), 2)["c"] == 1780
 
 
 def test_weights_are_dealt_in_code_point_order_with_null_last():
-    weights = mixing.cyclic_weights([None, "😀", "￿", "src2", "src10", ""], (5, 2, 1))
-    assert weights == {"": 5, "src10": 2, "src2": 1, "￿": 5, "😀": 2, None: 1}
+    weights = mixing.cyclic_weights([None, "😀", "\uffff", "src2", "src10", ""], (5, 2, 1))
+    assert weights == {"": 5, "src10": 2, "src2": 1, "\uffff": 5, "😀": 2, None: 1}
 
 
 def test_the_choice_equals_a_full_sort_and_prefix_sum(spark):
     rng = random.Random(0)
     sources = rng.choices(["hot", "b", "c", None], [10, 3, 3, 1], k=3000)
-    rows = [(n, source, rng.randrange(200), rng.uniform(0.01, 1)) for n, source in enumerate(sources)]
+    rows = [
+        (n, source, rng.randrange(200), rng.uniform(0.01, 1)) for n, source in enumerate(sources)
+    ]
     docs = rows_frame(spark, MEASURED, rows)
     weights = {"hot": 2, "b": 1, "c": 5, None: 0.1}
     key = -F.log(uniform(F.lit(0), "doc_id", "tokens")) / F.col("quality")
@@ -47,7 +54,9 @@ def test_the_choice_equals_a_full_sort_and_prefix_sum(spark):
 
 def test_better_documents_are_drawn_more_often(spark):
     rows = [(n, "a", 1, [0.0, 1.0, 4.0][n % 3]) for n in range(9000)]
-    taken = bag(mixing.repeat_copies(mix(rows_frame(spark, MEASURED, rows), {"a": 1}, 0.2)), "quality")
+    taken = bag(
+        mixing.repeat_copies(mix(rows_frame(spark, MEASURED, rows), {"a": 1}, 0.2)), "quality"
+    )
     rates = [-np.log(1 - taken[quality,] / 3000) for quality in (1.0, 4.0)]
     assert (taken.total(), taken[0.0,]) == (1800, 0)
     assert rates[1] / rates[0] == pytest.approx(4, rel=0.15)
@@ -59,7 +68,11 @@ def test_nulls_and_repeated_rows(spark):
     docs = with_clashing_columns(rows_frame(spark, MEASURED, rows))
     mixed = mix(docs, {None: 2, "twice": 1, "empty": 1}, 1.0)
     assert bag(mixed, "doc_id", "size", "source_size", "target", "copies", "key") == Counter(
-        [(None, 10, 10, 20.0, 2, "extra"), (1, 0, 10, 20.0, 2, "extra"), (2, 10, 10, 0.0, 0, "extra")]
+        [
+            (None, 10, 10, 20.0, 2, "extra"),
+            (1, 0, 10, 20.0, 2, "extra"),
+            (2, 10, 10, 0.0, 0, "extra"),
+        ]
         + [(3, 5, 10, 10.0, 1, "extra")] * 2
         + [(4, 0, 0, 0.0, 0, "extra")]
     )

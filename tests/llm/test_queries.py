@@ -25,9 +25,22 @@ def tables():
     rng = random.Random(0)
     texts = {n: (insulting if n % 4 == 0 else prose)(rng, 100) for n in range(120)}
     original = prose(rng, 300)
-    texts |= {TOXIC: insulting(rng, 80), ORIGINAL: original, COPY: original, NEAR_COPY: f"{original} end"}
-    texts |= {FIRST_HOLDER: f"{prose(rng, 99)} {PASSAGE}", LATER_HOLDER: f"é{PASSAGE}!{prose(rng, 99)}"}
-    rows = [*texts.items(), (2000, None), (2001, ""), (None, "CC BY-NC and cc_by_nc, under the MIT license")]
+    texts |= {
+        TOXIC: insulting(rng, 80),
+        ORIGINAL: original,
+        COPY: original,
+        NEAR_COPY: f"{original} end",
+    }
+    texts |= {
+        FIRST_HOLDER: f"{prose(rng, 99)} {PASSAGE}",
+        LATER_HOLDER: f"é{PASSAGE}!{prose(rng, 99)}",
+    }
+    rows = [
+        *texts.items(),
+        (2000, None),
+        (2001, ""),
+        (None, "CC BY-NC and cc_by_nc, under the MIT license"),
+    ]
     rows += [(2002, "Apache License, Version 2.0")] * 2 + [(2003, prose(rng, 40_000))]
     vectors = [[rng.choice([-1, 0, 0.3, 1]) for _ in range(3)] for _ in range(120)]
     vectors[7:10] = [None, [1, None, 1], [math.nan, math.inf, 1]]
@@ -40,7 +53,10 @@ def tables():
             "n_chars": [None if text is None else len(text) for _, text in rows],
         },
         "labels": {"doc_id": list(range(120)), "toxic": [int(n % 4 == 0) for n in range(120)]},
-        "embeddings": {"vec_id": range(120), "embedding": pa.array(vectors, pa.list_(pa.float32()))},
+        "embeddings": {
+            "vec_id": range(120),
+            "embedding": pa.array(vectors, pa.list_(pa.float32())),
+        },
         "pages": {"page_id": [1], "url": ["http://example.com/"], "html": ["<p>"]},
     }
 

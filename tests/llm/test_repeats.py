@@ -115,7 +115,12 @@ def test_empty_table(spark):
 def test_query_reports_what_brute_force_finds(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     expected = Counter(
-        (doc_id, sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            sum(end - start for start, end in spans),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc_id, spans, kept in brute_force(list(zip(table["doc_id"], table["text"])), 50)
     )
     result = queries.repeated_passages(spark, sample_dir)

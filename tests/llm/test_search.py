@@ -28,7 +28,13 @@ def brute_force(queries, vectors, k):
 def test_search_matches_brute_force_with_ties_and_odd_rows(spark, block_numbers):
     rng = np.random.default_rng(0)
     rows = list(enumerate(rng.integers(-2, 3, (600, 5)).tolist()))
-    rows += [(600, [0] * 5), (610, []), (620, [7]), (630, [2**30] * 5), (631, [2**30] * 4 + [2**30 - 1])]
+    rows += [
+        (600, [0] * 5),
+        (610, []),
+        (620, [7]),
+        (630, [2**30] * 5),
+        (631, [2**30] * 4 + [2**30 - 1]),
+    ]
     rows += [(701, [3] * 5)] * 9
     unusable = [(None, [9] * 5), (640, None), (650, [9, None]), (660, [2**40] * 5)]
     vectors = with_clashing_columns(rows_frame(spark, VECTORS, rows + unusable))
@@ -43,7 +49,9 @@ def test_the_bounds_skip_most_products_and_change_no_result():
     block = SortedBlock(np.arange(8000), vectors)
     found = block.search(np.arange(20), vectors[:20], k=5)
     rows = list(enumerate(vectors.tolist()))
-    expected = [(query, vec_id, score) for query, _, vec_id, score in brute_force(rows[:20], rows, 5)]
+    expected = [
+        (query, vec_id, score) for query, _, vec_id, score in brute_force(rows[:20], rows, 5)
+    ]
     assert list(map(tuple, found.T.tolist())) == expected
     assert block.scored < 0.1 * 20 * 8000
 

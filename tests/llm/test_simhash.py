@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import combinations, zip_longest
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from isotherm.llm import simhash
@@ -42,7 +41,8 @@ def test_fingerprints_equal_a_count_of_the_votes(spark, capsys):
 
 def test_small_edits_flip_few_bits_also_without_blanks(spark):
     rng = random.Random(1)
-    spaced, unspaced = " ".join(words(rng, 800)), "".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(800))
+    spaced = " ".join(words(rng, 800))
+    unspaced = "".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(800))
     texts = [spaced, f"New {spaced}", unspaced, f"新{unspaced}"]
     prints = dict(simhash.fingerprints(documents(spark, list(enumerate(texts)))).collect())
     assert max(distance(prints[0], prints[1]), distance(prints[2], prints[3])) <= 3

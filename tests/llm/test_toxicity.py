@@ -66,7 +66,9 @@ def test_the_gradient_is_the_slope_of_the_log_likelihood():
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    rows = [(n, (insulting if n % 4 == 0 else prose)(rng, rng.randint(20, 200))) for n in range(200)]
+    rows = [
+        (n, (insulting if n % 4 == 0 else prose)(rng, rng.randint(20, 200))) for n in range(200)
+    ]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     docs = with_clashing_columns(documents(spark, rows + [(3, None), (None, "no id")]))
     return ToxicityModel.fit(docs, with_clashing_columns(rows_frame(spark, LABELS, labels)))

@@ -37,7 +37,8 @@ def round_trip(spark, tmp_path, rows, **options):
 
 def test_a_long_payload_comes_back_in_chunks_with_running_digests(spark, tmp_path):
     html = "é\r\n\r\nWARC/1.1\r\n" + prose(random.Random(0), 200_000)
-    chunks = round_trip(spark, tmp_path, [(1, "http://example.com/", html)]).orderBy("chunk_no").collect()
+    chunks = round_trip(spark, tmp_path, [(1, "http://example.com/", html)])
+    chunks = chunks.orderBy("chunk_no").collect()
     payload = html.encode()
     assert b"".join(chunk.data for chunk in chunks) == payload
     assert [chunk.is_last for chunk in chunks] == [False] * (len(payload) // 100_000) + [True]
@@ -50,7 +51,14 @@ def test_copies_revisit_the_page_with_the_smallest_id(spark, tmp_path, min_bytes
     rows += [(3, "u", "abc"), (3, "u", "abc"), (4, "u", "abc")]
     index = warc.record_index(round_trip(spark, tmp_path, rows, min_revisit_bytes=min_bytes))
     empty, abc = (0, digest_of(b""), True), (3, digest_of(b"abc"), True)
-    columns = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "is_intact"]
+    columns = [
+        "page_id",
+        "record_type",
+        "refers_to",
+        "payload_bytes",
+        "payload_digest",
+        "is_intact",
+    ]
     assert bag(index, *columns) == Counter(
         [(1, "response", None, *empty), (2, *of_empty, *empty)]
         + [(3, "response", None, *abc)] * 2
@@ -79,7 +87,9 @@ def test_chunks_can_be_written_again_unless_one_is_missing_or_altered(spark, tmp
 
 def test_a_damaged_archive_fails_or_is_reported(spark, tmp_path):
     # The second record is cut short on purpose.
-    (tmp_path / "a.warc").write_bytes(resource_record(b"whole") + resource_record(b"cut short")[:-8])
+    (tmp_path / "a.warc").write_bytes(
+        resource_record(b"whole") + resource_record(b"cut short")[:-8]
+    )
     with pytest.raises(Exception, match="ends within a record"):
         warc.read_archives(spark, str(tmp_path)).collect()
     rows = warc.read_archives(spark, str(tmp_path), strict=False)
