@@ -1,8 +1,8 @@
 """From a raw corpus to packed training sequences, in five stages.
 
-A stage is a function of a session, the documents that the stage before it kept, and the data folder.
-All but the last return rows with the columns that they were given. No stage drops a row for having
-nulls, and an empty table passes through all of them.
+A stage is a function of a session, the documents that the stage before it kept, and the data
+folder. All but the last return rows with the columns that they were given. No stage drops a row for
+having nulls, and an empty table passes through all of them.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, and of each id. Texts without words form no group."""
+    """Keep one row of each group of near copies, and of each id. Empty texts form no group."""
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a data folder's documents through all stages, each of which is written and read again."""
+    """Take a data folder's documents through all stages, writing the result of each."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
