@@ -73,7 +73,7 @@ def test_huge_numbers_are_drawn_to_scale():
             {"metric": LINES[0].metric, "month": month, "value": v, "band_low": v, "band_high": v}
             for month, v in enumerate(values, 1)
         ]
-        return chart.draw_chart(chart.blank_chart(0), "", points)
+        return chart.draw_chart(chart.blank_chart(0), TITLE % (0, 0), points)
 
     assert len({picture(1e20, 5e20), picture(3e20, 5e20), picture(1e30, 5e30)}) == 3
 
