@@ -4,12 +4,13 @@ Bands of circulant MinHash signatures put similar sets into common buckets, and
 similarity decides. A bucket may hold a large share of the corpus, so its pairs are never listed:
 
 1. Equal sets are merged.
-2. Sets are dealt into small blocks under their *home*, the least set that shares a bucket with them.
-   Each block is verified together with a few pivots of its home. This connects the bulk of any group
-   of near copies at a cost in proportion to its size.
+2. Sets are dealt into small blocks under their *home*, the least set that shares a bucket with
+   them. Each block is verified together with a few pivots of its home. This connects the bulk of
+   any group of near copies at a cost in proportion to its size.
 3. A bucket stays *open* if its members aren't all connected yet. Members of a crowded open bucket
-   leave it if they have too many shingles of their own to be linked with any other.
-4. What remains outside a bucket's largest group is verified against the whole bucket, block by block.
+   leave it if they share too few shingles with other groups to be linked with one.
+4. What remains outside a bucket's largest group is verified against the whole bucket, block by
+   block.
 """
 
 import math
@@ -32,7 +33,7 @@ from isotherm.workspace import interim_tables, stored
 _ROWS_PER_BAND = 5
 
 # A block holds about this many sets, or fewer if they have more than this many shingles together.
-_BLOCK_SETS = 128
+_BLOCK_SETS = 64
 _BLOCK_SHINGLES = 1 << 19
 
 
@@ -41,9 +42,10 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold. There
-    are enough bands that a pair just at it is missed with a probability of at most ``miss_rate``.
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks the rows with that id.
+    Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold.
+    There are enough bands that a pair just at it is missed with a probability of at most
+    ``miss_rate``. ``component_id`` is the smallest id that links lead to, and ``kept`` marks the
+    rows with that id.
 
     A text that is null or has no words is linked with nothing. Rows of one ``doc_id`` are one
     document, linked with whatever one of its texts is. A row without an id has no component and is
@@ -71,22 +73,24 @@ def near_duplicates(
         )
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
     """Keep one row, with all its columns, of each group that :func:`near_duplicates` finds.
 
     It is the one with the smallest id, and among several of those the one whose text sorts first.
     """
-    dropped = near_duplicates(docs, threshold, shingle_words).where(~F.col("kept"))
+    unusual = stored(
+        near_duplicates(docs, threshold, shingle_words)
+        .groupBy("doc_id", "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+    )
     rows = docs.select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.join(stored(unusual.where("kept")), "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    return (
-        rows.where(F.col("doc_id").isNotNull())
-        .withColumn("place", place)
-        .where(F.col("place") == 1)
-        .join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
-        .select("row.*")
-        .union(docs.where(F.col("doc_id").isNull()))
-    )
+    firsts = repeated.withColumn("place", place).where(F.col("place") == 1)
+    return rows.join(unusual, "doc_id", "left_anti").select("row.*").union(firsts.select("row.*"))
 
 
 @dataclass(frozen=True)
@@ -121,14 +125,15 @@ class _Search:
 
         members = self._bucket_members(sets)
         homes = members.groupBy("set_id").agg(F.min("least_member").alias("home"))
-        placed = self._in_blocks(homes.join(sets.drop("digest", "buckets"), "set_id"), "home")
+        placed = self._in_blocks(homes.join(sets.drop("digest", "buckets"), "set_id"), ["home"])
         texts = self.store(docs.join(placed, ["doc_id", "text_hash"]).distinct())
         labels = self._verify_with_pivots(texts)
         pending = self._without_loners(self._open_members(members, labels), texts)
         late_links = self._verify_against_buckets(pending, texts)
 
         pair = ["doc_id", "label"]
-        return self.store(copies.select(pair).union(labels.select(pair)).union(late_links.select(pair)))
+        copies, late_links = (self.store(links.select(pair)) for links in (copies, late_links))
+        return labels.select(pair).union(copies).union(late_links)
 
     def _bucket_members(self, sets: DataFrame) -> DataFrame:
         """A row for each set in each bucket that holds several."""
@@ -138,13 +143,13 @@ class _Search:
         )
         return self.store(entries.join(self.store(buckets.where(F.col("members") > 1)), "bucket"))
 
-    def _in_blocks(self, sets: DataFrame, *group: str) -> DataFrame:
-        """Deal each group's sets into as many ``blocks`` as it needs, and name each one's ``block``."""
+    def _in_blocks(self, sets: DataFrame, group: list[str], scale: int = 1) -> DataFrame:
+        """Deal each group's sets into enough ``blocks``, and name each set's ``block``."""
         sets = self.store(sets)
-        load = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_SETS))
+        load = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / (scale * _BLOCK_SETS)))
         groups = self.store(sets.groupBy(*group).agg(F.ceil(F.sum(load)).alias("blocks")))
         number = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-        return sets.join(groups, list(group)).withColumn("block", F.xxhash64(*group, number))
+        return sets.join(groups, group).withColumn("block", F.xxhash64(*group, number))
 
     def _verify_with_pivots(self, texts: DataFrame) -> DataFrame:
         """Per set, a ``label``: the id of a document to which it is known to be connected.
@@ -166,7 +171,11 @@ class _Search:
         """
         own_labels = labels.where(F.col("tile") == F.col("block"))
         members = self.store(members.join(own_labels, "set_id"))
-        extremes = [F.min("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")]
+        extremes = [
+            F.min("size").alias("size"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        ]
         open_buckets = (
             members.withColumns({"low": F.col("block"), "high": F.col("block")})
             .groupBy("bucket", "label")
@@ -179,40 +188,38 @@ class _Search:
         leads = (F.col("label") == F.col("leader")).alias("leads")
         return self.store(
             members.join(self.store(open_buckets), "bucket").select(
-                "bucket", "members", "least_size", "set_id", "home", "size", leads
+                "bucket", "members", "least_size", "set_id", "home", "size", "label", leads
             )
         )
 
     def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Take out of crowded buckets the sets that provably have no link within them.
+        """Take out of crowded buckets the sets that provably have no new link within them.
 
-        No overlap can include a shingle that only one of the sets in crowded buckets has. This rules
-        out the many documents that have only some boilerplate in common.
+        A new link joins two labels, so its overlap can't include a shingle that only one label has.
+        This rules out the documents, and whole groups, that have just some boilerplate in common.
         """
         is_crowded, width = F.col("members") > _BLOCK_SETS, self.width
 
         def describe(own: pa.Array) -> list:
             return [[shingles.view(np.int64) for shingles in _shingle_sets(own, width)]]
 
-        crowd = texts.join(members.where(is_crowded).select("set_id").distinct(), "set_id")
-        unshared = (
-            with_fields(crowd, describe_texts(describe, "shingles array<bigint>"), keep=["set_id"])
-            .select("set_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
-            .where(F.col("holders") == 1)
-            .groupBy("set_id")
-            .agg(F.count("*").alias("unshared"))
-        )
-        overlap = F.col("size") - F.coalesce("unshared", F.lit(0))
+        crowd = texts.join(members.where(is_crowded).select("set_id", "label").distinct(), "set_id")
+        shingles = describe_texts(describe, "shingles array<bigint>")["shingles"].alias("shingles")
+        crowd = self.store(crowd.select("set_id", "label", shingles))
+        entries = crowd.select("set_id", "label", F.explode("shingles").alias("shingle"))
+        crosses = (F.min("label") < F.max("label")).alias("crosses")
+        crossing = self.store(entries.groupBy("shingle").agg(crosses).where("crosses"))
+        shared = self.store(entries.join(crossing, "shingle").groupBy("set_id").count())
+        overlap = F.coalesce("count", F.lit(0))
         union = F.col("size") + F.greatest(F.col("least_size") - overlap, F.lit(0))
         may_link = overlap * self.threshold.denominator >= union * self.threshold.numerator
-        return self.store(members.join(unshared, "set_id", "left").where(~is_crowded | may_link))
+        return self.store(members.join(shared, "set_id", "left").where(~is_crowded | may_link))
 
     def _verify_against_buckets(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the members that don't lead with all others, in one tile per pair of blocks."""
         sets = members.groupBy("set_id", "home", "size").agg(F.bool_and("leads").alias("leads"))
-        blocks = self._in_blocks(sets, "home", "leads").select("set_id", "block")
+        # Every block is copied to each one that it meets, so larger ones pay off here.
+        blocks = self._in_blocks(sets, ["home", "leads"], scale=2).select("set_id", "block")
         cells = self.store(
             members.join(blocks, "set_id")
             .groupBy("bucket", "block")

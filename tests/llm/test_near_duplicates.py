@@ -21,11 +21,14 @@ def brute_force(rows, percent):
         for shingle in sets[-1] if doc_id is not None else ():
             holders[shingle].append(number)
     component = {doc_id: doc_id for doc_id, _ in rows}
-    for one, other in {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for one, other in {pair for own in groups for pair in combinations(own, 2)}:
         if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
             low, high = sorted((component[rows[one][0]], component[rows[other][0]]))
             if low != high:
-                component = {key: low if value == high else value for key, value in component.items()}
+                component = {
+                    key: low if value == high else value for key, value in component.items()
+                }
     return Counter(
         (doc_id, len(own), component[doc_id], component[doc_id] == doc_id)
         for (doc_id, _), own in zip(rows, sets)
@@ -34,7 +37,9 @@ def brute_force(rows, percent):
 
 def edited(rng, tokens, edits):
     changed = set(rng.sample(range(len(tokens)), edits))
-    return " ".join(f"edit{n}x{rng.randrange(2)}" if n in changed else t for n, t in enumerate(tokens))
+    return " ".join(
+        f"edit{n}x{rng.randrange(2)}" if n in changed else t for n, t in enumerate(tokens)
+    )
 
 
 def odd_corpus():
@@ -46,13 +51,25 @@ def odd_corpus():
     texts += [f"{boilerplate} {prose(rng, rng.randint(3, 20))}" for _ in range(200)]
     texts += [" ".join(long_text), edited(rng, long_text, 100), edited(rng, long_text, 9000)]
     texts += [" ".join(borderline), " ".join(borderline[:21]), " ".join(borderline[4:])]
-    texts += ["Two words", "two\t\x0bWORDS ", "words two", "É", "é", "a b", "a b", "", " ", None, None]
+    texts += [
+        "Two words",
+        "two\t\x0bWORDS ",
+        "words two",
+        "É",
+        "é",
+        "a\u00a0b",
+        "a b",
+        "",
+        " ",
+        None,
+        None,
+    ]
     rng.shuffle(texts)
     repeated = [(5000, "one id, first text"), (5000, "two words"), (5000, "two words")]
     return [*enumerate(texts, -100), *repeated, (None, "two words")]
 
 
-@pytest.mark.parametrize("block_sets", [128, 6])
+@pytest.mark.parametrize("block_sets", [64, 6])
 def test_groups_match_brute_force_however_small_the_blocks(spark, monkeypatch, block_sets):
     monkeypatch.setattr(near_duplicates, "_BLOCK_SETS", block_sets)
     rows = odd_corpus()
@@ -65,7 +82,9 @@ def test_a_signature_is_the_minimum_under_each_circular_shift():
     first, second = hasher.permutations
     shingles = minhash.shingle_set(prose(random.Random(1), 3000).encode(), 5)
     places = first[shingles >> np.uint64(44)]
-    assert list(hasher.signature(shingles)) == [np.roll(second, -k)[places].min() for k in range(16)]
+    assert list(hasher.signature(shingles)) == [
+        np.roll(second, -k)[places].min() for k in range(16)
+    ]
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap():
