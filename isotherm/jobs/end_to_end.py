@@ -9,7 +9,7 @@ from isotherm import schemas
 from isotherm.functions.numbers import floor_div
 from isotherm.jobs.charts import write_images, write_series
 from isotherm.jobs.ingest import publish_deliveries
-from isotherm.jobs.maintenance import back_up, copy_over
+from isotherm.jobs.maintenance import back_up
 from isotherm.jobs.processor import poll_once
 from isotherm.operators import deliveries, messages
 from isotherm.operators.charts import CHART, chart_series
@@ -94,7 +94,7 @@ class ChartRun:
             write_images(results, self.chart_folder)
         points = write_series(results, self.chart_folder)
         if store.moved_rows() is None:
-            copy_over(store.csv_files(), self.backup)
+            self.backup.copy_in(store.csv_files())
         else:
             back_up(self.store, self.backup, keep_replaced_files=False)
         return points

@@ -14,7 +14,6 @@ from isotherm.operators.charts import chart_series, compare_charts
 from isotherm.operators.messages import decode
 from isotherm.operators.skew import join_facts
 from isotherm.operators.statistics import monthly_histogram, summarize_months
-from isotherm.sources.named_files import copy_files
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.tables import export_csv
 from isotherm.workspace import cached, materialize
@@ -63,7 +62,7 @@ def back_up_changes(store: ResultStore, backup: ResultStore) -> DataFrame:
     is_written = F.col("action").isin("copied", "replaced")
     changed = compared.where(is_written).join(store.csv_files(), "file_name", "left")
     if changed.where(F.col("uri").isNull()).isEmpty():
-        copy_over(changed, backup)
+        backup.copy_in(changed)
     else:
         back_up(store, backup)
 
@@ -78,15 +77,6 @@ def back_up_changes(store: ResultStore, backup: ResultStore) -> DataFrame:
     return materialize(report)
 
 
-def copy_over(csv_files: DataFrame, backup: ResultStore) -> None:
-    """Copy some of a store's files byte for byte, each in one step over any of the same name."""
-    is_unique = F.assert_true(
-        F.count("*") == 1, F.concat(F.lit("Two files are named "), "file_name")
-    )
-    sources = F.when(is_unique.isNull(), F.collect_list("uri")).alias("sources")
-    copy_files(backup.with_paths(csv_files.groupBy("file_name").agg(sources)), backup.location)
-
-
 def restore(store: ResultStore, backup: ResultStore) -> DataFrame:
     """Bring back the files that only the backup has, and return their rows.
 

@@ -171,16 +171,7 @@ class ResultStore(PartFolder):
             rows.select("file_name", F.spark_partition_id(), _csv_line(cells))
         )
         lines = lines.toDF("file_name", "piece", "text").withColumn("place", F.lit(0))
-        write_text_files(self.with_paths(lines), self.location)
-
-    def with_paths(self, named: DataFrame) -> DataFrame:
-        """Add the ``path`` below the location at which a ``file_name`` is, or else belongs."""
-        root, live = (files.full_path(self.spark, at) for at in (self.location, self._current()))
-        path = F.concat(F.lit(f"{live}/".removeprefix(f"{root}/")), usable_name(F.col("file_name")))
-        if self.live_paths():
-            paths = self.csv_files().groupBy("file_name").agg(F.min("path").alias("path"))
-            named, path = join_facts(named, paths, ["file_name"], "left"), F.coalesce("path", path)
-        return named.withColumn("path", path)
+        write_text_files(self._with_paths(lines), self.location)
 
     def copy_to(self, folder: str, except_names: DataFrame | None = None) -> None:
         """Copy the CSV files byte for byte into a folder, and the moved rows beside them."""
@@ -192,11 +183,14 @@ class ResultStore(PartFolder):
 
         files.make_folder(self.spark, folder)
         if self.live_paths():
-            copies = wanted(self.csv_files()).select("file_name", F.array("uri"))
-            copy_files(copies.toDF("path", "sources"), folder)
+            copy_files(_sources_by_name(wanted(self.csv_files())).toDF("path", "sources"), folder)
         if (moved := self._standing_moved_rows()) is not None:
             wanted(moved).write.parquet(f"{folder}/{self.new_label()}")
 
+    def copy_in(self, csv_files: DataFrame) -> None:
+        """Copy some files of another store byte for byte, each over any of the same name."""
+        copy_files(self._with_paths(_sources_by_name(csv_files)), self.location)
+
     @contextmanager
     def rewriting(self) -> Iterator["ResultStore"]:
         """Yield an empty store to fill, which replaces the content if the block succeeds."""
@@ -209,6 +203,15 @@ class ResultStore(PartFolder):
         with self.new_part() as folder:
             rows.write.parquet(folder)
 
+    def _with_paths(self, named: DataFrame) -> DataFrame:
+        """Add the ``path`` below the location at which a ``file_name`` is, or else belongs."""
+        root, live = (files.full_path(self.spark, at) for at in (self.location, self._current()))
+        path = F.concat(F.lit(f"{live}/".removeprefix(f"{root}/")), usable_name(F.col("file_name")))
+        if self.live_paths():
+            paths = self.csv_files().groupBy("file_name").agg(F.min("path").alias("path"))
+            named, path = join_facts(named, paths, ["file_name"], "left"), F.coalesce("path", path)
+        return named.withColumn("path", path)
+
     def _standing_moved_rows(self) -> DataFrame | None:
         moved = self.moved_rows()
         if moved is None or not self.live_paths():
@@ -249,9 +252,9 @@ class ResultStore(PartFolder):
 
 
 def usable_name(name: Column) -> Column:
-    """A file name, or its digest if no visible CSV file could have that name."""
-    is_usable = name.rlike(r"^[^_./:\x00][^/:\x00]*\z") & ~name.rlike(r"\.(parquet|_COPYING_)\z")
-    is_usable &= F.octet_length(name) <= 200
+    """A file name, or its digest if no readable CSV file can be written under it."""
+    is_usable = name.rlike(r"^[^_./:\x00][^/:\x00]*\z") & (F.octet_length(name) <= 200)
+    is_usable &= ~name.rlike(r"\.(parquet|_COPYING_|deflate|lz4|snappy|zstd?|gzip)\z")
     return F.when(is_usable, name).otherwise(F.concat(F.sha1(name), F.lit(".csv")))
 
 
@@ -261,6 +264,13 @@ def write_results(results: DataFrame, folder: str) -> None:
     write_csv(results.select(*_text_cells(results), *extras), folder, **CSV_DIALECT)
 
 
+def _sources_by_name(csv_files: DataFrame) -> DataFrame:
+    """Files are copied into one folder, where two of the same name would overwrite each other."""
+    clash = F.raise_error(F.concat(F.lit("Two files of the store are named "), "file_name"))
+    sources = F.when(F.count("*") > 1, clash).otherwise(F.array(F.min("uri")))
+    return csv_files.groupBy("file_name").agg(sources.alias("sources"))
+
+
 def _text_cells(results: DataFrame) -> list[Column]:
     cells = {name: F.col(name).cast("string") for name in schemas.STORE_CELLS}
     if dict(results.dtypes)["year"] != "string":

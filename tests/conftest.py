@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,12 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Thousands of tiny jobs never repay the JVM's optimizing compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs never repay the JVM's optimizing compiler. Without its native library,
+# Hadoop starts a process for every local file that it creates, which vfork does fastest.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux")
+)
 
 
 @pytest.fixture(scope="session")
