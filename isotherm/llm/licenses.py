@@ -1,14 +1,14 @@
 """Finding licence notices with a positional index of their rarest words.
 
-The index holds, for each key phrase of each template, the two words that are rarest in the corpus and
-their offsets. Where a text has one of them, it votes for a start of that phrase. Starts that get both
-votes are verified word by word, and a template matches if all its key phrases were verified. The index
-is as small as the templates, so a scan is one expression per row, with no shuffle and no Python.
+The index holds, for each key phrase of each template, the two words that are rarest in the corpus
+and their offsets. Where a text has one of them, it votes for a start of that phrase. Starts that
+get both votes are verified word by word, and a template matches if all its key phrases were
+verified. The index is as small as the templates, so a scan is one expression per row, with no
+shuffle and no Python.
 """
 
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.frames import bind, constant, with_fields
 
-# Words are made of ASCII letters and digits, and of all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# Words are made of ASCII letters and digits, and of all characters beyond ASCII. The others are
+# listed one by one, which Java tests by a single lookup and so several times faster than ranges.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
+# The only character beyond ASCII whose lower case is within it, and a letter to stand in for it.
+_KELVIN_SIGN, _STAND_IN = "\N{KELVIN SIGN}", "\N{LATIN SMALL LETTER KRA}"
 
 _POSTINGS = "map<string, array<struct<phrase: int, offset: int>>>"
 _PHRASES = (
@@ -85,17 +88,20 @@ TEMPLATES = (
         "software and associated documentation files (the Software), {to deal in the Software}",
     ),
     Template("mpl-2", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
-    Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
+    Template(
+        "unlicense", "This is {free and unencumbered software} released into the {public domain}"
+    ),
 )
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """Add ``n_words``, the ``matches`` of templates, their sorted ``labels``, and the best ``score``.
+    """Add ``n_words``, the ``matches``, their sorted ``labels``, and the best ``score``.
 
-    There is a match for every place of a template's first key phrase, if its others occur too. It has
-    that ``start`` in words from 0, the number of the ``template``, its ``label``, and a ``score``: the
-    share of the template's words, weighted by IDF, that stand where they should. Case and punctuation
-    in ASCII don't matter. Every row is returned; a null text has no words, and no match scores 0.
+    There is a match for every place of a template's first key phrase, if its others occur too. It
+    has that ``start`` in words from 0, the number of the ``template``, its ``label``, and a
+    ``score``: the share of the template's words, weighted by IDF, that stand where they should.
+    Case and ASCII punctuation don't matter. Every row is returned; a null text has no words, and no
+    match scores 0.
     """
     index = _Index(templates, _inverse_document_frequencies(docs, templates))
 
@@ -135,7 +141,8 @@ class _Index:
         def complete(places: Column, found: Column) -> Column:
             def is_match(place: Column) -> Column:
                 phrase = self._phrases[place["phrase"]]
-                return phrase["is_first"] & (F.size(F.array_except(phrase["mandatory"], found)) == 0)
+                missing = F.array_except(phrase["mandatory"], found)
+                return phrase["is_first"] & (F.size(missing) == 0)
 
             return F.transform(F.filter(places, is_match), lambda place: self._match(words, place))
 
@@ -153,8 +160,9 @@ class _Index:
             return F.struct(start.cast("int").alias("start"), phrase.cast("int").alias("phrase"))
 
         def is_verified(place: Column) -> Column:
+            # Taking a slice would copy all the words for every place.
             expected = self._phrases[place["phrase"]]["words"]
-            return F.slice(words, place["start"] + 1, F.size(expected)) == expected
+            return expected == F.transform(expected, lambda _, n: F.get(words, place["start"] + n))
 
         rarest, second = (self._votes(words, *postings) for postings in self._postings)
         has_rare_word = F.arrays_overlap(words, constant(self._postings[0][0], "array<string>"))
@@ -188,7 +196,9 @@ class _Index:
         )
 
 
-def _key_phrases(template: Template, number: int, first: int, idf: Mapping[str, float]) -> list[dict]:
+def _key_phrases(
+    template: Template, number: int, first: int, idf: Mapping[str, float]
+) -> list[dict]:
     """The index entries of a template, whose key phrases are numbered from ``first``."""
     keys = [_split(phrase) for phrase in re.findall(r"\{(.*?)\}", template.wording)]
     if not keys or not all(keys):
@@ -200,11 +210,18 @@ def _key_phrases(template: Template, number: int, first: int, idf: Mapping[str,
         for offset, word in enumerate(words, -before)
     ]
     mandatory = list(range(first, first + len(keys)))
-    shared = {"template": number, "label": template.label, "mandatory": mandatory, "context": context}
+    shared = {
+        "template": number,
+        "label": template.label,
+        "mandatory": mandatory,
+        "context": context,
+    }
     return [{**shared, "words": key, "is_first": key is keys[0]} for key in keys]
 
 
-def _inverse_document_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
+def _inverse_document_frequencies(
+    docs: DataFrame, templates: Sequence[Template]
+) -> dict[str, float]:
     """For the words of the templates, over all documents."""
     vocabulary = sorted({word for template in templates for word in _split(template.wording)})
     present = F.array_intersect(_text_words(), constant(vocabulary, "array<string>"))
@@ -215,9 +232,9 @@ def _inverse_document_frequencies(docs: DataFrame, templates: Sequence[Template]
 
 def _text_words() -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.lower(F.replace(text, F.lit(_KELVIN_SIGN), F.lit(_STAND_IN)))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _split(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.translate(_LOWER_CASE))
+    return re.findall(_WORD, wording.replace(_KELVIN_SIGN, _STAND_IN).lower())

@@ -9,24 +9,37 @@ from tests.llm.corpora import documents, with_clashing_columns
 
 
 def scan(spark, texts, *templates):
-    docs = documents(spark, list(enumerate(texts)))
+    # Rows from memory would be scanned while the query is planned, before constants are folded.
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
     return sorted(scan_licenses(docs, templates or TEMPLATES).collect())
 
 
 def test_every_template_finds_its_own_wording_with_a_full_score(spark):
-    texts = [f"Some text. {re.sub('[{}]', '', template.wording).upper()}." for template in TEMPLATES]
+    texts = [
+        f"Some text. {re.sub('[{}]', '', template.wording).upper()}." for template in TEMPLATES
+    ]
     for template, row in zip(TEMPLATES, scan(spark, texts), strict=True):
         assert (row.labels, row.score) == ([template.label], 1.0)
 
 
 def test_rare_words_at_the_right_distance_are_not_enough(spark):
-    texts = ["under a mit license", "under the license mit", "mit license", "under the mit", "cc by ñc"]
+    texts = [
+        "under a mit license",
+        "under the license mit",
+        "mit license",
+        "under the mit",
+        "cc by ñc",
+    ]
     assert [row.matches for row in scan(spark, texts)] == [[]] * len(texts)
 
 
 def test_all_key_phrases_are_mandatory_and_other_words_only_raise_the_score(spark):
     template = Template("free", "you may {copy this} work {without asking}")
-    texts = ["you may copy this work without asking", "copy this, even without asking", "you may copy this"]
+    texts = [
+        "you may copy this work without asking",
+        "copy this, even without asking",
+        "you may copy this",
+    ]
     whole, reworded, incomplete = scan(spark, texts, template)
     assert 1.0 == whole.score > reworded.score > incomplete.score == 0.0
     assert (reworded.labels, incomplete.labels) == (["free"], [])
@@ -37,8 +50,8 @@ def test_overlapping_places_and_single_words_are_all_found(spark):
     assert [(match.start, match.label) for match in row.matches] == [(0, "a"), (1, "a"), (3, "b")]
 
 
-def test_only_ascii_letters_are_lower_cased(spark):
-    kelvin_sign, plain = scan(spark, ["Key", "Key"], Template("key", "{key}"))
+def test_lower_casing_makes_no_ascii_word_of_another_one(spark):
+    kelvin_sign, plain = scan(spark, ["\N{KELVIN SIGN}ey", "Key"], Template("key", "{key}"))
     assert (kelvin_sign.labels, plain.labels) == ([], ["key"])
 
 
