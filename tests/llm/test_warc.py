@@ -7,10 +7,11 @@ import re
 import tracemalloc
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.llm import warc, warc_format
+from isotherm.llm import queries, warc, warc_format
 from isotherm.llm.frames import rows_frame
 from tests.helpers import bag
 from tests.llm.corpora import prose, with_clashing_columns
@@ -105,3 +106,14 @@ def test_reading_never_holds_a_whole_record():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (size, peak < 1_000_000) == (20_000_000, True)
+
+
+def test_every_page_of_a_data_folder_comes_back(spark, sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in pages}
+    first = {payloads[page_id]: page_id for page_id in sorted(payloads, reverse=True)}
+    expected = Counter()
+    for page_id, data in payloads.items():
+        kind = ("response", None) if first[data] == page_id else ("revisit", first[data])
+        expected[page_id, len(data), digest_of(data), *kind, True] += 1
+    assert bag(queries.archived_pages(spark, sample_dir)) == expected
