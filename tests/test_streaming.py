@@ -28,7 +28,7 @@ from isotherm.streaming.polls import PollProcessor
 from isotherm.streaming.service import retrying
 from isotherm.streaming.spikes import SpikeAlerts
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, crash, file_contents
+from tests.helpers import bag, crash, file_contents, off_limits
 from tests.odd_tables import as_table
 
 START = datetime(2024, 3, 1, 12)
@@ -56,8 +56,8 @@ class Feed:
         (self.folder / ".draft").rename(self.folder / f"{len(os.listdir(self.folder))}.parquet")
 
 
-def message(sent_after, station, value):
-    fields = {"timestamp": "2016-05-06 07:00:00", "station_id": station, "temperature": value}
+def message(sent_after, station, value, time="2016-05-06 07:00:00"):
+    fields = {"timestamp": time, "station_id": station, "temperature": value}
     return 0, sent_after, START + sent_after * SECOND, json.dumps(fields).encode()
 
 
@@ -148,6 +148,18 @@ def test_charts_wait_for_two_quiet_minutes_and_only_changed_ones_are_redrawn(spa
     assert list(pd.read_csv(output / "164/2016/temperature_metrics.csv")["value"]) == [3, 2, 6]
 
 
+def test_a_refresh_costs_only_the_year_of_its_messages(spark, tmp_path):
+    feed, service = Feed(spark, tmp_path, "topic_messages"), ChartRefresher(spark, str(tmp_path))
+    feed.drop([message(n, 164, 1.0, f"{2014 + n}-05-06") for n in range(3)])
+    service.catch_up(feed.stream)
+    feed.drop([message(500, 164, 2.0, "2016-06-01")])
+    with off_limits(tmp_path, "of_year=201[45]/part*", "201[45]/*.csv", "release-1/part*"):
+        service.catch_up(feed.stream)
+    assert bag(service.result(), "year", "months") == Counter(
+        [(2014, 1), (2015, 1), (2016, 1), (2016, 2)]
+    )
+
+
 def test_the_processor_lives_through_empty_polls_and_appends_csv(spark, tmp_path):
     feed, service = Feed(spark, tmp_path, "topic_messages"), PollProcessor(spark, str(tmp_path))
     service.catch_up(feed.stream, START)
