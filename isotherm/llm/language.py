@@ -60,7 +60,7 @@ class LanguageModel:
         """Learn from the ``text`` of the rows that have a ``lang``.
 
         Document frequencies are counted over all of them. The centroids are fitted on a sample of
-        at most ``sample_bytes``, and each rejects the farthest ``rejected_share`` of its examples.
+        at most ``sample_bytes``, of which each language rejects the farthest ``rejected_share``.
         """
         examples = docs.select(F.col("lang").alias("label"), F.col("text").cast("string")).dropna()
         idf = _inverse_document_frequencies(examples.select("text"))
@@ -98,8 +98,8 @@ class LanguageModel:
         is_right = languages[nearest] == labels
         is_kept = np.bincount(nearest, is_right - 0.5, len(languages)) > 0
         is_kept |= ~np.isin(languages, languages[is_kept])
-        own_cosines = (cosines[is_right & (nearest == n), n] for n in np.flatnonzero(is_kept))
-        limits = [np.quantile(own, rejected_share) if len(own) else 1.0 for own in own_cosines]
+        best, labels = cosines[:, is_kept].max(axis=1), np.array(labels)
+        limits = [np.quantile(best[labels == own], rejected_share) for own in languages[is_kept]]
         return cls(idf, centroids.compress(is_kept, axis=1), languages[is_kept], np.array(limits))
 
     def _judge(self, texts: pa.Array) -> list[np.ndarray]:
