@@ -140,11 +140,13 @@ def _words(texts: pa.Array) -> pa.ListArray:
     """Each text cut where the byte-level split pattern cuts it whatever stands further away.
 
     That is at the last blank or line end before something visible, and a comma or full stop after a
-    letter. The lead bytes C2 and E1 to E3 can begin white space, so they don't count as visible.
+    letter. The lead bytes C2 and E1 to E3 can begin white space, so they don't count as visible;
+    nor does the start of the next text.
     """
     data, offsets = arrays.flat_bytes(texts)
     is_blank = (data == ord(" ")) | (data == ord("\n"))
     is_visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    is_visible[offsets[offsets < len(data)]] = False
     is_letter = (data >= ord("a")) & (data <= ord("z"))
     is_border = np.zeros(len(data) + 1, bool)
     is_border[:-2] = is_blank[:-1] & is_visible[1:]

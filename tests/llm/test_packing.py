@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -56,6 +56,7 @@ def assert_gapless(placed, capacity):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@example(texts=["a\n\n", "b"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     portions = [texts, [""], texts[::-1]]
     for portion, (ids, offsets) in zip(portions, encoder.encode(list(map(pa.array, portions)))):
