@@ -36,6 +36,8 @@ _ROWS_PER_BAND = 5
 _BLOCK_SETS = 64
 _BLOCK_SHINGLES = 1 << 19
 
+_OWNERS = "shingle bigint, label bigint, sets array<bigint>"
+
 
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-6
@@ -198,22 +200,33 @@ class _Search:
         A new link joins two labels, so its overlap can't include a shingle that only one label has.
         This rules out the documents, and whole groups, that have just some boilerplate in common.
         """
-        is_crowded, width = F.col("members") > _BLOCK_SETS, self.width
-
-        def describe(own: pa.Array) -> list:
-            return [[shingles.view(np.int64) for shingles in _shingle_sets(own, width)]]
-
+        is_crowded = F.col("members") > _BLOCK_SETS
         crowd = texts.join(members.where(is_crowded).select("set_id", "label").distinct(), "set_id")
-        shingles = describe_texts(describe, "shingles array<bigint>")["shingles"].alias("shingles")
-        crowd = self.store(crowd.select("set_id", "label", shingles))
-        entries = crowd.select("set_id", "label", F.explode("shingles").alias("shingle"))
-        crosses = (F.min("label") < F.max("label")).alias("crosses")
-        crossing = self.store(entries.groupBy("shingle").agg(crosses).where("crosses"))
-        shared = self.store(entries.join(crossing, "shingle").groupBy("set_id").count())
-        overlap = F.coalesce("count", F.lit(0))
+        overlap = F.col("size") - F.coalesce("private", F.lit(0))
         union = F.col("size") + F.greatest(F.col("least_size") - overlap, F.lit(0))
         may_link = overlap * self.threshold.denominator >= union * self.threshold.numerator
-        return self.store(members.join(shared, "set_id", "left").where(~is_crowded | may_link))
+        members = members.join(self._count_private_shingles(crowd), "set_id", "left")
+        return self.store(members.where(~is_crowded | may_link))
+
+    def _count_private_shingles(self, crowd: DataFrame) -> DataFrame:
+        """Per set, the shingles that no set with another label has, if there are any.
+
+        Blocks are summarized first, so that a shingle of the whole crowd makes one row per block.
+        """
+        width = self.width
+        shingles = self.store(
+            crowd.select("block", "set_id", "label", "text")
+            .groupBy("block")
+            .applyInArrow(lambda block: _shingle_owners(block, width), _OWNERS)
+        )
+        has_one_label = F.bool_and(F.size("sets") > 0) & (F.min("label") == F.max("label"))
+        private = shingles.groupBy("shingle").agg(has_one_label.alias("is_private"))
+        return self.store(
+            shingles.join(self.store(private.where("is_private")), "shingle")
+            .select(F.explode("sets").alias("set_id"))
+            .groupBy("set_id")
+            .agg(F.count("*").alias("private"))
+        )
 
     def _verify_against_buckets(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the members that don't lead with all others, in one tile per pair of blocks."""
@@ -253,5 +266,19 @@ class _Search:
         return spread(tiled, "tile").groupBy("tile").applyInArrow(verify, schema)
 
 
+def _shingle_owners(block: pa.Table, width: int) -> pa.Table:
+    """A block's distinct shingles. The ``sets`` that hold one are listed if they share a label."""
+    sets = _shingle_sets(block["text"], width)
+    shingles = np.concatenate(sets).view(np.int64)
+    order = np.argsort(shingles)
+    holders = np.arange(len(sets)).repeat(list(map(len, sets)))[order]
+    labels, runs = block["label"].to_numpy()[holders], arrays.run_offsets(shingles[order])
+    firsts, counts = runs[:-1], np.diff(runs)
+    is_owned = np.minimum.reduceat(labels, firsts) == np.maximum.reduceat(labels, firsts)
+    owners = block["set_id"].to_numpy()[holders[is_owned.repeat(counts)]]
+    owners = arrays.list_array(owners, arrays.offsets_of(counts * is_owned))
+    return pa.table({"shingle": shingles[order[firsts]], "label": labels[firsts], "sets": owners})
+
+
 def _shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     return [minhash.shingle_set(text, width) for text in texts.cast(pa.large_binary()).to_pylist()]
