@@ -10,6 +10,11 @@ import pyarrow.compute as pc
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. It keeps that for itself, where numpy can't reuse it."""
+    pa.default_memory_pool().release_unused()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit numbers one to one onto well-mixed ones, by the finalizer of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

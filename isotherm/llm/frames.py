@@ -16,6 +16,19 @@ from isotherm.sources.tables import empty_frame, small_frame
 # Python sees this many bytes of text at a time, so that its working arrays stay in the CPU cache.
 PORTION_BYTES = 1 << 18
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 3 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes at a time, unless the session names a size itself.
+
+    Spark's default suits short rows. With whole documents, the copies of a batch on both sides add
+    up to hundreds of megabytes per task, all outside the heap. No result depends on the size.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
 
 def unused_name() -> str:
     """A name for a working column that no input column has."""
@@ -42,6 +55,7 @@ def describe_texts(describe: Callable[[pa.Array], list], schema: str) -> Column:
     ``describe`` takes a few whole texts at a time and returns an array for each field of
     ``schema``.
     """
+    prefer_small_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm import arrays
-from isotherm.llm.frames import PORTION_BYTES, describe_texts, with_fields
+from isotherm.llm.frames import PORTION_BYTES, describe_texts, prefer_small_batches, with_fields
 from isotherm.llm.sampling import sample_by_label
 
 UNDETERMINED = "und"
@@ -165,6 +165,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
                 counts[:-1] += np.bincount(_count_ngrams(batch["text"][part])[0], minlength=_SLOTS)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
+    prefer_small_batches(texts.sparkSession)
     partial_counts = texts.mapInArrow(count, "slot bigint, texts bigint")
     totals = partial_counts.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
     counts = np.zeros(_SLOTS + 1)

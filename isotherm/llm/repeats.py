@@ -188,6 +188,7 @@ def _find_repeats(layout: _Layout, parcels: pa.Table) -> pa.Table:
     """Index segments, and return to each shard the stretches that an earlier document holds."""
     settled = parcels.filter(parcels["content"].is_null()).select(["target", "starts", "lengths"])
     parcels = parcels.filter(parcels["content"].is_valid())
+    arrays.release_memory()
     if not parcels.num_rows:
         return settled
     tags, doc_ids, starts, lengths = (
@@ -273,6 +274,7 @@ def _remove_spans(rows: pa.Table, spans: pa.Table) -> pa.Table:
 
 def _in_fixed_order(rows: pa.Table) -> pa.Table:
     """A shard in the order that positions refer to, however its rows arrived."""
+    arrays.release_memory()
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 

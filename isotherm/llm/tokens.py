@@ -2,8 +2,10 @@
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from isotherm.llm import arrays
+from isotherm.llm.frames import prefer_small_batches
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
 _PORTION_BYTES = 1 << 19
+_BYTES_PER_FLUSH = 32 << 20
 _BYTES_PER_CALL = 1 << 10
 
 
@@ -36,24 +40,32 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     if max_length < 1:
         raise ValueError("max_length must be positive.")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    cut = partial(_cut, max_length, end_id)
+    prefer_small_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, doc_ids = None, []
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            parts = list(arrays.text_portions(batch["text"], _PORTION_BYTES))
-            encoded = encoder.encode([batch["text"][part] for part in parts])
-            for part, (ids, offsets) in zip(parts, encoded):
-                ids = np.insert(ids, offsets[1:], end_id)
-                yield _cut(batch["doc_id"][part], ids, np.diff(offsets) + 1, max_length)
-            # Workers outlive their tasks, and would keep this memory from the stages that follow.
-            pa.default_memory_pool().release_unused()
+            for part in arrays.text_portions(batch["text"], _PORTION_BYTES):
+                encoder.add(batch["text"][part])
+                doc_ids.append(pa.concat_arrays([batch["doc_id"][part]]))
+            if encoder.pending_bytes >= _BYTES_PER_FLUSH:
+                yield from map(cut, doc_ids, encoder.flush())
+                doc_ids = []
+        if doc_ids:
+            yield from map(cut, doc_ids, encoder.flush())
+        arrays.release_memory()
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(encode, _PIECES)
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:
+def _cut(
+    max_length: int, end_id: int, doc_ids: pa.Array, encoded: tuple[np.ndarray, np.ndarray]
+) -> pa.RecordBatch:
+    ids, offsets = encoded
+    ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
     counts = -(-sizes // max_length)
     row, piece = np.arange(len(sizes)).repeat(counts), arrays.ranges(0, counts)
     ends = sizes[row] - (counts[row] - 1 - piece) * max_length
@@ -64,8 +76,14 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int)
     return pa.record_batch([*columns, packed.cast(pa.binary())], names=names)
 
 
+class _Portion(NamedTuple):
+    words: pa.ListArray
+    is_whole: pa.Array
+    whole_ids: pa.Array
+
+
 class Encoder:
-    """A tokenizer that encodes each distinct word of a batch once, if that gives the same ids.
+    """A tokenizer that encodes each distinct word once per flush, if that gives the same ids.
 
     That is so for plain byte-level BPE, whose tokens never cross the borders of words. Any other
     tokenizer, and any text that spells out an added token, is encoded whole.
@@ -87,25 +105,32 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, portions: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each portion of texts without nulls, their ids one after the other, and offsets."""
-        are_whole = [self._needs_whole_text(texts) for texts in portions]
-        words = [_words(pc.if_else(flags, "", texts)) for texts, flags in zip(portions, are_whole)]
+        self._pending: list[_Portion] = []
+        self.pending_bytes = 0
+
+    def add(self, texts: pa.Array) -> None:
+        """Take in a portion of texts without nulls. Only its words are kept, by number."""
+        is_whole = self._needs_whole_text(texts)
+        whole = [self._ids(text).tobytes() for text in texts.filter(is_whole).to_pylist()]
+        words = _words(pc.if_else(is_whole, "", texts))
+        self._pending.append(_Portion(words, is_whole, pa.array(whole, pa.large_binary())))
+        self.pending_bytes += texts.nbytes
+
+    def flush(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each portion since the last flush, its texts' ids end to end, and their offsets."""
+        portions, self._pending, self.pending_bytes = self._pending, [], 0
         # The empty word makes sure that there is a dictionary.
-        vocabularies = [*(own.values.dictionary for own in words), [b""]]
+        vocabularies = [*(portion.words.values.dictionary for portion in portions), [b""]]
         numbered = pa.chunked_array(vocabularies, pa.large_binary()).dictionary_encode()
         numbered = numbered.combine_chunks()
+        arrays.release_memory()
         word_ids, numbers = self._encode_words(numbered.dictionary), numbered.indices
-        for texts, is_whole, own in zip(portions, are_whole, words):
-            ids = word_ids.take(numbers.take(own.values.indices))
-            ids, word_offsets = arrays.flat_bytes(ids)
-            ids = arrays.binary_array(ids, word_offsets[own.offsets.to_numpy()])
-            whole = [self._ids(text).tobytes() for text in texts.filter(is_whole).to_pylist()]
-            ids = pc.replace_with_mask(ids, is_whole, pa.array(whole, ids.type))
-            ids, offsets = arrays.flat_bytes(ids)
+        for words, is_whole, whole_ids in portions:
+            ids, word_offsets = arrays.flat_bytes(word_ids.take(numbers.take(words.values.indices)))
+            ids = arrays.binary_array(ids, word_offsets[words.offsets.to_numpy()])
+            ids, offsets = arrays.flat_bytes(pc.replace_with_mask(ids, is_whole, whole_ids))
             yield ids.view(_ID), offsets // _ID.itemsize
-            numbers = numbers[len(own.values.dictionary) :]
+            numbers = numbers[len(words.values.dictionary) :]
 
     def _needs_whole_text(self, texts: pa.Array) -> pa.Array:
         is_needed = pa.repeat(not self._splits_at_words, len(texts))

@@ -59,7 +59,9 @@ def assert_gapless(placed, capacity):
 @example(texts=["a\n\n", "b"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     portions = [texts, [""], texts[::-1]]
-    for portion, (ids, offsets) in zip(portions, encoder.encode(list(map(pa.array, portions)))):
+    for portion in portions:
+        encoder.add(pa.array(portion))
+    for portion, (ids, offsets) in zip(portions, encoder.flush(), strict=True):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in portion]
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
@@ -67,14 +69,18 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encode
 def test_other_kinds_of_tokenizer_see_whole_texts():
     path = Path(tokens.default_tokenizer()).with_name("word_bpe_49k.json")
     text = "Two  Words, here."
-    ids, _ = next(tokens.Encoder(path.read_text("utf-8")).encode([pa.array([text])]))
+    encoder = tokens.Encoder(path.read_text("utf-8"))
+    encoder.add(pa.array([text]))
+    ids, _ = next(encoder.flush())
     assert list(ids) == Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
 
 
-def test_pieces_of_odd_rows(spark, tokenizer):
+def test_pieces_of_odd_rows_across_flushes(spark, configure, monkeypatch, tokenizer):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(tokens, "_BYTES_PER_FLUSH", 30)
     rows = [(1, None), (2, ""), (None, "a b"), (3, " a" * 7), (3, " a" * 7), (4, " a" * 8)]
     rows.append((5, prose(random.Random(0), 5000)))
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_clashing_columns(documents(spark, rows)).coalesce(1)
     pieces = tokens.token_pieces(docs, tokens.default_tokenizer(), max_length=8, end_id=2)
     assert bag(pieces) == Counter(expected_pieces(tokenizer, rows, 8))
 
