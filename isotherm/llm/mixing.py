@@ -113,7 +113,8 @@ def _plan_sources(
     draws: DataFrame, weights: Mapping[str | None, float], volume: float, max_epochs: int
 ) -> DataFrame:
     """One row per source: its target, as complete epochs and a remaining budget."""
-    totals = draws.groupBy("source").agg(F.sum("size"), F.ceil(F.sqrt(F.count("*")))).collect()
+    bins_per_unit = F.ceil(F.sqrt(F.count("*")) / 5)
+    totals = draws.groupBy("source").agg(F.sum("size"), bins_per_unit).collect()
     sizes = {name: size for name, size, _ in totals}
     targets = capped_targets(sizes, weights, Fraction(volume) * sum(sizes.values()), max_epochs)
     rows = []
