@@ -9,6 +9,7 @@ from isotherm.operators.histogram import merge_counts
 from isotherm.schemas import HISTOGRAM, STATION_MONTH
 from isotherm.sources.history import HistoryTable
 from isotherm.sources.parts import PARTS_BEFORE_FOLDING
+from isotherm.workspace import materialize
 
 
 class HistogramTable:
@@ -37,7 +38,7 @@ class HistogramTable:
         if self.parts.holds_only(label):
             return added
         counts = self.parts.matching(added.select(*keys), self.parts.years_of(label))
-        return merge_counts(counts, STATION_MONTH)
+        return materialize(merge_counts(counts, STATION_MONTH))
 
 
 def with_year(histogram: DataFrame) -> DataFrame:
