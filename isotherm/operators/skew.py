@@ -122,7 +122,7 @@ def join_facts(
         # Unlike a hash of the row, the task's number also parts identical rows.
         salted = rows.withColumn("salt", F.spark_partition_id() % salts)
         copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
+        joined = salted.join(shuffled(copies), [*keys, "salt"], how).drop("salt")
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
@@ -146,6 +146,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join so that neither side is broadcast.
+
+    Spark broadcasts any table whose compressed files look small, and collects it anew for every
+    query. In a loop, that passes the whole table through one process again and again.
+    """
+    return rows.hint("merge")
+
+
 def on_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Shuffle rows if their scan is so small, once compressed, that half the cores would idle.
 

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.jobs.reports import export_monthly_statistics
+from isotherm.models import homogenization
 from isotherm.operators import offsets, statistics
 from isotherm.operators.charts import chart_series, image_files, series_files
 from isotherm.operators.skew import rows_with_keys
 from isotherm.operators.store import typed
 from isotherm.plans.catalog import all_queries
+from isotherm.settings import MAX_BROADCAST_BYTES
 from isotherm.sources.data_folder import read_table
+from isotherm.workspace import stored
 
 QUERIES = all_queries()
 
@@ -27,6 +30,36 @@ def explain(configure, capsys):
     return text_of
 
 
+@pytest.fixture
+def stored_plans(explain, monkeypatch):
+    """Start a list of the plans of all tables that a module stores from now on."""
+
+    def watch(module):
+        plans = []
+
+        def store(table):
+            plans.append(explain(table))
+            return stored(table)
+
+        monkeypatch.setattr(module, "stored", store)
+        return plans
+
+    return watch
+
+
+@pytest.fixture
+def similar_stations(spark):
+    """Six years of five stations with the same made-up weather; station 0 has a step halfway."""
+    station, month = F.col("id") % 5, (F.col("id") / 5).cast("int")
+    weather = F.hash(month) % 1000 / 200 + F.hash("id") % 1000 / 10_000
+    step = F.when((station == 0) & (month < 36), 2).otherwise(0)
+    return spark.range(5 * 72).select(
+        station.alias("station_id"),
+        F.add_months(F.lit("2000-01-15"), month).cast("timestamp_ntz").alias("measured_at"),
+        (weather + step).cast("float").alias("temperature"),
+    )
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -54,6 +87,17 @@ def test_monthly_statistics_read_three_columns_and_count_before_shuffling(spark,
     assert "struct<station_id:bigint,measured_at:timestamp_ntz,temperature:float>" in first_stage
 
 
+def test_homogenization_broadcasts_nothing_unmeasured(
+    configure, explain, stored_plans, similar_stations
+):
+    configure(MAX_BROADCAST_BYTES.key, -1)
+    plans = stored_plans(homogenization)
+    result = homogenization.homogenize(similar_stations)
+    assert sum("MapInPandas" in plan for plan in plans) > 1
+    assert not any("Broadcast" in plan for plan in [*plans, explain(result)])
+    assert {row.station_id for row in result.where("adjustment != 0").collect()} == {0}
+
+
 def test_saved_offsets_reach_the_scan(spark, explain, odd_dir):
     plan = explain(QUERIES["read_from_offsets"](spark, odd_dir))
     assert "GreaterThanOrEqual(msg_offset,990)" in plan.partition("PushedFilters")[2]
