@@ -9,12 +9,12 @@ Charikar and Li, "Efficient k-nearest neighbor graph construction for generic si
 2011).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import floor_div
 from isotherm.operators.climate import with_anomalies
-from isotherm.operators.skew import spread
+from isotherm.operators.skew import shuffled
 from isotherm.workspace import materialize, stored
 
 MIN_COMMON_MONTHS = 24
@@ -37,25 +37,52 @@ def best_peers(monthly: DataFrame, peers: int = 7, orderings: int = 8) -> DataFr
     of the truly best peers; more ``orderings`` give it a better start.
     """
     changes = stored(_monthly_changes(monthly))
-    scored = stored(_score(_candidates(changes, orderings), changes))
+    records = stored(_records(changes))
+    scored = stored(_score(_candidates(changes, orderings), records))
     while True:
         proposed = _second_neighbours(scored, _NEIGHBOURS_PER_PEER * peers)
-        untried = stored(proposed.join(scored, _PAIR, "left_anti"))
+        untried = stored(proposed.join(shuffled(scored), _PAIR, "left_anti"))
         if untried.isEmpty():
             return _closest(scored.where(F.col("correlation") >= MIN_CORRELATION), peers)
-        scored = stored(scored.unionByName(_score(untried, changes)))
+        scored = stored(scored.unionByName(_score(untried, records)))
 
 
-def _score(pairs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every pair with its ``common_months``, and its ``correlation`` if those are enough."""
+def _records(changes: DataFrame) -> DataFrame:
+    """One row per station: its ``changes`` from the month numbered ``start`` on, null in gaps."""
+    number = (F.year("month") * 12 + F.month("month")).alias("number")
+    known = F.sort_array(F.collect_list(F.struct(number, "change"))).alias("known")
+
+    def with_gap_before(month: Column, index: Column) -> Column:
+        missing = F.coalesce(month["number"] - F.get("known", index - 1)["number"] - 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None), missing), F.array(month["change"]))
+
+    return (
+        changes.groupBy("station_id")
+        .agg(known)
+        .select(
+            "station_id",
+            F.col("known")[0]["number"].alias("start"),
+            F.flatten(F.transform("known", with_gap_before)).alias("changes"),
+        )
+    )
+
+
+def _score(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Every pair with its ``common_months``, and its ``correlation`` if those are enough.
+
+    A pair is shuffled as one row. Its months are unfolded and summed up within one task.
+    """
+    peer_index = F.col("index") + F.col("start") - F.col("peer_start")
     months = F.count("peer_change")
     own = F.when(F.col("peer_change").isNotNull(), F.col("change"))
     spreads = F.stddev_pop(own) * F.stddev_pop("peer_change")
     correlation = F.try_divide(F.covar_pop("change", "peer_change"), spreads)
     return (
-        spread(pairs, "station_id")
-        .join(changes, "station_id")
-        .join(changes.toDF("peer_id", "month", "peer_change"), ["peer_id", "month"], "left")
+        pairs.join(shuffled(records), "station_id")
+        .join(shuffled(records.toDF("peer_id", "peer_start", "peer_changes")), "peer_id")
+        .select("*", F.posexplode("changes").alias("index", "change"))
+        .where(F.col("change").isNotNull())
+        .withColumn("peer_change", F.get("peer_changes", peer_index))
         .groupBy(_PAIR)
         .agg(
             months.alias("common_months"),
@@ -87,7 +114,7 @@ def _second_neighbours(scored: DataFrame, count: int) -> DataFrame:
     chosen = _closest(scored, count)
     choosing = _best_per(chosen, "peer_id", "station_id", count).select("peer_id", "station_id")
     near = chosen.select(_PAIR).union(choosing).toDF("via", "one")
-    steps = near.join(chosen.select(_PAIR).toDF("via", "other"), "via")
+    steps = near.join(shuffled(chosen.select(_PAIR).toDF("via", "other")), "via")
     pairs = steps.where(F.col("one") != F.col("other"))
     return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF(*_PAIR).distinct()
 
@@ -138,7 +165,7 @@ def _candidates(changes: DataFrame, orderings: int) -> DataFrame:
         F.col("head")
     )
     return (
-        signatures.join(heads, bucket)
+        signatures.join(shuffled(heads), bucket)
         .where(partner.isNotNull())
         .select(F.least("station_id", partner), F.greatest("station_id", partner))
         .toDF("station_id", "peer_id")

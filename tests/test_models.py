@@ -232,6 +232,20 @@ def test_peers_come_from_the_same_region_with_their_exact_correlation(spark, reg
     assert np.mean(exact[station, peer] >= seventh_best[station]) > 0.9
 
 
+def test_peers_with_gaps_and_different_starts_are_compared_month_by_month(spark, regional_means):
+    means = regional_means[:12:3].copy()
+    means[0, :31] = means[1, 100:] = means[2, 40:47] = means[3, 5::9] = np.nan
+    years = means.reshape(4, 12, 12)
+    changes = np.diff((years - np.nanmean(years, axis=1, keepdims=True)).reshape(4, 144))
+    known = (~np.isnan(changes)).astype(int)
+    exact = pd.DataFrame(changes.T).corr().to_numpy()
+    found = peers.best_peers(monthly_summary(monthly_readings(spark, means))).toPandas()
+    pairs = found["station_id"], found["peer_id"]
+    assert len(found) == 4 * 3
+    assert list(found["common_months"]) == list((known @ known.T)[pairs])
+    assert_allclose(found["correlation"], exact[pairs], atol=1e-5)
+
+
 def test_homogenization_removes_planted_steps_and_nothing_else(spark, regional_means):
     needed = np.zeros((31, 144))
     needed[0, :60], needed[1, :100], needed[3, :40], needed[3, 40:90] = 2, -1.5, 3, 1

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.jobs.reports import export_monthly_statistics
-from isotherm.models import homogenization
+from isotherm.models import homogenization, peers
 from isotherm.operators import offsets, statistics
 from isotherm.operators.charts import chart_series, image_files, series_files
+from isotherm.operators.readings import monthly_summary
 from isotherm.operators.skew import rows_with_keys
 from isotherm.operators.store import typed
 from isotherm.plans.catalog import all_queries
@@ -98,6 +99,13 @@ def test_homogenization_broadcasts_nothing_unmeasured(
     assert {row.station_id for row in result.where("adjustment != 0").collect()} == {0}
 
 
+def test_the_search_for_peers_broadcasts_only_a_row_per_month(stored_plans, similar_stations):
+    plans = stored_plans(peers)
+    assert peers.best_peers(monthly_summary(similar_stations)).count() == 5 * 4
+    assert any("covar_pop" in plan for plan in plans)
+    assert not any(re.search(r"Broadcast\w+Join (?!\[month#\d+\])", plan) for plan in plans)
+
+
 def test_saved_offsets_reach_the_scan(spark, explain, odd_dir):
     plan = explain(QUERIES["read_from_offsets"](spark, odd_dir))
     assert "GreaterThanOrEqual(msg_offset,990)" in plan.partition("PushedFilters")[2]
