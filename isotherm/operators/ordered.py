@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import floor_div
-from isotherm.operators.skew import Chunks, HotKeys, join_facts
+from isotherm.operators.skew import Chunks, HotKeys, in_enough_tasks, join_facts
 from isotherm.workspace import materialize
 
 BEFORE = (Window.unboundedPreceding, -1)
@@ -47,6 +47,7 @@ class Series:
 
         hot = HotKeys(rows, keys)
         self.is_cut = bool(hot)
+        self._row_count = hot.total
         self._rows = rows.where(~hot.test).withColumn("chunk", F.lit(None).cast("int"))
         if hot:
             self._cut = hot.chunks(order).assign(self._merge_repeats(rows.where(hot.test)))
@@ -73,6 +74,9 @@ class Series:
         return rows.groupBy(*self.keys, self.order).agg(*winners) if winners else rows.distinct()
 
     def _skip_repeats(self, rows: DataFrame) -> DataFrame:
+        # Spark drops a constant column from a window's keys, and would then shuffle a second time.
+        keys = [*self.keys, "chunk"] if self.is_cut else self.keys
+        rows = in_enough_tasks(rows, keys, self._row_count)
         following = F.lead(self.order).over(self.window.orderBy(self.order, self.newest))
         marked = rows.withColumn("repeated", following.eqNullSafe(F.col(self.order)))
         return marked.where(~F.col("repeated")).drop("repeated")

@@ -110,17 +110,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     so only those meet their station's other chunks.
     """
     series = clean_series(readings)
-    runs = _merge_equal_runs(
-        series.standing().select(
-            "station_id",
-            "chunk",
-            F.col("measured_at").alias("first_at"),
-            F.col("measured_at").alias("last_at"),
-            F.lit(1).alias("readings"),
-            unsigned_zero(F.col("temperature")).alias("temperature"),
-            F.lit(True).alias("open_start"),
-        )
-    )
+    runs = _runs_within_chunks(series, keep_single=min_readings <= 1)
     is_long = F.col("readings") >= min_readings
     if series.is_cut:
         is_open = F.col("open_start") | F.col("open_end")
@@ -260,6 +250,47 @@ def is_spike(jump: float = SPIKE_JUMP) -> Column:
     return F.coalesce(stands_out & (pause <= interval(SPIKE_REACH)), F.lit(False))
 
 
+def _runs_within_chunks(series: Series, keep_single: bool) -> DataFrame:
+    """Each chunk's runs. Without ``keep_single``, those of one reading only at the chunk's ends.
+
+    Nearly every reading is a run of its own, so grouping by run would hold the series in memory.
+    A run is instead read off its first and last row as the sorted rows go by.
+    """
+    in_order, temperature = series.window, F.col("temperature")
+    before, after = F.lag(temperature).over(in_order), F.lead(temperature).over(in_order)
+    marks = {
+        "place": F.row_number().over(in_order).cast("bigint"),
+        "starts": ~before.eqNullSafe(temperature),
+        "ends": ~after.eqNullSafe(temperature),
+        "open_start": before.isNull(),
+        "open_end": after.isNull(),
+    }
+    starts, ends = F.col("starts"), F.col("ends")
+    counts_alone = F.col("open_start") | F.col("open_end") | F.lit(keep_single)
+
+    def at_start(name: str) -> Column:
+        return F.when(starts, F.col(name)).otherwise(F.lag(name).over(in_order))
+
+    return (
+        series.standing()
+        .withColumns(marks)
+        .where((starts != ends) | (starts & counts_alone))
+        .select(
+            "station_id",
+            "chunk",
+            at_start("measured_at").alias("first_at"),
+            F.col("measured_at").alias("last_at"),
+            (F.col("place") - at_start("place") + 1).alias("readings"),
+            unsigned_zero(temperature).alias("temperature"),
+            at_start("open_start").alias("open_start"),
+            "open_end",
+            "ends",
+        )
+        .where(ends)
+        .drop("ends")
+    )
+
+
 def _merge_equal_runs(runs: DataFrame) -> DataFrame:
     """Within each station and chunk, let a run with an open start continue an equal one."""
     in_order = Window.partitionBy("station_id", "chunk").orderBy("first_at")

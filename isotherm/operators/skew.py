@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from isotherm.settings import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
+from isotherm.settings import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY, MAX_ROWS_PER_TASK
 from isotherm.workspace import materialize
 
 # A key that isn't among this many largest has too small a share of the rows to hold up a stage.
@@ -45,14 +45,16 @@ class HotKeys:
     """The keys of a frame that have too many rows for one task. Finding them takes one count.
 
     An instance is false if there are none. ``test`` tells whether a row has such a key, in this
-    frame or any other whose key columns have the same types.
+    frame or any other whose key columns have the same types. ``total`` is the number of rows of all
+    keys, or 0 if they would be few enough even for one key.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         key = F.xxhash64(*keys)
         is_large = F.col("count") > MAX_ROWS_PER_KEY.of(rows.sparkSession)
-        large = rows.groupBy(key).count().where(is_large).orderBy(F.desc("count"))
-        sizes = dict(large.take(MAX_HOT_KEYS))
+        large = rows.select(key.alias("key")).rollup("key").count().where(is_large)
+        sizes = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        self.total = sizes.pop(None, 0)
         self.test = key.isin(list(sizes)) if sizes else F.lit(False)
         self._rows = rows
         self._row_count = sum(sizes.values())
@@ -146,6 +148,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def in_enough_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition by keys if ``row_count`` rows are too many for the session's shuffle partitions."""
+    tasks = math.ceil(row_count / MAX_ROWS_PER_TASK.of(rows.sparkSession))
+    return rows.repartition(tasks, *keys) if tasks > _shuffle_partitions(rows) else rows
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark one side of a join so that neither side is broadcast.
 

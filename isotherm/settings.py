@@ -19,5 +19,8 @@ class Setting(NamedTuple):
 # A key with more rows than this is split across tasks.
 MAX_ROWS_PER_KEY = Setting("spark.isotherm.maxRowsPerKey", 200_000)
 
+# Series are sorted in more tasks than the session's shuffle partitions if each would get more rows.
+MAX_ROWS_PER_TASK = Setting("spark.isotherm.maxRowsPerTask", 2_000_000)
+
 # The smaller side of a join is broadcast if, written as JSON, it has at most this many bytes.
 MAX_BROADCAST_BYTES = Setting("spark.isotherm.maxBroadcastBytes", 32 * 1024 * 1024)

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from datetime import datetime, timedelta
+from itertools import accumulate, groupby
 
 import pandas as pd
 import pytest
@@ -12,10 +13,13 @@ from isotherm.operators.graph import connected_components
 from isotherm.operators.grouped import apply_per_group
 from isotherm.operators.histogram import crowded_groups
 from isotherm.operators.ordered import BEFORE, WHOLE, Series, Total, totals_up_to, with_totals
+from isotherm.operators.quality import stuck_runs
 from isotherm.operators.skew import HotKeys, join_facts
-from isotherm.settings import MAX_ROWS_PER_KEY
+from isotherm.settings import MAX_ROWS_PER_KEY, MAX_ROWS_PER_TASK
 from tests.helpers import bag, frame
 
+READINGS = "reading_id bigint, station_id bigint, measured_at timestamp_ntz, temperature float"
+
 
 def largest_share(rows, group):
     sizes = [size for _, size in rows.select(group.alias("g")).groupBy("g").count().collect()]
@@ -51,6 +55,44 @@ def test_no_task_gets_most_of_a_series(spark, configure):
     assert largest_share(with_neighbours, F.spark_partition_id()) < 0.25
 
 
+@pytest.mark.parametrize("limit", [1000, 10_000])
+def test_more_rows_are_sorted_in_more_tasks(spark, configure, limit):
+    configure(MAX_ROWS_PER_KEY.key, limit)
+    configure(MAX_ROWS_PER_TASK.key, 1000)
+    key = F.when(F.col("id") >= 1100, F.col("id") % 1000).otherwise(-1)
+    series = Series(spark.range(30_000).withColumn("key", key), ["key"], "id")
+    assert series.is_cut == (limit == 1000)
+    for rows in (series.standing(), series.with_neighbours()):
+        sizes = bag(rows.select(F.spark_partition_id()))
+        assert (len(sizes), sizes.total()) == (30, 30_000)
+        assert max(sizes.values()) < 3000
+
+
+def test_stuck_runs_are_found_in_one_sort_without_a_group_per_run(spark, capsys):
+    stuck_runs(frame(spark, READINGS, [(1, 164, datetime(2016, 1, 1), 0.5)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort ") == 1
+    assert "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("limit", [8, 10_000])
+@pytest.mark.parametrize("min_readings", [1, 2, 6])
+def test_stuck_runs_equal_a_walk_along_each_series(spark, configure, limit, min_readings):
+    configure(MAX_ROWS_PER_KEY.key, limit)
+    rng, start = random.Random(0), datetime(2016, 1, 1)
+    rows, expected = [], Counter()
+    for station, stretches in [(164, 120), (7, 2), (8, 1)]:
+        levels = [rng.choice([-0.0, 0.0, 1.5, 2.5]) for _ in range(stretches)]
+        values = [level for level in levels for _ in range(rng.choice([1, 1, 1, 2, 5, 6]))]
+        series = [(start + timedelta(hours=hour), value) for hour, value in enumerate(values)]
+        rows += [(number, station, *reading) for number, reading in enumerate(series, len(rows))]
+        for value, run in groupby(series, key=lambda reading: reading[1]):
+            times = [time for time, _ in run]
+            if len(times) >= min_readings:
+                expected[station, times[0], times[-1], len(times), value] += 1
+    assert bag(stuck_runs(frame(spark, READINGS, rows), min_readings)) == expected
+
+
 @pytest.mark.parametrize("limit", [8, 10_000])
 def test_series_have_the_newest_rows_and_their_true_neighbours(spark, configure, limit):
     configure(MAX_ROWS_PER_KEY.key, limit)
