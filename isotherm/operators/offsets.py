Keep read_from_offsets cheap on topics with many partitions

Symptom: read_from_offsets took 1.3 CPU seconds for 2 million messages in 8 partitions, but 113.9 for 20 million in 80, a growth power of 1.93.
Evidence: The scan alone took 112 of those seconds. It tried every saved position on every message, and with 50 positions its generated loop had 12,494 bytes, while the JVM compiles only up to 8,000.
Fix: A message looks up its own partition's position. Partitions with similar positions share one of at most 12 lower bounds, by which Parquet still skips old data, though more coarsely above 12 partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 56 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4260 -> 415 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 191 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 760 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 57 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,6 +6,7 @@ A topic has few partitions and each may be enormous, so nothing here sorts or jo
 
 from datetime import timedelta
 from functools import reduce
+from itertools import chain, pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,10 +21,14 @@ from isotherm.operators.skew import join_facts
 from isotherm.schemas import TOPIC_NAME
 from isotherm.workspace import materialize
 
-# Up to this many positions become part of the scan's filter; more are joined, and the scan
-# gets this many lower bounds instead.
+# Up to this many positions become part of the plan; more are joined, and the scan's filter is
+# built from the lowest positions of this many ranges of partitions instead.
 MAX_INLINED_POSITIONS = 128
 
+# The scan's filter has at most this many lower bounds. Each one costs a test per message, and a few
+# dozen make the generated loop too long for the JVM to compile.
+MAX_SCAN_BOUNDS = 12
+
 PARTITION_KEY = r"0|[1-9][0-9]{0,8}"
 
 _WORD_BITS = 6
@@ -216,7 +221,8 @@ def _with_start_offsets(
 ) -> tuple[DataFrame, Column]:
     """The log with each message's ``start_offset``, and the best way to test for unread messages.
 
-    Inlined positions reach the Parquet scan, which then skips what was read long ago.
+    A message is held against its own partition's position. Partitions with similar positions also
+    share a lower bound that reaches the Parquet scan, which then skips what was read long ago.
     """
     partition, offset = F.col("partition_id"), F.col("msg_offset")
     known = dict(positions.select("partition_id", "next_offset").take(max_inlined + 1))
@@ -225,10 +231,14 @@ def _with_start_offsets(
         started = join_facts(log, starts, ["partition_id"], "left")
         is_unread = _may_be_unread(positions, max_inlined) & (offset >= F.col("start_offset"))
         return started.fillna(0, ["start_offset"]), is_unread
-    start = F.coalesce(*(F.when(partition == key, value) for key, value in known.items()), F.lit(0))
-    tests = ((partition == key) & (offset >= value) for key, value in known.items())
-    is_unread = reduce(or_, tests, ~partition.isin(*known) & (offset >= 0))
-    return log.withColumn("start_offset", start.cast("bigint")), is_unread
+    saved = {key: value for key, value in known.items() if None not in (key, value)}
+    lookup = F.create_map(*map(F.lit, chain(*saved.items()))).cast("map<bigint, bigint>")
+    start = F.coalesce(F.try_element_at(lookup, partition), F.lit(0))
+    groups = _shared_bounds({key: saved[key] for key in sorted(saved, key=saved.get)})
+    tests = [(offset >= bound) & partition.isin(keys) for keys, bound in groups]
+    tests.append(~partition.isin(*known) & (offset >= 0))
+    is_unread = (offset >= F.col("start_offset")) & reduce(or_, tests)
+    return log.withColumn("start_offset", start), is_unread
 
 
 def _may_be_unread(positions: DataFrame, max_ranges: int) -> Column:
@@ -240,12 +250,24 @@ def _may_be_unread(positions: DataFrame, max_ranges: int) -> Column:
     saved = {
         start: rest for start, *rest in ranges.agg(F.count("*"), F.min("next_offset")).collect()
     }
-    tests = [partition < first, partition > last]
+    bounds = {}
     for start in range(first, last + 1, width):
         end, (count, lowest) = min(start + width - 1, last), saved.get(start, (0, 0))
-        bound = lowest if count > end - start else min(lowest, 0)
-        tests.append((partition >= start) & (partition <= end) & (offset >= bound))
-    return reduce(or_, tests)
+        if lowest is not None:
+            bounds[start] = lowest if count > end - start else min(lowest, 0)
+    tests = (
+        partition.between(starts[0], min(starts[-1] + width - 1, last)) & (offset >= bound)
+        for starts, bound in _shared_bounds(bounds)
+    )
+    return reduce(or_, tests, (partition < first) | (partition > last))
+
+
+def _shared_bounds(bounds: dict[int, int]) -> list[tuple[list[int], int]]:
+    """A few runs of consecutive keys, each with its lowest bound, cut where bounds differ most."""
+    keys, values = list(bounds), list(bounds.values())
+    widest = sorted(range(1, len(keys)), key=lambda cut: -abs(values[cut] - values[cut - 1]))
+    cuts = sorted({0, *widest[: MAX_SCAN_BOUNDS - 1], len(keys)})
+    return [(keys[start:end], min(values[start:end])) for start, end in pairwise(cuts)]
 
 
 def _offset_runs(log: DataFrame) -> DataFrame:

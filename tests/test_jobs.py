@@ -4,6 +4,7 @@ import json
 import os
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -20,7 +21,7 @@ from isotherm.plans.sql import expected_sql
 from isotherm.sources.csv_files import read_lines
 from isotherm.sources.data_folder import read_table
 from isotherm.sources.parts import UpsertTable
-from isotherm.sources.progress import ProgressFile
+from isotherm.sources.progress import ProgressFile, positions_frame
 from isotherm.sources.result_store import ResultStore
 from isotherm.sources.topic import FolderTopic
 from tests.comparison import assert_same_rows, run_sql
@@ -85,6 +86,33 @@ def test_positions_of_many_partitions_are_joined_with_the_same_result(spark, odd
         assert bag(operator(log, positions, max_inlined=1)) == bag(operator(log, positions))
 
 
+@pytest.mark.parametrize("partitions", [0, 5, 100, 300])
+def test_partitions_that_share_a_bound_start_at_their_own_positions(spark, partitions):
+    saved = {key: key * 7 % 45 - 2 for key in range(partitions) if key % 11 != 3}
+    places = list(product([None, -1, 2**40, *range(partitions + 2)], [None, *range(-3, 40)]))
+    log = frame(spark, "partition_id bigint, msg_offset bigint", places * 2)
+    expected = Counter(
+        (key, offset, saved.get(key, 0))
+        for key, offset in places * 2
+        if offset is not None and offset >= saved.get(key, 0) and (key is not None or not saved)
+    )
+    assert bag(offsets.unread_messages(log, positions_frame(spark, saved))) == expected
+
+
+@pytest.mark.parametrize(
+    ("saves", "expected"),
+    [
+        pytest.param([(0, 2), (0, 2)], [(0, 2, 2), (1, 1, 0), (2, 1, 0)], id="repeated"),
+        pytest.param([(0, 2), (1, None)], [(0, 2, 2), (2, 1, 0)], id="null offset"),
+        pytest.param([(0, 2), (None, 1)], [(0, 2, 2)], id="null partition"),
+    ],
+)
+def test_odd_positions_neither_fail_nor_repeat_a_message(spark, saves, expected):
+    log = frame(spark, "partition_id bigint, msg_offset bigint", [(0, 1), (0, 2), (1, 1), (2, 1)])
+    positions = frame(spark, "partition_id bigint, next_offset bigint", saves)
+    assert bag(offsets.unread_messages(log, positions)) == Counter(expected)
+
+
 def test_validation_quarantines_bad_lines_and_cells(spark, tmp_path):
     lines = delivery(spark, 1, "MESS_DATUM,164,7", f"{TIME},err,NA", "soon,1,2", f"{TIME},1,2,3")
     lines = lines.union(delivery(spark, 2, "time,164", f"{TIME},1"))

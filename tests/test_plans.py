@@ -19,6 +19,9 @@ from isotherm.workspace import stored
 
 QUERIES = all_queries()
 
+# The JVM only ever interprets a method with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def explain(configure, capsys):
@@ -31,6 +34,18 @@ def explain(configure, capsys):
     return text_of
 
 
+@pytest.fixture
+def longest_method(configure, capsys):
+    """The size in bytes of the longest method that Spark generates for a frame."""
+    configure("spark.sql.adaptive.enabled", False)
+
+    def size_of(result):
+        result.explain("codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+    return size_of
+
+
 @pytest.fixture
 def stored_plans(explain, monkeypatch):
     """Start a list of the plans of all tables that a module stores from now on."""
@@ -117,6 +132,25 @@ def test_the_offsets_of_many_partitions_reach_the_scan(spark, explain, odd_dir):
     assert "GreaterThanOrEqual(msg_offset,702)" in plan.partition("PushedFilters")[2]
 
 
+@pytest.mark.parametrize("partitions", [50, 120, 128, 1000])
+def test_the_scan_of_many_partitions_stays_compilable(spark, longest_method, odd_dir, partitions):
+    saved = (F.col("id") % offsets.MAX_SCAN_BOUNDS * 10**6 + F.col("id")).alias("next_offset")
+    positions = spark.range(partitions).select(F.col("id").alias("partition_id"), saved)
+    unread = offsets.unread_messages(read_table(spark, odd_dir, "topic_messages"), positions)
+    assert longest_method(unread) <= LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("partitions", [100, 200])
+def test_partitions_far_from_the_rest_keep_their_own_bound(spark, explain, odd_dir, partitions):
+    number = F.col("id")
+    saved = F.when(number.isin(60, 61), 5).when(number.isin(80, 81), 10**9).otherwise(number + 9000)
+    positions = spark.range(partitions).select(number, saved).toDF("partition_id", "next_offset")
+    plan = explain(offsets.unread_messages(read_table(spark, odd_dir, "topic_messages"), positions))
+    bounds = set(map(int, re.findall(r"GreaterThanOrEqual\(msg_offset,(\d+)\)", plan))) - {0}
+    assert {5, 9000, 10**9} <= bounds
+    assert len(bounds) <= offsets.MAX_SCAN_BOUNDS
+
+
 @pytest.mark.parametrize(
     ("job", "scans"),
     [
