@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.jobs.processor import poll_once
 from isotherm.jobs.reports import export_monthly_statistics
 from isotherm.models import homogenization, peers
 from isotherm.operators import offsets, statistics
@@ -15,6 +16,8 @@ from isotherm.operators.store import typed
 from isotherm.plans.catalog import all_queries
 from isotherm.settings import MAX_BROADCAST_BYTES
 from isotherm.sources.data_folder import read_table
+from isotherm.sources.progress import ProgressFile
+from isotherm.sources.topic import FolderTopic
 from isotherm.workspace import stored
 
 QUERIES = all_queries()
@@ -151,6 +154,24 @@ def test_partitions_far_from_the_rest_keep_their_own_bound(spark, explain, odd_d
     assert len(bounds) <= offsets.MAX_SCAN_BOUNDS
 
 
+def test_both_scans_of_a_poll_of_many_partitions_stay_compilable(spark, longest_method, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    places = spark.range(100).select("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(49))))
+    places.toDF("partition_id", "msg_offset").write.parquet(topic.log.location)
+    progress = ProgressFile(spark, f"{tmp_path}/offsets.json")
+    progress.advance({key: key % 40 for key in range(100)})
+    handled = []
+
+    def handle(log, label):
+        assert longest_method(log) <= LONGEST_COMPILED_METHOD
+        handled.extend(map(tuple, log.select("partition_id", "msg_offset").collect()))
+
+    assert longest_method(offsets.log_ends(topic.read(progress.read()))) <= LONGEST_COMPILED_METHOD
+    assert poll_once(topic, progress, handle)
+    assert poll_once(topic, progress, handle) is None
+    assert sorted(handled) == [(key, at) for key in range(100) for at in range(key % 40, 50)]
+
+
 @pytest.mark.parametrize(
     ("job", "scans"),
     [
