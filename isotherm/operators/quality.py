Shuffle the readings only once in reference_station_bias

Symptom: For 0.37 GB of readings, reference_station_bias wrote 1,167 MB of shuffle and read 2,324 MB.
Evidence: Dropping repeated deliveries shuffled 579 MB, which three stages each read in full. Pairing with the reference station then shuffled the same rows again, 552 MB.
Fix: The reference station is found first, from counts of deliveries. All readings are then shuffled once by ranges of time, in as many tasks as their number needs, and one sort serves to drop repeats and to pair.
Effect: at 1 GB of input CPU 1357 -> 1114 s, shuffle 3.25 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.97 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 6735 -> 4210 s, shuffle 23.07 -> 11.99 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 11.90 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1188 -> 1261 s, shuffle 2.87 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 3.04 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -1,6 +1,7 @@
 """Faults in station series: missing data, outages, frozen sensors, spikes, drift and copies."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +26,10 @@ from isotherm.operators.readings import (
     plausible,
     usable,
 )
-from isotherm.operators.skew import even_chunks, join_facts
+from isotherm.operators.skew import Chunks, even_chunks, join_facts
 from isotherm.operators.statistics import monthly_histogram, summarize_months
 from isotherm.schemas import MEASUREMENT, STATION_MONTH
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, stored
 
 # A spike differs by more than this many degrees from neighbours that are at most this far away.
 SPIKE_JUMP = 10.0
@@ -171,10 +172,12 @@ def reference_bias(readings: DataFrame, max_age: timedelta = timedelta(hours=3))
 
     A reading is paired with that station's latest one that is at most ``max_age`` older. This as-of
     join is a running total along one timeline of all stations, cut into chunks of similar size.
+    Repeats fall into the same chunk, so one shuffle and one sort serve to drop them and to pair.
     """
-    series = latest_deliveries(plausible(readings)).select(*MEASUREMENT)
-    sizes = series.groupBy("station_id").agg((-F.count("temperature")).alias("rank"))
-    best_covered = sizes.agg(F.min(F.struct("rank", "station_id"))["station_id"]).scalar()
+    rows = plausible(readings).select("reading_id", *MEASUREMENT)
+    deliveries = stored(rows.groupBy("station_id").count())
+    row_count = deliveries.agg(F.sum("count")).first()[0] or 0
+    best_covered, reference = _best_covered(rows, deliveries)
 
     time, is_other = F.col("measured_at"), F.col("is_other")
     temperature = F.col("temperature").cast("double")
@@ -184,13 +187,19 @@ def reference_bias(readings: DataFrame, max_age: timedelta = timedelta(hours=3))
     }
     # Within an instant the reference comes first, and the others can be cut apart by this number.
     turn = F.pmod(F.hash("station_id"), F.lit(1 << 30))
-    timeline = readings.withColumn("turn", turn)
-    chunks = even_chunks(timeline, ["measured_at", "turn"], F.lit(True), readings.count())
+    turn = F.when(F.col("station_id") != best_covered, turn).otherwise(-1)
+    timeline = rows.withColumn("turn", turn)
+    chunks = even_chunks(timeline, ["measured_at", "turn"], F.lit(True), row_count)
+    own = chunks.assign(_merge_floods(rows, chunks).withColumn("turn", turn))
+    carried = _carried_over(chunks.assign(reference.withColumn("turn", turn)), chunks)
     is_fresh = time - F.col("paired_at") <= interval(max_age)
     return (
-        series.withColumn("is_other", F.col("station_id") != best_covered)
-        .withColumn("turn", F.when(is_other, turn).otherwise(-1))
-        .transform(with_totals, [], [time, is_other], chunks, latest)
+        own.unionByName(carried)
+        .drop("turn")
+        .transform(chunks.deal)
+        .withColumn("is_other", F.col("station_id") != best_covered)
+        .transform(latest_deliveries, ["chunk", "measured_at", "is_other"])
+        .transform(with_totals, ["chunk"], [time, is_other], None, latest)
         .where(is_other)
         .withColumn("difference", F.when(is_fresh, temperature - F.col("paired")))
         .groupBy("station_id", month_of(time).alias("month"))
@@ -250,6 +259,55 @@ def is_spike(jump: float = SPIKE_JUMP) -> Column:
     return F.coalesce(stands_out & (pause <= interval(SPIKE_REACH)), F.lit(False))
 
 
+def _best_covered(rows: DataFrame, deliveries: DataFrame) -> tuple[Column, DataFrame]:
+    """The station that measured at the most times, the smallest on ties, and its series.
+
+    No station has more times than its ``count`` of deliveries. So times are counted for the busiest
+    station first, and then only for those whose deliveries reach that number.
+    """
+
+    def leader(counts: DataFrame) -> tuple[Column, DataFrame]:
+        top = counts.orderBy(F.desc("count"), "station_id").first()
+        station = F.lit(top.station_id if top else None).cast(rows.schema["station_id"].dataType)
+        series = latest_deliveries(rows.where(F.col("station_id") == station))
+        return station, stored(series.select(*MEASUREMENT))
+
+    busiest, series = leader(deliveries)
+    contenders = deliveries.where(F.col("count") >= series.dropna().count()).select("station_id")
+    if contenders.count() <= 1:
+        return busiest, series
+    times = rows.where(F.col("reading_id").isNotNull()).select(*STATION_TIME)
+    times = join_facts(times, contenders, ["station_id"], "left_semi", stored=True)
+    return leader(times.distinct().groupBy("station_id").count())
+
+
+def _merge_floods(rows: DataFrame, chunks: Chunks) -> DataFrame:
+    """Merge repeats ahead of the shuffle where they fill whole chunks, since no cut parts them."""
+    times = {start[0] for start, following in pairwise(chunks.starts) if start == following}
+    if not times:
+        return rows
+    time_type = rows.schema["measured_at"].dataType
+    is_flooded = F.col("measured_at").isin([F.lit(time).cast(time_type) for time in times])
+    merged = latest_deliveries(rows.where(is_flooded)).select(rows.columns)
+    return rows.where(~is_flooded).unionByName(merged)
+
+
+def _carried_over(series: DataFrame, chunks: Chunks) -> DataFrame:
+    """For each chunk, a copy of the last reading that one station has in any chunk before it.
+
+    A copy meets no repeat of itself there, so any ``reading_id`` will do.
+    """
+    chunk, names = F.col("chunk"), series.drop("chunk").columns
+    return (
+        series.groupBy(chunk)
+        .agg(*(F.max_by(name, "measured_at").alias(name) for name in names))
+        .withColumn("until", F.lead(chunk, default=len(chunks.starts)).over(Window.orderBy(chunk)))
+        .where(chunk < F.col("until"))
+        .select(*names, F.explode(F.sequence(chunk + 1, "until")).alias("chunk"))
+        .withColumn("reading_id", F.lit(0))
+    )
+
+
 def _runs_within_chunks(series: Series, keep_single: bool) -> DataFrame:
     """Each chunk's runs. Without ``keep_single``, those of one reading only at the chunk's ends.
 

@@ -1,11 +1,13 @@
 """Selecting, keying and deduplicating measurements."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import is_finite, is_plausible
 from isotherm.functions.times import day_of, month_of, year_and_label
-from isotherm.operators.ordered import Series
+from isotherm.operators.ordered import WHOLE, Series
 from isotherm.schemas import MEASUREMENT, STATION_MONTH
 
 STATION_TIME = ("station_id", "measured_at")
@@ -37,14 +39,30 @@ def with_calendar_keys(rows: DataFrame) -> DataFrame:
     return rows.select("*", *year_and_label(month_of(F.col("measured_at"))))
 
 
-def latest_deliveries(readings: DataFrame) -> DataFrame:
-    """One row per station and time: the highest ``reading_id``, and what it won against."""
-    return readings.groupBy(*STATION_TIME).agg(
-        F.max("reading_id").alias("reading_id"),
-        F.max_by("temperature", "reading_id").alias("temperature"),
-        F.count("*").alias("deliveries"),
-        (F.min("temperature") != F.max("temperature")).alias("conflicting"),
-    )
+def latest_deliveries(readings: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """One row per station and time: the highest ``reading_id``, and what it won against.
+
+    Readings that a later window needs in some ``order`` can be merged during that same sort, and
+    without a shuffle if they are partitioned by its first column. Its columns must follow from
+    station and time, and are kept.
+    """
+    keys = list(dict.fromkeys([*order, *STATION_TIME]))
+    merged = {
+        "reading_id": F.max("reading_id"),
+        "temperature": F.max_by("temperature", "reading_id"),
+        "deliveries": F.count("*"),
+        "lowest": F.min("temperature"),
+        "highest": F.max("temperature"),
+    }
+    if order:
+        repeats = Window.partitionBy(*keys).orderBy("reading_id")
+        columns = {name: value.over(repeats.rowsBetween(*WHOLE)) for name, value in merged.items()}
+        columns["is_first"] = F.row_number().over(repeats) == 1
+        latest = readings.withColumns(columns).where("is_first")
+    else:
+        latest = readings.groupBy(*keys).agg(*(value.alias(name) for name, value in merged.items()))
+    conflicting = (F.col("lowest") != F.col("highest")).alias("conflicting")
+    return latest.select(*keys, "reading_id", "temperature", "deliveries", conflicting)
 
 
 def clean_series(readings: DataFrame) -> Series:

@@ -23,11 +23,13 @@ class Chunks(NamedTuple):
     """A way to cut keys along an order, by a number that never decreases as the order rises.
 
     ``is_cut`` tells the rows of the keys that are cut. Each of ``steps`` defines the column
-    ``chunk`` anew, and may build on the one before.
+    ``chunk`` anew, and may build on the one before. If the cuts were drawn, ``starts`` holds the
+    values of the order, as text, at which chunks 1, 2 and so on begin.
     """
 
     is_cut: Column
     steps: Sequence[Column]
+    starts: Sequence[tuple[str, ...]] = ()
 
     @classmethod
     def by(cls, number: Column) -> "Chunks":
@@ -40,6 +42,11 @@ class Chunks(NamedTuple):
             rows = rows.withColumn("chunk", step)
         return rows
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Partition by ``chunk``, a few chunks to a task, so that more rows make more tasks."""
+        tasks = math.ceil((len(self.starts) + 1) / _CHUNKS_PER_LIMIT)
+        return rows.repartitionById(max(tasks, _shuffle_partitions(rows)), "chunk")
+
 
 class HotKeys:
     """The keys of a frame that have too many rows for one task. Finding them takes one count.
@@ -102,7 +109,7 @@ def even_chunks(rows: DataFrame, order: Sequence[str], is_cut: Column, row_count
         return F.col("chunk") * 2 + F.when(in_upper_half, 1).otherwise(0)
 
     halves = (2**power for power in reversed(range(len(cuts[0]).bit_length())))
-    return Chunks(is_cut, [F.when(is_cut, 0), *map(halve, halves)])
+    return Chunks(is_cut, [F.when(is_cut, 0), *map(halve, halves)], list(zip(*cuts)))
 
 
 def join_facts(
